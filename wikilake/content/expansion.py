@@ -1,0 +1,91 @@
+"""Expand template calls from the archived templates, so that pages can be read without the wiki.
+
+Joins work out which templates each page needs, at any depth, and bring their bodies to it. Filling
+them in is then a matter of that one row.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wikilake.content.current import current_pages
+from wikilake.content.substitution import MAX_INCLUDED_CHARS, fill_in
+from wikilake.functions.columns import digest
+from wikilake.functions.wikitext import TEMPLATE_PREFIX, template_targets, wikitext
+from wikilake.operators.hierarchy import ancestors
+from wikilake.operators.keyed import attach, stack
+from wikilake.session import materialize, materialize_measured
+
+_RESULT = "text STRING, expanded_calls INT, skipped_calls INT, missing_templates ARRAY<STRING>"
+
+
+def expand_templates(pages: DataFrame, max_included: int = MAX_INCLUDED_CHARS) -> DataFrame:
+    """Every archive row's ``page_id``, ``title`` and expanded ``text``.
+
+    As on the wiki, a template that is not archived becomes a link and is named in
+    ``missing_templates``. A call stays as written, and counts among the ``skipped_calls``, if it
+    loops, needs the live wiki, or comes after the page has taken in ``max_included`` characters.
+    """
+    template_pages = pages.where(F.col("title").startswith(TEMPLATE_PREFIX))
+    templates = current_pages(template_pages, body=_included_part)
+    templates = materialize(templates.select(F.col("title").alias("node"), "redirect", "body"))
+    uses = F.array_compact(F.array_append(template_targets(F.col("body")), F.col("redirect")))
+    paths = ancestors(templates.select("node", F.explode(uses).alias("parent")))
+
+    has_calls = wikitext(F.col("text"), F.col("content_model")).contains("{{")
+    nothing = F.lit(0), F.lit(0), F.array().cast("array<string>")
+    plain = pages.where(~has_calls).select("page_id", "title", "text", *nothing)
+    pending = pages.where(has_calls).select(
+        "page_id", "title", "text", template_targets(F.col("text")).alias("called")
+    )
+    fill = F.udf(partial(fill_in, max_included=max_included), _RESULT, useArrow=True)
+    finished = []
+    while True:
+        supplied = _with_definitions(pending, templates, paths)
+        result = fill("text", "title", "definitions").alias("result")
+        filled = materialize(supplied.select("page_id", "title", "called", result))
+        # A name that is put together from parameters only shows while filling in. Pages that turn
+        # out to need another archived template are filled in again with it.
+        overlooked = filled.select(
+            "page_id", "called", F.explode("result.missing_templates").alias("node")
+        )
+        again, state = materialize_measured(
+            attach(overlooked, templates, ["node"], "left_semi")
+            .groupBy("page_id")
+            .agg(F.concat(F.first("called"), F.collect_list("node")).alias("called")),
+            pages=F.count("*"),
+        )
+        done = filled.join(again, "page_id", "left_anti")
+        finished.append(done.select("page_id", "title", "result.*"))
+        if not state["pages"]:
+            return stack(finished).union(plain)
+        pending = pages.select("page_id", "title", "text").join(again, "page_id")
+
+
+def _included_part(text: Column) -> Column:
+    """What a template shows where it is called, as opposed to on its own page."""
+    marked = F.regexp_extract_all(text, F.lit(r"(?s)<onlyinclude>(.*?)</onlyinclude>"), 1)
+    shown = F.when(F.size(marked) > 0, F.array_join(marked, "")).otherwise(text)
+    return F.regexp_replace(shown, r"(?s)<noinclude>.*?(?:</noinclude>|\z)|</?includeonly>", "")
+
+
+def _with_definitions(pages: DataFrame, templates: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add the templates that a page's ``called`` ones lead to, as JSON.
+
+    These are gathered once for all pages that call the same templates, and are what the expanded
+    text of one such page is made from.
+    """
+    pages = pages.withColumn("called", F.sort_array(F.array_distinct("called")))
+    pages = pages.withColumn("cohort", digest(F.to_json("called")))
+    direct = pages.dropDuplicates(["cohort"]).select("cohort", F.explode("called").alias("node"))
+    indirect = attach(direct, paths, ["node"], "inner").select("cohort", "ancestor")
+    definition = F.struct("node", F.struct("redirect", "body"))
+    definitions = (
+        attach(direct.union(indirect).distinct(), templates, ["node"], "inner")
+        .groupBy("cohort")
+        .agg(F.to_json(F.map_from_entries(F.collect_list(definition))).alias("definitions"))
+    )
+    return attach(pages, definitions, ["cohort"])

@@ -1,0 +1,149 @@
+"""Fill the template calls of one page with the template bodies that were joined to it."""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Callable, Iterator
+from functools import cache, partial
+
+# The wiki's own guards against templates that multiply or nest without end.
+MAX_INCLUDED_CHARS = 2 * 2**20
+MAX_DEPTH = 100
+
+_BRACES = re.compile(r"\{{2,}|\}{2,}")
+_SEPARATORS = re.compile(r"\{{2,}|\}{2,}|\[\[|\]\]|[|=]")
+
+Arguments = dict[str, Callable[[], str]]
+
+
+def fill_in(
+    text: str, title: str, definitions: str | None, max_included: int = MAX_INCLUDED_CHARS
+) -> tuple[str, int, int, list[str]]:
+    """The expanded text, the numbers of expanded and of skipped calls, and the missing templates."""
+    page = _Page(title, json.loads(definitions or "{}"), max_included)
+    return page.expand(text, {}, ()), page.expanded, page.skipped, sorted(page.missing)
+
+
+def _outermost(text: str) -> list[tuple[int, int, int]]:
+    """Start, end and width of the outermost ``{{calls}}`` and ``{{{parameters}}}``."""
+    spans, opened = [], []
+    for run in _BRACES.finditer(text):
+        if run.group().startswith("{"):
+            opened.append(run.span())
+            continue
+        end = run.start()
+        while opened and run.end() - end >= 2:
+            first, start = opened.pop()
+            width = min(start - first, run.end() - end, 3)
+            start, end = start - width, end + width
+            if start - first >= 2:
+                opened.append((first, start))
+            while spans and spans[-1][0] > start:
+                spans.pop()
+            spans.append((start, end, width))
+    return spans
+
+
+def _split(text: str, separator: str) -> Iterator[str]:
+    """Split at the separators that stand outside all brackets."""
+    depth = start = 0
+    for mark in _SEPARATORS.finditer(text):
+        sign = mark.group()
+        if len(sign) > 1:
+            depth = max(0, depth + (len(sign) if sign[0] in "{[" else -len(sign)))
+        elif sign == separator and not depth:
+            yield text[start : mark.start()]
+            start = mark.end()
+    yield text[start:]
+
+
+def _named(part: str) -> tuple[str | None, str]:
+    name = next(_split(part, "="))
+    return (None, part) if name == part else (name, part[len(name) + 1 :])
+
+
+class _Page:
+    def __init__(self, title: str, templates: dict[str, dict[str, str]], budget: int):
+        self.constants = {"!": "|", "=": "=", "FULLPAGENAME": title}
+        self.templates, self.budget = templates, budget
+        self.expanded = self.skipped = self.depth = 0
+        self.missing: set[str] = set()
+
+    def expand(self, text: str, arguments: Arguments, callers: tuple[str, ...]) -> str:
+        value = partial(self.expand, arguments=arguments, callers=callers)
+        pieces, done = [], 0
+        self.depth += 1
+        for start, end, width in _outermost(text):
+            head, *parts = _split(text[start + width : end - width], "|")
+            if self.depth > MAX_DEPTH or self.budget < 0:
+                filled = None
+            elif width == 2:
+                filled = self._call(value(head).strip(), parts, value, callers)
+            elif argument := arguments.get(value(head).strip()):
+                filled = argument()
+                self.budget -= len(filled)
+            else:
+                filled = value(parts[0]) if parts else text[start:end]
+            self.skipped += filled is None
+            pieces += text[done:start], text[start:end] if filled is None else filled
+            done = end
+        self.depth -= 1
+        return "".join(pieces) + text[done:]
+
+    def _call(
+        self, name: str, parts: list[str], value: Callable[[str], str], callers: tuple[str, ...]
+    ) -> str | None:
+        """What a call expands to, or None if it has to stay as written."""
+        if name in self.constants:
+            return self.constants[name]
+        if name.startswith("#"):
+            return _conditional(name, parts, lambda part: value(part).strip())
+        name = re.sub(r"[ _\n]+", " ", name.removeprefix("Template:")).strip(" ")
+        if not re.fullmatch(r"[^\[\]{}|<>#:]+", name):
+            return None
+        title = "Template:" + re.sub(r"\A[a-z]", lambda first: first.group().upper(), name)
+        while title not in callers and "redirect" in self.templates.get(title, ()):
+            title, callers = self.templates[title]["redirect"], (*callers, title)
+        if title in callers:
+            return None
+        if title not in self.templates:
+            self.missing.add(title)
+            return f"[[{title}]]"
+        body = self.templates[title]["body"]
+        self.budget -= len(body)
+        self.expanded += 1
+        return self.expand(body, _arguments(parts, value), (*callers, title))
+
+
+def _arguments(parts: list[str], value: Callable[[str], str]) -> Arguments:
+    """A call's arguments by name or position. Each is expanded only if the template uses it."""
+    arguments, position = {}, 0
+    for name, content in map(_named, parts):
+        if name is None:
+            position += 1
+            arguments[str(position)] = cache(partial(value, content))
+        else:
+            arguments[value(name).strip()] = cache(lambda text=content: value(text).strip())
+    return arguments
+
+
+def _conditional(head: str, parts: list[str], value: Callable[[str], str]) -> str | None:
+    """The chosen branch of ``#if``, ``#ifeq`` or ``#switch``; None for other functions."""
+    function, _, subject = (piece.strip() for piece in head.partition(":"))
+    first, second, third, *_ = *parts, "", "", ""
+    if function == "#if":
+        return value(first if subject else second)
+    if function == "#ifeq":
+        return value(second if subject == value(first) else third)
+    if function != "#switch":
+        return None
+    matched, default = False, ""
+    for index, (case, branch) in enumerate(map(_named, parts), start=1):
+        label = value(branch if case is None else case)
+        matched |= label == subject
+        if case is not None and matched:
+            return value(branch)
+        if label == "#default" or (case is None and index == len(parts)):
+            default = branch
+    return value(default)

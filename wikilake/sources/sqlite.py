@@ -1,0 +1,243 @@
+"""The archive as SQLite files, plain or zipped, written and read by many tasks at once.
+
+A task builds or opens one database at a time in memory and moves it to or from shared storage in
+one piece. Tasks reach that storage through Arrow's file systems: a mounted path, HDFS, S3 or GCS.
+"""
+
+from __future__ import annotations
+
+import io
+import shutil
+import sqlite3
+import tempfile
+import uuid
+import zipfile
+import zlib
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, closing, contextmanager
+from itertools import groupby
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from wikilake.schemas import ARCHIVE, ARCHIVE_COLUMNS
+from wikilake.session import write_table
+from wikilake.sources.files import Files
+
+# The table and the index that existing readers of these files expect.
+TABLE_DDL = """
+CREATE TABLE pages (
+    page_id INTEGER PRIMARY KEY,
+    namespace INTEGER NOT NULL,
+    title TEXT NOT NULL,
+    text TEXT NOT NULL,
+    rev_id INTEGER,
+    parent_id INTEGER,
+    rev_timestamp TEXT,
+    rev_sha1 TEXT,
+    rev_size INTEGER,
+    content_model TEXT,
+    content_format TEXT,
+    retrieved_at TEXT NOT NULL
+)"""
+INDEX_DDL = "CREATE INDEX idx_pages_namespace_title ON pages(namespace, title)"
+
+MANIFEST = "shard STRING, first_page_id BIGINT, last_page_id BIGINT, pages BIGINT, bytes BIGINT"
+DEFAULT_SHARD_BYTES = 128 * 2**20
+DEFAULT_MEMORY_BYTES = 2**30
+
+_MANIFEST_FOLDER = "_manifest"
+_ROW_OVERHEAD_BYTES = 160
+_ROWS_PER_FETCH = 512
+_UNREADABLE = (
+    sqlite3.Error,
+    zipfile.BadZipFile,
+    zlib.error,
+    pa.ArrowTypeError,
+    EOFError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
+
+def export_shards(
+    pages: DataFrame, folder: str, shard_bytes: int = DEFAULT_SHARD_BYTES, zipped: bool = False
+) -> DataFrame:
+    """Write ``pages`` to a new folder as files of about ``shard_bytes``, and return the manifest.
+
+    The files hold disjoint ranges of page ids. Each appears under its name only when complete, and
+    the name follows from its range, so a retried task writes the very same files again. The
+    manifest is committed last.
+    """
+    files = Files(pages.sparkSession, folder)
+    if files.names():
+        raise FileExistsError(f"{folder} is not empty")
+    target = files.uri()
+    manifest_schema = to_arrow_schema(StructType.fromDDL(MANIFEST))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(_with_shard_number(batches, shard_bytes), lambda pair: pair[0]):
+            entry = _write_shard((row for _, row in rows), target, zipped)
+            yield pa.RecordBatch.from_pylist([entry], manifest_schema)
+
+    weight = F.octet_length("text") + 2 * F.octet_length("title") + _ROW_OVERHEAD_BYTES
+    ranges = pages.repartitionByRange("page_id").sortWithinPartitions("page_id")
+    manifest = ranges.select(*ARCHIVE_COLUMNS, weight.alias("weight")).mapInArrow(write, MANIFEST)
+    return write_table(manifest, f"{folder}/{_MANIFEST_FOLDER}")
+
+
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages of an export, each with its ``shard``. A listed file that is damaged is an error."""
+    manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/{_MANIFEST_FOLDER}")
+    path = F.concat(F.lit(f"{Files(spark, folder).uri()}/"), "shard")
+    rows = read_databases(manifest.select(path.alias("path")), strict=True)
+    return rows.select(F.substring_index("path", "/", -1).alias("shard"), *ARCHIVE_COLUMNS)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every visible file at any depth below ``folder``."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return found.select("path")
+
+
+def read_databases(
+    files: DataFrame,
+    strict: bool = False,
+    password: str | None = None,
+    memory_bytes: int = DEFAULT_MEMORY_BYTES,
+    unpack_folder: str | None = None,
+) -> DataFrame:
+    """The pages in each ``path`` of ``files``, a SQLite file or a zip that holds one.
+
+    Unless ``strict``, a file that cannot be read to its end gives a row with its ``problem``, and
+    the caller should discard the rows that came before it. A database of more than
+    ``memory_bytes`` is unpacked into ``unpack_folder``, which must be mounted on the executors.
+    """
+    ddl = f"path STRING, problem STRING, {ARCHIVE}"
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            try:
+                with (
+                    _open_content(path, password) as (content, size),
+                    _open_database(content, size, memory_bytes, unpack_folder) as database,
+                ):
+                    yield from _read_pages(database, path, schema)
+            except _UNREADABLE as failure:
+                if strict:
+                    raise
+                report = {"path": path, "problem": f"{type(failure).__name__}: {failure}"}
+                yield pa.RecordBatch.from_pylist([report], schema)
+
+    # A row of ``files`` is tiny but stands for much work, so the number of tasks is set by hand.
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    return files.select("path").repartition(tasks).mapInArrow(read, ddl)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def _with_shard_number(
+    batches: Iterable[pa.RecordBatch], shard_bytes: int
+) -> Iterator[tuple[int, tuple]]:
+    filled = 0
+    for batch in batches:
+        *columns, weights = (column.to_pylist() for column in batch.columns)
+        for row, weight in zip(zip(*columns), weights):
+            yield filled // shard_bytes, row
+            filled += weight
+
+
+def _write_shard(rows: Iterable[tuple], folder: str, zipped: bool) -> dict:
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.execute(TABLE_DDL)
+        slots = ", ".join("?" for _ in ARCHIVE_COLUMNS)
+        database.executemany(f"INSERT INTO pages VALUES ({slots})", rows)
+        database.execute(INDEX_DDL)
+        database.commit()
+        extent = database.execute("SELECT min(page_id), max(page_id), count(*) FROM pages")
+        first, last, pages = extent.fetchone()
+        content = database.serialize()
+
+    name = f"pages_{first:012d}_{last:012d}.db"
+    if zipped:
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as bundle:
+            bundle.writestr(name, content)
+        name, content = f"{name}.zip", buffer.getvalue()
+
+    system, path = _locate(folder)
+    system.create_dir(path)
+    draft = f"{path}/.{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    system.move(draft, f"{path}/{name}")
+    return dict(shard=name, first_page_id=first, last_page_id=last, pages=pages, bytes=len(content))
+
+
+@contextmanager
+def _open_content(uri: str, password: str | None) -> Iterator[tuple[BinaryIO, int]]:
+    """A stream of the database's bytes, unzipped if need be, and their number."""
+    system, path = _locate(uri)
+    with system.open_input_file(path) as stream:
+        if not path.lower().endswith(".zip") and stream.read_at(2, 0) != b"PK":
+            stream.seek(0)
+            yield stream, stream.size()
+            return
+        bundle = zipfile.ZipFile(stream)
+        members = [member for member in bundle.infolist() if not member.is_dir()]
+        if len(members) != 1:
+            raise ValueError(f"expected one file in the zip, found {len(members)}")
+        with bundle.open(members[0], pwd=password.encode() if password else None) as content:
+            yield content, members[0].file_size
+
+
+@contextmanager
+def _open_database(
+    content: BinaryIO, size: int, memory_bytes: int, unpack_folder: str | None
+) -> Iterator[sqlite3.Connection]:
+    header = bytearray(content.read(100))
+    if not header.startswith(b"SQLite format 3\0"):
+        raise ValueError("not a SQLite database")
+    # These two bytes ask for a write-ahead log, which a lone copy of the file does not have.
+    header[18:20] = b"\1\1"
+    with ExitStack() as resources:
+        if size <= memory_bytes:
+            database = resources.enter_context(closing(sqlite3.connect(":memory:")))
+            database.deserialize(header + content.read())
+        elif unpack_folder:
+            copy = resources.enter_context(tempfile.NamedTemporaryFile(dir=unpack_folder))
+            copy.write(header)
+            shutil.copyfileobj(content, copy)
+            copy.flush()
+            database = resources.enter_context(closing(sqlite3.connect(copy.name)))
+        else:
+            raise ValueError(f"a database of {size} bytes needs a folder to be unpacked in")
+        yield database
+
+
+def _columns(database: sqlite3.Connection) -> list[tuple[str, str]]:
+    return database.execute("SELECT name, upper(type) FROM pragma_table_info('pages')").fetchall()
+
+
+def _read_pages(
+    database: sqlite3.Connection, path: str, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    with closing(sqlite3.connect(":memory:")) as model:
+        model.execute(TABLE_DDL)
+        if _columns(database) != _columns(model):
+            raise ValueError(f"the table pages has other columns: {_columns(database)}")
+    cursor = database.execute("SELECT ?, NULL, * FROM pages", (path,))
+    while rows := cursor.fetchmany(_ROWS_PER_FETCH):
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), schema)]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
