@@ -2,44 +2,72 @@
 
 A window function sorts each group in a single task, which fails for the page that has a third of
 all edits or the namespace that has most titles. :func:`scan` cuts such groups into consecutive
-*slices*, runs the window inside each slice, and corrects it with what the other slices carry
-over. The result is exactly that of the plain window, wherever the cuts fall.
+*slices* and runs the window inside each slice, between two extra rows that stand in for all
+slices before and after it. The result is exactly that of the plain window, wherever the cuts fall.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+
+from wikilake.functions.columns import once
 
 # The session setting for the average number of rows in a slice, and its default.
 SLICE_ROWS_SETTING = "spark.wikilake.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# The cuts travel in the plan, so their number is bounded; beyond it slices simply grow.
+# The cuts are broadcast, so their number is bounded; beyond it slices simply grow.
 _MAX_CUTS = 2**16 - 1
 # A group that draws fewer cuts than this is small enough to stay whole.
 _CUTS_OF_A_LARGE_GROUP = 3
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+_BEFORE, _WITHIN, _AFTER = -1, 0, 1
 
-@dataclass(frozen=True)
-class Running:
-    """An aggregate over the rows before (or after) each row of a group."""
 
+@dataclass(frozen=True)
+class _Total:
     value: Column
-    fold: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
     inclusive: bool
-    backwards: bool = False
+    side: int = _BEFORE
+
+    def of_other_rows(self, name: str, window: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    def of_row(self, name: str, window: WindowSpec) -> Column:
+        before = self.of_other_rows(name, window)
+        return before + F.zeroifnull(name) if self.inclusive else before
+
+    def of_slice(self, name: str) -> Column:
+        return F.sum(name)
+
+
+@dataclass(frozen=True)
+class _Neighbour:
+    value: Column
+    side: int
+
+    def of_other_rows(self, name: str, window: WindowSpec) -> Column:
+        function = "lag" if self.side == _BEFORE else "lead"
+        return F.expr(f"{function}(`{name}`) IGNORE NULLS").over(window)
+
+    of_row = of_other_rows
+
+    def of_slice(self, name: str) -> Column:
+        outermost = F.max_by if self.side == _BEFORE else F.min_by
+        return outermost(name, F.when(F.col(name).isNotNull(), F.col("_point")))
+
+
+Running = _Total | _Neighbour
 
 
 def running_sum(value: Column, inclusive: bool = True) -> Running:
-    """The sum up to each row, 0 if there is nothing to add."""
-    return Running(value, F.sum, _add, inclusive)
+    """The sum of whole numbers up to each row, 0 if there is nothing to add."""
+    return _Total(value.cast("long"), inclusive)
 
 
 def position() -> Running:
@@ -49,20 +77,12 @@ def position() -> Running:
 
 def nearest_before(value: Column) -> Running:
     """The value on the closest earlier row where it is not null. Wrap it in a struct for a lag."""
-    return Running(value, _last_known, F.coalesce, inclusive=False)
+    return _Neighbour(value, _BEFORE)
 
 
 def nearest_after(value: Column) -> Running:
     """The value on the closest later row where it is not null."""
-    return Running(value, _last_known, F.coalesce, inclusive=False, backwards=True)
-
-
-def _add(near: Column, far: Column) -> Column:
-    return F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0))
-
-
-def _last_known(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+    return _Neighbour(value, _AFTER)
 
 
 def scan(
@@ -79,85 +99,59 @@ def scan(
     ``cuts_from`` a cheaper frame that has these columns with a similar distribution, such as the
     table that ``rows`` was derived from.
     """
-    group = F.struct(*keys)
-    point = F.struct(group.alias("group"), *order)
-    cuts = _draw_cuts(rows if cuts_from is None else cuts_from, point)
-    if cuts is None:
-        return rows.withColumns(
-            {
-                name: step.merge(_windowed(step, step.value, keys, order), F.lit(None))
-                for name, step in steps.items()
-            }
-        )
-
-    piece = ["_group", "_slice"]
-    sliced = rows.withColumns({"_group": group, "_slice": _slice_number(point, *cuts)})
-    within = sliced.withColumns(
-        {name: _windowed(step, step.value, piece, order) for name, step in steps.items()}
-    )
-    return within.join(_carried_over(sliced, order, steps), piece, "left").select(
-        *(name for name in rows.columns if name not in steps),
-        *(step.merge(F.col(name), F.col(f"_{name}")).alias(name) for name, step in steps.items()),
+    values = rows.withColumns({name: step.value for name, step in steps.items()})
+    sliced = _in_slices(values, rows if cuts_from is None else cuts_from, keys, order)
+    if sliced is None:
+        return _run(values, Window.partitionBy(*keys).orderBy(*order), steps)
+    framed = sliced.drop("_point").withColumn("_side", F.lit(_WITHIN))
+    framed = framed.unionByName(_stand_ins(sliced, keys, steps), allowMissingColumns=True)
+    scanned = _run(framed, Window.partitionBy(*keys, "_slice").orderBy("_side", *order), steps)
+    return scanned.where(F.col("_side") == _WITHIN).drop("_side", "_slice")
+
+
+def _run(values: DataFrame, window: WindowSpec, steps: dict[str, Running]) -> DataFrame:
+    return values.withColumns({name: step.of_row(name, window) for name, step in steps.items()})
+
+
+def _stand_ins(sliced: DataFrame, keys: Sequence[str], steps: dict[str, Running]) -> DataFrame:
+    """For each slice of a large group, one row for the slices before it and one for those after."""
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    side = F.col("_side")
+    return (
+        sliced.where(F.col("_slice").isNotNull())
+        .groupBy(*keys, "_slice")
+        .agg(*(step.of_slice(name).alias(name) for name, step in steps.items()))
+        .withColumns({name: step.of_other_rows(name, across) for name, step in steps.items()})
+        .withColumn("_side", F.explode(F.lit([_BEFORE, _AFTER])))
+        .withColumns({name: F.when(side == step.side, F.col(name)) for name, step in steps.items()})
     )
 
 
-def _windowed(
-    step: Running, value: Column, keys: Sequence[str], order: Sequence[str], own_row: bool = True
-) -> Column:
-    direction = F.desc if step.backwards else F.asc
-    last = Window.currentRow if own_row and step.inclusive else -1
-    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return step.fold(value).over(window.rowsBetween(Window.unboundedPreceding, last))
-
-
-def _carried_over(sliced: DataFrame, order: Sequence[str], steps: dict[str, Running]) -> DataFrame:
-    """For each slice of a large group, every step's aggregate over the slices that lead to it."""
-
-    def summary(step: Running) -> Column:
-        if step.fold is not _last_known:
-            return step.fold(step.value)
-        outermost = F.min_by if step.backwards else F.max_by
-        return outermost(step.value, F.when(step.value.isNotNull(), F.struct(*order)))
-
-    summaries = (
-        sliced.where(F.col("_slice") >= 0)
-        .groupBy("_group", "_slice")
-        .agg(*(summary(step).alias(name) for name, step in steps.items()))
-    )
-    carried = (
-        _windowed(step, F.col(name), ["_group"], ["_slice"], own_row=False).alias(f"_{name}")
-        for name, step in steps.items()
-    )
-    return summaries.select("_group", "_slice", *carried)
+def _in_slices(
+    rows: DataFrame, sampled: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame | None:
+    """Add each row's ``_point`` in the order and its ``_slice``, which is null in small groups.
 
-
-def _draw_cuts(rows: DataFrame, point: Column) -> tuple[Column, int] | None:
-    """Random points inside the large groups, as a sorted constant array, and their number."""
+    The cuts are random rows of ``sampled``. The result is None if they reveal no large group.
+    """
+    place = {"_group": F.xxhash64(*keys), "_point": F.struct(*order)}
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    points = rows.select(point.alias("point"))
-    drawn = points.sample(1 / slice_rows, seed=0).orderBy(F.xxhash64("point")).limit(_MAX_CUTS)
-    in_group = F.count("*").over(Window.partitionBy("point.group"))
-    found = (
-        drawn.select(F.to_json("point", _EXACT_TIMES).alias("json"), in_group.alias("in_group"))
-        .where(F.col("in_group") >= _CUTS_OF_A_LARGE_GROUP)
-        .collect()
-    )
-    if not found:
+    points = sampled.select(*keys, *order).sample(1 / slice_rows, seed=0)
+    points = points.withColumns(place).select(*place)
+    drawn = points.orderBy(F.xxhash64(*place)).limit(_MAX_CUTS).toArrow()
+    most = max(Counter(drawn["_group"].to_pylist()).values(), default=0)
+    if most < _CUTS_OF_A_LARGE_GROUP:
         return None
-    document = F.lit(f"[{','.join(row.json for row in found)}]")
-    cuts = F.from_json(document, ArrayType(points.schema["point"].dataType), _EXACT_TIMES)
-    return F.sort_array(cuts), len(found)
-
 
-def _slice_number(point: Column, cuts: Column, count: int) -> Column:
-    """The number of cuts up to ``point``, by binary search; -1 if its group has no cuts."""
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
-
-    def if_cut(passed: Column) -> Column:
-        before, after = F.get(cuts, passed - 1)["group"], F.get(cuts, passed)["group"]
-        return F.when((before == point["group"]) | (after == point["group"]), passed).otherwise(-1)
-
-    strides = F.lit([2**power for power in reversed(range(count.bit_length()))])
-    return F.aggregate(strides, F.lit(0), advance, if_cut)
+    cuts = (
+        rows.sparkSession.createDataFrame(drawn, points.schema)
+        .groupBy("_group")
+        .agg(F.sort_array(F.collect_list("_point")).alias("_cuts"), F.lit(0).alias("_slice"))
+        .where(F.size("_cuts") >= _CUTS_OF_A_LARGE_GROUP)
+    )
+    rows = rows.withColumns(place).join(F.broadcast(cuts), "_group", "left")
+    # A binary search for the number of cuts up to the row, unrolled so that it is compiled.
+    for stride in (2**power for power in reversed(range(most.bit_length()))):
+        passed = f"get(_cuts, _slice + {stride - 1}) <= _point"
+        rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {stride}, 0)"))
+    return rows.withColumn("_slice", once(F.col("_slice"))).drop("_group", "_cuts")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +21,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Run settings, release names and the like are brought out of Spark only up to this many rows.
 MAX_CONTROL_ROWS = 100_000
 
+_MAX_CONCURRENT_ACTIONS = 8
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with adaptive execution, which the joins need to split hot keys."""
@@ -91,3 +95,18 @@ def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str
     schema = StructType.fromDDL(ddl)
     table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
+
+
+def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
+    """A table that the optimizer knows to be empty, and drops from joins and unions."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{ddl}>>)) LIMIT 0")
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Run independent Spark actions side by side, so that one's last tasks leave no core idle.
+
+    All of them have ended by the time this returns their results or raises the first failure.
+    """
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wikilake.operators.keyed import stack
 from wikilake.schemas import ARCHIVE
-from wikilake.session import local_frame
+from wikilake.session import empty_frame
 from wikilake.sources.files import Files
 from wikilake.sources.store import Store, Table
 
@@ -83,7 +83,7 @@ class Releases:
 
     def read_all(self) -> DataFrame:
         """All snapshots as one table. A filter on tag or asset skips the others' files."""
-        none = local_frame(self.spark, [], f"tag STRING, asset STRING, run_id BIGINT, {ARCHIVE}")
+        none = empty_frame(self.spark, f"tag STRING, asset STRING, run_id BIGINT, {ARCHIVE}")
         return stack([none, *(self.read(*name) for name in self.names())])
 
 

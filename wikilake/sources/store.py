@@ -13,13 +13,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wikilake.session import local_frame
+from wikilake.session import empty_frame
 from wikilake.sources.files import Files
 
 # Upserts wait beside a table's base until there are more than this many of them. They are then
@@ -40,7 +42,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.ddl).fieldNames()
 
@@ -85,14 +87,21 @@ class Version:
         spark, ddl = self._store.spark, f"{ddl}, segment STRING"
         segments = segments or self.segments.get(folder)
         if not segments:
-            return local_frame(spark, [], ddl)
+            return empty_frame(spark, ddl)
         path = f"{self._store.root}/{folder}"
         reader = spark.read.schema(ddl).option("basePath", path)
         return reader.parquet(*(f"{path}/{segment}" for segment in segments))
 
 
 class Transaction(Version):
-    """A commit in the making. It reads its own writes; nobody else sees them before it ends."""
+    """A commit in the making. It reads its own writes; nobody else sees them before it ends.
+
+    Different tables may be written from different threads.
+    """
+
+    def __init__(self, store: Store, number: int):
+        super().__init__(store, number)
+        self._writes = count()
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key, and return them as read back."""
@@ -138,8 +147,7 @@ class Transaction(Version):
 
     def _write(self, folder: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         # Names sort in write order, and the random part keeps clear of what a failed attempt left.
-        self.notes["writes"] = self.notes.get("writes", 0) + 1
-        segment = f"segment={self.notes['writes']:010d}-{uuid.uuid4().hex[:12]}"
+        segment = f"segment={self.number + 1:010d}-{next(self._writes):06d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("compression", "zstd").partitionBy(*partition_by)
         writer.parquet(f"{self._store.root}/{folder}/{segment}")
         return segment
