@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikilake.operators.keyed import attach, stack
+from wikilake.functions.wikitext import ascii_lower
+from wikilake.operators.keyed import attach, latest, stack
 from wikilake.operators.ordered import running_sum, scan
 from wikilake.session import materialize
 
@@ -13,9 +14,33 @@ _NAME = ["namespace", "title"]
 
 
 def find_titles(pages: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request with every page of exactly its namespace and title, or with nulls."""
-    found = attach(requests.select("request_id", *_NAME), pages, _NAME)
-    return found.select("request_id", "page_id", "rev_id", "text", "retrieved_at")
+    """Each request with every page of exactly its namespace and title, or with nulls.
+
+    Hits and misses are found apart: unlike one outer join, that lets Spark send a small table of
+    requests to the pages instead of shuffling all texts.
+    """
+    hits = attach(requests, pages, _NAME, "inner")
+    answers = stack([hits, _unanswered(pages, requests)])
+    return answers.select("request_id", "page_id", "rev_id", "text", "retrieved_at")
+
+
+def missed_titles(pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """The titles that readers looked up in vain, how often, and the page they probably meant.
+
+    That is the most recently retrieved page, in any namespace, whose title differs only in ASCII
+    case, underscores and spacing.
+    """
+    spelling = ascii_lower(F.trim(F.regexp_replace("title", "[ _]++", " "))).alias("spelling")
+    known = pages.select(spelling, "retrieved_at", "page_id", F.col("title").alias("likely_title"))
+    likely = latest(known, ["spelling"], ["retrieved_at", "page_id"])
+    asked = requests.dropna(subset=_NAME).groupBy(*_NAME).agg(F.count("*").alias("requests"))
+    missed = attach(_unanswered(pages, asked).select("*", spelling), likely, ["spelling"])
+    likely_page_id = F.col("page_id").alias("likely_page_id")
+    return missed.select(*_NAME, "requests", likely_page_id, "likely_title")
+
+
+def _unanswered(pages: DataFrame, requests: DataFrame) -> DataFrame:
+    return attach(requests, pages.select(*_NAME).distinct(), _NAME, "left_anti")
 
 
 def find_prefixes(pages: DataFrame, requests: DataFrame, first: int = 10) -> DataFrame:
@@ -32,10 +57,7 @@ def find_prefixes(pages: DataFrame, requests: DataFrame, first: int = 10) -> Dat
     ends = prefixes.withColumn("place", F.explode(F.array(start, F.concat(start, F.lit(b"\xff")))))
     is_page = F.col("page_id").isNotNull()
     ranked = scan(
-        stack([titles, ends]),
-        ["namespace"],
-        ["place", "page_id"],
-        rank=running_sum(is_page.cast("int")),
+        stack([titles, ends]), ["namespace"], ["place", "page_id"], rank=running_sum(is_page)
     )
     ranked = materialize(ranked.drop("place"))
 

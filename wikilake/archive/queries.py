@@ -51,7 +51,7 @@ def snapshot_restore(
         tables["snapshot_pages"], tables["release_assets"], tables["page_records"], point
     )
     archive = Archive(spark, new_folder(spark, "archive")).create(restored)
-    return archive.pages().join(restored.select("page_id", "origin"), "page_id")
+    return archive.pages().join(restored.select("page_id", "origin"), "page_id", "left")
 
 
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +75,13 @@ def archive_prefix_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.find_prefixes(tables["archive_pages"], requests)
 
 
+def missed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact lookups that find nothing, with the page that was probably meant."""
+    tables = Tables(spark, data_dir)
+    requests = tables["title_requests"].where(~F.col("by_prefix"))
+    return lookups.missed_titles(tables["archive_pages"], requests)
+
+
 def archive_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wrong hashes, sizes, stamps and namespaces in the archive."""
     tables = Tables(spark, data_dir)

@@ -16,7 +16,7 @@ from wikilake.content.substitution import MAX_INCLUDED_CHARS, fill_in
 from wikilake.functions.columns import digest
 from wikilake.functions.wikitext import TEMPLATE_PREFIX, template_targets, wikitext
 from wikilake.operators.hierarchy import ancestors
-from wikilake.operators.keyed import attach, stack
+from wikilake.operators.keyed import attach, bulky, stack
 from wikilake.session import materialize, materialize_measured
 
 _RESULT = "text STRING, expanded_calls INT, skipped_calls INT, missing_templates ARRAY<STRING>"
@@ -84,8 +84,8 @@ def _with_definitions(pages: DataFrame, templates: DataFrame, paths: DataFrame)
     indirect = attach(direct, paths, ["node"], "inner").select("cohort", "ancestor")
     definition = F.struct("node", F.struct("redirect", "body"))
     definitions = (
-        attach(direct.union(indirect).distinct(), templates, ["node"], "inner")
+        attach(direct.union(indirect).distinct(), bulky(templates), ["node"], "inner")
         .groupBy("cohort")
         .agg(F.to_json(F.map_from_entries(F.collect_list(definition))).alias("definitions"))
     )
-    return attach(pages, definitions, ["cohort"])
+    return attach(pages, bulky(definitions), ["cohort"])

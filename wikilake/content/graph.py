@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.content.current import current_pages
-from wikilake.functions.columns import total
 from wikilake.functions.wikitext import link_targets
 from wikilake.operators.components import connected_components
 from wikilake.operators.keyed import attach, stack
-from wikilake.session import materialize, materialize_measured
+from wikilake.session import collect_small, materialize
 
-_STEPS_PER_WRITE = 4
+_STEPS_PER_WRITE = 5
 
 
 def _linking_pages(pages: DataFrame) -> DataFrame:
@@ -44,21 +46,21 @@ def page_rank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     has become in the steps since. The flows do not depend on the bonuses, so they are computed
     first, at one shuffle a step and with no stop for a global sum in between.
     """
-    nodes, counted = materialize_measured(_linking_pages(pages), nodes=F.count("*"))
+    nodes = materialize(_linking_pages(pages))
     # A page's list of targets is no longer than its own text.
     outgoing = materialize(
         _edges(nodes)
         .groupBy(F.col("source").alias("page_id"))
         .agg(F.collect_list("target").alias("targets"))
     )
-    flows, volumes = _flows(nodes, outgoing, iterations, damping)
-    volumes[0] = counted["nodes"]
+    flows = _flows(nodes, outgoing, iterations, damping)
+    volumes = Counter(dict(collect_small(flows.groupBy("step").sum("flow"), "iterations")))
 
     # Each bonus is what brings the sum of all scores back to 1.
     bonuses: list[float] = []
     for _ in range(iterations + 1):
         passed_on = sum(bonus * volumes[age] for age, bonus in enumerate(bonuses, start=1))
-        bonuses.insert(0, (1 - passed_on) / max(counted["nodes"], 1))
+        bonuses.insert(0, (1 - passed_on) / max(volumes[0], 1))
 
     weighted = F.col("flow") * F.get(F.lit(bonuses), "step")
     scores = flows.groupBy("page_id").agg(F.sum(weighted).alias("score"))
@@ -70,26 +72,19 @@ def page_rank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     )
 
 
-def _flows(
-    nodes: DataFrame, outgoing: DataFrame, steps: int, damping: float
-) -> tuple[DataFrame, dict[int, float]]:
-    """What a 1 on every page has become after each ``step`` along the links, and each step's sum."""
+def _flows(nodes: DataFrame, outgoing: DataFrame, steps: int, damping: float) -> DataFrame:
+    """The ``flow`` that a 1 on every page has become after each ``step`` along the links."""
+    target = F.explode("targets").alias("page_id")
+    share = (damping * F.col("flow") / F.size("targets")).alias("share")
+    received = F.sum("share").alias("flow")
     flow = nodes.select("page_id", F.lit(1.0).alias("flow"))
-    written, volumes = [flow.withColumn("step", F.lit(0))], {}
-    for first in range(1, steps + 1, _STEPS_PER_WRITE):
-        pending = {}
-        for step in range(first, min(first + _STEPS_PER_WRITE, steps + 1)):
-            flow = (
-                flow.join(outgoing, "page_id")
-                .withColumn("share", damping * F.col("flow") / F.size("targets"))
-                .select(F.explode("targets").alias("page_id"), "share")
-                .groupBy("page_id")
-                .agg(F.sum("share").alias("flow"))
-            )
-            pending[step] = flow.withColumn("step", F.lit(step))
-        sums = {str(step): total(F.when(F.col("step") == step, F.col("flow"))) for step in pending}
-        rows, measured = materialize_measured(stack(pending.values()), **sums)
-        written.append(rows)
-        volumes.update({int(step): volume for step, volume in measured.items()})
-        flow = rows.where(F.col("step") == max(pending)).drop("step")
-    return stack(written), volumes
+    written = [flow.withColumn("step", F.lit(0))]
+    for stretch in batched(range(1, steps + 1), _STEPS_PER_WRITE):
+        pending = []
+        for step in stretch:
+            passed = flow.join(outgoing, "page_id").select("targets", share).select(target, "share")
+            flow = passed.groupBy("page_id").agg(received)
+            pending.append(flow.withColumn("step", F.lit(step)))
+        written.append(materialize(stack(pending)))
+        flow = written[-1].where(F.col("step") == stretch[-1]).drop("step")
+    return stack(written)

@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.content.current import articles
+from wikilake.functions.columns import total
 from wikilake.functions.wikitext import words
-from wikilake.session import local_frame, materialize_measured
+from wikilake.session import concurrently, local_frame
 from wikilake.sources.store import Store, Table
 
-# Sorted by word, so a query skips all row groups but its own words'. The page id is part of the
-# order, which lets a very common word spread over many files and tasks.
-POSTINGS = Table(
-    "postings",
-    "word STRING, page_id BIGINT, occurrences BIGINT, length INT",
-    sort_by=("word", "page_id"),
-)
+# Each file indexes its own share of the articles and is sorted by word. So the postings are never
+# shuffled, a very common word spreads over all files, and a query skips nearly all of each.
+POSTINGS = Table("postings", "word STRING, page_id BIGINT, occurrences BIGINT, length INT")
 TITLES = Table("titles", "page_id BIGINT, title STRING")
 
 # The usual BM25 constants: how fast repeats saturate, and how much length is held against a page.
@@ -29,17 +26,22 @@ class SearchIndex(Store):
 
     def build(self, pages: DataFrame) -> SearchIndex:
         """Index the articles among ``pages``. Until that is done, an earlier index keeps serving."""
-        split = articles(pages, words=words).withColumn("length", F.size("words"))
-        split, corpus = materialize_measured(split, articles=F.count("*"), length=F.avg("length"))
+        # The articles come partitioned by title, so counting by it needs no further shuffle.
         postings = (
-            split.select("page_id", "length", F.explode("words").alias("word"))
-            .groupBy("word", "page_id", "length")
+            articles(pages, words=words)
+            .select("title", "page_id", F.size("words").alias("length"), "words")
+            .withColumn("word", F.explode("words"))
+            .groupBy("title", "page_id", "length", "word")
             .agg(F.count("*").alias("occurrences"))
         )
         with self.transaction() as commit:
-            commit.replace(POSTINGS, postings)
-            commit.replace(TITLES, split)
-            commit.notes["corpus"] = corpus
+            concurrently(
+                self.spark,
+                lambda: commit.replace(POSTINGS, postings.sortWithinPartitions("word")),
+                lambda: commit.replace(TITLES, articles(pages)),
+            )
+            commit.notes["articles"] = commit.read(TITLES).count()
+            commit.notes["words"] = commit.read(POSTINGS).agg(total("occurrences")).first()[0]
         return self
 
     def search(self, query: str) -> DataFrame:
@@ -47,15 +49,16 @@ class SearchIndex(Store):
         index = self.version()
         if not index.number:
             raise FileNotFoundError(f"no search index at {self.root}")
-        corpus = index.notes["corpus"]
+        indexed = index.notes["articles"]
+        mean_length = index.notes["words"] / max(indexed, 1)
         asked = local_frame(self.spark, [{"query": query}], "query STRING")
         terms = asked.select(words(F.col("query"))).first()[0]
         hits = index.read(POSTINGS).where(F.col("word").isin(terms))
         holders = F.count("*")
-        rarity = F.log1p((corpus["articles"] - holders + 0.5) / (holders + 0.5))
+        rarity = F.log1p((indexed - holders + 0.5) / (holders + 0.5))
         # One row for each word of the query.
         rarities = F.broadcast(hits.groupBy("word").agg(rarity.alias("rarity")))
-        count, relative_length = F.col("occurrences"), F.col("length") / corpus["length"]
+        count, relative_length = F.col("occurrences"), F.col("length") / mean_length
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
         weight = F.col("rarity") * count * (SATURATION + 1) / (count + damping)
         return (

@@ -73,9 +73,12 @@ def land_pages(requests: DataFrame, wiki: Wiki, landing: Store) -> DataFrame:
         requests.join(landing.read(LANDED_PAGES), REQUEST, "left_anti"), titles=F.count("*")
     )
     waves = math.ceil(counted["titles"] / wiki.wave_size)
+    missing = missing.withColumn("wave", F.pmod(F.xxhash64(*REQUEST), F.lit(waves)))
+    if waves > 1:
+        missing = materialize(missing.repartition("wave"), partition_by=["wave"])
     for wave in range(waves):
         log.info("fetching wave %d of %d for %d titles", wave + 1, waves, counted["titles"])
-        titles = missing.where(F.pmod(F.xxhash64(*REQUEST), F.lit(waves)) == wave)
+        titles = missing.where(F.col("wave") == wave)
         with landing.transaction() as commit:
             commit.append(LANDED_PAGES, wiki.fetch_pages(titles, wave_id=commit.number + 1))
     return landing.read(LANDED_PAGES)

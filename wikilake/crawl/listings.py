@@ -7,7 +7,9 @@ all sequential rules work on batches, so entries are never sorted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.crawl.runs import DEFAULT_LIMIT
@@ -15,7 +17,7 @@ from wikilake.functions.bodies import LISTING_SHAPE, api_code, is_malformed, par
 from wikilake.functions.columns import once
 from wikilake.operators.keyed import attach, latest
 from wikilake.operators.ordered import position, running_sum, scan
-from wikilake.session import materialize
+from wikilake.session import collect_small, materialize
 
 LISTING = ["run_id", "ns_ord"]
 BATCH = [*LISTING, "batch_no"]
@@ -63,7 +65,7 @@ def explode_entries(batches: DataFrame) -> DataFrame:
     """
     entry = F.col("entry")
 
-    def field(name: str, absent: int | str):
+    def field(name: str, absent: int | str) -> Column:
         return F.when(entry.isNotNull(), F.coalesce(entry[name], F.lit(absent)))
 
     return (
@@ -112,7 +114,7 @@ def cut_off(responses: DataFrame) -> DataFrame:
         cuts_from=responses,
         rank=position(),
         entries_before=running_sum(count, inclusive=False),
-        stops_before=running_sum((~F.col("has_cursor")).cast("int"), inclusive=False),
+        stops_before=running_sum(~F.col("has_cursor"), inclusive=False),
     )
     is_read = (F.col("rank") == 1) | ((F.col("stops_before") == 0) & (before < limit))
     natural_end = F.when(~F.col("has_cursor"), "complete").when(before + count >= limit, "limit")
@@ -146,22 +148,19 @@ def validate_listings(responses: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def read_batches(responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """The batches that ``runs`` read, decoded once for the steps that follow."""
-    read = cut_off(configured(responses, runs))
-    return materialize(read.select(*BATCH, "namespace", "fault", "kept", "entries"))
-
-
-def failed_runs(batches: DataFrame) -> DataFrame:
-    """The runs that read a bad batch, with the first listing that had one."""
-    bad = batches.where(F.col("fault").isNotNull())
-    return bad.groupBy("run_id").agg(F.min("ns_ord").alias("failed_ns_ord"))
+def usable_batches(responses: DataFrame, runs: DataFrame) -> tuple[DataFrame, set[int]]:
+    """The batches whose entries ``runs`` go on to fetch, and the ids of the runs that failed.
 
-
-def before_failure(batches: DataFrame) -> DataFrame:
-    """Leave out each run's first failed listing, whole, and all its later ones."""
-    marked = attach(batches, failed_runs(batches), ["run_id"])
-    return marked.where("failed_ns_ord IS NULL OR ns_ord < failed_ns_ord").drop("failed_ns_ord")
+    A run fails when it reads a bad batch. That listing is left out whole, with all its later ones.
+    """
+    read = cut_off(configured(responses, runs))
+    read = materialize(read.select(*BATCH, "namespace", "fault", "kept", "entries"))
+    first_bad = read.where("fault IS NOT NULL").groupBy("run_id").min("ns_ord")
+    failures = dict(collect_small(first_bad, "failed runs"))
+    if failures:
+        failed_at = F.create_map(*(F.lit(part).cast("long") for part in chain(*failures.items())))
+        read = read.where(~(F.col("ns_ord") >= failed_at[F.col("run_id")]).eqNullSafe(True))
+    return read, set(failures)
 
 
 def kept_entries(batches: DataFrame) -> DataFrame:
@@ -178,5 +177,6 @@ def numbered_entries(batches: DataFrame) -> DataFrame:
 
 def worklist(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run's titles to fetch, in order: namespace filter, cut-off, limit and failures applied."""
-    entries = numbered_entries(before_failure(read_batches(responses, runs)))
+    batches, _ = usable_batches(responses, runs)
+    entries = numbered_entries(batches)
     return entries.select("run_id", "seq", "ns_ord", "namespace", "listed_page_id", "title")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikilake.crawl.pages import REQUEST, decode_pages, is_ok
+from wikilake.functions.columns import byte_length
 from wikilake.operators.ordered import running_sum, scan
 
 
@@ -40,7 +41,7 @@ def outages(responses: DataFrame, min_responses: int = 5) -> DataFrame:
     order = ["fetched_at", "response_id"]
     signals = responses.select(*REQUEST, *order, lost.alias("lost"), is_up.alias("up")).distinct()
     # The responses of one stretch have the same number of answered requests before them.
-    stretch = running_sum(F.col("up").cast("int"))
+    stretch = running_sum(F.col("up"))
     return (
         scan(signals, ["run_id"], order, cuts_from=responses, stretch=stretch)
         .where(~F.col("up"))
@@ -58,6 +59,41 @@ def outages(responses: DataFrame, min_responses: int = 5) -> DataFrame:
     )
 
 
+def repeated_downloads(responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per run, the usable responses and their bytes, and how much of that was already at hand.
+
+    A download is a repeat if ``pages`` or an earlier response holds the same revision of its page.
+    This is what a crawl that follows the edit feed would save.
+    """
+    revision = ["page_id", "rev_id"]
+    size = byte_length("body").alias("bytes")
+    usable = decode_pages(responses, with_text=False).where(is_ok())
+    per_run = (
+        usable.select("page.page_id", "page.rev_id", "run_id", "response_id", size)
+        .distinct()
+        .groupBy(*revision, "run_id")
+        .agg(
+            F.count("*").alias("downloads"),
+            F.sum("bytes").alias("bytes"),
+            F.min_by("bytes", "response_id").alias("first_bytes"),
+        )
+    )
+    # However often a revision was polled, it now has one row per run.
+    first_run = F.min("run_id").over(Window.partitionBy(*revision))
+    is_new = (F.col("run_id") == first_run) & F.col("archived").isNull()
+    return (
+        per_run.join(pages.select(*revision, F.lit(True).alias("archived")), revision, "left")
+        .withColumn("new", is_new.cast("int"))
+        .groupBy("run_id")
+        .agg(
+            F.sum("downloads").alias("downloads"),
+            F.sum("bytes").alias("bytes"),
+            F.sum(F.col("downloads") - F.col("new")).alias("repeats"),
+            F.sum(F.col("bytes") - F.col("new") * F.col("first_bytes")).alias("repeat_bytes"),
+        )
+    )
+
+
 def retained_responses(responses: DataFrame, recent_runs: int = 2) -> DataFrame:
     """The responses worth keeping, whole: all of the recent runs, and the last of each revision."""
     recent = responses.select("run_id").distinct().orderBy(F.desc("run_id")).limit(recent_runs)

@@ -9,7 +9,8 @@ from wikilake.crawl.listings import ENTRY
 from wikilake.functions import bodies
 from wikilake.functions.columns import once
 from wikilake.functions.times import stamp
-from wikilake.operators.keyed import attach, latest
+from wikilake.operators.keyed import attach, bulky, latest
+from wikilake.schemas import ARCHIVE_COLUMNS
 
 REQUEST = ["run_id", "title"]
 OUTCOMES = ("ok", "transport", "decode", "no_revision")
@@ -44,56 +45,79 @@ def decode_pages(responses: DataFrame, with_text: bool = True) -> DataFrame:
         )
         .withColumn("page", once(bodies.answered_page(parsed)))
         .withColumn("outcome", outcome)
-        .withColumn("page", F.when(is_ok(), _archive_row(page, with_text)))
+        .withColumn("page", F.when(is_ok(), _archive_row(with_text)))
         .drop("parsed", "malformed")
     )
 
 
-def _archive_row(page: Column, with_text: bool) -> Column:
+def _archive_row(with_text: bool) -> Column:
     """Flatten a page, its first revision and that one's main slot. Absent values become 0 or ''."""
-    revision = F.get(page["revisions"], 0)
-    slot = revision["slots"]["main"]
-    zero, empty = F.lit(0), F.lit("")
-    text = F.coalesce(slot.getField("*"), empty) if with_text else F.lit(None).cast("string")
-    return F.struct(
-        F.coalesce(page["pageid"], zero).alias("page_id"),
-        F.coalesce(page["ns"], zero).alias("namespace"),
-        F.coalesce(page["title"], empty).alias("title"),
-        text.alias("text"),
-        F.coalesce(revision["revid"], zero).alias("rev_id"),
-        F.coalesce(revision["parentid"], zero).alias("parent_id"),
-        F.coalesce(revision["timestamp"], empty).alias("rev_timestamp"),
-        F.coalesce(revision["sha1"], empty).alias("rev_sha1"),
-        F.coalesce(revision["size"], zero).alias("rev_size"),
-        F.coalesce(slot["contentmodel"], empty).alias("content_model"),
-        F.coalesce(slot["contentformat"], empty).alias("content_format"),
-        stamp("fetched_at").alias("retrieved_at"),
-    )
+    revision, slot = "page.revisions[0]", "page.revisions[0].slots.main"
+    fields = {
+        "page_id": "coalesce(page.pageid, 0)",
+        "namespace": "coalesce(page.ns, 0)",
+        "title": "coalesce(page.title, '')",
+        "text": f"coalesce({slot}.`*`, '')" if with_text else "CAST(NULL AS STRING)",
+        "rev_id": f"coalesce({revision}.revid, 0)",
+        "parent_id": f"coalesce({revision}.parentid, 0)",
+        "rev_timestamp": f"coalesce({revision}.timestamp, '')",
+        "rev_sha1": f"coalesce({revision}.sha1, '')",
+        "rev_size": f"coalesce({revision}.size, 0)",
+        "content_model": f"coalesce({slot}.contentmodel, '')",
+        "content_format": f"coalesce({slot}.contentformat, '')",
+    }
+    named = (F.expr(f"{value} AS {name}") for name, value in fields.items())
+    return F.struct(*named, stamp("fetched_at").alias("retrieved_at"))
+
+
+def final_responses(responses: DataFrame) -> DataFrame:
+    """The last response to each run's request for a title, which alone decides its outcome."""
+    return latest(responses, REQUEST, ["response_id"])
 
 
 def final_outcomes(responses: DataFrame) -> DataFrame:
-    """What the last response to each run's request for a title held, without its text."""
+    """What each final response held. Bodies are decoded where they lie and never shuffled."""
     outcomes = decode_pages(responses, with_text=False).select(
-        *REQUEST,
-        "response_id",
-        "status",
-        "outcome",
-        F.coalesce("error", "api_code").alias("detail"),
+        *_verdict(),
         F.col("page.page_id").alias("fetched_page_id"),
         F.col("page.title").alias("fetched_title"),
         F.col("page.namespace").alias("fetched_ns"),
     )
-    return latest(outcomes, REQUEST, ["response_id"])
+    return final_responses(outcomes)
+
+
+def fetched_pages(entries: DataFrame, responses: DataFrame) -> DataFrame:
+    """The outcome and ``page`` of each final response that ``entries`` asked for.
+
+    ``listed`` counts the entries that did. The ``place`` and ``namespace`` are those of the last
+    of them, whose write would overwrite the others'. No other response is decoded.
+    """
+    asked = entries.select(*ENTRY, "namespace", "title")
+    requests = latest(asked, REQUEST, ENTRY, listed=F.count("*"))
+    answers = responses.select(*REQUEST, "response_id", "status", "body", "error", "fetched_at")
+    answered = requests.join(bulky(final_responses(answers)), REQUEST)
+    place = F.struct(*ENTRY).alias("place")
+    return decode_pages(answered).select(*_verdict(), "listed", place, "namespace", "page")
+
+
+def filed_page() -> list[str]:
+    """The archive columns of a decoded ``page``, under the ``namespace`` that it was listed in."""
+    return [name if name == "namespace" else f"page.{name}" for name in ARCHIVE_COLUMNS]
+
+
+def _verdict() -> list[Column | str]:
+    detail = F.coalesce("error", "api_code").alias("detail")
+    return [*REQUEST, "response_id", "status", "outcome", detail]
 
 
-def pair_entries(entries: DataFrame, responses: DataFrame) -> DataFrame:
+def pair_entries(entries: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Give each listed entry the outcome of the final response for its run and exact title.
 
     A null entry cannot be requested and counts as 'decode'; a title without any response counts as
     'transport'.
     """
     unanswered = F.when(F.col("title").isNull(), "decode").otherwise("transport")
-    paired = attach(entries, final_outcomes(responses), REQUEST)
+    paired = attach(entries, outcomes, REQUEST)
     return paired.withColumn("outcome", F.coalesce("outcome", unanswered))
 
 

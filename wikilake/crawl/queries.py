@@ -21,7 +21,7 @@ def _configured_responses(tables: Tables) -> DataFrame:
 
 def _paired_entries(tables: Tables) -> DataFrame:
     entries = listings.listed_entries(tables["listing_responses"])
-    return pages.pair_entries(entries, tables["page_responses"])
+    return pages.pair_entries(entries, pages.final_outcomes(tables["page_responses"]))
 
 
 def listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +159,12 @@ def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.outages(Tables(spark, data_dir)["page_responses"])
 
 
+def refetch_waste(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each run's download was of revisions that were already at hand."""
+    tables = Tables(spark, data_dir)
+    return monitoring.repeated_downloads(tables["page_responses"], tables["archive_pages"])
+
+
 def response_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a pruned copy of the raw responses, and list what it holds."""
     kept = monitoring.retained_responses(Tables(spark, data_dir)["page_responses"])

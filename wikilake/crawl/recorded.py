@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.crawl.listings import BATCH, LISTING, decode_batches
-from wikilake.crawl.pages import REQUEST
+from wikilake.crawl.pages import REQUEST, final_responses
 from wikilake.operators.chains import walk
-from wikilake.operators.keyed import attach, latest
+from wikilake.operators.keyed import attach, bulky
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,10 @@ class RecordedWiki:
             "is_head", F.col("request.token").isNull() & F.col("request.at").isNull()
         )
         steps = walk(links, LISTING).withColumnRenamed("node", "batch_no")
-        return recorded.dropDuplicates(BATCH).join(steps, BATCH)
+        return bulky(recorded.dropDuplicates(BATCH)).join(steps, BATCH)
 
     def fetch_pages(self, requests: DataFrame, wave_id: int) -> DataFrame:
         """Each request with the last response recorded for it, or the error 'unanswered'."""
-        final = latest(self.page_responses, REQUEST, ["response_id"])
+        final = bulky(final_responses(self.page_responses))
         error = F.when(F.col("response_id").isNull(), "unanswered").otherwise(F.col("error"))
         return requests.join(final, REQUEST, "left").withColumn("error", error)

@@ -73,3 +73,8 @@ def runs_frame(spark: SparkSession, runs: Iterable[CrawlRun]) -> DataFrame:
     """The crawl settings of ``runs`` as a table, as the listing operators take them."""
     ddl = "run_id BIGINT, namespaces ARRAY<INT>, page_limit BIGINT, api_url STRING, user_agent STRING"
     return local_frame(spark, map(asdict, runs), ddl)
+
+
+def of_runs(rows: DataFrame, run_ids: Sequence[int]) -> DataFrame:
+    """The rows of some runs, by a filter that reaches the scan and skips the other runs' files."""
+    return rows.where(F.col("run_id").isin(list(run_ids)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 CATEGORY_PREFIX = "Category:"
 TEMPLATE_PREFIX = "Template:"
 
-CALL = r"(?<!\{)\{\{([^\[\]{}|<>#:]*+)(?=\||\}\})"
+CALL = r"\{\{(?<!\{\{\{)([^\[\]{}|<>#:]*+)(?=\||\}\})"
 
 _LINK_NAME = r"([^\[\]{}|<>\n]*+)(?=\||\]\])"
 # A link to a category files the page there, unless a leading colon makes it an ordinary link.

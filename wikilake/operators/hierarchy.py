@@ -9,15 +9,19 @@ from wikilake.functions.columns import digest
 from wikilake.operators.keyed import attach
 from wikilake.session import materialize_measured
 
+_NARROW_PATHS_PER_EDGE = 8
+
 
 def ancestors(edges: DataFrame) -> DataFrame:
     """Every ``ancestor`` of each ``node``, other than itself, with the shortest ``distance``.
 
-    ``edges`` has ``node`` and ``parent``. Each pass appends all known paths to the longest ones, so
-    the distance covered doubles and a hierarchy of depth *d* takes log2(*d*) passes.
+    ``edges`` has ``node`` and ``parent``. Each pass extends only the longest paths found so far.
+    While those are few, all known paths are appended to them, so a deep and narrow hierarchy takes
+    log2 of its depth in passes. Where it fans out, they grow by single edges, which keeps a pass
+    from finding the same ancestors many times over.
     """
     paths = edges.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
-    covered = 1
+    covered, edge_count = 1, None
     while True:
         shortest = (
             paths.where(F.col("node") != F.col("ancestor"))
@@ -28,10 +32,12 @@ def ancestors(edges: DataFrame) -> DataFrame:
         paths, state = materialize_measured(shortest, longest=F.count_if(is_longest))
         if not state["longest"]:
             return paths
-        onward = paths.toDF("ancestor", "beyond", "extra")
+        edge_count = edge_count or state["longest"]
+        stride = covered if state["longest"] <= _NARROW_PATHS_PER_EDGE * edge_count else 1
+        onward = paths.where(F.col("distance") <= stride).toDF("ancestor", "beyond", "extra")
         longer = attach(paths.where(is_longest), onward, ["ancestor"], "inner")
         paths = paths.union(longer.select("node", "beyond", F.col("extra") + covered))
-        covered *= 2
+        covered += stride
 
 
 def totals_below(members: DataFrame, paths: DataFrame, *weights: str) -> DataFrame:

@@ -37,6 +37,14 @@ def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return rows.withColumn("_spread", spread).join(right, [*keys, "_spread"], how).drop("_spread")
 
 
+def bulky(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that holds texts, so that it is never broadcast.
+
+    The planner goes by the size of the files, and texts can be a hundred times larger than that.
+    """
+    return rows.hint("merge")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

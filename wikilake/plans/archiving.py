@@ -1,8 +1,7 @@
 """The main job: apply landed crawls to the archive, account for them, and publish on request.
 
-Everything is decided first on narrow rows, for all pending runs in one pass: which entries are
-kept, which are rejected, and which response is the last to write each page. Only then are the
-winning bodies decoded in full, so page texts never travel with the entries.
+The listings and the answers of all pending runs are decoded in one pass, each body at most once.
+The ledger and every commit are then worked out from the decoded columns that they need.
 """
 
 from __future__ import annotations
@@ -15,12 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.crawl import listings, pages
-from wikilake.crawl.listings import ENTRY
-from wikilake.crawl.runs import DEFAULT_LIMIT, DEFAULT_NAMESPACES, CrawlRun, runs_frame
+from wikilake.crawl.runs import DEFAULT_LIMIT, DEFAULT_NAMESPACES, CrawlRun, of_runs, runs_frame
 from wikilake.functions.columns import total
 from wikilake.operators.keyed import latest, stack
 from wikilake.plans.publishing import publish_run
-from wikilake.session import collect_small, local_frame, materialize
+from wikilake.session import collect_small, concurrently, local_frame, materialize
 from wikilake.sources.archive import PAGES, PROVENANCE, Archive
 from wikilake.sources.releases import Releases
 from wikilake.sources.store import Table
@@ -82,14 +80,14 @@ def archive_runs(
     if done and pending[0].run_id < max(done):
         raise ValueError(f"run {pending[0].run_id} comes before run {max(done)}, which is applied")
 
-    paired, failures = _plan(pending, listing_responses, page_responses)
+    crawl = _decode(pending, listing_responses, page_responses)
     reports, uncommitted = [], []
-    for run, report in zip(pending, _account(pending, paired, failures, archive.pages())):
+    for run, report in zip(pending, _account(pending, crawl, archive.pages())):
         uncommitted.append(report)
         is_last = run is pending[-1]
         publishes = releases is not None and run.publish and not report.failed
         if publishes or commit_each_run or is_last:
-            _commit(archive, uncommitted, paired, page_responses, publishes, rebase=is_last)
+            _commit(archive, uncommitted, crawl, publishes, rebase=is_last)
             uncommitted = []
         if publishes:
             report = replace(report, publication=publish_run(archive, releases, run))
@@ -110,95 +108,93 @@ def archive_first_run(
     return archive_runs(archive, runs, listing_responses, page_responses)
 
 
-def _of_runs(rows: DataFrame, runs: Iterable[CrawlRun | RunReport]) -> DataFrame:
-    """The rows of some runs, by a filter that reaches the scan and skips the other runs' files."""
-    return rows.where(F.col("run_id").isin([run.run_id for run in runs]))
+@dataclass(frozen=True)
+class _DecodedCrawl:
+    batches: DataFrame
+    fetched: DataFrame
+    failed_runs: set[int]
 
 
-def _plan(
+def _decode(
     runs: Sequence[CrawlRun], listing_responses: DataFrame, page_responses: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The runs' kept entries, each with the outcome of its title, and the runs that failed."""
+) -> _DecodedCrawl:
+    run_ids = [run.run_id for run in runs]
     settings = runs_frame(listing_responses.sparkSession, runs)
-    batches = listings.read_batches(_of_runs(listing_responses, runs), settings)
-    entries = listings.kept_entries(listings.before_failure(batches))
-    paired = pages.pair_entries(
-        entries.select(*ENTRY, "namespace", "listed_page_id", "title"),
-        _of_runs(page_responses, runs),
-    )
-    return materialize(paired.drop("fetched_title", "fetched_ns")), listings.failed_runs(batches)
+    batches, failed_runs = listings.usable_batches(of_runs(listing_responses, run_ids), settings)
+    fetched = pages.fetched_pages(listings.kept_entries(batches), of_runs(page_responses, run_ids))
+    return _DecodedCrawl(batches, materialize(fetched), failed_runs)
 
 
 def _account(
-    runs: Sequence[CrawlRun], paired: DataFrame, failures: DataFrame, archived: DataFrame
+    runs: Sequence[CrawlRun], crawl: _DecodedCrawl, archived: DataFrame
 ) -> list[RunReport]:
     """Every run's ledger row, worked out before any of the runs is written."""
-    one = F.lit(1)
-    written = paired.where(pages.is_ok()).select("run_id", F.col("fetched_page_id").alias("page_id"))
-    first_writes = written.groupBy("page_id").agg(F.min("run_id").alias("run_id"))
-    new_pages = first_writes.join(archived, "page_id", "left_anti")
-    counted = {
-        "failed": failures,
-        "entries": paired,
-        "rejected": paired.where(~pages.is_ok()),
-        "written": written.distinct(),
-        "inserted": new_pages,
-        "archived": archived.withColumn("run_id", F.lit(runs[0].run_id)),
-    }
-    marks = stack(rows.select("run_id", one.alias(name)) for name, rows in counted.items())
-    sums = marks.groupBy("run_id").agg(*(total(name).alias(name) for name in counted))
-    by_run = {row.run_id: row.asDict() for row in collect_small(sums, "runs")}
-
-    reports, size = [], 0
+    usable = crawl.fetched.where(pages.is_ok())
+    # The archived pages count as written by a run without an id, which comes before all others.
+    writes = stack([usable.select("page.page_id", "run_id"), archived.select("page_id")])
+    writers = writes.groupBy("page_id").agg(F.collect_set(F.struct("run_id")).alias("runs"))
+    turns = writers.select(F.posexplode(F.sort_array("runs")).alias("turn", "run"))
+    counted = [
+        crawl.batches.selectExpr("run_id", "kept AS entries"),
+        usable.selectExpr("run_id", "listed AS accepted"),
+        turns.selectExpr("run.run_id", "int(turn = 0) AS inserted", "int(turn > 0) AS updated"),
+    ]
+    names = ("entries", "accepted", "inserted", "updated")
+    sums = stack(counted).groupBy("run_id").agg(*(total(name) for name in names))
+    counts = {run_id: values for run_id, *values in collect_small(sums, "runs")}
+
+    nothing = [0] * len(names)
+    _, _, size, _ = counts.get(None, nothing)
+    reports = []
     for run in runs:
-        counts = by_run.get(run.run_id, dict.fromkeys(counted, 0))
-        size += counts["archived"] + counts["inserted"]
+        entries, accepted, inserted, updated = counts.get(run.run_id, nothing)
+        size += inserted
+        failed = run.run_id in crawl.failed_runs
         reports.append(
-            RunReport(
-                run_id=run.run_id,
-                failed=counts["failed"] > 0,
-                entries=counts["entries"],
-                rejected=counts["rejected"],
-                inserted=counts["inserted"],
-                updated=counts["written"] - counts["inserted"],
-                archive_rows=size,
-            )
+            RunReport(run.run_id, failed, entries, entries - accepted, inserted, updated, size)
         )
     return reports
 
 
-def _last_writes(paired: DataFrame, page_responses: DataFrame) -> DataFrame:
+def _last_writes(fetched: DataFrame) -> DataFrame:
     """The archive row that each page is left with: its last write in listing order.
 
     Id and title come from the response, the namespace from the listing. Arrival decides, so an
     older revision or an empty text that is fetched later wins.
     """
-    writes = paired.where(pages.is_ok()).select("fetched_page_id", *ENTRY, "namespace", "response_id")
-    winners = latest(writes, ["fetched_page_id"], ENTRY).select("response_id", "namespace")
-    bodies = page_responses.dropDuplicates(["response_id"]).join(winners, "response_id")
-    page = F.col("page").withField("namespace", F.col("namespace"))
-    return pages.decode_pages(bodies).withColumn("page", page).select("page.*", *PROVENANCE)
+    writes = fetched.where(pages.is_ok()).select(*pages.filed_page(), *PROVENANCE, "place")
+    return latest(writes, ["page_id"], ["place"])
 
 
 def _commit(
     archive: Archive,
     reports: Sequence[RunReport],
-    paired: DataFrame,
-    page_responses: DataFrame,
+    crawl: _DecodedCrawl,
     publishes: bool,
     rebase: bool,
 ) -> None:
-    paired = _of_runs(paired, reports)
-    ledger_rows = local_frame(archive.spark, map(asdict, reports), LEDGER.ddl)
-    with archive.transaction() as commit:
+    run_ids = [report.run_id for report in reports]
+    fetched = of_runs(crawl.fetched, run_ids)
+
+    def write_pages() -> None:
         if any(report.inserted or report.updated for report in reports):
-            commit.upsert(PAGES, _last_writes(paired, _of_runs(page_responses, reports)))
-        if any(report.rejected for report in reports):
-            commit.append(REJECTS, pages.rejected_entries(paired))
+            commit.upsert(PAGES, _last_writes(fetched))
         if rebase:
             commit.rebase_if_due(PAGES)
-        commit.append(LEDGER, ledger_rows)
-        commit.notes["run_to_publish"] = reports[-1].run_id if publishes else None
+
+    def write_rejects() -> None:
+        if any(report.rejected for report in reports):
+            entries = listings.kept_entries(of_runs(crawl.batches, run_ids))
+            paired = pages.pair_entries(entries, fetched.drop("namespace"))
+            commit.append(REJECTS, pages.rejected_entries(paired))
+
+    def write_ledger() -> None:
+        rows = local_frame(archive.spark, map(asdict, reports), LEDGER.ddl)
+        commit.append(LEDGER, rows)
+
+    with archive.transaction() as commit:
+        concurrently(archive.spark, write_pages, write_rejects, write_ledger)
+        commit.notes["run_to_publish"] = run_ids[-1] if publishes else None
     for report in reports:
         log.log(logging.ERROR if report.failed else logging.INFO, "committed %s", report)
 

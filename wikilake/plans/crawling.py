@@ -25,7 +25,7 @@ def crawl_and_archive(
     """Carry out ``runs``. Started again after a stop, it asks only for what has not been landed."""
     settings = runs_frame(archive.spark, runs)
     listing_responses = fetching.land_listings(fetching.listing_requests(settings), wiki, landing)
-    batches = listings.before_failure(listings.read_batches(listing_responses, settings))
+    batches, _ = listings.usable_batches(listing_responses, settings)
     titles = fetching.title_requests(listings.kept_entries(batches))
     requests = titles.join(settings.select("run_id", "api_url", "user_agent"), "run_id")
     page_responses = fetching.land_pages(requests, wiki, landing)

@@ -1,4 +1,4 @@
-"""Load a folder of releases, each one or more zipped SQLite files, into one table of snapshots."""
+"""Take over what was kept in SQLite: a working archive, or a folder of zipped releases."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikilake.operators.keyed import latest
 from wikilake.schemas import TABLES
-from wikilake.session import materialize, materialize_measured
+from wikilake.session import concurrently, materialize, materialize_measured
 from wikilake.sources import sqlite
+from wikilake.sources.archive import Archive
 from wikilake.sources.files import Files
 from wikilake.sources.store import Store, Table
 
@@ -22,6 +24,16 @@ IMPORT_LOG = Table("import_log", "file STRING, snapshot_id BIGINT, pages BIGINT,
 SNAPSHOT_IN_PATH = r"snapshot(?:_id)?[-_=](-?\d+)"
 
 
+def import_archive(archive: Archive, folder: str, **read_options) -> None:
+    """Upsert the pages in a SQLite file, or in a folder of them, so that crawls can go on from there.
+
+    Any unreadable file fails the import. Of a page in several files, the latest retrieval is taken.
+    """
+    files = sqlite.list_files(archive.spark, folder)
+    rows = sqlite.read_databases(files, strict=True, **read_options)
+    archive.upsert(latest(rows, ["page_id"], ["retrieved_at", "path"]))
+
+
 def import_releases(
     store: Store, folder: str, snapshot_pattern: str = SNAPSHOT_IN_PATH, **read_options
 ) -> DataFrame:
@@ -31,15 +43,15 @@ def import_releases(
     and tried again next time. ``read_options`` go to :func:`sqlite.read_databases`.
     """
     name = F.substr("path", F.lit(len(Files(store.spark, folder).uri()) + 2))
-    snapshot_id = F.regexp_extract("file", snapshot_pattern, 1).try_cast("long")
+    snapshot_id = F.regexp_extract(name, snapshot_pattern, 1).try_cast("long")
+
+    def named(paths: DataFrame) -> DataFrame:
+        return paths.withColumns({"file": name, "snapshot_id": snapshot_id})
+
     with store.transaction() as commit:
         imported = commit.read(IMPORT_LOG).where(F.col("problem").isNull())
-        files = materialize(
-            sqlite.list_files(store.spark, folder)
-            .withColumn("file", name)
-            .withColumn("snapshot_id", snapshot_id)
-            .join(imported, "file", "left_anti")
-        )
+        listed = named(sqlite.list_files(store.spark, folder))
+        files = materialize(listed.join(imported, "file", "left_anti"))
         rows, counted = materialize_measured(
             sqlite.read_databases(files.dropna(), **read_options), unreadable=F.count("problem")
         )
@@ -51,10 +63,13 @@ def import_releases(
             "problem", F.coalesce("problem", unnamed)
         )
         is_sound = F.col("problem").isNull()
-        sound = outcomes.where(is_sound).select("path", "snapshot_id")
-        commit.append(IMPORTED_PAGES, rows.join(sound, "path"))
-        pages = F.coalesce(F.when(is_sound, F.col("pages")), F.lit(0))
-        report = commit.append(IMPORT_LOG, outcomes.withColumn("pages", pages))
+        whole = rows.join(rows.where(~is_sound).select("path"), "path", "left_anti")
+        pages = F.zeroifnull(F.when(is_sound, F.col("pages")))
+        _, report = concurrently(
+            store.spark,
+            lambda: commit.append(IMPORTED_PAGES, named(whole)),
+            lambda: commit.append(IMPORT_LOG, outcomes.withColumn("pages", pages)),
+        )
     if counted["unreadable"]:
         log.warning("%d files below %s are unreadable", counted["unreadable"], folder)
     return report

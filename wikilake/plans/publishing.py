@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.crawl.runs import CrawlRun
-from wikilake.session import collect_small
+from wikilake.session import collect_small, concurrently
 from wikilake.sources.archive import Archive
 from wikilake.sources.releases import AssetExists, Releases, release_name
 
@@ -54,11 +55,11 @@ def adopt_snapshots(
     releases: Releases, snapshot_pages: DataFrame, release_assets: DataFrame
 ) -> list[tuple[str, str]]:
     """Bring earlier snapshots, held as one table, into ``releases``; return their names in order."""
-    names = []
-    for snapshot_id, tag, asset in sorted(
-        collect_small(release_assets.select("snapshot_id", "tag", "asset"), "releases")
-    ):
+
+    def adopt(snapshot_id: int, tag: str, asset: str) -> tuple[str, str]:
         if not releases.asset(tag, asset).exists():
             releases.publish(snapshot_pages.where(F.col("snapshot_id") == snapshot_id), tag, asset)
-        names.append((tag, asset))
-    return names
+        return tag, asset
+
+    listed = collect_small(release_assets.select("snapshot_id", "tag", "asset"), "releases")
+    return concurrently(releases.spark, *(partial(adopt, *release) for release in sorted(listed)))

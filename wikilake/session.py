@@ -25,10 +25,13 @@ _MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with adaptive execution, which the joins need to split hot keys."""
+    """Start a session that suits these jobs. They give the same results in any other."""
     defaults = {
+        # The joins leave it to adaptive execution to split hot keys.
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Commits, increments and iterations repeat the same plans, and need compile them only once.
+        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -63,14 +66,14 @@ def write_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that the result outlives any executor.
 
     The folder is made here for this one result and goes away when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
-    written = write_table(rows, folder)
+    written = write_table(rows, folder, partition_by)
     Files(spark, folder).discard_at_exit()
     return written
 
@@ -102,7 +105,7 @@ def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{ddl}>>)) LIMIT 0")
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks leave no core idle.
 
     All of them have ended by the time this returns their results or raises the first failure.

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wikilake.functions.columns import byte_length, digest, total
-from wikilake.operators.keyed import attach, stack
+from wikilake.operators.keyed import attach, bulky
 from wikilake.schemas import ARCHIVE_COLUMNS, TABLES
-from wikilake.session import collect_small
+from wikilake.session import collect_small, concurrently, local_frame
 from wikilake.sources.store import Store, Table, Version
 
 TEXTS = Table("texts", "digest BINARY, text STRING, bytes BIGINT, added_by BIGINT")
@@ -17,6 +17,7 @@ INDEX = Table(
     TABLES["snapshot_pages"].replace("text STRING", "digest BINARY"),
     partition_by=("snapshot_id",),
 )
+_SIZES = "snapshot_id BIGINT, pages BIGINT, text_bytes BIGINT"
 
 
 class TextStore(Store):
@@ -26,15 +27,19 @@ class TextStore(Store):
         """Add the snapshots that the store lacks. They are committed only if they rebuild exactly."""
         with self.transaction() as commit:
             known = commit.notes.get("snapshots", [])
-            is_new = ~F.col("snapshot_id").isin(known)
+            is_new = ~F.col("snapshot_id").isin([entry["snapshot_id"] for entry in known])
             pages = snapshot_pages.where(is_new).withColumn("digest", digest("text"))
             texts = pages.groupBy("digest").agg(
                 F.first("text").alias("text"), F.min("snapshot_id").alias("added_by")
             )
             unseen = texts.join(commit.read(TEXTS), "digest", "left_anti")
-            commit.append(TEXTS, unseen.withColumn("bytes", byte_length("text")))
-            commit.append(INDEX, pages)
-            commit.notes["snapshots"] = known + _verify(pages, _rebuild(commit).where(is_new))
+            concurrently(
+                self.spark,
+                lambda: commit.append(TEXTS, unseen.withColumn("bytes", byte_length("text"))),
+                lambda: commit.append(INDEX, pages),
+            )
+            sizes = _verified_sizes(pages, _rebuild(commit).where(is_new))
+            commit.notes["snapshots"] = known + sizes
 
     def snapshots(self) -> DataFrame:
         """All snapshots, rebuilt. A filter on ``snapshot_id`` reads only that one's index."""
@@ -42,33 +47,40 @@ class TextStore(Store):
 
     def growth(self) -> DataFrame:
         """Each snapshot's size as rebuilt, what it added to the store, and the store's size then."""
-        parts = [
-            self.snapshots().select("snapshot_id", byte_length("text").alias("page")),
-            self.read(TEXTS).select(F.col("added_by").alias("snapshot_id"), "bytes"),
-        ]
-        sizes = stack(parts).groupBy("snapshot_id").agg(
-            F.count("page").alias("pages"),
-            total("page").alias("text_bytes"),
-            F.count("bytes").alias("new_texts"),
-            total("bytes").alias("new_bytes"),
+        version = self.version()
+        rebuilt = local_frame(self.spark, version.notes.get("snapshots", []), _SIZES)
+        added = (
+            version.read(TEXTS)
+            .groupBy(F.col("added_by").alias("snapshot_id"))
+            .agg(F.count("*").alias("new_texts"), F.sum("bytes").alias("new_bytes"))
         )
+        sizes = rebuilt.join(added, "snapshot_id", "left").fillna(0)
         # One row per snapshot is left for this window.
         so_far = Window.orderBy("snapshot_id")
         return sizes.withColumn("stored_bytes", F.sum("new_bytes").over(so_far))
 
 
 def _rebuild(version: Version) -> DataFrame:
-    pages = attach(version.read(INDEX), version.read(TEXTS), ["digest"])
+    pages = attach(version.read(INDEX), bulky(version.read(TEXTS)), ["digest"])
     return pages.select("snapshot_id", *ARCHIVE_COLUMNS)
 
 
-def _verify(given: DataFrame, rebuilt: DataFrame) -> list[int]:
-    """Compare the two sides by a checksum over all values, and return the snapshots' ids."""
-    checksum = F.xxhash64(F.to_json(F.struct(*ARCHIVE_COLUMNS))).cast("decimal(20, 0)")
-    signed = given.select("snapshot_id", checksum.alias("checksum")).union(
-        rebuilt.select("snapshot_id", -checksum)
+def _verified_sizes(given: DataFrame, rebuilt: DataFrame) -> list[dict[str, int]]:
+    """The size of each rebuilt snapshot, provided that all its values add up to the same checksum."""
+    others = F.to_json(F.struct(*(name for name in ARCHIVE_COLUMNS if name != "text")))
+    checksum = F.xxhash64("text", others).cast("decimal(20, 0)")
+
+    def measure(pages: DataFrame) -> set[Row]:
+        sizes = pages.groupBy("snapshot_id").agg(
+            F.count("*").alias("pages"),
+            total(byte_length("text")).alias("text_bytes"),
+            F.sum(checksum).cast("string").alias("checksum"),
+        )
+        return set(collect_small(sizes, "snapshots"))
+
+    expected, found = concurrently(
+        given.sparkSession, lambda: measure(given), lambda: measure(rebuilt)
     )
-    balances = collect_small(signed.groupBy("snapshot_id").sum("checksum"), "snapshots")
-    if damaged := sorted(snapshot_id for snapshot_id, balance in balances if balance):
+    if damaged := sorted({row.snapshot_id for row in expected ^ found}):
         raise ValueError(f"the snapshots {damaged} do not rebuild from the store")
-    return sorted(snapshot_id for snapshot_id, _ in balances)
+    return [row.asDict() for row in sorted(found)]

@@ -36,32 +36,31 @@ class Archive(Store):
                 if pages is None:
                     commit.append(PAGES, commit.read(PAGES))
                 else:
-                    commit.replace(PAGES, with_provenance(pages))
+                    commit.replace(PAGES, _with_provenance(pages))
         return self
 
-    def pages(self, version: int | None = None) -> DataFrame:
-        """The twelve archive columns, now or as of an earlier commit."""
+    def require(self) -> Archive:
+        """Raise :class:`ArchiveMissing` unless the archive exists."""
         if not self.exists():
             raise ArchiveMissing(f"no archive at {self.root}")
-        return self.version(version).read(PAGES).select(*ARCHIVE_COLUMNS)
+        return self
+
+    def pages(self, version: int | None = None) -> DataFrame:
+        """The twelve archive columns, now or as of an earlier commit."""
+        return self.require().version(version).read(PAGES).select(*ARCHIVE_COLUMNS)
 
     def upsert(self, pages: DataFrame) -> None:
         """Insert new page ids and overwrite known ones in one commit. Each id may come once."""
         with self.transaction() as commit:
-            commit.upsert(PAGES, with_provenance(pages))
+            commit.upsert(PAGES, _with_provenance(pages))
             commit.rebase_if_due(PAGES)
 
-    def compact(self) -> None:
-        """Rewrite all pages in lookup order, with the waiting upserts folded in."""
-        with self.transaction() as commit:
-            commit.replace(PAGES, commit.read(PAGES))
-
     def lookup(self, namespace: int, title: str, by_prefix: bool = False) -> DataFrame:
         """The pages of a namespace with exactly this title, or whose title starts with it."""
         matches = F.col("title").startswith(title) if by_prefix else F.col("title") == title
         return self.pages().where((F.col("namespace") == namespace) & matches)
 
 
-def with_provenance(pages: DataFrame) -> DataFrame:
+def _with_provenance(pages: DataFrame) -> DataFrame:
     unknown = (name for name in PROVENANCE if name not in pages.columns)
     return pages.withColumns({name: F.lit(None).cast("long") for name in unknown})

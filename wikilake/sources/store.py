@@ -182,6 +182,12 @@ class Store:
         commit = {"segments": pending.segments, "notes": pending.notes}
         self.files.create(_commit_file(pending.number + 1), json.dumps(commit, indent=1))
 
+    def compact(self, *tables: Table) -> None:
+        """Rewrite tables that many commits have added to as one segment each, in their layout."""
+        with self.transaction() as commit:
+            for table in tables:
+                commit.replace(table, commit.read(table))
+
     def unused_segments(self) -> list[str]:
         """Folders that the newest commit does not list, for the owner's retention policy."""
         return [

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wikilake.operators.keyed import stack
+from wikilake.session import concurrently
 from wikilake.sources.tables import Tables
 from wikilake.streaming.job import StreamingJob
 
@@ -21,10 +23,13 @@ def backfill(job: StreamingJob, tables: Tables, landing: str, increments: int =
     times = stack(tables[feed].select(_arrival(feed).alias("time")) for feed in job.feeds)
     shares = [part / increments for part in range(1, increments + 1)]
     ends = times.agg(F.percentile_approx("time", shares, 1000)).first()[0] or []
-    for after, until in pairwise([-(2**63), *ends[:-1], 2**63 - 1]):
-        for feed in job.feeds:
-            part = tables[feed].where((_arrival(feed) > after) & (_arrival(feed) <= until))
-            part.write.mode("append").parquet(f"{landing}/{feed}")
+
+    def land(feed: str, after: int, until: int) -> None:
+        part = tables[feed].where((_arrival(feed) > after) & (_arrival(feed) <= until))
+        part.write.mode("append").parquet(f"{landing}/{feed}")
+
+    for span in pairwise([-(2**63), *ends[:-1], 2**63 - 1]):
+        concurrently(job.store.spark, *(partial(land, feed, *span) for feed in job.feeds))
         job.start(landing).awaitTermination()
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.functions.times import floor_time, micros_between
 from wikilake.operators.keyed import attach, stack
+from wikilake.session import concurrently
 from wikilake.sources.store import Store, Table, Transaction
 from wikilake.streaming.job import StreamingJob, append_unseen, span_of
 
@@ -42,7 +43,7 @@ def burst_changes(bursts: DataFrame, edits: DataFrame) -> DataFrame:
     """The bursts that new ``edits`` create or alter, and as ``deleted`` those they swallow.
 
     Edits in the same half hour of the clock always share a burst and are merged first. That leaves
-    a page at most two pieces per half hour, however busy it is, and bounds the window below.
+    a page at most two pieces per half hour, however busy it is, and bounds its sessions below.
     """
     pieces = edits.groupBy("page_id", floor_time("rev_time", QUIET_SECONDS).alias("cell")).agg(
         F.min("rev_time").alias("started_at"),
@@ -50,28 +51,31 @@ def burst_changes(bursts: DataFrame, edits: DataFrame) -> DataFrame:
         F.count("*").alias("edits"),
         F.max(F.struct("rev_time", "rev_id"))["rev_id"].alias("last_rev_id"),
     )
-    in_order = Window.partitionBy("page_id").orderBy("started_at")
-    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = micros_between(reach, "started_at") <= QUIET_SECONDS * 10**6
-    burst = Window.partitionBy("page_id", "burst")
+    earliest = edits.groupBy("page_id").agg(F.min("rev_time").alias("earliest"))
+    within_reach = (
+        attach(bursts, earliest, ["page_id"], "inner")
+        .where(micros_between("ended_at", "earliest") <= QUIET_SECONDS * 10**6)
+        .withColumn("stored_as", F.col("started_at"))
+    )
+    seconds = micros_between("started_at", "ended_at").cast("decimal(18, 0)") / 10**6
+    session = F.session_window("started_at", F.make_interval(secs=seconds + QUIET_SECONDS))
     merged = (
-        stack([pieces, bursts])
-        .withColumn("opens", F.when(continues, None).otherwise(F.col("started_at")))
-        .withColumn("burst", F.max("opens").over(in_order))
-        .select(
-            "page_id",
-            "started_at",
-            F.max("ended_at").over(burst).alias("ended_at"),
-            F.sum("edits").over(burst).alias("edits"),
-            F.max(F.struct("ended_at", "last_rev_id")).over(burst).alias("last"),
-            (F.col("started_at") != F.col("burst")).alias("deleted"),
-            F.col("opens").isNotNull().alias("is_first"),
-            F.col("cell").isNull().alias("was_stored"),
-            (F.count("cell").over(burst) > 0).alias("is_touched"),
+        stack([pieces, within_reach])
+        .groupBy("page_id", session)
+        .agg(
+            F.min("started_at").alias("start"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("edits").alias("edits"),
+            F.max(F.struct("ended_at", "last_rev_id"))["last_rev_id"].alias("last_rev_id"),
+            F.collect_list("stored_as").alias("stored_as"),
+            F.count("cell").alias("new_pieces"),
         )
     )
-    changed = merged.where("is_touched AND (is_first OR (deleted AND was_stored))")
-    return changed.withColumn("last_rev_id", F.col("last.last_rev_id"))
+    return (
+        merged.where(F.col("new_pieces") > 0)
+        .withColumn("started_at", F.explode(F.array_union(F.array("start"), "stored_as")))
+        .withColumn("deleted", F.col("started_at") != F.col("start"))
+    )
 
 
 class RecrawlQueue(StreamingJob):
@@ -116,7 +120,7 @@ class RecrawlQueue(StreamingJob):
             .withColumn("deleted", (F.col("rev_id") <= F.col("held_rev_id")).eqNullSafe(True))
         )
         # Only new edits that are still wanted, and stored ones that were caught up with, change.
-        commit.upsert(self.PENDING, known.where(F.col("was_stored") == F.col("deleted")))
+        changed = known.where(F.col("was_stored") == F.col("deleted"))
 
         is_pending = F.col("rev_id") > F.col("held_rev_id")
         queue = (
@@ -127,8 +131,13 @@ class RecrawlQueue(StreamingJob):
                 F.count_if(is_pending).alias("pending"),
                 F.min(F.when(is_pending, F.col("rev_time"))).alias("waiting_since"),
             )
+            .withColumn("deleted", F.col("pending") == 0)
+        )
+        concurrently(
+            self.store.spark,
+            lambda: commit.upsert(self.PENDING, changed),
+            lambda: commit.upsert(self.QUEUE, queue),
         )
-        commit.upsert(self.QUEUE, queue.withColumn("deleted", F.col("pending") == 0))
 
     def result(self) -> DataFrame:
         return self.store.read(self.QUEUE)

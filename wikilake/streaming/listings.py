@@ -10,6 +10,7 @@ from wikilake.crawl.pages import REQUEST, decode_pages, is_ok
 from wikilake.functions.columns import total
 from wikilake.operators.keyed import attach, stack
 from wikilake.operators.ordered import nearest_after, running_sum, scan
+from wikilake.session import concurrently
 from wikilake.sources.store import Table, Transaction
 from wikilake.streaming.job import StreamingJob, append_unseen, span_of
 
@@ -101,10 +102,11 @@ class ListingFetchJoin(StreamingJob):
     def apply(self, commit: Transaction, batches: DataFrame, answers: DataFrame) -> None:
         runs = span_of(batches.select("run_id").union(answers.select("run_id")), "run_id")
         entries = listed_titles(batches).select(*self.ENTRIES.columns)
-        new = [
-            append_unseen(commit, self.ENTRIES, entries, ENTRY, runs),
-            append_unseen(commit, self.ANSWERS, answers, ["response_id"], runs),
-        ]
+        new = concurrently(
+            self.store.spark,
+            lambda: append_unseen(commit, self.ENTRIES, entries, ENTRY, runs),
+            lambda: append_unseen(commit, self.ANSWERS, answers, ["response_id"], runs),
+        )
         touched = stack(rows.select(*REQUEST) for rows in new).distinct()
         stored = (commit.read(table).where(runs) for table in (self.ENTRIES, self.ANSWERS))
         commit.upsert(self.MATCHES, match_answers(*stored, touched))
@@ -130,7 +132,7 @@ def match_answers(entries: DataFrame, answers: DataFrame, requests: DataFrame) -
         REQUEST,
         ["time", "kind", "response_id", "ns_ord", "batch_no"],
         cuts_from=events,
-        so_far=running_sum((kind == answered).cast("int")),
+        so_far=running_sum(kind == answered),
         next_ok=nearest_after(F.when(F.col("ok"), F.struct("response_id", "time"))),
     )
     wait = F.col("next_ok.time") - F.col("time")

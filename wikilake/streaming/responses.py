@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.crawl.listings import ENTRY, listed_titles
-from wikilake.crawl.pages import OUTCOMES, REQUEST, decode_pages, is_ok
+from wikilake.crawl.pages import OUTCOMES, REQUEST, decode_pages, filed_page, is_ok
 from wikilake.functions.columns import byte_length
 from wikilake.functions.times import floor_time, micros_between, utc_date
 from wikilake.operators.keyed import attach, latest
 from wikilake.schemas import TABLES
-from wikilake.session import materialize
+from wikilake.session import concurrently, materialize
 from wikilake.sources.archive import PAGES, PROVENANCE, Archive
 from wikilake.sources.store import Table, Transaction
 from wikilake.streaming.job import StreamingJob, append_unseen, span_of
@@ -108,18 +108,23 @@ class ArchiveRefresh(StreamingJob):
         return decode_pages(rows).select("response_id", *REQUEST, "outcome", "page")
 
     def apply(self, commit: Transaction, responses: DataFrame) -> None:
-        runs = span_of(responses, "run_id")
+        first_run, last_run = responses.agg(F.min("run_id"), F.max("run_id")).first()
+        runs = F.col("run_id").between(first_run, last_run)
         reason = F.when(~is_ok(), F.col("outcome")).when(F.col("namespace").isNull(), "not_listed")
         placed = attach(responses, self._listed.where(runs), REQUEST).withColumn("reason", reason)
         unusable = placed.where("reason IS NOT NULL").select(*self.SET_ASIDE.columns)
-        append_unseen(commit, self.SET_ASIDE, unusable, ["response_id"], runs)
 
-        page = F.col("page").withField("namespace", F.col("namespace"))
-        writes = placed.where("reason IS NULL").withColumn("page", page)
-        newest = latest(writes.select("page.*", *PROVENANCE), ["page_id"], PROVENANCE)
-        held = commit.read(PAGES).select("page_id", F.struct(*PROVENANCE).alias("held"))
+        writes = placed.where("reason IS NULL").select(*filed_page(), *PROVENANCE)
+        newest = latest(writes, ["page_id"], PROVENANCE)
+        # Only what these or later runs wrote can stand in the way, so older files are skipped.
+        rivals = commit.read(PAGES).where(F.col("run_id") >= first_run)
+        held = rivals.select("page_id", F.struct(*PROVENANCE).alias("held"))
         is_later = F.col("held").isNull() | (F.struct(*PROVENANCE) > F.col("held"))
-        commit.upsert(PAGES, newest.join(held, "page_id", "left").where(is_later))
+        concurrently(
+            self.store.spark,
+            lambda: commit.upsert(PAGES, newest.join(held, "page_id", "left").where(is_later)),
+            lambda: append_unseen(commit, self.SET_ASIDE, unusable, ["response_id"], runs),
+        )
 
     def result(self) -> DataFrame:
         return self.archive.pages()
