@@ -12,6 +12,11 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def spec_names() -> set[str]:
+    """The names of all statements: those of queries, and those that they have in common."""
+    return {path.stem for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def sql_spec(name: str) -> str:
     """The statement called ``name``, preceded by everything it uses."""
     statements: dict[str, str] = {}
