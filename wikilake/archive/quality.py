@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikilake.functions.columns import byte_length, nonempty
+from wikilake.functions.columns import byte_length, look_up, nonempty
 from wikilake.functions.times import is_stamp
 from wikilake.functions.wikitext import redirect_target, wikitext
 from wikilake.operators.keyed import attach, stack
@@ -18,8 +18,8 @@ def _is_verified() -> Column:
 
 def audit(pages: DataFrame, namespaces: DataFrame) -> DataFrame:
     """One row for each problem of each page. It takes a single scan and no shuffle."""
-    known = collect_small(namespaces, "namespaces")
-    prefixes = F.lit([f"{row.prefix}:" for row in known if row.prefix]).cast("array<string>")
+    known = dict(collect_small(namespaces, "namespaces"))
+    prefixes = F.lit([f"{name}:" for name in known.values() if name]).cast("array<string>")
     title, prefix = F.col("title"), F.col("prefix")
     revised, retrieved = F.col("rev_timestamp"), F.col("retrieved_at")
     has_hash = nonempty("rev_sha1").isNotNull()
@@ -36,7 +36,7 @@ def audit(pages: DataFrame, namespaces: DataFrame) -> DataFrame:
     }
     problems = F.array(*(F.when(failed, name) for name, failed in checks.items()))
     return (
-        pages.join(namespaces, "namespace", "left")
+        pages.withColumn("prefix", look_up("namespace", known, "STRING"))
         .select("page_id", F.explode(problems).alias("problem"), "title")
         .where(F.col("problem").isNotNull())
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wikilake.crawl.listings import LISTING, decode_batches, listed_titles
 from wikilake.crawl.pages import REQUEST
 from wikilake.functions.urls import listing_url, page_url
-from wikilake.operators.keyed import attach
+from wikilake.operators.keyed import attach, span_of
 from wikilake.schemas import TABLES
 from wikilake.session import materialize, materialize_measured
 from wikilake.sources.store import Store, Table
@@ -57,7 +57,7 @@ def title_requests(entries: DataFrame) -> DataFrame:
 def land_listings(requests: DataFrame, wiki: Wiki, landing: Store) -> DataFrame:
     """Page through the listings that are not landed yet, and return all landed batches."""
     with landing.transaction() as commit:
-        landed = commit.read(LANDED_LISTINGS).where(F.col("step") == 0)
+        landed = _landed(landing, LANDED_LISTINGS, requests).where(F.col("step") == 0)
         missing = requests.join(landed, LISTING, "left_anti")
         commit.append(LANDED_LISTINGS, wiki.follow_listings(missing))
     return commit.read(LANDED_LISTINGS)
@@ -69,9 +69,8 @@ def land_pages(requests: DataFrame, wiki: Wiki, landing: Store) -> DataFrame:
     The titles go out in waves of about ``wiki.wave_size``, each committed by itself, so a lost
     executor or a stopped job repeats a part of one wave at most.
     """
-    missing, counted = materialize_measured(
-        requests.join(landing.read(LANDED_PAGES), REQUEST, "left_anti"), titles=F.count("*")
-    )
+    missing = requests.join(_landed(landing, LANDED_PAGES, requests), REQUEST, "left_anti")
+    missing, counted = materialize_measured(missing, titles=F.count("*"))
     waves = math.ceil(counted["titles"] / wiki.wave_size)
     missing = missing.withColumn("wave", F.pmod(F.xxhash64(*REQUEST), F.lit(waves)))
     if waves > 1:
@@ -84,6 +83,12 @@ def land_pages(requests: DataFrame, wiki: Wiki, landing: Store) -> DataFrame:
     return landing.read(LANDED_PAGES)
 
 
+def _landed(landing: Store, table: Table, requests: DataFrame) -> DataFrame:
+    """The answers landed for the runs of ``requests``. The files of other runs are skipped."""
+    landed = landing.read(table)
+    return landed.where(span_of(requests, "run_id")) if landed.inputFiles() else landed
+
+
 def scan_report(landed: DataFrame) -> DataFrame:
     """One row per landed batch; the last of each listing says why paging went no further.
 

@@ -7,15 +7,13 @@ all sequential rules work on batches, so entries are never sorted.
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.crawl.runs import DEFAULT_LIMIT
 from wikilake.functions.bodies import LISTING_SHAPE, api_code, is_malformed, parse_body
-from wikilake.functions.columns import once
-from wikilake.operators.keyed import attach, latest
+from wikilake.functions.columns import look_up, once
+from wikilake.operators.keyed import latest
 from wikilake.operators.ordered import position, running_sum, scan
 from wikilake.session import collect_small, materialize
 
@@ -157,10 +155,8 @@ def usable_batches(responses: DataFrame, runs: DataFrame) -> tuple[DataFrame, se
     read = materialize(read.select(*BATCH, "namespace", "fault", "kept", "entries"))
     first_bad = read.where("fault IS NOT NULL").groupBy("run_id").min("ns_ord")
     failures = dict(collect_small(first_bad, "failed runs"))
-    if failures:
-        failed_at = F.create_map(*(F.lit(part).cast("long") for part in chain(*failures.items())))
-        read = read.where(~(F.col("ns_ord") >= failed_at[F.col("run_id")]).eqNullSafe(True))
-    return read, set(failures)
+    failed_at = look_up("run_id", failures, "BIGINT")
+    return read.where(failed_at.isNull() | (F.col("ns_ord") < failed_at)), set(failures)
 
 
 def kept_entries(batches: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def retained_responses(responses: DataFrame, recent_runs: int = 2) -> DataFrame:
     return (
         responses.dropDuplicates(["response_id"])
         .join(last_copies, "response_id", "left")
-        .join(recent.withColumn("recent", F.lit("recent")), "run_id", "left")
+        .join(F.broadcast(recent.withColumn("recent", F.lit("recent"))), "run_id", "left")
         .select(*responses.columns, F.coalesce("recent", "last_copy").alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from wikilake.crawl import coverage, drift, fetching, listings, monitoring, pages
 from wikilake.crawl.listings import BATCH, ENTRY, LISTING
 from wikilake.crawl.recorded import RecordedWiki
-from wikilake.crawl.runs import run_settings
+from wikilake.crawl.runs import load_runs, runs_frame
 from wikilake.functions.times import stamp
 from wikilake.session import new_folder, write_table
 from wikilake.sources.store import Store
 from wikilake.sources.tables import Tables
 
 
+def _runs(tables: Tables) -> DataFrame:
+    return runs_frame(tables.spark, load_runs(tables["crawl_runs"]))
+
+
 def _configured_responses(tables: Tables) -> DataFrame:
-    return listings.configured(tables["listing_responses"], run_settings(tables["crawl_runs"]))
+    return listings.configured(tables["listing_responses"], _runs(tables))
 
 
 def _paired_entries(tables: Tables) -> DataFrame:
@@ -43,8 +47,7 @@ def listing_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where paging stopped in each listing, and why."""
     tables = Tables(spark, data_dir)
-    runs = run_settings(tables["crawl_runs"])
-    return listings.validate_listings(tables["listing_responses"], runs)
+    return listings.validate_listings(tables["listing_responses"], _runs(tables))
 
 
 def namespace_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +78,13 @@ def listing_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered titles that each run has to fetch."""
     tables = Tables(spark, data_dir)
-    return listings.worklist(tables["listing_responses"], run_settings(tables["crawl_runs"]))
+    return listings.worklist(tables["listing_responses"], _runs(tables))
 
 
 def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing and page URLs of each run."""
     tables = Tables(spark, data_dir)
-    return fetching.request_table(tables["listing_responses"], run_settings(tables["crawl_runs"]))
+    return fetching.request_table(tables["listing_responses"], _runs(tables))
 
 
 def page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ DEFAULT_LIMIT = 100
 # The page limit of a crawl that takes everything.
 UNLIMITED = 2**63 - 1
 
+_CRAWL_SETTINGS = """
+    run_id BIGINT, namespaces ARRAY<INT>, page_limit BIGINT, api_url STRING, user_agent STRING
+"""
+
 
 @dataclass(frozen=True)
 class CrawlRun:
@@ -42,16 +46,15 @@ class CrawlRun:
     overwrite: bool = False
 
 
-def run_settings(crawl_runs: DataFrame) -> DataFrame:
-    """A table of runs with the fields of :class:`CrawlRun`, defaults filled in.
+def load_runs(crawl_runs: DataFrame) -> list[CrawlRun]:
+    """The runs of a settings table in order, with defaults filled in.
 
     A switch is on whenever it is set, even to '0'.
     """
-    return crawl_runs.select(
+    namespaces = F.coalesce("namespaces", F.lit(list(DEFAULT_NAMESPACES)))
+    settings = crawl_runs.select(
         "run_id",
-        F.array_compact(F.coalesce("namespaces", F.lit(list(DEFAULT_NAMESPACES)))).alias(
-            "namespaces"
-        ),
+        F.array_compact(namespaces).alias("namespaces"),
         F.coalesce("page_limit", F.lit(DEFAULT_LIMIT)).alias("page_limit"),
         "api_url",
         nonempty("user_agent").alias("user_agent"),
@@ -61,18 +64,13 @@ def run_settings(crawl_runs: DataFrame) -> DataFrame:
         "release_asset",
         nonempty("release_overwrite").isNotNull().alias("overwrite"),
     )
-
-
-def load_runs(crawl_runs: DataFrame) -> list[CrawlRun]:
-    """The runs of a settings table, in order."""
-    runs = (CrawlRun(**row.asDict()) for row in collect_small(run_settings(crawl_runs), "runs"))
+    runs = (CrawlRun(**row.asDict()) for row in collect_small(settings, "runs"))
     return sorted(runs, key=lambda run: run.run_id)
 
 
 def runs_frame(spark: SparkSession, runs: Iterable[CrawlRun]) -> DataFrame:
-    """The crawl settings of ``runs`` as a table, as the listing operators take them."""
-    ddl = "run_id BIGINT, namespaces ARRAY<INT>, page_limit BIGINT, api_url STRING, user_agent STRING"
-    return local_frame(spark, map(asdict, runs), ddl)
+    """The crawl settings of ``runs`` as a table whose exact size the planner knows."""
+    return local_frame(spark, map(asdict, runs), _CRAWL_SETTINGS)
 
 
 def of_runs(rows: DataFrame, run_ids: Sequence[int]) -> DataFrame:

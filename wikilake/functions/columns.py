@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +36,9 @@ def digest(text: Column | str) -> Column:
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def look_up(number: str, values: Mapping[int, int | str], value_type: str) -> Column:
+    """The entry of a small mapping for a whole-number column, or null. No join is needed."""
+    entries = F.create_map(*map(F.lit, chain.from_iterable(values.items())))
+    return entries.cast(f"MAP<BIGINT, {value_type}>")[F.col(number)]

@@ -1,7 +1,7 @@
 """Which fresh edits will be undone at once, so that the archive need not keep vandalism.
 
-A random forest on what an edit did to the page's size and on the edits just before it. Nothing
-that follows an edit goes into its risk.
+A random forest on what an edit did to the page's size and how soon it came after the last one.
+Nothing that follows an edit goes into its risk.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ def describe_edits(revisions: DataFrame) -> DataFrame:
     own, before, after = F.col("own"), F.col("before"), F.col("after")
     edits = distinct_revisions(revisions, "rev_size", "rev_sha1").withColumn("own", state)
     edits = along_history(edits, revisions, before=nearest_before(own), after=nearest_after(own))
-    edits = along_history(edits, revisions, earlier=nearest_before(before))
     is_undone = (before.sha1 == after.sha1) & ~own.sha1.eqNullSafe(before.sha1)
     return edits.select(
         "rev_id",
@@ -56,14 +55,12 @@ def predict(model: RandomForestClassificationModel, edits: DataFrame) -> DataFra
 
 
 def _features() -> list[Column]:
-    own, before, earlier = F.col("own"), F.col("before"), F.col("earlier")
+    own, before = F.col("own"), F.col("before")
     growth = own.size - before.size
     return [
         own.size,
         growth,
         F.log1p(own.size) - F.log1p(before.size),
         growth.isNull(),
-        before.size - earlier.size,
-        own.sha1 == earlier.sha1,
         F.log1p(own.time - before.time),
     ]

@@ -146,12 +146,13 @@ def _shorten(chunk: pa.Table, scope: Sequence[str]) -> pa.Table:
 
 def _walk_block(block: pa.Table, scope: Sequence[str]) -> pa.Table:
     """Number a block's nodes onwards from those at which the walk enters it."""
-    following = _successor_rows(block, scope).tolist()
-    entries = [(step, row) for row, step in enumerate(block["step"].to_pylist()) if step is not None]
+    nodes, successors, steps = (block[name].to_pylist() for name in ("node", "successor", "step"))
+    unvisited = {node: row for row, node in enumerate(nodes)}
     visited: dict[int, int] = {}
-    for step, row in sorted(entries):
-        while row >= 0 and row not in visited:
+    for step, node in sorted(entry for entry in zip(steps, nodes) if entry[0] is not None):
+        while node in unvisited:
+            row = unvisited.pop(node)
             visited[row] = step
-            row, step = following[row], step + 1
+            node, step = successors[row], step + 1
     reached = block.select([*scope, "node"]).take(pa.array(visited.keys(), pa.int64()))
     return reached.append_column("step", pa.array(visited.values(), pa.int64()))

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wikilake.schemas import ARCHIVE, ARCHIVE_COLUMNS
-from wikilake.session import write_table
+from wikilake.session import shared_folder, write_table
 from wikilake.sources.files import Files
 
 # The table and the index that existing readers of these files expect.
@@ -117,8 +117,12 @@ def read_databases(
 
     Unless ``strict``, a file that cannot be read to its end gives a row with its ``problem``, and
     the caller should discard the rows that came before it. A database of more than
-    ``memory_bytes`` is unpacked into ``unpack_folder``, which must be mounted on the executors.
+    ``memory_bytes`` is unpacked into ``unpack_folder``, which must be mounted on the executors; by
+    default that is the shared folder, if it is a mounted path.
     """
+    shared = Files(files.sparkSession, shared_folder(files.sparkSession)).uri()
+    if not unpack_folder and shared.startswith("file:"):
+        unpack_folder = shared.removeprefix("file:")
     ddl = f"path STRING, problem STRING, {ARCHIVE}"
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 

@@ -11,8 +11,8 @@ class Tables:
     """``Tables(spark, folder)["archive_pages"]`` reads that table with its declared schema."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self.spark = spark
         self._folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self._folder}/{name}.parquet")

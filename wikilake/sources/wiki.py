@@ -24,8 +24,8 @@ _CURSOR = "batch_no BIGINT, sent_continue STRING, sent_apcontinue STRING"
 _ANSWERS_PER_BATCH = 64
 
 # A response id is the wave's id, then 10 bits for the task and 33 for the row within it.
-_MAX_TASKS = 2**10
-_IDS_PER_WAVE = _MAX_TASKS * 2**33
+MAX_IN_FLIGHT = 2**10
+_IDS_PER_WAVE = MAX_IN_FLIGHT * 2**33
 
 
 class Wiki(Protocol):
@@ -53,8 +53,8 @@ class LiveWiki:
     wave_size: int = 100_000
 
     def __post_init__(self) -> None:
-        if not 1 <= self.max_in_flight <= _MAX_TASKS:
-            raise ValueError(f"max_in_flight must be between 1 and {_MAX_TASKS}")
+        if not 1 <= self.max_in_flight <= MAX_IN_FLIGHT:
+            raise ValueError(f"max_in_flight must be between 1 and {MAX_IN_FLIGHT}")
 
     def follow_listings(self, requests: DataFrame) -> DataFrame:
         """Page through each listing up to its end, its ``page_limit``, a failure or a loop.
@@ -63,12 +63,18 @@ class LiveWiki:
         side by side.
         """
         first = requests.withColumn("url", F.format_string(LISTING_URL, "api_url", "namespace"))
-        batches = self._ask(first, _page_through, f"{_CURSOR}, {_ANSWER}")
+        shares = first.repartition(self.max_in_flight)
+        batches = self._ask(shares, _page_through, f"{_CURSOR}, {_ANSWER}")
         return batches.withColumn("step", F.col("batch_no"))
 
     def fetch_pages(self, requests: DataFrame, wave_id: int) -> DataFrame:
-        """Fetch every title once. A later wave's response ids are higher than an earlier one's."""
-        located = requests.withColumn("url", page_url("api_url", "title"))
+        """Fetch every title once. A later wave's response ids are higher than an earlier one's.
+
+        Each task works through one range of the titles in order, as the wiki lists them.
+        """
+        shares = requests.repartitionByRange(self.max_in_flight, "title")
+        url = page_url("api_url", "title")
+        located = shares.sortWithinPartitions("title").withColumn("url", url)
         response_id = F.monotonically_increasing_id() + wave_id * _IDS_PER_WAVE
         return self._ask(located, _fetch, _ANSWER).withColumn("response_id", response_id)
 
@@ -84,7 +90,7 @@ class LiveWiki:
             for rows in batched(answers, _ANSWERS_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
-        answered = requests.repartition(self.max_in_flight).mapInArrow(run, schema)
+        answered = requests.mapInArrow(run, schema)
         return answered.withColumn("landed_at", F.col("fetched_at"))
 
 

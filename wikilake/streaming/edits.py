@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.functions.times import floor_time, micros_between
-from wikilake.operators.keyed import attach, stack
+from wikilake.operators.keyed import attach, span_of, stack
 from wikilake.session import concurrently
 from wikilake.sources.store import Store, Table, Transaction
-from wikilake.streaming.job import StreamingJob, append_unseen, span_of
+from wikilake.streaming.job import StreamingJob, append_unseen
 
 # A page has gone quiet once more than this time passes without an edit.
 QUIET_SECONDS = 30 * 60

@@ -76,18 +76,6 @@ class StreamingJob(ABC):
             increment.unpersist()
 
 
-def span_of(rows: DataFrame, *columns: str) -> Column:
-    """A filter for the range that whole-number ``columns`` have in ``rows``.
-
-    Ids grow with time, so on a stored table it skips most files by their statistics.
-    """
-    bounds = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
-    within = F.lit(True)
-    for name, (low, high) in zip(columns, bounds):
-        within &= F.col(name).between(F.lit(low), F.lit(high))
-    return within
-
-
 def append_unseen(
     commit: Transaction, table: Table, rows: DataFrame, key: Sequence[str], span: Column
 ) -> DataFrame:

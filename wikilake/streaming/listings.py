@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from wikilake.crawl.listings import BATCH, ENTRY, LISTING, decode_batches, listed_titles
 from wikilake.crawl.pages import REQUEST, decode_pages, is_ok
 from wikilake.functions.columns import total
-from wikilake.operators.keyed import attach, stack
+from wikilake.operators.keyed import attach, span_of, stack
 from wikilake.operators.ordered import nearest_after, running_sum, scan
 from wikilake.session import concurrently
 from wikilake.sources.store import Table, Transaction
-from wikilake.streaming.job import StreamingJob, append_unseen, span_of
+from wikilake.streaming.job import StreamingJob, append_unseen
 
 # A response answers an entry if it comes at most this long after the entry was listed.
 ANSWER_WITHIN_SECONDS = 6 * 3600
@@ -39,42 +39,35 @@ class ListingProgress(StreamingJob):
         decoded = decode_batches(responses).select(*self.BATCHES.columns)
         new = append_unseen(commit, self.BATCHES, decoded, BATCH, runs)
         touched = new.select(*LISTING).distinct()
-        batches = attach(commit.read(self.BATCHES).where(runs), touched, LISTING, "left_semi")
-        commit.upsert(self.PROGRESS, listing_progress(batches))
+        stored = commit.read(self.BATCHES).where(runs)
+        commit.upsert(self.PROGRESS, listing_progress(stored, touched))
 
     def result(self) -> DataFrame:
         return self.store.read(self.PROGRESS)
 
 
-def listing_progress(batches: DataFrame) -> DataFrame:
-    """Accept each listing's batches from 0 until one is missing, bad or the last.
+def listing_progress(batches: DataFrame, listings: DataFrame) -> DataFrame:
+    """Accept the batches of each of ``listings`` from 0 until one is missing, bad or the last.
 
-    The *frontier* is the lowest number that does not lead on with a cursor. It is 0 or follows a
-    batch that does, so aggregates find it and no listing has to be sorted.
+    A batch has its turn if all lower numbers are there and lead on with a cursor.
     """
-    number, frontier = F.col("batch_no"), F.col("frontier")
-    candidates = batches.withColumn("frontier", F.explode(F.array(F.lit(0), number, number + 1)))
-    frontiers = (
-        candidates.where(frontier >= 0)
-        .groupBy(*LISTING, "frontier")
-        .agg(F.bool_or((number == frontier) & F.col("has_cursor")).alias("leads_on"))
-        .where(~F.col("leads_on"))
-        .groupBy(*LISTING)
-        .agg(F.min("frontier").alias("frontier"))
+    number = F.col("batch_no")
+    counted = scan(
+        attach(batches, listings, LISTING, "left_semi"),
+        LISTING,
+        ["batch_no"],
+        cuts_from=batches,
+        cursors_before=running_sum(F.col("has_cursor") & (number >= 0), inclusive=False),
     )
-    is_good = F.col("fault").isNull()
-    accepted = (number >= 0) & (number <= frontier) & is_good
-    verdict = F.when(number == frontier, F.when(is_good, "done").otherwise("failed"))
-    return (
-        attach(batches, frontiers, LISTING)
-        .groupBy(*LISTING)
-        .agg(
-            F.coalesce(F.max(verdict), F.lit("waiting")).alias("state"),
-            F.count("*").alias("received"),
-            F.count_if(accepted).alias("accepted"),
-            total(F.when(accepted, F.col("entry_count"))).alias("entries"),
-            F.max_by("next_apcontinue", F.when(accepted, number)).alias("resume_apcontinue"),
-        )
+    has_turn, is_good = number == F.col("cursors_before"), F.col("fault").isNull()
+    accepted = has_turn & is_good
+    verdict = F.when(has_turn & ~F.col("has_cursor"), F.when(is_good, "done").otherwise("failed"))
+    return counted.groupBy(*LISTING).agg(
+        F.coalesce(F.max(verdict), F.lit("waiting")).alias("state"),
+        F.count("*").alias("received"),
+        F.count_if(accepted).alias("accepted"),
+        total(F.when(accepted, F.col("entry_count"))).alias("entries"),
+        F.max_by("next_apcontinue", F.when(accepted, number)).alias("resume_apcontinue"),
     )
 
 

@@ -9,12 +9,12 @@ from wikilake.crawl.listings import ENTRY, listed_titles
 from wikilake.crawl.pages import OUTCOMES, REQUEST, decode_pages, filed_page, is_ok
 from wikilake.functions.columns import byte_length
 from wikilake.functions.times import floor_time, micros_between, utc_date
-from wikilake.operators.keyed import attach, latest
+from wikilake.operators.keyed import attach, latest, span_of
 from wikilake.schemas import TABLES
 from wikilake.session import concurrently, materialize
 from wikilake.sources.archive import PAGES, PROVENANCE, Archive
 from wikilake.sources.store import Table, Transaction
-from wikilake.streaming.job import StreamingJob, append_unseen, span_of
+from wikilake.streaming.job import StreamingJob, append_unseen
 
 LATE_AFTER_SECONDS = 3600
 WINDOW_SECONDS = 600
