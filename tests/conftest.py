@@ -19,7 +19,8 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "wikilake-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task gets another attempt.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # Tiny jobs end before the optimizing compiler pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

@@ -14,10 +14,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from wikilake.schemas import TABLES
+from wikilake.schemas import TABLES, arrow_schema
 from wikilake.session import local_frame
 
 START = datetime(2024, 3, 10, 4, tzinfo=UTC)
@@ -101,7 +99,7 @@ def frame(spark: SparkSession, table: str, content: Iterable[Mapping]) -> DataFr
 
 
 def write_file(path: Path, table: str, content: Iterable[Mapping]) -> None:
-    schema = to_arrow_schema(StructType.fromDDL(TABLES[table]))
+    schema = arrow_schema(TABLES[table])
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(content), schema), path)
 

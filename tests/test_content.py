@@ -58,8 +58,11 @@ def parameters_from(text, position):
     return []
 
 
+PIECES = st.sampled_from(["{{t|", "{{", "}}", "}}", "[[", "]]", *"{}[]|= x\n"])
+
+
 @settings(max_examples=1000, derandomize=True, database=None, deadline=None)
-@given(st.lists(st.sampled_from(["{{t|", "{{", "}}", "}}", "[[", "]]", *"{}[]|= x\n"]), max_size=30))
+@given(st.lists(PIECES, max_size=30))
 def test_splitting_calls_equals_reading_them_character_by_character(pieces):
     text = "".join(pieces)
     expected = [parameters_from(text, call.end()) for call in re.finditer(wikitext.CALL, text)]

@@ -8,15 +8,17 @@ import json
 import os
 from dataclasses import replace
 from urllib.error import HTTPError, URLError
-from urllib.parse import quote_plus
+from urllib.parse import parse_qsl, quote_plus, urlsplit
 from urllib.response import addinfourl
 
 import pytest
+from pyspark import TaskContext
 
-from tests.support import listing_body, page_body, rows
+from tests.support import frame, listing_body, page, page_body, rows
 from wikilake import cli
 from wikilake.crawl import fetching
-from wikilake.crawl.runs import CrawlRun, runs_frame
+from wikilake.crawl.listings import listed_titles
+from wikilake.crawl.runs import UNLIMITED, CrawlRun, runs_frame
 from wikilake.plans.crawling import crawl_and_archive
 from wikilake.sources.archive import Archive
 from wikilake.sources.http import Answer, HttpClient
@@ -99,6 +101,41 @@ def test_paging_stops_at_the_end_a_loop_a_failure_or_the_limit(spark, tmp_path,
     ]
 
 
+def test_a_namespace_listed_in_ranges_loses_no_title(spark, tmp_path):
+    names = sorted(f"{number}{gap}x" for number in range(30) for gap in "_A")
+
+    def send(url, _user_agent):
+        asked = dict(parse_qsl(urlsplit(url).query))
+        first, last = asked.get("apfrom", ""), asked.get("apto", "~")
+        within = (name for name in names if first <= name <= last)
+        entries = [{"title": f"Help:{name.replace('_', ' ')}"} for name in within]
+        return Answer(200, json.dumps({"query": {"allpages": entries}}))
+
+    known = (page(number, f"Help:{number} x", namespace=12) for number in range(10, 50))
+    runs = [replace(RUN, namespaces=[12], page_limit=UNLIMITED), replace(RUN, run_id=2)]
+    whole = fetching.listing_requests(runs_frame(spark, runs))
+    ranges = fetching.split_listings(whole, frame(spark, "archive_pages", known), 5)
+    landed = fetching.land_listings(ranges, LiveWiki(send, 4), Store(spark, tmp_path))
+
+    listings = dict(rows(landed.groupBy("run_id").count()))
+    assert listings[1] > 3 and listings[2] == 1
+    titles = rows(listed_titles(landed.where("run_id = 1")), "title")
+    assert len(set(titles)) == len(names) and len(titles) < len(names) + listings[1]
+
+
+def test_a_task_that_is_lost_and_retried_lands_each_answer_once(spark, tmp_path):
+    def send(url, _user_agent):
+        if "titles=99&" in url and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return Answer(200, "{}")
+
+    requests = spark.range(200).selectExpr(
+        "1L AS run_id", "string(id) AS title", "1L AS listed", "'' AS api_url", "'' AS user_agent"
+    )
+    landed = fetching.land_pages(requests, LiveWiki(send), Store(spark, tmp_path))
+    assert rows(landed, "title") == rows(requests, "title")
+
+
 def test_a_stopped_fetch_goes_on_with_the_titles_not_yet_landed(spark, tmp_path, wiki):
     class StopsAfterOneWave(LiveWiki):
         def fetch_pages(self, requests, wave_id):

@@ -91,7 +91,8 @@ def test_an_articles_own_tags_are_no_input_to_its_suggestion(spark):
     texts |= {5: "stone [[Category:Rivers|water water]]", 8: "stone", 9: ""}
     pages = frame(spark, "archive_pages", (page(key, str(key), texts[key]) for key in texts))
     articles = categories.describe_articles(pages)
-    assert rows(categories.suggest(categories.train(articles), articles).where("role != 'train'")) == [
+    suggested = categories.suggest(categories.train(articles), articles)
+    assert rows(suggested.where("role != 'train'")) == [
         (5, "test", "Category:Towers", False),
         (8, "untagged", "Category:Towers", False),
         (9, "untagged", "Category:Rivers", False),

@@ -156,7 +156,8 @@ def test_components_of_a_path_a_hub_and_scattered_edges(session):
 
     nodes = session.range(-45, 265).toDF("node")
     found = connected_components(nodes, table(session, "source BIGINT, target BIGINT", edges))
-    assert rows(found) == [(node, min(distances_from(node, neighbours))) for node in range(-45, 265)]
+    expected = [(node, min(distances_from(node, neighbours))) for node in range(-45, 265)]
+    assert rows(found) == expected
 
 
 @pytest.mark.parametrize("shape", ["deep", "tangled"])

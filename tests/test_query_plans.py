@@ -58,6 +58,17 @@ def test_page_contents_are_reduced_before_the_shuffle(spark, folder, name):
     assert shuffled and not any(re.search(r"\b(text|body)#", columns) for columns in shuffled)
 
 
+@pytest.mark.parametrize(
+    ("pages", "files", "spread"), [(10, 1, False), (25_000, 1, True), (25_000, 64, False)]
+)
+def test_only_much_text_in_few_files_is_spread_for_parsing(spark, tmp_path, pages, files, spread):
+    texts = spark.range(pages, numPartitions=files).selectExpr("sha2(string(id), 512) AS text")
+    texts.write.parquet(str(tmp_path / "archive_pages.parquet"))
+    has_idle_cores = spark.sparkContext.defaultParallelism > 2
+    steps = plan(Tables(spark, tmp_path).for_parsing("archive_pages"))
+    assert ("Exchange" in steps) == (spread and has_idle_cores)
+
+
 def test_a_lookup_is_pushed_down_to_the_files_of_one_namespace(spark, folder, tmp_path):
     archive = Archive(spark, tmp_path).create(Tables(spark, folder)["archive_pages"])
     steps = plan(archive.lookup(10, "Template:S", by_prefix=True))

@@ -27,7 +27,8 @@ def longest_common(old, new):
     for line in old:
         above = lengths[:]
         for index, other in enumerate(new):
-            lengths[index + 1] = max(above[index] + (line == other), above[index + 1], lengths[index])
+            extended = above[index] + (line == other)
+            lengths[index + 1] = max(extended, above[index + 1], lengths[index])
     return lengths[-1]
 
 
@@ -47,7 +48,8 @@ def test_each_rewritten_page_is_compared_with_the_snapshot_just_before(spark):
             kept = longest_common(lines(old), lines(new))
             counts = kept, len(lines(new)) - kept, len(lines(old)) - kept
             expected.append((snapshot_id, page_id, *counts))
-    assert expected and rows(line_differences(frame(spark, "snapshot_pages", SNAPSHOTS))) == expected
+    assert expected
+    assert rows(line_differences(frame(spark, "snapshot_pages", SNAPSHOTS))) == expected
 
 
 def test_a_long_page_is_compared_to_its_last_line(spark):

@@ -14,8 +14,9 @@ from tests.support import frame, page, rows
 from wikilake.plans.importing import IMPORTED_PAGES, import_archive, import_releases
 from wikilake.plans.queries import sqlite_shard_export
 from wikilake.schemas import ARCHIVE_COLUMNS
-from wikilake.sources import sqlite
 from wikilake.sources.archive import Archive
+from wikilake.sources.sqlite_reader import list_files, read_databases, read_shards
+from wikilake.sources.sqlite_writer import TABLE_DDL, export_shards
 from wikilake.sources.store import Store
 from wikilake.sources.tables import Tables
 
@@ -30,7 +31,7 @@ def as_rows(pages):
     return [tuple(row.values()) for row in pages]
 
 
-def write_database(path, pages, ddl=sqlite.TABLE_DDL):
+def write_database(path, pages, ddl=TABLE_DDL):
     """A database as a single-machine crawler leaves it, in write-ahead mode."""
     path.parent.mkdir(parents=True, exist_ok=True)
     with closing(sqlite3.connect(path)) as database:
@@ -50,8 +51,8 @@ def write_zip(path, database):
 @pytest.mark.parametrize("zipped", [False, True])
 def test_odd_values_survive_the_round_trip(spark, tmp_path, zipped):
     folder = str(tmp_path / "my export")
-    sqlite.export_shards(frame(spark, "archive_pages", ODD_PAGES), folder, zipped=zipped)
-    assert rows(sqlite.read_shards(spark, folder).drop("shard")) == as_rows(ODD_PAGES)
+    export_shards(frame(spark, "archive_pages", ODD_PAGES), folder, zipped=zipped)
+    assert rows(read_shards(spark, folder).drop("shard")) == as_rows(ODD_PAGES)
 
 
 def test_the_sample_archive_survives_the_round_trip(spark, data_root):
@@ -63,7 +64,7 @@ def test_the_sample_archive_survives_the_round_trip(spark, data_root):
 def test_shards_are_ordinary_databases_of_disjoint_ranges(spark, tmp_path):
     pages = [page(number, f"Page {number}", "x" * 1000) for number in range(100)]
     content = frame(spark, "archive_pages", pages)
-    manifest = sqlite.export_shards(content, str(tmp_path), shard_bytes=20_000)
+    manifest = export_shards(content, str(tmp_path), shard_bytes=20_000)
     shards = rows(manifest, "first_page_id", "last_page_id", "pages", "shard")
 
     assert len(shards) >= 5 and sum(shard[2] for shard in shards) == 100
@@ -81,21 +82,21 @@ def test_shards_are_ordinary_databases_of_disjoint_ranges(spark, tmp_path):
 
 def test_an_export_never_overwrites_and_a_damaged_shard_is_an_error(spark, tmp_path):
     pages = frame(spark, "archive_pages", [page(1, "A")])
-    sqlite.export_shards(pages, str(tmp_path))
+    export_shards(pages, str(tmp_path))
     with pytest.raises(FileExistsError):
-        sqlite.export_shards(pages, str(tmp_path))
+        export_shards(pages, str(tmp_path))
     next(tmp_path.glob("*.db")).write_text("damaged")
     with pytest.raises(PythonException, match="not a SQLite database"):
-        sqlite.read_shards(spark, str(tmp_path)).collect()
+        read_shards(spark, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize("in_memory", [True, False])
 def test_releases_are_imported_whole_or_reported_and_only_once(spark, tmp_path, in_memory):
     folder, store = tmp_path / "old releases", Store(spark, tmp_path / "store")
-    options = {} if in_memory else {"memory_bytes": 20_000, "unpack_folder": str(tmp_path)}
+    options = {} if in_memory else {"part_bytes": 20_000}
     sound = write_database(tmp_path / "sound.db", ODD_PAGES)
     late_fault = [*(page(number, "A") for number in range(2000)), page(2000, "B", rev_id="x")]
-    other_ddl = sqlite.TABLE_DDL.replace("rev_sha1", "checksum")
+    other_ddl = TABLE_DDL.replace("rev_sha1", "checksum")
     write_zip(folder / "snapshot-1/wiki 1.zip", sound)
     write_zip(folder / "snapshot-2/fault.zip", write_database(tmp_path / "fault.db", late_fault))
     write_zip(folder / "snapshot-2/other.zip", write_database(tmp_path / "other.db", [], other_ddl))
@@ -117,6 +118,15 @@ def test_releases_are_imported_whole_or_reported_and_only_once(spark, tmp_path,
     assert rows(store.read(IMPORTED_PAGES).groupBy("snapshot_id").count()) == [(1, 3), (2, 3)]
 
 
+def test_a_large_database_is_read_by_many_tasks(spark, tmp_path):
+    pages = [page(number**5, "A", "x" * 1000) for number in range(400)]
+    write_zip(tmp_path / "files/wiki.zip", write_database(tmp_path / "wiki.db", pages))
+    found = read_databases(list_files(spark, str(tmp_path / "files")), part_bytes=50_000)
+    assert rows(found, *ARCHIVE_COLUMNS) == as_rows(pages)
+    tasks = found.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks >= min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_a_working_database_becomes_an_archive(spark, tmp_path):
     archive = Archive(spark, tmp_path / "archive")
     import_archive(archive, str(write_database(tmp_path / "wiki.db", ODD_PAGES)))

@@ -23,7 +23,7 @@ VALUES = Table("values", "id INT, value INT", key=("id",))
 
 def values(spark, content):
     """Rows for an upsert, in which a value of None deletes its id."""
-    found = ({"id": key, "value": value, "deleted": value is None} for key, value in content.items())
+    found = ({"id": key, "value": new, "deleted": new is None} for key, new in content.items())
     return local_frame(spark, found, f"{VALUES.ddl}, deleted BOOLEAN").coalesce(1)
 
 
@@ -53,6 +53,16 @@ def test_upserts_equal_a_dictionary_while_the_segments_stay_few(
     assert rows(store.read(VALUES)) == sorted(row for row in expected.items() if None not in row)
 
 
+def test_appends_keep_every_row_while_the_segments_stay_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDED_SEGMENTS", 3)
+    store, log = Store(spark, tmp_path), Table("log", VALUES.ddl, partition_by=("value",))
+    for number in range(6):
+        with store.transaction() as commit:
+            assert rows(commit.append(log, values(spark, {number: 1}))) == [(number, 1)]
+        assert len(commit.segments[log.base]) <= 3
+    assert rows(store.read(log)) == [(number, 1) for number in range(6)]
+
+
 def test_writes_are_visible_to_their_transaction_only_until_it_commits(spark, tmp_path):
     store = Store(spark, tmp_path)
     with store.transaction() as commit:

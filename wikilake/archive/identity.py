@@ -12,7 +12,7 @@ from wikilake.session import materialize
 
 
 def shared_titles(pages: DataFrame) -> DataFrame:
-    """The pages whose namespace and title another page has too, compared with the newest of them."""
+    """The pages that share their namespace and title, each compared with the newest of them."""
     name = ["namespace", "title"]
     crowded = pages.groupBy(*name).agg(F.count("*").alias("pages")).where(F.col("pages") > 1)
     rows = pages.select(*name, "page_id", "retrieved_at", digest("text").alias("digest"))
@@ -40,7 +40,8 @@ def page_families(*sources: DataFrame) -> DataFrame:
     titles_begun = first_holders.groupBy(F.col("target").alias("node")).agg(
         F.count("*").alias("titles")
     )
-    nodes = names.select(F.col("page_id").alias("node")).distinct().join(titles_begun, "node", "left")
+    page_ids = names.select(F.col("page_id").alias("node")).distinct()
+    nodes = page_ids.join(titles_begun, "node", "left")
     members = connected_components(nodes, edges.where(F.col("source") != F.col("target")))
     members = materialize(members.toDF("page_id", "titles", "family_id"))
     sizes = members.groupBy("family_id").agg(

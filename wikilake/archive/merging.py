@@ -64,7 +64,7 @@ def restored_pages(
 
 
 def change_feed(pages: DataFrame, records: DataFrame) -> DataFrame:
-    """What each record does to the row it overwrites when the records are applied in write order."""
+    """What each record does to the row it overwrites when they are applied in write order."""
     row = F.struct(
         "namespace",
         "title",

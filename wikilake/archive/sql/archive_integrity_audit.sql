@@ -14,10 +14,11 @@ WITH stamped AS (
         CASE WHEN retrieved_ok AND revised_ok AND rev_timestamp > retrieved_at
             THEN 'future_revision' END,
         CASE WHEN prefix IS NULL THEN 'unknown_namespace' END,
-        CASE WHEN (prefix <> '' AND NOT starts_with(title, prefix || ':')) OR (prefix = '' AND EXISTS (
-            SELECT 1 FROM wiki_namespaces n
-            WHERE n.prefix <> '' AND starts_with(title, n.prefix || ':')
-        )) THEN 'wrong_namespace' END
+        CASE WHEN (prefix <> '' AND NOT starts_with(title, prefix || ':'))
+            OR (prefix = '' AND EXISTS (
+                SELECT 1 FROM wiki_namespaces n
+                WHERE n.prefix <> '' AND starts_with(title, n.prefix || ':')
+            )) THEN 'wrong_namespace' END
     ]) AS problem, title
     FROM stamped
 )

@@ -20,10 +20,10 @@ from wikilake.plans.importing import import_archive, import_releases
 from wikilake.plans.publishing import REFUSED, publish_archive
 from wikilake.session import build_session
 from wikilake.settings import load_settings
-from wikilake.sources import sqlite
 from wikilake.sources.archive import PAGES, Archive
 from wikilake.sources.http import HttpClient
 from wikilake.sources.releases import Releases
+from wikilake.sources.sqlite_writer import DEFAULT_SHARD_BYTES, export_shards
 from wikilake.sources.store import Store
 from wikilake.sources.wiki import LiveWiki
 
@@ -50,7 +50,9 @@ def _crawl(spark: SparkSession, options: Namespace) -> int:
     run = settings.run(next_run_id(archive), datetime.now(UTC).date())
     wiki = LiveWiki(HttpClient(pause=settings.pause), settings.max_in_flight)
     landing, releases = Store(spark, f"{root}/landing"), Releases(spark, f"{root}/releases")
-    (report,) = crawl_and_archive(wiki, [run], landing, archive, releases)
+    (report,) = crawl_and_archive(
+        wiki, [run], landing, archive, releases, settings.titles_per_listing
+    )
     print(json.dumps(asdict(report)))
     return INCOMPLETE if report.failed or report.publication == REFUSED else SUCCESS
 
@@ -73,7 +75,7 @@ def _compact(spark: SparkSession, options: Namespace) -> int:
 def _export_sqlite(spark: SparkSession, options: Namespace) -> int:
     """Write an archive as SQLite files."""
     pages = Archive(spark, options.archive).pages()
-    manifest = sqlite.export_shards(pages, options.folder, options.shard_bytes, options.zip)
+    manifest = export_shards(pages, options.folder, options.shard_bytes, options.zip)
     manifest.show(truncate=False)
     return SUCCESS
 
@@ -124,14 +126,14 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "archive")
 
     export = add("export-sqlite", _export_sqlite, "archive", "folder")
-    export.add_argument("--shard-bytes", type=int, default=sqlite.DEFAULT_SHARD_BYTES)
+    export.add_argument("--shard-bytes", type=int, default=DEFAULT_SHARD_BYTES)
     export.add_argument("--zip", action="store_true")
 
     for importer in (
         add("import-sqlite", _import_sqlite, "folder", "archive"),
         add("import-releases", _import_releases, "folder", "store"),
     ):
-        importer.add_argument("--unpack-folder", help="mounted on executors, for large databases")
+        importer.add_argument("--unpack-folder", help="a shared mount for large databases")
 
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")

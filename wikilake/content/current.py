@@ -41,4 +41,5 @@ def current_pages(pages: DataFrame, **extracts: Callable[[Column], Column]) -> D
 
 def articles(pages: DataFrame, **extracts: Callable[[Column], Column]) -> DataFrame:
     """The ``page_id`` and ``title`` of each article, and a column per extract."""
-    return current_pages(pages, **extracts).where("is_article").select("page_id", "title", *extracts)
+    current = current_pages(pages, **extracts)
+    return current.where("is_article").select("page_id", "title", *extracts)

@@ -8,8 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikilake.content.current import current_pages
-from wikilake.functions.wikitext import link_targets
+from wikilake.content.links import linking_pages
 from wikilake.operators.components import connected_components
 from wikilake.operators.keyed import attach, stack
 from wikilake.session import collect_small, materialize
@@ -17,9 +16,8 @@ from wikilake.session import collect_small, materialize
 _STEPS_PER_WRITE = 5
 
 
-def _linking_pages(pages: DataFrame) -> DataFrame:
-    current = current_pages(pages, links=lambda text: F.array_distinct(link_targets(text)))
-    return current.select("page_id", "namespace", "title", "links")
+def _nodes(pages: DataFrame) -> DataFrame:
+    return linking_pages(pages).select("page_id", "namespace", "title", "links")
 
 
 def _edges(nodes: DataFrame) -> DataFrame:
@@ -31,7 +29,7 @@ def _edges(nodes: DataFrame) -> DataFrame:
 
 def linked_groups(pages: DataFrame, namespace: int = 0) -> DataFrame:
     """Each current page of a namespace with the group that its links connect it to."""
-    nodes = materialize(_linking_pages(pages).where(F.col("namespace") == namespace))
+    nodes = materialize(_nodes(pages).where(F.col("namespace") == namespace))
     members = connected_components(nodes.select(F.col("page_id").alias("node")), _edges(nodes))
     members = materialize(members.toDF("page_id", "component_id"))
     sizes = members.groupBy("component_id").agg(F.count("*").alias("component_size"))
@@ -46,7 +44,7 @@ def page_rank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     has become in the steps since. The flows do not depend on the bonuses, so they are computed
     first, at one shuffle a step and with no stop for a global sum in between.
     """
-    nodes = materialize(_linking_pages(pages))
+    nodes = materialize(_nodes(pages))
     # A page's list of targets is no longer than its own text.
     outgoing = materialize(
         _edges(nodes)

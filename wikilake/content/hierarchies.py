@@ -23,7 +23,7 @@ ROOT_CATEGORY = "Category:Contents"
 def _memberships(
     pages: DataFrame, targets: Callable[[Column], Column], prefix: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All current pages with the ``nodes`` they name; the nodes' own pages; and those pages' edges."""
+    """The current pages with the ``nodes`` they name, the nodes' own pages, and their edges."""
     current = current_pages(pages, nodes=lambda text: F.array_distinct(targets(text)))
     weights = F.lit(1).alias("pages"), F.col("is_article").cast("int").alias("articles")
     members = materialize(current.select("page_id", "title", "nodes", *weights))

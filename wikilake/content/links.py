@@ -27,6 +27,11 @@ def _references(pages: DataFrame) -> DataFrame:
     )
 
 
+def linking_pages(pages: DataFrame) -> DataFrame:
+    """The current pages, each with the distinct targets of its page ``links``."""
+    return current_pages(pages, links=lambda text: F.array_distinct(link_targets(text)))
+
+
 def link_table(pages: DataFrame) -> DataFrame:
     """Each page's distinct references by kind, with the page that the target names, if any."""
     counted = _references(pages).groupBy(*_PAGE, "kind", "target").agg(
@@ -59,7 +64,7 @@ def missing_targets(pages: DataFrame, listing_responses: DataFrame) -> DataFrame
 
 def loose_articles(pages: DataFrame) -> DataFrame:
     """Articles that no other article reaches or that reach none, through at most one redirect."""
-    current = materialize(current_pages(pages, links=lambda text: F.array_distinct(link_targets(text))))
+    current = materialize(linking_pages(pages))
     articles = current.where("is_article")
     own_titles = articles.select(F.col("title").alias("target"), F.col("page_id").alias("reached"))
     redirects = current.select("title", F.col("redirect").alias("target")).dropna()

@@ -40,7 +40,7 @@ def call_parameters(pages: DataFrame) -> DataFrame:
 
 
 def split_calls(text: str) -> list[tuple[str, list[str | None], list[str]]]:
-    """Each call in a text, nested ones too: its name as written, its parameters' names and values."""
+    """Each call in a text, nested ones too: its raw name, its parameters' names and values."""
     marks = list(_MARK.finditer(text))
     index_at = {mark.start(): index for index, mark in enumerate(marks)}
     # Working from the right, note for each mark the next one at its own depth that matters. Nested

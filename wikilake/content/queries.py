@@ -10,26 +10,29 @@ from wikilake.session import new_folder, write_table
 from wikilake.sources.tables import Tables
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).for_parsing("archive_pages")
+
+
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of every current page's links, category tags and template calls."""
-    table = links.link_table(Tables(spark, data_dir)["archive_pages"])
-    return write_table(table, new_folder(spark, "links"))
+    return write_table(links.link_table(_pages(spark, data_dir)), new_folder(spark, "links"))
 
 
 def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles that archived pages refer to but the archive lacks."""
     tables = Tables(spark, data_dir)
-    return links.missing_targets(tables["archive_pages"], tables["listing_responses"])
+    return links.missing_targets(tables.for_parsing("archive_pages"), tables["listing_responses"])
 
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles that no other article links to, and articles that lead nowhere."""
-    return links.loose_articles(Tables(spark, data_dir)["archive_pages"])
+    return links.loose_articles(_pages(spark, data_dir))
 
 
 def external_link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outside hosts that archived pages cite."""
-    return links.cited_hosts(Tables(spark, data_dir)["archive_pages"])
+    return links.cited_hosts(_pages(spark, data_dir))
 
 
 def redirect_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,22 +42,22 @@ def redirect_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linked groups of the article namespace."""
-    return graph.linked_groups(Tables(spark, data_dir)["archive_pages"])
+    return graph.linked_groups(_pages(spark, data_dir))
 
 
 def link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current page's importance by its links."""
-    return graph.page_rank(Tables(spark, data_dir)["archive_pages"])
+    return graph.page_rank(_pages(spark, data_dir))
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles and subcategories under each category, and its depth."""
-    return hierarchies.category_totals(Tables(spark, data_dir)["archive_pages"])
+    return hierarchies.category_totals(_pages(spark, data_dir))
 
 
 def template_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages depend on each template."""
-    return hierarchies.template_dependants(Tables(spark, data_dir)["archive_pages"])
+    return hierarchies.template_dependants(_pages(spark, data_dir))
 
 
 def template_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +75,4 @@ def archive_search(
 ) -> DataFrame:
     """Write a word index of the articles, and rank them from it for ``query``."""
     index = SearchIndex(spark, new_folder(spark, "search"))
-    return index.build(Tables(spark, data_dir)["archive_pages"]).search(query)
+    return index.build(_pages(spark, data_dir)).search(query)

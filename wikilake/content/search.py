@@ -25,7 +25,7 @@ class SearchIndex(Store):
     """An index of all words, which serves any query."""
 
     def build(self, pages: DataFrame) -> SearchIndex:
-        """Index the articles among ``pages``. Until that is done, an earlier index keeps serving."""
+        """Index the articles among ``pages``. Until then, an earlier index keeps serving."""
         # The articles come partitioned by title, so counting by it needs no further shuffle.
         postings = (
             articles(pages, words=words)

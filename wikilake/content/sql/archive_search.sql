@@ -6,8 +6,8 @@ WITH articles AS (
 ), hits AS (
     SELECT page_id, title, length, count(*) AS f, count(*) OVER (PARTITION BY term) AS n
     FROM (
-        SELECT *, translate(unnest(words), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            AS term
+        SELECT *, translate(unnest(words),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term
         FROM articles
     )
     WHERE term IN ('river', 'tower', 'winter')

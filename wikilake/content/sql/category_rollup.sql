@@ -18,7 +18,8 @@ WITH RECURSIVE members AS MATERIALIZED (
     UNION SELECT title FROM current_pages WHERE starts_with(title, 'Category:')
 )
 SELECT category,
-    (SELECT count(*) FROM members m WHERE m.category = c.category AND is_article) AS direct_articles,
+    (SELECT count(*) FROM members m WHERE m.category = c.category AND is_article)
+        AS direct_articles,
     (SELECT count(*) FROM below b WHERE b.category = c.category AND is_article) AS total_articles,
     (SELECT count(*) FROM below b WHERE b.category = c.category AND title <> c.category
         AND starts_with(title, 'Category:')) AS subcategories,

@@ -9,7 +9,8 @@ WITH RECURSIVE nodes AS MATERIALIZED (
     SELECT page_id, page_id FROM nodes
     UNION ALL
     SELECT b, min(lowered.component_id)
-    FROM labels lowered JOIN joins ON a = lowered.page_id JOIN recurring.labels held ON held.page_id = b
+    FROM labels lowered JOIN joins ON a = lowered.page_id
+    JOIN recurring.labels held ON held.page_id = b
     WHERE lowered.component_id < held.component_id
     GROUP BY b
 )

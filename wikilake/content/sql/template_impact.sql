@@ -12,6 +12,7 @@ WITH RECURSIVE calls AS MATERIALIZED (
     SELECT *, nullif(page_id, template_page_id) AS other FROM depends
 )
 SELECT template, template_page_id, count(DISTINCT other) FILTER (is_direct) AS direct_pages,
-    count(DISTINCT other) AS total_pages, count(DISTINCT other) FILTER (is_article) AS total_articles
+    count(DISTINCT other) AS total_pages,
+    count(DISTINCT other) FILTER (is_article) AS total_articles
 FROM others JOIN current_pages USING (page_id)
 GROUP BY ALL

@@ -20,7 +20,7 @@ Arguments = dict[str, Callable[[], str]]
 def fill_in(
     text: str, title: str, definitions: str | None, max_included: int = MAX_INCLUDED_CHARS
 ) -> tuple[str, int, int, list[str]]:
-    """The expanded text, the numbers of expanded and of skipped calls, and the missing templates."""
+    """The expanded text, the numbers of expanded and skipped calls, and the missing templates."""
     page = _Page(title, json.loads(definitions or "{}"), max_included)
     return page.expand(text, {}, ()), page.expanded, page.skipped, sorted(page.missing)
 

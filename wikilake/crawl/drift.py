@@ -17,8 +17,6 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
-# The keys below this path are page ids, not field names.
-_PAGES = ("query", "pages")
 
 
 def field_census(responses: DataFrame) -> DataFrame:
@@ -36,10 +34,10 @@ def field_census(responses: DataFrame) -> DataFrame:
         .groupBy("run_id", "outline")
         .count()
     )
-    field = F.explode(F.from_json("outline", "ARRAY<ARRAY<STRING>>"))
+    parts = F.split("field", ":", 2)
     fields = (
-        outlines.withColumn("field", field)
-        .groupBy("run_id", F.col("field")[0].alias("path"), F.col("field")[1].alias("json_type"))
+        outlines.withColumn("field", F.explode(F.from_json("outline", "ARRAY<STRING>")))
+        .groupBy("run_id", parts[1].alias("path"), parts[0].alias("json_type"))
         .agg(F.sum("count").alias("responses"))
     )
     first_run = F.min("run_id").over(Window.partitionBy("path", "json_type"))
@@ -48,14 +46,16 @@ def field_census(responses: DataFrame) -> DataFrame:
 
 def _outline(body: str) -> str:
     document, _ = json.JSONDecoder(parse_int=float).raw_decode(body.lstrip())
-    fields, pending = set(), [((), document)]
-    while pending:
-        path, value = pending.pop()
+    # The keys of this one object are page ids, not field names.
+    pages = ((document or {}).get("query") or {}).get("pages")
+    fields, pending = set(), [("", document)]
+    for prefix, value in pending:
         if isinstance(value, list):
-            pending.extend((path, element) for element in value)
+            pending += [(prefix, element) for element in value]
         elif isinstance(value, dict):
             for key, member in value.items():
-                below = (*path, "<id>" if path == _PAGES else key)
-                fields.add((".".join(below), _JSON_TYPES[type(member)]))
-                pending.append((below, member))
+                path, kind = prefix + ("<id>" if value is pages else key), _JSON_TYPES[type(member)]
+                fields.add(f"{kind}:{path}")
+                if kind in ("object", "array"):
+                    pending.append((f"{path}.", member))
     return json.dumps(sorted(fields))

@@ -9,11 +9,12 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikilake.crawl.listings import LISTING, decode_batches, listed_titles
 from wikilake.crawl.pages import REQUEST
+from wikilake.crawl.runs import UNLIMITED
 from wikilake.functions.urls import listing_url, page_url
 from wikilake.operators.keyed import attach, span_of
 from wikilake.schemas import TABLES
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 LANDED_LISTINGS = Table("listing_responses", f"{TABLES['listing_responses']}, step BIGINT")
 LANDED_PAGES = Table("page_responses", f"{TABLES['page_responses']}, listed BIGINT")
 
+# Listings are ranked this far apart, which leaves room for the ranges that one may be cut into.
+_RANKS_PER_NAMESPACE = 10**9
+
 
 def request_table(listing_responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Every distinct URL that each run requests, for its listings and for the titles in them."""
@@ -45,7 +49,40 @@ def request_table(listing_responses: DataFrame, runs: DataFrame) -> DataFrame:
 def listing_requests(runs: DataFrame) -> DataFrame:
     """One row per listing that the runs ask for. A namespace named twice is listed twice."""
     listings = runs.select("*", F.posexplode("namespaces").alias("ns_ord", "namespace"))
-    return listings.withColumn("ns_ord", F.col("ns_ord").cast("long")).drop("namespaces")
+    open_end = F.lit(None).cast("string")
+    return listings.drop("namespaces").withColumns(
+        {
+            "ns_ord": F.col("ns_ord").cast("long") * _RANKS_PER_NAMESPACE,
+            "first_name": open_end,
+            "last_name": open_end,
+        }
+    )
+
+
+def split_listings(
+    requests: DataFrame, known_pages: DataFrame, titles_per_listing: int
+) -> DataFrame:
+    """Cut each unlimited listing into ranges of about so many titles, to be paged side by side.
+
+    The cuts are titles from ``known_pages``. The ranges leave no gap however the wiki has changed
+    since; a title at a cut is listed twice and fetched once.
+    """
+    # The wiki orders a namespace by its titles without the prefix and with underscores.
+    bare = F.when(F.col("namespace") == 0, F.col("title")).otherwise(
+        F.regexp_replace("title", "^[^:]*:", "")
+    )
+    name = F.translate(bare, " ", "_").alias("first_name")
+    is_cut = F.pmod(F.xxhash64("title"), F.lit(titles_per_listing)) == 0
+    cuts = known_pages.where(is_cut & (bare != "")).select("namespace", name)
+    starts = cuts.union(requests.select("namespace", "first_name")).distinct()
+    in_order = Window.partitionBy("namespace").orderBy("first_name")
+    ranges = starts.withColumns(
+        {"last_name": F.lead("first_name").over(in_order), "part": F.rank().over(in_order) - 1}
+    )
+    is_unlimited = F.col("page_limit") == UNLIMITED
+    parts = requests.where(is_unlimited).drop("first_name", "last_name").join(ranges, "namespace")
+    ranked = parts.withColumn("ns_ord", F.col("ns_ord") + F.col("part")).drop("part")
+    return requests.where(~is_unlimited).unionByName(ranked)
 
 
 def title_requests(entries: DataFrame) -> DataFrame:
@@ -55,10 +92,10 @@ def title_requests(entries: DataFrame) -> DataFrame:
 
 
 def land_listings(requests: DataFrame, wiki: Wiki, landing: Store) -> DataFrame:
-    """Page through the listings that are not landed yet, and return all landed batches."""
+    """Page through the listings of the runs that are not landed yet; return all landed batches."""
     with landing.transaction() as commit:
-        landed = _landed(landing, LANDED_LISTINGS, requests).where(F.col("step") == 0)
-        missing = requests.join(landed, LISTING, "left_anti")
+        landed = _landed(landing, LANDED_LISTINGS, requests).select("run_id").distinct()
+        missing = requests.join(landed, "run_id", "left_anti")
         commit.append(LANDED_LISTINGS, wiki.follow_listings(missing))
     return commit.read(LANDED_LISTINGS)
 
@@ -85,8 +122,9 @@ def land_pages(requests: DataFrame, wiki: Wiki, landing: Store) -> DataFrame:
 
 def _landed(landing: Store, table: Table, requests: DataFrame) -> DataFrame:
     """The answers landed for the runs of ``requests``. The files of other runs are skipped."""
-    landed = landing.read(table)
-    return landed.where(span_of(requests, "run_id")) if landed.inputFiles() else landed
+    version = landing.version()
+    landed = version.read(table)
+    return landed.where(span_of(requests, "run_id")) if version.has(table) else landed
 
 
 def scan_report(landed: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def decode_batches(responses: DataFrame) -> DataFrame:
     """One row per batch, however often it was stored, with its body decoded.
 
     ``fault`` is 'transport', 'status' or 'decode' for a bad batch and null for a good one. Only a
-    good batch has ``entries``, an ``api_code`` or a cursor (``next_continue``, ``next_apcontinue``).
+    good batch has ``entries``, an ``api_code`` or a cursor, which is ``next_continue`` and
+    ``next_apcontinue``.
     """
     parsed = F.col("parsed")
     fault = (
@@ -172,7 +173,7 @@ def numbered_entries(batches: DataFrame) -> DataFrame:
 
 
 def worklist(responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each run's titles to fetch, in order: namespace filter, cut-off, limit and failures applied."""
+    """Each run's titles to fetch, in order, after namespace filter, limit and failures."""
     batches, _ = usable_batches(responses, runs)
     entries = numbered_entries(batches)
     return entries.select("run_id", "seq", "ns_ord", "namespace", "listed_page_id", "title")

@@ -21,7 +21,7 @@ def is_ok() -> Column:
 
 
 def decode_pages(responses: DataFrame, with_text: bool = True) -> DataFrame:
-    """Add ``outcome``, ``api_code`` and, for an ok response, its archive row as the struct ``page``.
+    """Add ``outcome``, ``api_code`` and an ok response's archive row as the struct ``page``.
 
     The HTTP status plays no role: a usable body is ok. Jobs that only need to know what a response
     holds pass ``with_text=False``, which skips over the page's text and leaves it null.

@@ -15,6 +15,10 @@ from wikilake.sources.store import Store
 from wikilake.sources.tables import Tables
 
 
+def _page_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).for_parsing("page_responses")
+
+
 def _runs(tables: Tables) -> DataFrame:
     return runs_frame(tables.spark, load_runs(tables["crawl_runs"]))
 
@@ -25,7 +29,7 @@ def _configured_responses(tables: Tables) -> DataFrame:
 
 def _paired_entries(tables: Tables) -> DataFrame:
     entries = listings.listed_entries(tables["listing_responses"])
-    return pages.pair_entries(entries, pages.final_outcomes(tables["page_responses"]))
+    return pages.pair_entries(entries, pages.final_outcomes(tables.for_parsing("page_responses")))
 
 
 def listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,7 @@ def page_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def has_revision_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that hold a page with a revision, and which page and revision that is."""
-    decoded = pages.decode_pages(Tables(spark, data_dir)["page_responses"], with_text=False)
+    decoded = pages.decode_pages(_page_responses(spark, data_dir), with_text=False)
     usable = decoded.where(pages.is_ok())
     return usable.select("response_id", "run_id", "title", "page.page_id", "page.rev_id").distinct()
 
@@ -154,7 +158,7 @@ def vanished_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles whose latest fetch failed."""
-    return monitoring.failing_titles(Tables(spark, data_dir)["page_responses"])
+    return monitoring.failing_titles(_page_responses(spark, data_dir))
 
 
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,13 +168,13 @@ def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refetch_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each run's download was of revisions that were already at hand."""
-    tables = Tables(spark, data_dir)
-    return monitoring.repeated_downloads(tables["page_responses"], tables["archive_pages"])
+    archived = Tables(spark, data_dir)["archive_pages"]
+    return monitoring.repeated_downloads(_page_responses(spark, data_dir), archived)
 
 
 def response_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a pruned copy of the raw responses, and list what it holds."""
-    kept = monitoring.retained_responses(Tables(spark, data_dir)["page_responses"])
+    kept = monitoring.retained_responses(_page_responses(spark, data_dir))
     pruned = write_table(kept, new_folder(spark, "responses"), partition_by=["run_id"])
     body_bytes = F.octet_length("body").cast("long").alias("body_bytes")
     return pruned.select("response_id", "run_id", "title", "reason", body_bytes)
@@ -178,4 +182,4 @@ def response_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields that the wiki sent in each run."""
-    return drift.field_census(Tables(spark, data_dir)["page_responses"])
+    return drift.field_census(_page_responses(spark, data_dir))

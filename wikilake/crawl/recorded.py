@@ -28,8 +28,8 @@ class RecordedWiki:
         A request gets the listing's first batch that was sent with the same two cursor strings.
         """
         recorded = self.listing_responses.join(requests, LISTING, "left_semi")
-        sent = F.struct(F.col("sent_continue").alias("token"), F.col("sent_apcontinue").alias("at"))
-        given = F.struct(F.col("next_continue").alias("token"), F.col("next_apcontinue").alias("at"))
+        sent = F.expr("struct(sent_continue AS token, sent_apcontinue AS at)")
+        given = F.expr("struct(next_continue AS token, next_apcontinue AS at)")
         answers = (
             decode_batches(recorded)
             .groupBy(*LISTING, sent.alias("request"))

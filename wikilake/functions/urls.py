@@ -29,5 +29,11 @@ def listing_url(api_url: Column, namespace: Column, token: Column, apcontinue: C
     return F.concat(first, F.when(token.isNull(), "").otherwise(cursor))
 
 
+def range_suffix(first: Column | str, last: Column | str) -> Column:
+    """Restricts a listing to the names from ``first`` to ``last``. Null leaves that end open."""
+    bounds = {"&apfrom=": first, "&apto=": last}
+    return F.concat_ws("", *(F.concat(F.lit(key), form_escape(bounds[key])) for key in bounds))
+
+
 def page_url(api_url: Column | str, title: Column | str) -> Column:
     return F.format_string(PAGE_URL, api_url, form_escape(title))

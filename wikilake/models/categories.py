@@ -64,7 +64,8 @@ def train(described: DataFrame, min_weight: float = 0.05) -> DataFrame:
 
 def suggest(cues: DataFrame, described: DataFrame) -> DataFrame:
     """Each article's best supported category, and whether that is a ``hit`` among its own tags."""
-    mentions = described.select("page_id", F.explode(F.array_append("words", _ANY_WORD)).alias("word"))
+    word = F.explode(F.array_append("words", _ANY_WORD)).alias("word")
+    mentions = described.select("page_id", word)
     # Decimal sums do not depend on the order of addition, so ties fall the same way on every run.
     support = F.sum(F.col("weight").cast("decimal(8, 7)")).alias("support")
     best = (

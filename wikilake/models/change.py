@@ -28,7 +28,7 @@ def train(revisions: DataFrame, cutoff: int) -> LogisticRegressionModel:
 
 
 def predict(model: LogisticRegressionModel, revisions: DataFrame, cutoff: int) -> DataFrame:
-    """For each page known at ``cutoff``, its ``probability`` of change and whether it ``changed``."""
+    """Each page known at ``cutoff``, its ``probability`` of change, and if it ``changed``."""
     return training.score(model, _activity(revisions, cutoff), "probability")
 
 

@@ -31,11 +31,12 @@ def revert_risk_model(spark: SparkSession, data_dir: str, held_out_days: int = 9
 
 def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn categories from most tagged articles, and suggest one for every article."""
-    described = materialize(categories.describe_articles(Tables(spark, data_dir)["archive_pages"]))
+    pages = Tables(spark, data_dir).for_parsing("archive_pages")
+    described = materialize(categories.describe_articles(pages))
     cues = write_table(categories.train(described), new_folder(spark, "category-model"))
     return categories.suggest(cues, described)
 
 
 def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the articles into eight topics."""
-    return topics.find_topics(Tables(spark, data_dir)["archive_pages"])
+    return topics.find_topics(Tables(spark, data_dir).for_parsing("archive_pages"))

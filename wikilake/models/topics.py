@@ -30,8 +30,8 @@ def find_topics(
     descriptions = _describe(assigned, counted["articles"], top_words)
     # There is one description per topic.
     described = assigned.join(F.broadcast(descriptions), "topic", "left")
-    no_words = F.array().cast("array<string>")
-    return described.select("page_id", "topic", F.coalesce("top_words", no_words).alias("top_words"))
+    description = F.coalesce("top_words", F.array().cast("array<string>"))
+    return described.select("page_id", "topic", description.alias("top_words"))
 
 
 def _cluster(texts: DataFrame, count: int, topics: int, vocabulary: int) -> DataFrame:

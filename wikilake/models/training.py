@@ -29,7 +29,7 @@ def feature_array(features: Sequence[Column]) -> Column:
 def fit(
     classifier: ProbabilisticClassifier, examples: DataFrame, width: int
 ) -> ProbabilisticClassificationModel:
-    """Fit to ``examples``, which have an array ``inputs`` of that ``width`` and a boolean ``label``.
+    """Fit to ``examples``, which have ``inputs`` of that ``width`` and a boolean ``label``.
 
     One blank example of each class is added as a prior. It vanishes among real data, and gives a
     wiki with little or one-sided history an undecided model instead of none.

@@ -44,7 +44,8 @@ def chain_ends(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             portals, state = materialize_measured(_extend(portals, portals, scope), open=leaving)
         nodes = _extend(nodes, portals, scope)
     ended = F.col("successor").isNull() & F.col("steps").isNotNull()
-    return nodes.select(*key, *(F.when(ended, F.col(name)).alias(name) for name in ("label", "steps")))
+    found = (F.when(ended, F.col(name)).alias(name) for name in ("label", "steps"))
+    return nodes.select(*key, *found)
 
 
 def _extend(nodes: DataFrame, portals: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -120,9 +121,10 @@ def _entry_steps(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _successor_rows(chunk: pa.Table, scope: Sequence[str]) -> np.ndarray:
     """For each row, the index of the row that holds its successor, or -1 if it is not here."""
     index = pa.array(np.arange(chunk.num_rows))
-    pointers = chunk.select([*scope, "successor"]).append_column("source", index)
-    nodes = chunk.select([*scope, "node"]).append_column("target", index)
-    pairs = pointers.join(nodes, [*scope, "successor"], [*scope, "node"], "inner", use_threads=False)
+    pointer, node = [*scope, "successor"], [*scope, "node"]
+    sources = chunk.select(pointer).append_column("source", index)
+    targets = chunk.select(node).append_column("target", index)
+    pairs = sources.join(targets, pointer, node, "inner", use_threads=False)
     rows = np.full(chunk.num_rows, -1)
     rows[pairs["source"].to_numpy()] = pairs["target"].to_numpy()
     return rows

@@ -50,7 +50,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = materialize(relabelled.select("node", F.coalesce("final", "label").alias("label")))
     lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
     linked = attach(labels, lowest, ["label"]).drop("label")
-    return nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = nodes.join(linked, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _merge_locally(edges: DataFrame, seed: int) -> DataFrame:

@@ -23,7 +23,9 @@ def latest(
     return grouped.select(*keys, "_winner.*", *totals).select(*rows.columns, *totals)
 
 
-def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join ``rows``, in which a few keys may be very frequent, to per-key ``details``.
 
     Adaptive execution broadcasts ``details`` if they turn out small. Otherwise it splits the

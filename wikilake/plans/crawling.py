@@ -21,10 +21,18 @@ def crawl_and_archive(
     landing: Store,
     archive: Archive,
     releases: Releases | None = None,
+    titles_per_listing: int | None = None,
 ) -> list[RunReport]:
-    """Carry out ``runs``. Started again after a stop, it asks only for what has not been landed."""
+    """Carry out ``runs``. Started again after a stop, it asks only for what has not been landed.
+
+    With ``titles_per_listing``, the namespaces of an unlimited run are listed in ranges of about
+    that size, going by the titles in the archive.
+    """
     settings = runs_frame(archive.spark, runs)
-    listing_responses = fetching.land_listings(fetching.listing_requests(settings), wiki, landing)
+    wanted = fetching.listing_requests(settings)
+    if titles_per_listing:
+        wanted = fetching.split_listings(wanted, archive.create().pages(), titles_per_listing)
+    listing_responses = fetching.land_listings(wanted, wiki, landing)
     batches, _ = listings.usable_batches(listing_responses, settings)
     titles = fetching.title_requests(listings.kept_entries(batches))
     requests = titles.join(settings.select("run_id", "api_url", "user_agent"), "run_id")

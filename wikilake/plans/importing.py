@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from wikilake.operators.keyed import latest
 from wikilake.schemas import TABLES
 from wikilake.session import concurrently, materialize, materialize_measured
-from wikilake.sources import sqlite
 from wikilake.sources.archive import Archive
 from wikilake.sources.files import Files
+from wikilake.sources.sqlite_reader import list_files, read_databases
 from wikilake.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -25,12 +25,12 @@ SNAPSHOT_IN_PATH = r"snapshot(?:_id)?[-_=](-?\d+)"
 
 
 def import_archive(archive: Archive, folder: str, **read_options) -> None:
-    """Upsert the pages in a SQLite file, or in a folder of them, so that crawls can go on from there.
+    """Upsert the pages in a SQLite file or a folder of them, so that crawls can go on from there.
 
     Any unreadable file fails the import. Of a page in several files, the latest retrieval is taken.
     """
-    files = sqlite.list_files(archive.spark, folder)
-    rows = sqlite.read_databases(files, strict=True, **read_options)
+    files = list_files(archive.spark, folder)
+    rows = read_databases(files, strict=True, **read_options)
     archive.upsert(latest(rows, ["page_id"], ["retrieved_at", "path"]))
 
 
@@ -40,7 +40,7 @@ def import_releases(
     """Import the files below ``folder`` that ``store`` lacks; return a log row for each one tried.
 
     A file is imported whole or not at all. One that is unreadable is logged with its ``problem``
-    and tried again next time. ``read_options`` go to :func:`sqlite.read_databases`.
+    and tried again next time. ``read_options`` go to :func:`read_databases`.
     """
     name = F.substr("path", F.lit(len(Files(store.spark, folder).uri()) + 2))
     snapshot_id = F.regexp_extract(name, snapshot_pattern, 1).try_cast("long")
@@ -50,10 +50,10 @@ def import_releases(
 
     with store.transaction() as commit:
         imported = commit.read(IMPORT_LOG).where(F.col("problem").isNull())
-        listed = named(sqlite.list_files(store.spark, folder))
+        listed = named(list_files(store.spark, folder))
         files = materialize(listed.join(imported, "file", "left_anti"))
         rows, counted = materialize_measured(
-            sqlite.read_databases(files.dropna(), **read_options), unreadable=F.count("problem")
+            read_databases(files.dropna(), **read_options), unreadable=F.count("problem")
         )
         found = rows.groupBy("path").agg(
             F.count("*").alias("pages"), F.max("problem").alias("problem")

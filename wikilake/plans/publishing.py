@@ -54,7 +54,7 @@ def publish_run(archive: Archive, releases: Releases, run: CrawlRun) -> str:
 def adopt_snapshots(
     releases: Releases, snapshot_pages: DataFrame, release_assets: DataFrame
 ) -> list[tuple[str, str]]:
-    """Bring earlier snapshots, held as one table, into ``releases``; return their names in order."""
+    """Bring a table of earlier snapshots into ``releases``; return their names in order."""
 
     def adopt(snapshot_id: int, tag: str, asset: str) -> tuple[str, str]:
         if not releases.asset(tag, asset).exists():

@@ -1,4 +1,4 @@
-"""The scheduled jobs over a folder of input tables. Each works on new stores in the shared folder."""
+"""The scheduled jobs over a folder of input tables. They write to the shared folder."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from wikilake.crawl.runs import load_runs
 from wikilake.plans.archiving import archive_first_run, archive_runs
 from wikilake.plans.publishing import adopt_snapshots, publish_archive
 from wikilake.session import new_folder
-from wikilake.sources import sqlite
 from wikilake.sources.archive import Archive
 from wikilake.sources.releases import Releases
+from wikilake.sources.sqlite_reader import read_shards
+from wikilake.sources.sqlite_writer import export_shards
 from wikilake.sources.tables import Tables
 
 
@@ -42,7 +43,7 @@ def archive_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish under the first crawl's date, then under the newest release's name, which is refused."""
+    """Publish under the first crawl's date, then in vain under the newest release's name."""
     tables = Tables(spark, data_dir)
     archive = Archive(spark, new_folder(spark, "archive")).create(tables["archive_pages"])
     releases = Releases(spark, new_folder(spark, "releases"))
@@ -67,5 +68,5 @@ def snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def sqlite_shard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as SQLite files, and return the rows read back from them."""
     folder = new_folder(spark, "sqlite")
-    sqlite.export_shards(Tables(spark, data_dir)["archive_pages"], folder)
-    return sqlite.read_shards(spark, folder)
+    export_shards(Tables(spark, data_dir)["archive_pages"], folder)
+    return read_shards(spark, folder)

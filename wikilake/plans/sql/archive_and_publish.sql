@@ -1,8 +1,8 @@
 -- uses: run_writes, run_failures
 WITH attempts AS (
     SELECT run_id, coalesce(release_overwrite <> '', false) AS overwrite,
-        coalesce(nullif(release_tag, ''), strftime(make_timestamp(epoch_us(started_at)), '%Y.%m.%d'))
-            AS tag,
+        strftime(make_timestamp(epoch_us(started_at)), '%Y.%m.%d') AS day,
+        coalesce(nullif(release_tag, ''), day) AS tag,
         coalesce(nullif(release_asset, ''), 'archive-' || tag || '.zip') AS asset
     FROM crawl_runs ANTI JOIN run_failures USING (run_id)
     WHERE release_upload <> ''

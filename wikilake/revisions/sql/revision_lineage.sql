@@ -9,6 +9,7 @@ WITH RECURSIVE descended AS (
     UNION ALL
     SELECT r.rev_id, r.page_id, root_rev_id, depth + 1, complete
     FROM descended p
-    JOIN page_histories r ON p.page_id = r.page_id AND p.rev_id = r.parent_id AND p.rev_id < r.rev_id
+    JOIN page_histories r
+        ON p.page_id = r.page_id AND p.rev_id = r.parent_id AND p.rev_id < r.rev_id
 )
 SELECT * FROM descended

@@ -1,5 +1,9 @@
 """Declared schemas of the tables that the jobs read. Nothing is ever inferred."""
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 _PAGE_FIELDS = """
     page_id BIGINT, namespace INT, title STRING, text STRING, rev_id BIGINT, parent_id BIGINT,
     rev_timestamp STRING, rev_sha1 STRING, rev_size BIGINT, content_model STRING,
@@ -35,3 +39,7 @@ TABLES = {
     "title_requests": "request_id BIGINT, namespace INT, title STRING, by_prefix BOOLEAN",
     "wiki_namespaces": "namespace BIGINT, prefix STRING",
 }
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))

@@ -11,9 +11,8 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from wikilake.schemas import arrow_schema
 from wikilake.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -73,9 +72,8 @@ def materialize(rows: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
-    written = write_table(rows, folder, partition_by)
-    Files(spark, folder).discard_at_exit()
-    return written
+    Files(spark, folder).make_temporary()
+    return write_table(rows, f"{folder}/rows", partition_by)
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -95,9 +93,7 @@ def collect_small(rows: DataFrame, what: str, limit: int = MAX_CONTROL_ROWS) ->
 
 def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A small table whose size the optimizer knows and whose scan needs no Python worker."""
-    schema = StructType.fromDDL(ddl)
-    table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema(ddl)))
 
 
 def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:

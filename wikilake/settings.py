@@ -25,6 +25,7 @@ class Settings:
     limit: int = DEFAULT_LIMIT
     max_in_flight: int = 1
     pause: float = 0.0
+    titles_per_listing: int | None = None
     release_upload: bool = False
     release_tag: str | None = None
     release_asset: str | None = None
@@ -46,7 +47,7 @@ class Settings:
 
 
 def load_settings(path: str | None = None, environment: Mapping[str, str] = os.environ) -> Settings:
-    """Read the file at ``path``, if any. A variable such as ``WIKILAKE_LIMIT`` overrides its key."""
+    """Read the file at ``path``, if any. A variable like ``WIKILAKE_LIMIT`` overrides its key."""
     names = [field.name for field in fields(Settings)]
     given = _read_yaml(path) if path else {}
     if unknown := sorted(set(given) - set(names)):
@@ -91,6 +92,7 @@ _CONVERSIONS = {
     "limit": _limit,
     "max_in_flight": int,
     "pause": float,
+    "titles_per_listing": int,
     "release_upload": _switch,
     "release_overwrite": _switch,
 }

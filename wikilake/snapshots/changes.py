@@ -48,7 +48,7 @@ def page_differences(snapshot_pages: DataFrame) -> DataFrame:
     rows = rows.withColumns({"before": _in_predecessor("row"), "stays": stays})
     # A row speaks for its own snapshot and, if the page is gone from the next, for that one too.
     comparisons = """inline(array(
-        named_struct('later', if(previous_id IS NULL, NULL, snapshot_id), 'old', before, 'new', row),
+        named_struct('later', nvl2(previous_id, snapshot_id, NULL), 'old', before, 'new', row),
         named_struct('later', if(stays, NULL, next_id), 'old', row, 'new', NULL)))"""
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")

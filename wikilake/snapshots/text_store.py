@@ -24,7 +24,7 @@ class TextStore(Store):
     """The distinct texts, and for each snapshot an index of its pages that points to them."""
 
     def add(self, snapshot_pages: DataFrame) -> None:
-        """Add the snapshots that the store lacks. They are committed only if they rebuild exactly."""
+        """Add the snapshots that the store lacks, provided that they rebuild from it exactly."""
         with self.transaction() as commit:
             known = commit.notes.get("snapshots", [])
             is_new = ~F.col("snapshot_id").isin([entry["snapshot_id"] for entry in known])
@@ -46,7 +46,7 @@ class TextStore(Store):
         return _rebuild(self.version())
 
     def growth(self) -> DataFrame:
-        """Each snapshot's size as rebuilt, what it added to the store, and the store's size then."""
+        """Each snapshot's size as rebuilt, what it added, and the store's size then."""
         version = self.version()
         rebuilt = local_frame(self.spark, version.notes.get("snapshots", []), _SIZES)
         added = (
@@ -66,7 +66,7 @@ def _rebuild(version: Version) -> DataFrame:
 
 
 def _verified_sizes(given: DataFrame, rebuilt: DataFrame) -> list[dict[str, int]]:
-    """The size of each rebuilt snapshot, provided that all its values add up to the same checksum."""
+    """The size of each rebuilt snapshot, provided that it has the given one's checksum."""
     others = F.to_json(F.struct(*(name for name in ARCHIVE_COLUMNS if name != "text")))
     checksum = F.xxhash64("text", others).cast("decimal(20, 0)")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -29,7 +30,8 @@ class Files:
         """The sorted names in ``subfolder``, without hidden ones; none if it is absent."""
         if not self.exists(subfolder):
             return []
-        found = (item.getPath().getName() for item in self._system.listStatus(self._path(subfolder)))
+        items = self._system.listStatus(self._path(subfolder))
+        found = (item.getPath().getName() for item in items)
         return sorted(name for name in found if not name.startswith("."))
 
     def size(self, subfolder: str) -> int:
@@ -55,6 +57,16 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def discard_at_exit(self) -> None:
-        """Have a folder that this application has just made removed when it ends."""
+    def make_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.uri())
+        self._system.mkdirs(self._path(""))
         self._system.deleteOnExit(self._path(""))
+
+
+def locate_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a mounted path, HDFS, S3 or GCS, since a task has no session."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

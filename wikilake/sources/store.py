@@ -28,6 +28,8 @@ from wikilake.sources.files import Files
 # merged with each other or, once they hold this share of the base's bytes, into a new base.
 MAX_CHANGE_SEGMENTS = 12
 REBASE_SHARE = 0.25
+# Once a table has more appended segments than this, the smaller half of them is merged.
+MAX_APPENDED_SEGMENTS = 64
 
 _COMMITS = "_commits"
 
@@ -65,6 +67,10 @@ class Version:
         self.segments: dict[str, list[str]] = commit.get("segments", {})
         self.notes: dict[str, Any] = commit.get("notes", {})
 
+    def has(self, table: Table) -> bool:
+        """Whether ``table`` was ever written."""
+        return table.base in self.segments or table.changes in self.segments
+
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table``; none if it was never written."""
         columns = table.columns
@@ -107,7 +113,13 @@ class Transaction(Version):
         """Add rows to a table without a key, and return them as read back."""
         columns = table.columns
         segment = self._write(table.base, rows.select(*columns), table.partition_by)
-        self.segments.setdefault(table.base, []).append(segment)
+        listed = self.segments.setdefault(table.base, [])
+        listed.append(segment)
+        if len(listed) > MAX_APPENDED_SEGMENTS:
+            listed.sort(key=lambda name: self._store.files.size(f"{table.base}/{name}"))
+            half = len(listed) // 2
+            smaller = self._scan(table.base, table.ddl, listed[:half]).select(*columns)
+            listed[:half] = [self._write(table.base, smaller, table.partition_by)]
         return self._scan(table.base, table.ddl, [segment]).select(*columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wikilake.schemas import TABLES
+from wikilake.sources.files import Files
+
+# Below this size, one task parses a table sooner than a shuffle could hand it to others.
+_WORTH_SPREADING_BYTES = 2 * 2**20
 
 
 class Tables:
@@ -16,3 +20,15 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
+
+    def for_parsing(self, name: str) -> DataFrame:
+        """The table, dealt out anew if its files would leave most cores idle.
+
+        Texts compress so well that a few small files can hold minutes of parsing. A table that is
+        large enough to fill the cluster is never shuffled here.
+        """
+        rows = self[name]
+        if 2 * rows.rdd.getNumPartitions() >= self.spark.sparkContext.defaultParallelism:
+            return rows
+        size = Files(self.spark, self._folder).size(f"{name}.parquet")
+        return rows.hint("rebalance") if size >= _WORTH_SPREADING_BYTES else rows

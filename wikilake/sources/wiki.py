@@ -13,10 +13,9 @@ from urllib.parse import quote_plus
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from wikilake.functions.urls import CURSOR_SUFFIX, LISTING_URL, page_url
+from wikilake.functions.urls import CURSOR_SUFFIX, LISTING_URL, page_url, range_suffix
+from wikilake.schemas import arrow_schema
 from wikilake.sources.http import Answer, HttpClient, Send
 
 _ANSWER = "status INT, body STRING, error STRING, fetched_at TIMESTAMP"
@@ -62,8 +61,9 @@ class LiveWiki:
         Only the wiki can name the next cursor, so a listing is sequential; different listings run
         side by side.
         """
-        first = requests.withColumn("url", F.format_string(LISTING_URL, "api_url", "namespace"))
-        shares = first.repartition(self.max_in_flight)
+        whole = F.format_string(LISTING_URL, "api_url", "namespace")
+        url = F.concat(whole, range_suffix("first_name", "last_name"))
+        shares = requests.withColumn("url", url).repartition(self.max_in_flight)
         batches = self._ask(shares, _page_through, f"{_CURSOR}, {_ANSWER}")
         return batches.withColumn("step", F.col("batch_no"))
 
@@ -81,16 +81,16 @@ class LiveWiki:
     def _ask(
         self, requests: DataFrame, exchange: Callable[[Send, dict], Iterator[dict]], added: str
     ) -> DataFrame:
-        schema = StructType([*requests.schema, *StructType.fromDDL(added)])
-        arrow_schema, send = to_arrow_schema(schema), self.send
+        ddl = f"{requests.schema.toNullable().toDDL()}, {added}"
+        schema, send = arrow_schema(ddl), self.send
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asked = (request for batch in batches for request in batch.to_pylist())
             answers = (request | answer for request in asked for answer in exchange(send, request))
             for rows in batched(answers, _ANSWERS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
+                yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-        answered = requests.mapInArrow(run, schema)
+        answered = requests.mapInArrow(run, ddl)
         return answered.withColumn("landed_at", F.col("fetched_at"))
 
 
@@ -108,7 +108,7 @@ def _page_through(send: Send, request: dict) -> Iterator[dict]:
         suffix = CURSOR_SUFFIX % tuple(map(quote_plus, cursor)) if cursor else ""
         answer = send(request["url"] + suffix, request["user_agent"])
         token, at = cursor or (None, None)
-        yield {"batch_no": batch_no, "sent_continue": token, "sent_apcontinue": at, **_timed(answer)}
+        yield dict(_timed(answer), batch_no=batch_no, sent_continue=token, sent_apcontinue=at)
         sent.add(cursor)
         cursor, entries = _peek(answer)
         listed += entries

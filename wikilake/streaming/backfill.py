@@ -25,7 +25,8 @@ def backfill(job: StreamingJob, tables: Tables, landing: str, increments: int =
     ends = times.agg(F.percentile_approx("time", shares, 1000)).first()[0] or []
 
     def land(feed: str, after: int, until: int) -> None:
-        part = tables[feed].where((_arrival(feed) > after) & (_arrival(feed) <= until))
+        rows = tables.for_parsing(feed) if feed == "page_responses" else tables[feed]
+        part = rows.where((_arrival(feed) > after) & (_arrival(feed) <= until))
         part.write.mode("append").parquet(f"{landing}/{feed}")
 
     for span in pairwise([-(2**63), *ends[:-1], 2**63 - 1]):

@@ -24,7 +24,8 @@ class EditBursts(StreamingJob):
     EDITS = Table("edits", _EDIT)
     BURSTS = Table(
         "bursts",
-        "page_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, edits BIGINT, last_rev_id BIGINT",
+        """page_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, edits BIGINT,
+        last_rev_id BIGINT""",
         key=("page_id", "started_at"),
     )
 

@@ -69,7 +69,7 @@ class StreamingJob(ABC):
     def _commit(self, increment: DataFrame, _number: int) -> None:
         increment.persist()
         try:
-            parts = (increment.where(f"{feed} IS NOT NULL").select(f"{feed}.*") for feed in self.feeds)
+            parts = (increment.dropna(subset=feed).select(f"{feed}.*") for feed in self.feeds)
             with Store(increment.sparkSession, self.store.root).transaction() as commit:
                 self.apply(commit, *parts)
         finally:

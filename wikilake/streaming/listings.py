@@ -78,7 +78,8 @@ class ListingFetchJoin(StreamingJob):
     _ENTRY = "run_id BIGINT, ns_ord BIGINT, batch_no BIGINT, pos INT, title STRING"
     ENTRIES = Table("entries", f"{_ENTRY}, fetched_at TIMESTAMP")
     ANSWERS = Table(
-        "answers", "response_id BIGINT, run_id BIGINT, title STRING, fetched_at TIMESTAMP, ok BOOLEAN"
+        "answers",
+        "response_id BIGINT, run_id BIGINT, title STRING, fetched_at TIMESTAMP, ok BOOLEAN",
     )
     MATCHES = Table(
         "matches",

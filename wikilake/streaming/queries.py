@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from a folder of input tables into new stores in the shared folder."""
+"""The streaming jobs, backfilled from a folder of input tables into the shared folder."""
 
 from __future__ import annotations
 

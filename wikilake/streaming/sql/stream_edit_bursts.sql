@@ -1,7 +1,7 @@
 -- uses: page_histories
 WITH gaps AS (
-    SELECT *, epoch_us(rev_time) - lag(epoch_us(rev_time)) OVER (PARTITION BY page_id ORDER BY number)
-        > 1800000000 AS after_quiet
+    SELECT *, epoch_us(rev_time) - lag(epoch_us(rev_time))
+        OVER (PARTITION BY page_id ORDER BY number) > 1800000000 AS after_quiet
     FROM page_histories
 ), bursts AS (
     SELECT *, count(*) FILTER (after_quiet) OVER (PARTITION BY page_id ORDER BY number) AS burst
