@@ -23,12 +23,19 @@ def archive_init(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record that is written last for each page."""
+    """The record that is written last for each page.
+
+    Write order alone decides, so an older revision that was written late wins.
+    """
     return merging.last_records(Tables(spark, data_dir)["page_records"])
 
 
 def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the backlog of fetched records into the archive, and return it as read back."""
+    """Merge the backlog of fetched records into the archive, and return it as read back.
+
+    Each page's last record replaces its row or adds one. It is one commit, and merging again
+    changes nothing.
+    """
     tables = Tables(spark, data_dir)
     archive = Archive(spark, new_folder(spark, "archive")).create(tables["archive_pages"])
     archive.upsert(merging.last_records(tables["page_records"]))
@@ -36,7 +43,10 @@ def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one archive with the most recently retrieved row of every page in any copy."""
+    """Write one archive with the most recently retrieved row of every page in any copy.
+
+    Every snapshot counts as a copy, which brings back pages that a rebuilt archive has lost.
+    """
     tables = Tables(spark, data_dir)
     merged = merging.freshest_copies(tables["archive_pages"], tables["snapshot_pages"])
     return write_table(merged, new_folder(spark, "merged"))
@@ -45,7 +55,10 @@ def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_restore(
     spark: SparkSession, data_dir: str, point: datetime = RECOVERY_POINT
 ) -> DataFrame:
-    """Rebuild the archive as of ``point`` in a new location, and say where each row came from."""
+    """Rebuild the archive as of ``point`` in a new location, and say where each row came from.
+
+    It is the newest snapshot published by then, with the records fetched since replayed on it.
+    """
     tables = Tables(spark, data_dir)
     restored = merging.restored_pages(
         tables["snapshot_pages"], tables["release_assets"], tables["page_records"], point
@@ -55,41 +68,61 @@ def snapshot_restore(
 
 
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the log of what each fetched record does to the archive."""
+    """Write the log of what each fetched record does to the archive.
+
+    The archive keeps no history, so only this log shows where a write blanked a page or rolled it
+    back to an older revision.
+    """
     tables = Tables(spark, data_dir)
     changes = merging.change_feed(tables["archive_pages"], tables["page_records"])
     return write_table(changes, new_folder(spark, "changes"))
 
 
 def archive_title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the lookups by exact title from an archive written in lookup order."""
+    """Answer the lookups by exact title from an archive written in lookup order.
+
+    A title held under several ids gives several rows, and a miss gives one row of nulls.
+    """
     tables = Tables(spark, data_dir)
     archive = Archive(spark, new_folder(spark, "archive")).create(tables["archive_pages"])
     return lookups.find_titles(archive.pages(), tables["title_requests"].where(~F.col("by_prefix")))
 
 
 def archive_prefix_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the lookups by title prefix."""
+    """Answer the lookups by title prefix.
+
+    For browsing and completion, each gets the number of matches, the first ten page ids and the
+    last title.
+    """
     tables = Tables(spark, data_dir)
     requests = tables["title_requests"].where("by_prefix")
     return lookups.find_prefixes(tables["archive_pages"], requests)
 
 
 def missed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact lookups that find nothing, with the page that was probably meant."""
+    """The exact lookups that find nothing, with the page that was probably meant.
+
+    Frequent ones call for a redirect or, where there is no such page, for a wider crawl.
+    """
     tables = Tables(spark, data_dir)
     requests = tables["title_requests"].where(~F.col("by_prefix"))
     return lookups.missed_titles(tables["archive_pages"], requests)
 
 
 def archive_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wrong hashes, sizes, stamps and namespaces in the archive."""
+    """The wrong hashes, sizes, stamps and namespaces in the archive.
+
+    Crawls store what the wiki says without checking it. There is one row per page and problem.
+    """
     tables = Tables(spark, data_dir)
     return quality.audit(tables["archive_pages"], tables["wiki_namespaces"])
 
 
 def archive_text_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table of verified texts that could replace damaged ones."""
+    """Write the table of verified texts that could replace damaged ones.
+
+    The texts come from snapshots and later fetches. The archive itself is not changed.
+    """
     tables = Tables(spark, data_dir)
     repairs = quality.text_repairs(
         tables["archive_pages"], tables["snapshot_pages"], tables["page_records"]
@@ -98,18 +131,28 @@ def archive_text_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def namespace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's size and freshness, with subtotals."""
+    """The archive's size and freshness, with subtotals.
+
+    ``level`` is 'model' for a content model in a namespace, 'namespace' or 'all'.
+    """
     tables = Tables(spark, data_dir)
     return quality.summary(tables["archive_pages"], tables["wiki_namespaces"])
 
 
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles that the archive holds under several page ids."""
+    """Titles that the archive holds under several page ids.
+
+    Deletions and moves leave them behind. All but the most recently retrieved page are
+    ``superseded``.
+    """
     return identity.shared_titles(Tables(spark, data_dir)["archive_pages"])
 
 
 def page_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page ids that belong to one subject through renames and re-creations."""
+    """The page ids that belong to one subject through renames and re-creations.
+
+    Ids that ever held the same title are related, and a family is named by its lowest id.
+    """
     tables = Tables(spark, data_dir)
     return identity.page_families(
         tables["snapshot_pages"], tables["archive_pages"], tables["page_records"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -97,7 +98,7 @@ def _import_releases(spark: SparkSession, options: Namespace) -> int:
 
 def _query(spark: SparkSession, options: Namespace) -> int:
     """Run a ready-made query on a folder of input tables."""
-    result = all_queries()[options.name](spark, options.tables)
+    result = options.query(spark, options.tables)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -135,8 +136,11 @@ def _parser() -> argparse.ArgumentParser:
     ):
         importer.add_argument("--unpack-folder", help="a shared mount for large databases")
 
-    query = add("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    query.add_argument("tables")
-    query.add_argument("--output", help="write Parquet to this new folder instead of showing rows")
+    names = add("query", _query).add_subparsers(required=True, metavar="NAME")
+    for name, function in all_queries().items():
+        about = inspect.getdoc(function)
+        query = names.add_parser(name, help=about.splitlines()[0], description=about)
+        query.set_defaults(query=function)
+        query.add_argument("tables", help="the folder of the input tables")
+        query.add_argument("--output", help="write Parquet to this new folder, not to the screen")
     return parser

@@ -15,64 +15,103 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table of every current page's links, category tags and template calls."""
+    """Write the table of every current page's links, category tags and template calls.
+
+    The archive has only the wikitext. A null ``target_page_id`` marks a target that is not
+    archived.
+    """
     return write_table(links.link_table(_pages(spark, data_dir)), new_folder(spark, "links"))
 
 
 def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles that archived pages refer to but the archive lacks."""
+    """Titles that archived pages refer to but the archive lacks.
+
+    ``last_listed_run_id`` tells a gap in the archive from a page that may never have existed.
+    """
     tables = Tables(spark, data_dir)
     return links.missing_targets(tables.for_parsing("archive_pages"), tables["listing_responses"])
 
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles that no other article links to, and articles that lead nowhere."""
+    """Articles that no other article links to, and articles that lead nowhere.
+
+    A reader of the archive cannot browse to the former, nor on from the latter.
+    """
     return links.loose_articles(_pages(spark, data_dir))
 
 
 def external_link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outside hosts that archived pages cite."""
+    """The outside hosts that archived pages cite.
+
+    They show what else has to be preserved for the citations to stay useful.
+    """
     return links.cited_hosts(_pages(spark, data_dir))
 
 
 def redirect_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final page of every archived redirect."""
+    """The final page of every archived redirect.
+
+    Crawls store redirects as they are. Chains of any length are followed, and broken or looping
+    ones reported.
+    """
     return links.resolved_redirects(Tables(spark, data_dir)["archive_pages"])
 
 
 def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linked groups of the article namespace."""
+    """The linked groups of the article namespace.
+
+    All but the largest are islands that are cut off from the body of the wiki.
+    """
     return graph.linked_groups(_pages(spark, data_dir))
 
 
 def link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current page's importance by its links."""
+    """Every current page's importance by its links.
+
+    A limited crawl or an offline selection should hold the highest scores first.
+    """
     return graph.page_rank(_pages(spark, data_dir))
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles and subcategories under each category, and its depth."""
+    """The articles and subcategories under each category, and its depth.
+
+    Cycles and several parents are allowed for; a page counts once under each category above it.
+    """
     return hierarchies.category_totals(_pages(spark, data_dir))
 
 
 def template_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pages depend on each template."""
+    """How many pages depend on each template.
+
+    A template with many dependants and no ``template_page_id`` is a large hole in the archive.
+    """
     return hierarchies.template_dependants(_pages(spark, data_dir))
 
 
 def template_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names and values in the articles' template calls."""
+    """The names and values in the articles' template calls.
+
+    This turns infoboxes into a table of facts.
+    """
     return parameters.call_parameters(Tables(spark, data_dir)["archive_pages"])
 
 
 def template_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived page with its templates expanded."""
+    """Every archived page with its templates expanded.
+
+    The texts can then be read without the wiki. Each row counts the calls that had to stay as
+    written and names the missing templates.
+    """
     return expansion.expand_templates(Tables(spark, data_dir)["archive_pages"])
 
 
 def archive_search(
     spark: SparkSession, data_dir: str, query: str = "river tower winter"
 ) -> DataFrame:
-    """Write a word index of the articles, and rank them from it for ``query``."""
+    """Write a word index of the articles, and rank them from it for ``query``.
+
+    The score is BM25.
+    """
     index = SearchIndex(spark, new_folder(spark, "search"))
     return index.build(_pages(spark, data_dir)).search(query)

@@ -33,7 +33,11 @@ def _paired_entries(tables: Tables) -> DataFrame:
 
 
 def listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every recorded listing by following its cursors, and land the batches reached."""
+    """Replay every recorded listing by following its cursors, and land the batches reached.
+
+    A batch's ``step`` is its place along the cursors, and the last one has the ``stop_reason``. A
+    replay shows what a crawl would see without asking the wiki again.
+    """
     recorded = Tables(spark, data_dir)["listing_responses"]
     requests = recorded.select(*LISTING).distinct()
     landing = Store(spark, new_folder(spark, "landing"))
@@ -41,7 +45,10 @@ def listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed entry in its place, with the cursor that its batch gave."""
+    """Every listed entry in its place, with the cursor that its batch gave.
+
+    Bad batches give no rows. An entry that is JSON null keeps its place, with null fields.
+    """
     entries = listings.listed_entries(Tables(spark, data_dir)["listing_responses"])
     return entries.select(
         *ENTRY, "namespace", "listed_page_id", "listed_ns", "title", "next_apcontinue"
@@ -49,7 +56,11 @@ def listing_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where paging stopped in each listing, and why."""
+    """Where paging stopped in each listing, and why.
+
+    The ``ending`` tells a listing that is 'complete' from one that hit its 'limit', was 'cut_short'
+    or failed, which decides how far a run can be trusted.
+    """
     tables = Tables(spark, data_dir)
     return listings.validate_listings(tables["listing_responses"], _runs(tables))
 
@@ -80,19 +91,29 @@ def listing_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered titles that each run has to fetch."""
+    """The ordered titles that each run has to fetch.
+
+    ``seq`` numbers a run's entries from 1. Repeated titles stay, because their order decides which
+    write wins.
+    """
     tables = Tables(spark, data_dir)
     return listings.worklist(tables["listing_responses"], _runs(tables))
 
 
 def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing and page URLs of each run."""
+    """The listing and page URLs of each run.
+
+    With the user agent beside it, each row is all that a separate downloader needs.
+    """
     tables = Tables(spark, data_dir)
     return fetching.request_table(tables["listing_responses"], _runs(tables))
 
 
 def page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request every listed title once per run from the recorded wiki, and land the answers."""
+    """Request every listed title once per run from the recorded wiki, and land the answers.
+
+    Failures are rows too, and ``listed`` counts the entries that asked for the title.
+    """
     tables = Tables(spark, data_dir)
     requests = fetching.title_requests(listings.listed_entries(tables["listing_responses"]))
     wiki = RecordedWiki(page_responses=tables["page_responses"])
@@ -101,7 +122,10 @@ def page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page response as its outcome and, if usable, its archive row."""
+    """Every page response as its outcome and, if usable, its archive row.
+
+    The outcome is 'ok', or names the failure: 'transport', 'decode' or 'no_revision'.
+    """
     responses = Tables(spark, data_dir)["page_responses"].dropDuplicates(["response_id"])
     return pages.decode_pages(responses).select("response_id", "outcome", "api_code", "page.*")
 
@@ -135,45 +159,74 @@ def title_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table of listed pages that could not be archived."""
+    """Write the table of listed pages that could not be archived.
+
+    A failed page never stops a crawl, so this is where it shows, with its reason and the wiki's own
+    error, if any.
+    """
     rejects = pages.rejected_entries(_paired_entries(Tables(spark, data_dir)))
     return write_table(rejects, new_folder(spark, "rejects"))
 
 
 def listing_fetch_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed pages that came back with another id, title or namespace."""
+    """Listed pages that came back with another id, title or namespace.
+
+    Pages are fetched by title, so a move or a re-creation in mid-crawl archives another page than
+    the one that was listed.
+    """
     return pages.mismatched_entries(_paired_entries(Tables(spark, data_dir)))
 
 
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages that appeared, disappeared or were renamed between complete listings."""
+    """Pages that appeared, disappeared or were renamed between complete listings.
+
+    Runs that listed a namespace only in part are skipped, so a failure never looks like a deletion.
+    """
     return coverage.listing_changes(Tables(spark, data_dir)["listing_responses"])
 
 
 def vanished_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived pages that the wiki no longer lists."""
+    """Archived pages that the wiki no longer lists.
+
+    The archive never deletes, so this is how to tell what is gone. Only the newest complete
+    listings count.
+    """
     tables = Tables(spark, data_dir)
     return coverage.unlisted_pages(tables["archive_pages"], tables["listing_responses"])
 
 
 def retry_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles whose latest fetch failed."""
+    """Titles whose latest fetch failed.
+
+    ``failed_runs`` and ``attempts`` count from the last success, which tells a passing fault from a
+    page that is lost for good.
+    """
     return monitoring.failing_titles(_page_responses(spark, data_dir))
 
 
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of each run in which the wiki was down or refusing requests."""
+    """The stretches of each run in which the wiki was down or refusing requests.
+
+    A stretch is at least five responses in a row without status 200.
+    """
     return monitoring.outages(Tables(spark, data_dir)["page_responses"])
 
 
 def refetch_waste(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each run's download was of revisions that were already at hand."""
+    """How much of each run's download was of revisions that were already at hand.
+
+    This is the case for crawling by the edit feed instead of fetching every page again.
+    """
     archived = Tables(spark, data_dir)["archive_pages"]
     return monitoring.repeated_downloads(_page_responses(spark, data_dir), archived)
 
 
 def response_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a pruned copy of the raw responses, and list what it holds."""
+    """Write a pruned copy of the raw responses, and list what it holds.
+
+    The copy has the last two runs and one answer for every revision ever fetched, so nothing that
+    was archived loses its source. The original is left alone.
+    """
     kept = monitoring.retained_responses(_page_responses(spark, data_dir))
     pruned = write_table(kept, new_folder(spark, "responses"), partition_by=["run_id"])
     body_bytes = F.octet_length("body").cast("long").alias("body_bytes")
@@ -181,5 +234,9 @@ def response_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON fields that the wiki sent in each run."""
+    """The JSON fields that the wiki sent in each run.
+
+    Decoding ignores unknown fields, so a change in the API would otherwise go unnoticed.
+    ``first_run_id`` says when a path was first seen with that type.
+    """
     return drift.field_census(_page_responses(spark, data_dir))

@@ -11,7 +11,11 @@ from wikilake.sources.tables import Tables
 
 
 def recrawl_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict from the older edits which pages change in the feed's last four weeks."""
+    """Predict from the older edits which pages change in the feed's last four weeks.
+
+    A limited crawl should fetch the likeliest first. ``changed`` is the outcome, to measure the
+    model by.
+    """
     revisions = Tables(spark, data_dir)["page_revisions"]
     cutoff = training.days_before_end(revisions, change.HORIZON_DAYS)
     model = change.train(revisions, cutoff)
@@ -20,7 +24,10 @@ def recrawl_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revert_risk_model(spark: SparkSession, data_dir: str, held_out_days: int = 90) -> DataFrame:
-    """Learn from the older edits, and give each recent one its risk of being undone at once."""
+    """Learn from the older edits, and give each recent one its risk of being undone at once.
+
+    The archive can wait with risky revisions. ``reverted`` is the outcome, to measure the model by.
+    """
     revisions = Tables(spark, data_dir)["page_revisions"]
     cutoff = training.days_before_end(revisions, held_out_days)
     edits = materialize(reverts.describe_edits(revisions))
@@ -30,7 +37,11 @@ def revert_risk_model(spark: SparkSession, data_dir: str, held_out_days: int = 9
 
 
 def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn categories from most tagged articles, and suggest one for every article."""
+    """Learn categories from most tagged articles, and suggest one for every article.
+
+    This lets readers browse untagged articles too. The hits among the 'test' articles measure the
+    model.
+    """
     pages = Tables(spark, data_dir).for_parsing("archive_pages")
     described = materialize(categories.describe_articles(pages))
     cues = write_table(categories.train(described), new_folder(spark, "category-model"))
@@ -38,5 +49,8 @@ def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the articles into eight topics."""
+    """Sort the articles into eight topics.
+
+    With the words that describe each topic, this gives an overview of an unfamiliar wiki.
+    """
     return topics.find_topics(Tables(spark, data_dir).for_parsing("archive_pages"))

@@ -16,7 +16,11 @@ from wikilake.sources.tables import Tables
 
 
 def archive_default_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the earliest crawl into a new archive with the default namespaces and limit."""
+    """Archive the earliest crawl into a new archive with the default namespaces and limit.
+
+    These are the first 100 listed pages of namespace 0, enough to try out a new wiki. The result is
+    the archive as read back.
+    """
     tables = Tables(spark, data_dir)
     archive = Archive(spark, new_folder(spark, "archive"))
     archive_first_run(archive, tables["listing_responses"], tables["page_responses"])
@@ -24,7 +28,12 @@ def archive_default_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all crawls to the archive, and return it as read back."""
+    """Apply all crawls to the archive, and return it as read back.
+
+    Each run lists its namespaces up to its limit and upserts the pages that its answers hold. A run
+    that fails keeps its earlier listings and does not hold up later runs. Rejected entries and a
+    ledger row per run are stored beside the pages.
+    """
     tables = Tables(spark, data_dir)
     archive = Archive(spark, new_folder(spark, "archive")).create(tables["archive_pages"])
     runs = load_runs(tables["crawl_runs"])
@@ -33,7 +42,11 @@ def archive_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all crawls, publish after those that ask for it, and return all that is published."""
+    """Apply all crawls, publish after those that ask for it, and return all that is published.
+
+    There is one row per tag, asset and page, as of the run that published it. A failed run
+    publishes nothing, and an existing asset stays unless the run may overwrite it.
+    """
     tables = Tables(spark, data_dir)
     archive = Archive(spark, new_folder(spark, "archive")).create(tables["archive_pages"])
     releases = Releases(spark, new_folder(spark, "releases"))
@@ -43,7 +56,11 @@ def archive_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish under the first crawl's date, then in vain under the newest release's name."""
+    """Publish under the first crawl's date, then in vain under the newest release's name.
+
+    The earlier releases are taken over first. The result is everything published, and shows that a
+    name which is taken keeps its content.
+    """
     tables = Tables(spark, data_dir)
     archive = Archive(spark, new_folder(spark, "archive")).create(tables["archive_pages"])
     releases = Releases(spark, new_folder(spark, "releases"))
@@ -56,7 +73,10 @@ def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the newest release's asset with the present archive, and leave the others alone."""
+    """Overwrite the newest release's asset with the present archive, and leave the others alone.
+
+    This is how a faulty release is corrected. The result is everything published.
+    """
     tables = Tables(spark, data_dir)
     releases = Releases(spark, new_folder(spark, "releases"))
     names = adopt_snapshots(releases, tables["snapshot_pages"], tables["release_assets"])
@@ -66,7 +86,10 @@ def snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sqlite_shard_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the archive as SQLite files, and return the rows read back from them."""
+    """Export the archive as SQLite files, and return the rows read back from them.
+
+    Readers without Spark can open each file by itself; ``shard`` names the one that holds a page.
+    """
     folder = new_folder(spark, "sqlite")
     export_shards(Tables(spark, data_dir)["archive_pages"], folder)
     return read_shards(spark, folder)

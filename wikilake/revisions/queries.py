@@ -10,52 +10,80 @@ from wikilake.sources.tables import Tables
 
 
 def latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest revision of each page."""
+    """The newest revision of each page.
+
+    Time decides, then id, so an imported old revision with a new id does not win.
+    """
     return history.newest_revisions(Tables(spark, data_dir)["page_revisions"])
 
 
 def revision_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edits that restore an earlier text."""
+    """Edits that restore an earlier text.
+
+    ``archived_undone`` marks the cases in which a crawl caught one of the undone revisions, often
+    vandalism.
+    """
     tables = Tables(spark, data_dir)
     return history.reverts(tables["page_revisions"], tables["archive_pages"])
 
 
 def edit_activity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edits, new pages and growth per namespace and month."""
+    """Edits, new pages and growth per namespace and month.
+
+    This is the basis for planning how often to crawl and how much to store.
+    """
     tables = Tables(spark, data_dir)
     return history.monthly_activity(tables["page_revisions"], tables["archive_pages"])
 
 
 def revision_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where following each revision's parents leads."""
+    """Where following each revision's parents leads.
+
+    A chain that is not ``complete`` ends at a break in the page's history.
+    """
     return history.lineage(Tables(spark, data_dir)["page_revisions"])
 
 
 def stale_page_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that have changed on the wiki since they were archived."""
+    """The pages that have changed on the wiki since they were archived.
+
+    A crawl that fetches these can skip all others.
+    """
     tables = Tables(spark, data_dir)
     return freshness.stale_pages(tables["archive_pages"], tables["page_revisions"])
 
 
 def fetch_revision_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each fetch got the revision that was current at that moment."""
+    """Whether each fetch got the revision that was current at that moment.
+
+    A verdict of 'behind' points to a stale cache or mirror.
+    """
     tables = Tables(spark, data_dir)
     return freshness.fetch_lag(tables["page_records"], tables["page_revisions"])
 
 
 def revision_capture_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each page's history the crawls have preserved."""
+    """How much of each page's history the crawls have preserved.
+
+    A crawl sees only the newest revision. Long gaps show which pages need crawling more often.
+    """
     tables = Tables(spark, data_dir)
     copies = (tables[name] for name in ("snapshot_pages", "archive_pages", "page_records"))
     return freshness.capture_rates(tables["page_revisions"], *copies)
 
 
 def approx_changed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day, and estimate from these the pages edited in 1, 7 and 28 days."""
+    """Store a sketch per day, and estimate from these the pages edited in 1, 7 and 28 days.
+
+    That is the size of a daily, weekly or four-weekly crawl of the changed pages.
+    """
     sketches = estimates.daily_sketches(Tables(spark, data_dir)["page_revisions"])
     return estimates.changed_pages(write_table(sketches, new_folder(spark, "sketches")))
 
 
 def approx_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most edited pages, from a small summary."""
+    """The hundred most edited pages, from a small summary.
+
+    They are the candidates for more frequent crawling.
+    """
     return estimates.hot_pages(Tables(spark, data_dir)["page_revisions"])

@@ -59,6 +59,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder inside the shared folder, which goes away when the application ends."""
+    folder = new_folder(spark, label)
+    Files(spark, folder).make_temporary()
+    return folder
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist, and return them as read back."""
     rows.write.partitionBy(*partition_by).parquet(path)
@@ -66,13 +73,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
 
 
 def materialize(rows: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that the result outlives any executor.
-
-    The folder is made here for this one result and goes away when the application ends.
-    """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    Files(spark, folder).make_temporary()
+    """Compute ``rows`` once into the shared folder, so that the result outlives any executor."""
+    folder = temporary_folder(rows.sparkSession, "intermediate")
     return write_table(rows, f"{folder}/rows", partition_by)
 
 

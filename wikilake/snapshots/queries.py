@@ -11,34 +11,53 @@ from wikilake.sources.tables import Tables
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Release notes: the pages added, removed or changed by each snapshot."""
+    """Release notes: the pages added, removed or changed by each snapshot.
+
+    A page that was merely retrieved again has not changed.
+    """
     return changes.page_differences(Tables(spark, data_dir)["snapshot_pages"])
 
 
 def snapshot_line_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines of each page were rewritten between snapshots."""
+    """How many lines of each page were rewritten between snapshots.
+
+    This tells a corrected word from a new article, which the change in size cannot.
+    """
     return changes.line_differences(Tables(spark, data_dir)["snapshot_pages"])
 
 
 def snapshot_page_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the versions of each page with the snapshots in which they were valid."""
+    """Write the versions of each page with the snapshots in which they were valid.
+
+    This brings back the history that upserts overwrite. ``valid_to`` is exclusive, and null for the
+    present version.
+    """
     versions = changes.page_versions(Tables(spark, data_dir)["snapshot_pages"])
     return write_table(versions, new_folder(spark, "history"))
 
 
 def snapshot_delta_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the snapshots with each text once, and report what every release adds."""
+    """Store the snapshots with each text once, and report what every release adds.
+
+    Most pages stay the same from one release to the next, so this is far smaller than full copies.
+    """
     store = TextStore(spark, new_folder(spark, "texts"))
     store.add(Tables(spark, data_dir)["snapshot_pages"])
     return store.growth()
 
 
 def approx_page_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated page size quantiles per snapshot and namespace."""
+    """Estimated page size quantiles per snapshot and namespace.
+
+    They serve to size requests, shards and storage.
+    """
     return estimates.size_quantiles(Tables(spark, data_dir)["snapshot_pages"])
 
 
 def approx_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each snapshot, and estimate from these how much any two share."""
+    """Store a sketch of each snapshot, and estimate from these how much any two share.
+
+    A snapshot that nearly equals its neighbour is the first that can be let go.
+    """
     sketches = estimates.content_sketches(Tables(spark, data_dir)["snapshot_pages"])
     return estimates.overlaps(write_table(sketches, new_folder(spark, "sketches")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikilake.session import new_folder
+from wikilake.session import new_folder, temporary_folder
 from wikilake.sources.archive import Archive
 from wikilake.sources.store import Store
 from wikilake.sources.tables import Tables
@@ -18,45 +18,67 @@ from wikilake.streaming.responses import ArchiveRefresh, FetchHealth, ResponseLa
 
 def _backfilled(job: StreamingJob, data_dir: str) -> DataFrame:
     spark = job.store.spark
-    backfill(job, Tables(spark, data_dir), new_folder(spark, "landing"))
+    backfill(job, Tables(spark, data_dir), temporary_folder(spark, "landing"))
     return job.result()
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the archive after all page responses have been streamed into it."""
+    """A copy of the archive after all page responses have been streamed into it.
+
+    The latest run's last usable response wins, in whatever order the files land.
+    """
     tables = Tables(spark, data_dir)
     archive = Archive(spark, new_folder(spark, "archive")).create(tables["archive_pages"])
     return _backfilled(ArchiveRefresh(archive, tables["listing_responses"]), data_dir)
 
 
 def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table that holds each delivered response once, with a hash in place of its body."""
+    """The raw table that holds each delivered response once, with a hash in place of its body.
+
+    Deliveries repeat, at any distance; retries have ids of their own and all stay.
+    """
     raw = _backfilled(ResponseLanding(Store(spark, new_folder(spark, "raw"))), data_dir)
     body_sha1 = F.sha1("body").alias("body_sha1")
     return raw.select("response_id", "run_id", "fetch_date", "title", "status", body_sha1, "late")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests, failures and bytes per run and ten minutes."""
+    """Requests, failures and bytes per run and ten minutes.
+
+    ``alert`` is set where more than a fifth of the requests failed, so a crawl can be stopped in
+    time.
+    """
     return _backfilled(FetchHealth(Store(spark, new_folder(spark, "health"))), data_dir)
 
 
 def stream_listing_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each listing has come, and the cursor from which it could resume."""
+    """How far each listing has come, and the cursor from which it could resume.
+
+    A listing is 'waiting' for a missing batch, has 'failed' at a bad one, or is 'done'.
+    """
     return _backfilled(ListingProgress(Store(spark, new_folder(spark, "progress"))), data_dir)
 
 
 def stream_listing_fetch_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each listed page waited for its content, if it ever came."""
+    """How long each listed page waited for its content, if it ever came.
+
+    Responses count as answers for six hours after the title was listed.
+    """
     return _backfilled(ListingFetchJoin(Store(spark, new_folder(spark, "matches"))), data_dir)
 
 
 def stream_recrawl_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages whose edits no fetch has caught up with."""
+    """The pages whose edits no fetch has caught up with.
+
+    Edits put a page on this queue and fetched records take it off.
+    """
     store = Store(spark, new_folder(spark, "queue"))
     return _backfilled(RecrawlQueue(store, Tables(spark, data_dir)["archive_pages"]), data_dir)
 
 
 def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's bursts of edits."""
+    """Each page's bursts of edits.
+
+    A burst ends after half an hour of quiet, which is when the page is worth fetching once.
+    """
     return _backfilled(EditBursts(Store(spark, new_folder(spark, "bursts"))), data_dir)
