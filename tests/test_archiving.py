@@ -6,12 +6,14 @@ from datetime import date
 
 import pytest
 
-from tests.support import batch, frame, page, page_body, response, rows
-from wikilake.crawl.runs import CrawlRun
+from tests.support import assert_same_rows, batch, frame, page, page_body, response, rows, run_sql
+from wikilake.crawl.runs import CrawlRun, load_runs
 from wikilake.plans.archiving import LEDGER, REJECTS, archive_first_run, archive_runs
 from wikilake.sources.archive import Archive
 from wikilake.sources.files import Files
 from wikilake.sources.releases import Releases
+from wikilake.sources.tables import Tables
+from wikilake.specs import sql_spec
 
 BEFORE = [page(1, "Older", "newest text", rev_id=9), page(2, "Blank", "kept?"), page(3, "Reborn")]
 RUNS = [CrawlRun(1, [0, 4]), CrawlRun(2, [0, 4, 10]), CrawlRun(3), CrawlRun(4, page_limit=2)]
@@ -97,13 +99,21 @@ def test_every_entry_without_a_page_is_rejected_with_its_reason(archived):
 
 def test_the_ledger_accounts_for_every_run(archived):
     assert rows(archived.read(LEDGER)) == [
-        (1, False, 9, 3, 3, 2, 6),
-        (2, True, 1, 0, 1, 0, 7),
-        (3, False, 0, 0, 0, 0, 7),
-        (4, False, 2, 2, 0, 0, 7),
+        (1, False, 9, 3, 3, 2, 6, None),
+        (2, True, 1, 0, 1, 0, 7, "batch 1 of namespace 4: status 500"),
+        (3, False, 0, 0, 0, 0, 7, None),
+        (4, False, 2, 2, 0, 0, 7, None),
     ]
 
 
+def test_the_ledger_of_the_sample_crawls_matches_sql(spark, data_root, tmp_path):
+    tables, archive = Tables(spark, data_root / "sf0.001"), Archive(spark, tmp_path)
+    landed = tables["listing_responses"], tables["page_responses"]
+    archive_runs(archive.create(tables["archive_pages"]), load_runs(tables["crawl_runs"]), *landed)
+    expected = run_sql(data_root / "sf0.001", sql_spec("run_ledger"))
+    assert_same_rows(archive.read(LEDGER).drop("failure").toArrow(), expected)
+
+
 def test_a_further_start_changes_nothing(archived):
     before = archived.version().number
     assert apply(archived) == []
@@ -160,7 +170,7 @@ def test_a_publication_that_a_stop_prevented_is_made_up_for_first(spark, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Releases, "publish", stop)
         apply(archive, runs, releases=releases)
-    apply(archive, runs, releases=releases)
+    apply(archive, runs[1:], releases=releases)
     assert rows(releases.read_all().groupBy("tag", "run_id").count()) == [("first", 1, 6)]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wikilake.catalog import all_queries
 from wikilake.operators.keyed import attach
-from wikilake.sources.archive import Archive
+from wikilake.sources.archive import PAGES, Archive
 from wikilake.sources.tables import Tables
 
 QUERIES = all_queries()
@@ -76,6 +76,15 @@ def test_a_lookup_is_pushed_down_to_the_files_of_one_namespace(spark, folder, tm
     assert "StringStartsWith(title,Template:S)" in steps
 
 
+def test_a_lookup_is_pushed_down_to_waiting_upserts_too(spark, folder, tmp_path):
+    archive = Archive(spark, tmp_path).create(Tables(spark, folder)["archive_pages"])
+    with archive.transaction() as commit:
+        commit.upsert(PAGES, commit.read(PAGES))
+        commit.upsert(PAGES, commit.read(PAGES))
+    text_scans = re.findall(r"(.*)\nReadSchema.*\btext:", plan(archive.lookup(0, "Main Page")))
+    assert ["EqualTo(title,Main Page)" in filters for filters in text_scans] == [True, True]
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -30,6 +31,9 @@ from wikilake.sources.wiki import LiveWiki
 
 SUCCESS, INCOMPLETE, MISUSE = 0, 1, 2
 
+# Holds the password of zips that are to be imported, to keep it off the command line.
+PASSWORD_VARIABLE = "WIKILAKE_ZIP_PASSWORD"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -84,18 +88,22 @@ def _export_sqlite(spark: SparkSession, options: Namespace) -> int:
 def _import_sqlite(spark: SparkSession, options: Namespace) -> int:
     """Upsert the pages of SQLite files, plain or zipped, into an archive."""
     archive = Archive(spark, options.archive)
-    import_archive(archive, options.folder, unpack_folder=options.unpack_folder)
+    import_archive(archive, options.folder, **_read_options(options))
     return SUCCESS
 
 
 def _import_releases(spark: SparkSession, options: Namespace) -> int:
     """Load a folder of zipped SQLite releases into one table of snapshots."""
     store = Store(spark, options.store)
-    tried = import_releases(store, options.folder, unpack_folder=options.unpack_folder)
+    tried = import_releases(store, options.folder, **_read_options(options))
     tried.show(truncate=False)
     return SUCCESS if tried.dropna(subset="problem").isEmpty() else INCOMPLETE
 
 
+def _read_options(options: Namespace) -> dict[str, str | None]:
+    return {"unpack_folder": options.unpack_folder, "password": os.environ.get(PASSWORD_VARIABLE)}
+
+
 def _query(spark: SparkSession, options: Namespace) -> int:
     """Run a ready-made query on a folder of input tables."""
     result = options.query(spark, options.tables)

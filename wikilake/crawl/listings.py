@@ -25,7 +25,7 @@ ENTRY = [*BATCH, "pos"]
 def decode_batches(responses: DataFrame) -> DataFrame:
     """One row per batch, however often it was stored, with its body decoded.
 
-    ``fault`` is 'transport', 'status' or 'decode' for a bad batch and null for a good one. Only a
+    ``fault`` is 'transport', 'status' or 'decode' for a bad batch, and ``cause`` says more. Only a
     good batch has ``entries``, an ``api_code`` or a cursor, which is ``next_continue`` and
     ``next_apcontinue``.
     """
@@ -36,6 +36,7 @@ def decode_batches(responses: DataFrame) -> DataFrame:
         .when(is_malformed(parsed), "decode")
     )
     good = fault.isNull()
+    bad_status = F.when(fault == "status", F.format_string("status %s", "status"))
     cursor = parsed["continue"]
     has_cursor = good & (F.coalesce(cursor["continue"], F.lit("")) != "")
     entries = F.when(good, parsed["query"]["allpages"])
@@ -45,6 +46,7 @@ def decode_batches(responses: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "fault": fault,
+                "cause": F.when(~good, F.coalesce("error", bad_status, F.lit("malformed body"))),
                 "api_code": F.when(good, api_code(parsed)),
                 "has_cursor": has_cursor,
                 "next_continue": F.when(has_cursor, cursor["continue"]),
@@ -147,17 +149,21 @@ def validate_listings(responses: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def usable_batches(responses: DataFrame, runs: DataFrame) -> tuple[DataFrame, set[int]]:
-    """The batches whose entries ``runs`` go on to fetch, and the ids of the runs that failed.
+def usable_batches(responses: DataFrame, runs: DataFrame) -> tuple[DataFrame, dict[int, str]]:
+    """The batches whose entries ``runs`` go on to fetch, and for each run that failed, why.
 
     A run fails when it reads a bad batch. That listing is left out whole, with all its later ones.
     """
-    read = cut_off(configured(responses, runs))
-    read = materialize(read.select(*BATCH, "namespace", "fault", "kept", "entries"))
-    first_bad = read.where("fault IS NOT NULL").groupBy("run_id").min("ns_ord")
-    failures = dict(collect_small(first_bad, "failed runs"))
-    failed_at = look_up("run_id", failures, "BIGINT")
-    return read.where(failed_at.isNull() | (F.col("ns_ord") < failed_at)), set(failures)
+    facts = [*BATCH, "namespace", "cause"]
+    read = materialize(cut_off(configured(responses, runs)).select(*facts, "kept", "entries"))
+    bad = latest(read.where("cause IS NOT NULL").select(*facts), ["run_id"], [-F.col("ns_ord")])
+    first_bad = collect_small(bad, "failed runs")
+    failed_at = look_up("run_id", {batch.run_id: batch.ns_ord for batch in first_bad}, "BIGINT")
+    failures = {
+        batch.run_id: f"batch {batch.batch_no} of namespace {batch.namespace}: {batch.cause}"
+        for batch in first_bad
+    }
+    return read.where(failed_at.isNull() | (F.col("ns_ord") < failed_at)), failures
 
 
 def kept_entries(batches: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from wikilake.crawl import listings, pages
 from wikilake.crawl.runs import DEFAULT_LIMIT, DEFAULT_NAMESPACES, CrawlRun, of_runs, runs_frame
 from wikilake.functions.columns import total
 from wikilake.operators.keyed import latest, stack
-from wikilake.plans.publishing import publish_run
+from wikilake.plans.publishing import promise_publication, publish_promised
 from wikilake.session import collect_small, concurrently, local_frame, materialize
 from wikilake.sources.archive import PAGES, PROVENANCE, Archive
 from wikilake.sources.releases import Releases
@@ -33,7 +33,7 @@ REJECTS = Table(
 LEDGER = Table(
     "ledger",
     """run_id BIGINT, failed BOOLEAN, entries BIGINT, rejected BIGINT, inserted BIGINT,
-    updated BIGINT, archive_rows BIGINT""",
+    updated BIGINT, archive_rows BIGINT, failure STRING""",
 )
 
 
@@ -41,8 +41,8 @@ LEDGER = Table(
 class RunReport:
     """What a run did: its row of the ledger and, if it tried to publish, how that went.
 
-    A run has ``failed`` if it read a bad listing batch. Its earlier listings are archived all the
-    same. Rejected entries never fail a run.
+    A run has ``failed`` if it read a bad listing batch, which ``failure`` describes. Its earlier
+    listings are archived all the same. Rejected entries never fail a run.
     """
 
     run_id: int
@@ -52,6 +52,7 @@ class RunReport:
     inserted: int
     updated: int
     archive_rows: int
+    failure: str | None
     publication: str | None = None
 
 
@@ -73,7 +74,7 @@ def archive_runs(
     done = {row.run_id for row in collect_small(archive.read(LEDGER).select("run_id"), "runs")}
     runs = sorted(runs, key=lambda run: run.run_id)
     if releases is not None:
-        _finish_publication(archive, releases, runs)
+        publish_promised(archive, releases)
     pending = [run for run in runs if run.run_id not in done]
     if not pending:
         return []
@@ -87,10 +88,10 @@ def archive_runs(
         is_last = run is pending[-1]
         publishes = releases is not None and run.publish and not report.failed
         if publishes or commit_each_run or is_last:
-            _commit(archive, uncommitted, crawl, publishes, rebase=is_last)
+            _commit(archive, uncommitted, crawl, run if publishes else None, rebase=is_last)
             uncommitted = []
         if publishes:
-            report = replace(report, publication=publish_run(archive, releases, run))
+            report = replace(report, publication=publish_promised(archive, releases))
         reports.append(report)
     return reports
 
@@ -112,7 +113,7 @@ def archive_first_run(
 class _DecodedCrawl:
     batches: DataFrame
     fetched: DataFrame
-    failed_runs: set[int]
+    failures: dict[int, str]
 
 
 def _decode(
@@ -120,9 +121,9 @@ def _decode(
 ) -> _DecodedCrawl:
     run_ids = [run.run_id for run in runs]
     settings = runs_frame(listing_responses.sparkSession, runs)
-    batches, failed_runs = listings.usable_batches(of_runs(listing_responses, run_ids), settings)
+    batches, failures = listings.usable_batches(of_runs(listing_responses, run_ids), settings)
     fetched = pages.fetched_pages(listings.kept_entries(batches), of_runs(page_responses, run_ids))
-    return _DecodedCrawl(batches, materialize(fetched), failed_runs)
+    return _DecodedCrawl(batches, materialize(fetched), failures)
 
 
 def _account(
@@ -149,9 +150,17 @@ def _account(
     for run in runs:
         entries, accepted, inserted, updated = counts.get(run.run_id, nothing)
         size += inserted
-        failed = run.run_id in crawl.failed_runs
         reports.append(
-            RunReport(run.run_id, failed, entries, entries - accepted, inserted, updated, size)
+            RunReport(
+                run_id=run.run_id,
+                failed=run.run_id in crawl.failures,
+                entries=entries,
+                rejected=entries - accepted,
+                inserted=inserted,
+                updated=updated,
+                archive_rows=size,
+                failure=crawl.failures.get(run.run_id),
+            )
         )
     return reports
 
@@ -170,7 +179,7 @@ def _commit(
     archive: Archive,
     reports: Sequence[RunReport],
     crawl: _DecodedCrawl,
-    publishes: bool,
+    publisher: CrawlRun | None,
     rebase: bool,
 ) -> None:
     run_ids = [report.run_id for report in reports]
@@ -194,14 +203,6 @@ def _commit(
 
     with archive.transaction() as commit:
         concurrently(archive.spark, write_pages, write_rejects, write_ledger)
-        commit.notes["run_to_publish"] = run_ids[-1] if publishes else None
+        promise_publication(commit, publisher)
     for report in reports:
         log.log(logging.ERROR if report.failed else logging.INFO, "committed %s", report)
-
-
-def _finish_publication(archive: Archive, releases: Releases, runs: Sequence[CrawlRun]) -> None:
-    """Publish for the last committed run, in case the job stopped between the two steps."""
-    owed = archive.version().notes.get("run_to_publish")
-    for run in runs:
-        if run.run_id == owed:
-            publish_run(archive, releases, run)

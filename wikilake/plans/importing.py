@@ -63,7 +63,9 @@ def import_releases(
             "problem", F.coalesce("problem", unnamed)
         )
         is_sound = F.col("problem").isNull()
-        whole = rows.join(rows.where(~is_sound).select("path"), "path", "left_anti")
+        # The limit drops nothing. It tells the planner how few of these rows there are.
+        unreadable = rows.where(~is_sound).select("path").limit(counted["unreadable"])
+        whole = rows.join(unreadable, "path", "left_anti")
         pages = F.zeroifnull(F.when(is_sound, F.col("pages")))
         _, report = concurrently(
             store.spark,

@@ -13,11 +13,14 @@ from wikilake.crawl.runs import CrawlRun
 from wikilake.session import collect_small, concurrently
 from wikilake.sources.archive import Archive
 from wikilake.sources.releases import AssetExists, Releases, release_name
+from wikilake.sources.store import Transaction
 
 log = logging.getLogger(__name__)
 
 PUBLISHED, REFUSED = "published", "refused"
 
+_PROMISE = "to_publish"
+
 
 def publish_archive(
     archive: Archive,
@@ -43,12 +46,24 @@ def publish_archive(
     return PUBLISHED
 
 
-def publish_run(archive: Archive, releases: Releases, run: CrawlRun) -> str:
-    """Publish with a run's settings, unless that very run has already done so."""
-    tag, asset = release_name(run.release_tag, run.release_asset, run.started_on)
-    if releases.asset(tag, asset).version().notes.get("run_id") == run.run_id:
+def promise_publication(commit: Transaction, run: CrawlRun | None) -> None:
+    """Note in a commit that ``run``, or nobody, is to publish it, so that no stop can lose that."""
+    commit.notes[_PROMISE] = None
+    if run:
+        tag, asset = release_name(run.release_tag, run.release_asset, run.started_on)
+        names = {"tag": tag, "asset": asset}
+        commit.notes[_PROMISE] = {**names, "overwrite": run.overwrite, "run_id": run.run_id}
+
+
+def publish_promised(archive: Archive, releases: Releases) -> str | None:
+    """Publish as the archive's last run promised, if it did and has not done so yet."""
+    promise = archive.version().notes.get(_PROMISE)
+    if not promise:
+        return None
+    published = releases.asset(promise["tag"], promise["asset"]).version()
+    if published.notes.get("run_id") == promise["run_id"]:
         return PUBLISHED
-    return publish_archive(archive, releases, tag, asset, run.overwrite, run_id=run.run_id)
+    return publish_archive(archive, releases, **promise)
 
 
 def adopt_snapshots(

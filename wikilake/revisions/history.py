@@ -25,8 +25,11 @@ ORDER = ["rev_time", "rev_id"]
 
 
 def distinct_revisions(revisions: DataFrame, *columns: str) -> DataFrame:
-    """Each revision once, with its page, time and id and the other ``columns`` named."""
-    return revisions.select("page_id", *ORDER, *columns).distinct()
+    """Each revision once, with its page, time and id and the other ``columns`` named.
+
+    The result is partitioned by page and revision id, so a join on both needs no further shuffle.
+    """
+    return revisions.select("page_id", *ORDER, *columns).dropDuplicates(["page_id", "rev_id"])
 
 
 def along_history(rows: DataFrame, revisions: DataFrame, **steps: Running) -> DataFrame:

@@ -17,7 +17,7 @@ from functools import cached_property
 from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,21 +73,20 @@ class Version:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table``; none if it was never written."""
-        columns = table.columns
-        base = self._scan(table.base, table.ddl).select(*columns)
-        if not self.segments.get(table.changes):
-            return base
-        changed_keys = self._scan(table.changes, table.ddl).select(*table.key)
-        unchanged = base.join(changed_keys, list(table.key), "left_anti").select(*columns)
-        return unchanged.union(self._net_changes(table).where(~F.col("deleted")).select(*columns))
-
-    def _net_changes(self, table: Table) -> DataFrame:
-        changes = self._scan(table.changes, f"{table.ddl}, deleted BOOLEAN")
-        if len(self.segments[table.changes]) > 1:
-            # A key has at most one row in each of a few segments, so no group here is large.
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("segment"))
-            changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return changes.select(*table.columns, "deleted")
+        rows = self._scan(table.base, table.ddl)
+        if self.segments.get(table.changes):
+            changes = self._changes(table).where(~F.col("deleted")).drop("deleted")
+            rows = self._not_overwritten(table, rows.unionByName(changes))
+        return rows.select(*table.columns)
+
+    def _changes(self, table: Table) -> DataFrame:
+        return self._scan(table.changes, f"{table.ddl}, deleted BOOLEAN")
+
+    def _not_overwritten(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Leave out rows whose key comes again in a later upsert. Filters still reach the files."""
+        same_key = " AND ".join(f"own.{name} = later.{name}" for name in table.key)
+        overwrites = F.expr(f"{same_key} AND own.segment < later.segment")
+        return rows.alias("own").join(self._changes(table).alias("later"), overwrites, "left_anti")
 
     def _scan(self, folder: str, ddl: str, segments: list[str] | None = None) -> DataFrame:
         spark, ddl = self._store.spark, f"{ddl}, segment STRING"
@@ -142,7 +141,8 @@ class Transaction(Version):
         waiting = self.segments.setdefault(table.changes, [])
         waiting.append(segment)
         if len(waiting) > MAX_CHANGE_SEGMENTS and not self.rebase_if_due(table):
-            self.segments[table.changes] = [self._write(table.changes, self._net_changes(table))]
+            merged = self._not_overwritten(table, self._changes(table)).drop("segment")
+            self.segments[table.changes] = [self._write(table.changes, merged)]
         return self._scan(table.changes, table.ddl, [segment]).select(*columns)
 
     def rebase_if_due(self, table: Table) -> bool:
