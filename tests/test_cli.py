@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import frame, page, rows
+from tests.support import batch, frame, page, page_body, response, rows, write_file
 from wikilake import cli
 from wikilake.crawl.runs import UNLIMITED, CrawlRun
 from wikilake.settings import load_settings
@@ -66,6 +66,25 @@ def test_an_archive_can_be_published_exported_imported_and_compacted(spark, tmp_
     assert rows(Archive(spark, copy).pages()) == rows(pages)
 
 
+def test_landed_crawls_can_be_applied_and_then_refreshed_from_a_stream(spark, tmp_path):
+    tables, landing, archive = tmp_path / "tables", tmp_path / "landing", tmp_path / "archive"
+    landed = {
+        "crawl_runs": [{"run_id": 1}],
+        "listing_responses": [batch(0, "AB")],
+        "page_responses": [response(1, "A", page_body(1, "A"))],
+    }
+    for table, content in landed.items():
+        write_file(tables / f"{table}.parquet", table, content)
+    retried = [response(2, "B", page_body(2, "B"))]
+    write_file(landing / "page_responses/retried.parquet", "page_responses", retried)
+
+    assert run("apply", tables, archive) == cli.SUCCESS
+    assert run("stream", "refresh-archive", landing, archive) == cli.MISUSE
+    assert run("stream", "refresh-archive", landing, archive, "--tables", tables) == cli.SUCCESS
+    assert run("stream", "land-responses", landing, tmp_path / "raw") == cli.SUCCESS
+    assert rows(Archive(spark, archive).pages(), "page_id", "title") == [(1, "A"), (2, "B")]
+
+
 def test_a_missing_archive_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert run("publish", tmp_path / "absent", tmp_path / "releases") == cli.MISUSE
     assert "no archive at" in capsys.readouterr().err

@@ -82,7 +82,8 @@ def test_a_lookup_is_pushed_down_to_waiting_upserts_too(spark, folder, tmp_path)
         commit.upsert(PAGES, commit.read(PAGES))
         commit.upsert(PAGES, commit.read(PAGES))
     text_scans = re.findall(r"(.*)\nReadSchema.*\btext:", plan(archive.lookup(0, "Main Page")))
-    assert ["EqualTo(title,Main Page)" in filters for filters in text_scans] == [True, True]
+    base, older, newest = text_scans
+    assert all("EqualTo(title,Main Page)" in filters for filters in (base, older, newest))
 
 
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):

@@ -35,7 +35,8 @@ def longest_common(old, new):
 @settings(max_examples=500, derandomize=True, database=None, deadline=None)
 @given(st.text("ab\r\n\n", max_size=60), st.text("ab\r\n\n", max_size=60))
 def test_common_lines_equals_the_full_table(old, new):
-    assert common_lines(old, new) == longest_common(lines(old), lines(new))
+    expected = longest_common(lines(old), lines(new))
+    assert common_lines(old, new) == common_lines(old, new, width=3) == expected
 
 
 def test_each_rewritten_page_is_compared_with_the_snapshot_just_before(spark):

@@ -16,7 +16,8 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from wikilake.catalog import all_queries
-from wikilake.plans.archiving import LEDGER, REJECTS
+from wikilake.crawl.runs import load_runs
+from wikilake.plans.archiving import LEDGER, REJECTS, RunReport, archive_runs
 from wikilake.plans.crawling import crawl_and_archive, next_run_id
 from wikilake.plans.importing import import_archive, import_releases
 from wikilake.plans.publishing import REFUSED, publish_archive
@@ -27,13 +28,26 @@ from wikilake.sources.http import HttpClient
 from wikilake.sources.releases import Releases
 from wikilake.sources.sqlite_writer import DEFAULT_SHARD_BYTES, export_shards
 from wikilake.sources.store import Store
+from wikilake.sources.tables import Tables
 from wikilake.sources.wiki import LiveWiki
+from wikilake.streaming.edits import EditBursts, RecrawlQueue
+from wikilake.streaming.listings import ListingFetchJoin, ListingProgress
+from wikilake.streaming.responses import ArchiveRefresh, FetchHealth, ResponseLanding
 
 SUCCESS, INCOMPLETE, MISUSE = 0, 1, 2
 
 # Holds the password of zips that are to be imported, to keep it off the command line.
 PASSWORD_VARIABLE = "WIKILAKE_ZIP_PASSWORD"
 
+# The streaming jobs that need nothing but their feeds.
+_PLAIN_STREAMS = {
+    "land-responses": ResponseLanding,
+    "fetch-health": FetchHealth,
+    "listing-progress": ListingProgress,
+    "listing-fetch-join": ListingFetchJoin,
+    "edit-bursts": EditBursts,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -55,11 +69,40 @@ def _crawl(spark: SparkSession, options: Namespace) -> int:
     run = settings.run(next_run_id(archive), datetime.now(UTC).date())
     wiki = LiveWiki(HttpClient(pause=settings.pause), settings.max_in_flight)
     landing, releases = Store(spark, f"{root}/landing"), Releases(spark, f"{root}/releases")
-    (report,) = crawl_and_archive(
-        wiki, [run], landing, archive, releases, settings.titles_per_listing
-    )
-    print(json.dumps(asdict(report)))
-    return INCOMPLETE if report.failed or report.publication == REFUSED else SUCCESS
+    ranges = settings.titles_per_listing
+    return _report(crawl_and_archive(wiki, [run], landing, archive, releases, ranges))
+
+
+def _apply(spark: SparkSession, options: Namespace) -> int:
+    """Archive the crawls that are landed in a folder of tables and not yet applied."""
+    tables, archive = Tables(spark, options.tables), Archive(spark, options.archive)
+    landed = tables["listing_responses"], tables["page_responses"]
+    releases = Releases(spark, options.releases) if options.releases else None
+    runs = load_runs(tables["crawl_runs"])
+    return _report(archive_runs(archive, runs, *landed, releases, commit_each_run=True))
+
+
+def _report(reports: Sequence[RunReport]) -> int:
+    for report in reports:
+        print(json.dumps(asdict(report)))
+    went_wrong = any(report.failed or report.publication == REFUSED for report in reports)
+    return INCOMPLETE if went_wrong else SUCCESS
+
+
+def _stream(spark: SparkSession, options: Namespace) -> int:
+    """Fold the files that have landed for a streaming job into its store."""
+    store = Store(spark, options.store)
+    if options.job in _PLAIN_STREAMS:
+        job = _PLAIN_STREAMS[options.job](store)
+    elif not options.tables:
+        raise ValueError(f"the job {options.job} needs --tables")
+    elif options.job == "recrawl-queue":
+        job = RecrawlQueue(store, Tables(spark, options.tables)["archive_pages"])
+    else:
+        listings = Tables(spark, options.tables)["listing_responses"]
+        job = ArchiveRefresh(Archive(spark, options.store), listings)
+    job.start(options.landing, options.interval).awaitTermination()
+    return SUCCESS
 
 
 def _publish(spark: SparkSession, options: Namespace) -> int:
@@ -127,6 +170,16 @@ def _parser() -> argparse.ArgumentParser:
 
     add("crawl", _crawl).add_argument("--config", help="a YAML file of settings")
 
+    apply = add("apply", _apply, "tables", "archive")
+    apply.add_argument("--releases", help="where the runs that ask for it publish")
+
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=[*_PLAIN_STREAMS, "recrawl-queue", "refresh-archive"])
+    stream.add_argument("landing", help="has a folder of Parquet files for each feed")
+    stream.add_argument("store")
+    stream.add_argument("--tables", help="the tables that the last two jobs start from")
+    stream.add_argument("--interval", help="such as '1 minute'; by default stop when caught up")
+
     publish = add("publish", _publish, "archive", "releases")
     publish.add_argument("--tag", help="by default today's UTC date")
     publish.add_argument("--asset", help="by default named after the tag")

@@ -6,6 +6,9 @@ releases. Texts are compared by digest and stay out of the shuffle wherever that
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -113,21 +116,26 @@ def line_differences(snapshot_pages: DataFrame) -> DataFrame:
     )
 
 
-def common_lines(old_text: str, new_text: str) -> int:
+def common_lines(old_text: str, new_text: str, width: int = 2**14) -> int:
     """The length of a longest common subsequence of two texts' lines.
 
     One row of the usual table is held in the bits of an integer (Crochemore et al., "A fast and
-    practical bit-vector algorithm for the longest common subsequence problem", 2001).
+    practical bit-vector algorithm for the longest common subsequence problem", 2001). The table is
+    worked through in strips of ``width`` lines, which bounds the memory for pages of any length.
     """
     if not old_text or not new_text:
         return 0
     old, new = old_text.split("\n"), new_text.split("\n")
-    places = dict.fromkeys(set(old) & set(new), 0)
-    old = [line for line in old if line in places]
-    for index, line in enumerate(old):
-        places[line] |= 1 << index
-    unmatched = every_bit = (1 << len(old)) - 1
-    for line in new:
-        if matched := unmatched & places.get(line, 0):
-            unmatched = ((unmatched + matched) | (unmatched - matched)) & every_bit
-    return len(old) - unmatched.bit_count()
+    kept, carries = 0, [0] * len(new)
+    for strip in batched(old, width):
+        places = defaultdict(int)
+        for index, line in enumerate(strip):
+            places[line] |= 1 << index
+        unmatched = every_bit = (1 << len(strip)) - 1
+        for index, line in enumerate(new):
+            matched = unmatched & places.get(line, 0)
+            shifted = unmatched + matched + carries[index]
+            carries[index] = shifted >> len(strip)
+            unmatched = (shifted | (unmatched - matched)) & every_bit
+        kept += len(strip) - unmatched.bit_count()
+    return kept

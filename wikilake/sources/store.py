@@ -73,24 +73,27 @@ class Version:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table``; none if it was never written."""
-        rows = self._scan(table.base, table.ddl)
-        if self.segments.get(table.changes):
-            changes = self._changes(table).where(~F.col("deleted")).drop("deleted")
-            rows = self._not_overwritten(table, rows.unionByName(changes))
+        rows = self._scan(table.base, table.ddl, self.segments.get(table.base, []))
+        if waiting := self.segments.get(table.changes):
+            older, newest = (
+                self._changes(table, segments).where(~F.col("deleted")).drop("deleted")
+                for segments in (waiting[:-1], waiting[-1:])
+            )
+            rows = self._not_overwritten(table, rows.unionByName(older)).unionByName(newest)
         return rows.select(*table.columns)
 
-    def _changes(self, table: Table) -> DataFrame:
-        return self._scan(table.changes, f"{table.ddl}, deleted BOOLEAN")
+    def _changes(self, table: Table, segments: list[str]) -> DataFrame:
+        return self._scan(table.changes, f"{table.ddl}, deleted BOOLEAN", segments)
 
     def _not_overwritten(self, table: Table, rows: DataFrame) -> DataFrame:
         """Leave out rows whose key comes again in a later upsert. Filters still reach the files."""
+        later = self._changes(table, self.segments[table.changes]).alias("later")
         same_key = " AND ".join(f"own.{name} = later.{name}" for name in table.key)
         overwrites = F.expr(f"{same_key} AND own.segment < later.segment")
-        return rows.alias("own").join(self._changes(table).alias("later"), overwrites, "left_anti")
+        return rows.alias("own").join(later, overwrites, "left_anti")
 
-    def _scan(self, folder: str, ddl: str, segments: list[str] | None = None) -> DataFrame:
+    def _scan(self, folder: str, ddl: str, segments: list[str]) -> DataFrame:
         spark, ddl = self._store.spark, f"{ddl}, segment STRING"
-        segments = segments or self.segments.get(folder)
         if not segments:
             return empty_frame(spark, ddl)
         path = f"{self._store.root}/{folder}"
@@ -141,7 +144,7 @@ class Transaction(Version):
         waiting = self.segments.setdefault(table.changes, [])
         waiting.append(segment)
         if len(waiting) > MAX_CHANGE_SEGMENTS and not self.rebase_if_due(table):
-            merged = self._not_overwritten(table, self._changes(table)).drop("segment")
+            merged = self._not_overwritten(table, self._changes(table, waiting)).drop("segment")
             self.segments[table.changes] = [self._write(table.changes, merged)]
         return self._scan(table.changes, table.ddl, [segment]).select(*columns)
 
