@@ -40,7 +40,7 @@ def _activity(revisions: DataFrame, as_of: int) -> DataFrame:
         .distinct()
         .groupBy("page_id")
         .agg(
-            training.feature_array(_features()).alias("inputs"),
+            training.feature_array(_features(), precision=0.1).alias("inputs"),
             (F.min("age") < 0).alias("changed"),
             (F.max("age") >= 0).alias("existed"),
         )

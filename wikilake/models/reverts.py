@@ -35,7 +35,7 @@ def describe_edits(revisions: DataFrame) -> DataFrame:
         "rev_id",
         "page_id",
         "own.time",
-        training.feature_array(_features()).alias("inputs"),
+        training.feature_array(_features(), precision=0.25).alias("inputs"),
         F.when(is_undone, after.time).alias("reverted_at"),
     )
 
@@ -58,8 +58,8 @@ def _features() -> list[Column]:
     own, before = F.col("own"), F.col("before")
     growth = own.size - before.size
     return [
-        own.size,
-        growth,
+        F.log1p(own.size),
+        F.asinh(growth),
         F.log1p(own.size) - F.log1p(before.size),
         growth.isNull(),
         F.log1p(own.time - before.time),

@@ -21,9 +21,10 @@ def days_before_end(revisions: DataFrame, days: int) -> int:
     return end - days * MICROS_PER_DAY
 
 
-def feature_array(features: Sequence[Column]) -> Column:
-    """The features as one array, in which a missing value is 0."""
-    return F.array(*(F.zeroifnull(feature.cast("double")) for feature in features))
+def feature_array(features: Sequence[Column], precision: float) -> Column:
+    """The features as one array, in multiples of ``precision``. A missing value is 0."""
+    steps = (F.rint(F.zeroifnull(feature.cast("double")) / precision) for feature in features)
+    return F.array(*(step * precision for step in steps))
 
 
 def fit(
@@ -31,15 +32,19 @@ def fit(
 ) -> ProbabilisticClassificationModel:
     """Fit to ``examples``, which have ``inputs`` of that ``width`` and a boolean ``label``.
 
+    Equal examples become one with a weight, so all of them count, while the many passes of training
+    run over a table that hardly grows with the wiki.
+
     One blank example of each class is added as a prior. It vanishes among real data, and gives a
     wiki with little or one-sided history an undecided model instead of none.
     """
     blanks = ({"inputs": [0.0] * width, "label": label} for label in (False, True))
     prior = local_frame(examples.sparkSession, blanks, "inputs ARRAY<DOUBLE>, label BOOLEAN")
-    rows = materialize(examples.select("inputs", "label").union(prior))
-    return classifier.fit(
-        rows.select(array_to_vector("inputs").alias("features"), F.col("label").cast("double"))
+    counted = examples.select("inputs", "label").union(prior).groupBy("inputs", "label").count()
+    rows = materialize(counted).select(
+        array_to_vector("inputs").alias("features"), F.col("label").cast("double"), "count"
     )
+    return classifier.setWeightCol("count").fit(rows)
 
 
 def score(model: ProbabilisticClassificationModel, rows: DataFrame, name: str) -> DataFrame:

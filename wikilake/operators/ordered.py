@@ -136,7 +136,7 @@ def _in_slices(
     """
     place = {"_group": F.xxhash64(*keys), "_point": F.struct(*order)}
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    points = sampled.select(*keys, *order).sample(1 / slice_rows, seed=0)
+    points = sampled.select(*keys, *order).sample(fraction=1 / slice_rows, seed=0)
     points = points.withColumns(place).select(*place)
     drawn = points.orderBy(F.xxhash64(*place)).limit(_MAX_CUTS).toArrow()
     most = max(Counter(drawn["_group"].to_pylist()).values(), default=0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikilake.functions.times import floor_time, micros_between
@@ -44,7 +44,7 @@ def burst_changes(bursts: DataFrame, edits: DataFrame) -> DataFrame:
     """The bursts that new ``edits`` create or alter, and as ``deleted`` those they swallow.
 
     Edits in the same half hour of the clock always share a burst and are merged first. That leaves
-    a page at most two pieces per half hour, however busy it is, and bounds its sessions below.
+    a page at most two pieces per half hour, however busy it is, and bounds the window below.
     """
     pieces = edits.groupBy("page_id", floor_time("rev_time", QUIET_SECONDS).alias("cell")).agg(
         F.min("rev_time").alias("started_at"),
@@ -58,24 +58,24 @@ def burst_changes(bursts: DataFrame, edits: DataFrame) -> DataFrame:
         .where(micros_between("ended_at", "earliest") <= QUIET_SECONDS * 10**6)
         .withColumn("stored_as", F.col("started_at"))
     )
-    seconds = micros_between("started_at", "ended_at").cast("decimal(18, 0)") / 10**6
-    session = F.session_window("started_at", F.make_interval(secs=seconds + QUIET_SECONDS))
-    merged = (
+    in_order = Window.partitionBy("page_id").orderBy("started_at")
+    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = micros_between(reach, "started_at") <= QUIET_SECONDS * 10**6
+    # A stored burst goes into the one that it is now part of, and also keeps its old key.
+    keys = F.array_distinct(F.array("start", F.coalesce("stored_as", "start")))
+    return (
         stack([pieces, within_reach])
-        .groupBy("page_id", session)
+        .withColumn("opens", F.when(continues, None).otherwise(F.col("started_at")))
+        .withColumn("start", F.max("opens").over(in_order))
+        .withColumn("started_at", F.explode(keys))
+        .groupBy("page_id", "started_at", (F.col("started_at") != F.col("start")).alias("deleted"))
         .agg(
-            F.min("started_at").alias("start"),
             F.max("ended_at").alias("ended_at"),
             F.sum("edits").alias("edits"),
             F.max(F.struct("ended_at", "last_rev_id"))["last_rev_id"].alias("last_rev_id"),
-            F.collect_list("stored_as").alias("stored_as"),
             F.count("cell").alias("new_pieces"),
         )
-    )
-    return (
-        merged.where(F.col("new_pieces") > 0)
-        .withColumn("started_at", F.explode(F.array_union(F.array("start"), "stored_as")))
-        .withColumn("deleted", F.col("started_at") != F.col("start"))
+        .where("deleted OR new_pieces > 0")
     )
 
 
