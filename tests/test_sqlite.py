@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sqlite3
 import zipfile
+import zlib
 from contextlib import closing
 from itertools import pairwise
 
@@ -48,6 +49,25 @@ def write_zip(path, database):
         bundle.write(database, database.name)
 
 
+def write_locked_zip(path, content, password):
+    """A zip with the format's traditional encryption, which Python can read but not write."""
+    mask, keys = 2**32 - 1, [0x12345678, 0x23456789, 0x34567890]
+
+    def encrypt(byte):
+        stream = (keys[2] | 2) * (keys[2] ^ 1 | 2) >> 8 & 255
+        keys[0] = zlib.crc32(bytes([byte]), keys[0] ^ mask) ^ mask
+        keys[1] = ((keys[1] + (keys[0] & 255)) * 134775813 + 1) & mask
+        keys[2] = zlib.crc32(bytes([keys[1] >> 24]), keys[2] ^ mask) ^ mask
+        return byte ^ stream
+
+    checksum = zlib.crc32(content)
+    plain = password + checksum.to_bytes(4, "little") * 3 + content
+    with zipfile.ZipFile(path, "w") as bundle:
+        bundle.writestr("wiki.db", bytes(map(encrypt, plain))[len(password) :])
+        member = bundle.getinfo("wiki.db")
+        member.flag_bits, member.CRC, member.file_size = 1, checksum, len(content)
+
+
 @pytest.mark.parametrize("zipped", [False, True])
 def test_odd_values_survive_the_round_trip(spark, tmp_path, zipped):
     folder = str(tmp_path / "my export")
@@ -127,6 +147,17 @@ def test_a_large_database_is_read_by_many_tasks(spark, tmp_path):
     assert tasks >= min(spark.sparkContext.defaultParallelism, 8)
 
 
+def test_a_locked_zip_opens_only_with_its_password(spark, tmp_path):
+    # The passwords are made up for this test.
+    content = write_database(tmp_path / "wiki.db", [page(1, "A")]).read_bytes()
+    write_locked_zip(tmp_path / "wiki.zip", content, b"sesame")
+    files = list_files(spark, str(tmp_path / "wiki.zip"))
+    assert rows(read_databases(files, password="sesame"), "title", "problem") == [("A", None)]
+    for wrong in (None, "barley"):
+        ((title, problem),) = rows(read_databases(files, password=wrong), "title", "problem")
+        assert title is None and "password" in problem
+
+
 def test_a_working_database_becomes_an_archive(spark, tmp_path):
     archive = Archive(spark, tmp_path / "archive")
     import_archive(archive, str(write_database(tmp_path / "wiki.db", ODD_PAGES)))
