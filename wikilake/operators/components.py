@@ -8,6 +8,7 @@ Todor, "In-database connected component analysis", 2020). A hub's edges spread o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
 import numpy as np
@@ -16,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikilake.operators.chunks import map_chunks
+from wikilake.operators.chunks import chunk_rows, map_chunks
 from wikilake.operators.keyed import attach
-from wikilake.session import materialize, materialize_measured
+from wikilake.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -26,42 +27,45 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``edges`` has the whole-number columns ``source`` and ``target``; direction plays no role.
     """
+    labelled = nodes.join(linked_components(edges), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def linked_components(edges: DataFrame) -> DataFrame:
+    """The ``component`` of every ``node`` that occurs in ``edges``."""
     merges = []
     for seed in count():
-        groups = materialize(_merge_locally(edges, seed))
+        edges = materialize(edges.select("source", "target"))
+        # Edges that fit into one chunk need no shuffle, and leave nothing for another pass.
+        if 2 * edges.count() <= chunk_rows(edges.sparkSession):
+            groups = _merge_locally(edges.coalesce(1), seed, order=())
+            labels = materialize(groups.select("node", F.col("group").alias("label")))
+            break
+        groups = materialize(_merge_locally(edges, seed, order=("source", "target")))
         # A node is in one group per chunk that mentions it. It joins the one with its own edges.
         home = F.min_by("group", F.struct(~F.col("is_source"), "group"))
         merged = groups.groupBy("node").agg(home.alias("label"))
         merges.append(merged)
         between = groups.join(merged, "node").where(F.col("group") != F.col("label"))
-        edges, state = materialize_measured(
-            between.select(
-                F.least("group", "label").alias("source"),
-                F.greatest("group", "label").alias("target"),
-            ).distinct(),
-            edges=F.count("*"),
-        )
-        if not state["edges"]:
-            break
+        edges = between.select(
+            F.least("group", "label").alias("source"), F.greatest("group", "label").alias("target")
+        ).distinct()
 
-    labels = merges.pop()
     for merged in reversed(merges):
         relabelled = attach(merged, labels.toDF("label", "final"), ["label"])
         labels = materialize(relabelled.select("node", F.coalesce("final", "label").alias("label")))
     lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    linked = attach(labels, lowest, ["label"]).drop("label")
-    labelled = nodes.join(linked, "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node"))
+    return attach(labels, lowest, ["label"]).drop("label")
 
 
-def _merge_locally(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_locally(edges: DataFrame, seed: int, order: Sequence[str]) -> DataFrame:
     reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     both_ways = edges.select(F.inline(F.array(F.struct("source", "target"), reverse)))
     return map_chunks(
         both_ways,
         lambda chunk: _chunk_groups(chunk, seed),
         "node BIGINT, group BIGINT, is_source BOOLEAN",
-        order=["source", "target"],
+        order,
     )
 
 

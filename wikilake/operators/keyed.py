@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The session setting for the most keys that are sent to every task, and its default.
+BROADCAST_KEYS_SETTING = "spark.wikilake.broadcastKeys"
+DEFAULT_BROADCAST_KEYS = 1_000_000
+
 
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
@@ -47,6 +51,16 @@ def bulky(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark a stored table of fixed-width rows for broadcasting, if a count shows that it is small.
+
+    The other side of the join, which holds the texts, then stays where it is. Adaptive execution
+    would find that out only after shuffling it.
+    """
+    limit = int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+    return F.broadcast(keys) if (keys.count() if count is None else count) <= limit else keys
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -39,19 +39,22 @@ class Files:
         return self._system.getContentSummary(self._path(subfolder)).getLength()
 
     def read(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._system.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
-        """Make a file appear with all of its text at once; fail if the name is taken."""
+    def create(self, name: str, content: str | bytes) -> None:
+        """Make a file appear with all of its content at once; fail if the name is taken."""
         target = self._path(name)
         draft = self._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
