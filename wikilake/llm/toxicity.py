@@ -14,9 +14,10 @@ the score are calibrated on documents that the dictionaries in use have not seen
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.llm.batches import WordCache, map_texts, named, per_worker, text_of
-from wikilake.llm.hashing import run_hashes, word_hashes
+from wikilake.llm.hashing import mix, run_hashes, tally
 from wikilake.operators.keyed import stack
 from wikilake.session import materialize
 
@@ -35,6 +36,7 @@ _PASSAGE_WORDS = 300
 
 # zstandard looks for no matches in a few bytes, nor in the last ones, so windows get a frame.
 _OPENING, _CLOSING, _FILLER = b"[<{(", b")}>]", bytes(24)
+_SPELLING_OVERHEAD = 2
 _LEVEL = 6
 _DICTIONARY_BYTES = 2**18
 _SEGMENT_BYTES = 2**12
@@ -140,7 +142,7 @@ class _Meter:
     """Measures by how many percent the toxic dictionary compresses each word better."""
 
     def __init__(self, toxic: bytes, ordinary: bytes):
-        self._compressors = [self._compressor(toxic), self._compressor(ordinary)]
+        self._toxic, self._ordinary = _cost_with(toxic), _cost_with(ordinary)
         self._stems = WordCache(self._measure)
         self._words = WordCache(self._measure_words)
 
@@ -150,20 +152,22 @@ class _Meter:
     def _measure_words(self, words: list[bytes]) -> Iterable[bytes]:
         return map(max, self._measure(words), self._stems.join([[_stem(word)] for word in words]))
 
-    def _measure(self, windows: list[bytes]) -> list[bytes]:
-        framed = [_framed(window) + _FILLER for window in windows]
-        toxic, ordinary = (
-            np.fromiter(map(len, map(compress, framed)), int) - len(compress(_FILLER))
-            for compress in self._compressors
-        )
-        saved = np.clip(100 * (ordinary - toxic) // np.maximum(ordinary, 1), 0, 100)
-        return [bytes([percent]) for percent in saved.tolist()]
+    def _measure(self, windows: list[bytes]) -> Iterator[bytes]:
+        for window in windows:
+            # Spelling a window out is no achievement, however dear the other dictionary makes it.
+            toxic, ordinary = self._toxic(window), len(window) + _SPELLING_OVERHEAD
+            if toxic < ordinary:
+                ordinary = max(min(ordinary, self._ordinary(window)), 1)
+            yield bytes([min(max(100 * (ordinary - toxic) // ordinary, 0), 100)])
+
 
-    @staticmethod
-    def _compressor(dictionary: bytes):
-        content = zstandard.ZstdCompressionDict(dictionary)
-        content.precompute_compress(level=_LEVEL)
-        return zstandard.ZstdCompressor(_LEVEL, content).compress
+def _cost_with(dictionary: bytes) -> Callable[[bytes], int]:
+    """A function for the number of bytes that a window adds to a frame."""
+    content = zstandard.ZstdCompressionDict(dictionary)
+    content.precompute_compress(level=_LEVEL)
+    compress = zstandard.ZstdCompressor(_LEVEL, content).compress
+    empty = len(compress(_FILLER))
+    return lambda window: len(compress(_framed(window) + _FILLER)) - empty
 
 
 def _features(savings: Sequence[np.ndarray], threshold: int) -> np.ndarray:
@@ -186,20 +190,20 @@ class _Examples:
     """The training documents, with their words and windows as numbers."""
 
     def __init__(self, texts: Sequence[str], labels: Sequence[int]):
-        numbers: dict[bytes, int] = {}
+        numbers: dict[bytes, int] = defaultdict(count().__next__)
         distinct: dict[tuple, np.ndarray] = {}
         for text, label in zip(texts, labels):
             if words := _words(text):
+                numbered = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
                 # Near copies mostly agree in their two lowest shingles.
-                shingles = np.unique(run_hashes(word_hashes(words), min(5, len(words))))
-                numbered = [numbers.setdefault(word, len(numbers)) for word in words]
-                distinct.setdefault((label, *shingles[:2]), np.array(numbered, np.int32))
+                shingles = run_hashes(mix(numbered.astype(np.uint64)), min(5, len(words)))
+                distinct.setdefault((label, *tally(shingles)[0][:2]), numbered)
         self.words, self.texts = list(numbers), list(distinct.values())
         self.toxic = np.array([key[0] for key in distinct], bool)
         both = np.array([*self.words, *map(_stem, self.words)], object)
         codes, self._windows = pd.factorize(both)
         stems = codes[len(self.words) :].astype(np.int32)
-        self._sets = [np.union1d(text, stems[text]) for text in self.texts]
+        self._sets = [tally(np.concatenate([text, stems[text]]))[0] for text in self.texts]
 
     def dictionaries(self, used: np.ndarray) -> tuple[bytes, bytes]:
         """The toxic and the ordinary dictionary, trained on the documents that ``used`` marks."""
@@ -259,7 +263,7 @@ def _fit(texts: Sequence[str], labels: Sequence[int], stands_for: np.ndarray) ->
     savings = [np.zeros(0, np.uint8)] * len(toxic)
     for fold in np.unique(folds):
         rows = np.flatnonzero(folds == fold)
-        needed = np.unique(np.concatenate([examples.texts[row] for row in rows]))
+        needed, _ = tally(np.concatenate([examples.texts[row] for row in rows]))
         saved = np.zeros(len(examples.words), np.uint8)
         meter = _Meter(*examples.dictionaries(folds != fold))
         (saved[needed],) = meter.savings([[examples.words[number] for number in needed]])
