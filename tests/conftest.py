@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from wikilake.operators.chunks import CHUNK_ROWS_SETTING
+from wikilake.operators.keyed import BROADCAST_KEYS_SETTING
 from wikilake.operators.ordered import SLICE_ROWS_SETTING
 from wikilake.session import build_session
 
@@ -40,6 +41,7 @@ def strained(spark: SparkSession) -> SparkSession:
     settings = {
         SLICE_ROWS_SETTING: "2",
         CHUNK_ROWS_SETTING: "6",
+        BROADCAST_KEYS_SETTING: "0",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import plan
 from wikilake.catalog import all_queries
 from wikilake.operators.keyed import attach
 from wikilake.sources.archive import PAGES, Archive
@@ -32,12 +31,6 @@ def folder(data_root):
     return str(data_root / "sf0.001")
 
 
-def plan(result, mode="formatted"):
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain(mode)
-    return printed.getvalue()
-
-
 @pytest.mark.parametrize("name", WITHOUT_TEXTS)
 def test_queries_on_metadata_read_no_texts_and_form_no_pairs(spark, folder, name):
     steps = plan(QUERIES[name](spark, folder))
