@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from wikilake.llm.batches import WordCache, map_texts, per_worker, text_of
+from wikilake.llm.batches import map_texts, per_worker, utf8_of
 from wikilake.llm.tokenizing import ID_TYPE, split_packed
+from wikilake.llm.words import WordCache, Words
 
-# How byte-level vocabularies cut a text into words, and the characters that are white space there.
+# How byte-level vocabularies cut a text into words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_SPACE = "\t-\r \x85\xa0  -     　"
-# No word has white space after anything else, so these stretches are encoded independently.
-_STRETCH = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# What that pattern makes of the usual case: Latin letters, then perhaps some marks.
+_SIMPLE_STRETCH = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,:;!?]*)")
+# The bytes with which white space can start in UTF-8.
+_SPACE_STARTS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 # The bytes that stand for themselves in a vocabulary file. The others are numbered from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -54,7 +56,7 @@ class ByteBpe:
         """
         encoder = self._encoder
         return map_texts(
-            docs, [text_of("text")], lambda texts: [encoder().encode(texts)], "ids BINARY", keep
+            docs, [utf8_of("text")], lambda texts: [encoder().encode(texts)], "ids BINARY", keep
         )
 
     def decode(self, rows: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -78,6 +80,7 @@ def _read_vocabulary(definition: dict) -> tuple[list[bytes], np.ndarray, dict[st
         or definition["normalizer"]
         or any(model.get(option) for option in options)
         or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
+        or not all(re.fullmatch(r"[<\[]\S+", token["content"]) for token in added)
     ):
         raise ValueError("only plain byte-level BPE vocabularies are supported")
 
@@ -123,23 +126,33 @@ class _Encoder:
         self._special = {name: np.array(id_, ID_TYPE).tobytes() for name, id_ in special.items()}
         longest_first = map(re.escape, sorted(special, key=len, reverse=True))
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        # Regex engines disagree on the letters of recent Unicode versions; the vocabulary's decides.
+        # Regex engines disagree on the letters of recent Unicode versions, so this is the library's.
         self._splitter = Split(Regex(_WORD_PATTERN), "isolated")
+        self._opens_word = np.ones(256, bool)
+        self._opens_word[[*_SPACE_STARTS, *(name.encode()[0] for name in special)]] = False
         self._stretches = WordCache(self._encode_stretches)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return self._stretches.join([_STRETCH.findall(text) for text in texts])
-
-    def _encode_stretches(self, stretches: list[str]) -> list[bytes]:
-        split = [self._words(stretch) for stretch in stretches]
-        words = list(set(chain.from_iterable(split)) - self._special.keys())
-        ids = dict(zip(words, self._merge([word.encode() for word in words]))) | self._special
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        return self._stretches.join(Words(texts, self._locate_stretches))
+
+    def _locate_stretches(self, content: np.ndarray, origins: np.ndarray) -> tuple:
+        """Cut before each space that surely starts a word. Such stretches encode independently."""
+        is_cut = (content[:-1] == ord(" ")) & self._opens_word.take(content[1:])
+        is_cut[origins - 1] = is_cut[origins[:-1]] = True
+        cuts = np.flatnonzero(is_cut)
+        separators = np.searchsorted(cuts, origins[:-1] - 1)
+        return np.delete(cuts[:-1], separators), np.delete(cuts[1:], separators)
+
+    def _encode_stretches(self, stretches: list[bytes]) -> list[bytes]:
+        split = [self._words(stretch.decode()) for stretch in stretches]
+        words = list(set(chain.from_iterable(split)) - self._special.keys() - {""})
+        merged = self._merge([word.encode() for word in words])
+        ids = dict(zip(words, merged)) | self._special | {"": b""}
         return [b"".join(map(ids.__getitem__, parts)) for parts in split]
 
-    def _words(self, stretch: str) -> list[str]:
-        if stretch.isascii() and stretch.removeprefix(" ").isalpha():
-            if not self._special_pattern.search(stretch):
-                return [stretch]
+    def _words(self, stretch: str) -> Sequence[str]:
+        if simple := _SIMPLE_STRETCH.fullmatch(stretch):
+            return simple.groups()
         words = []
         for part in self._special_pattern.split(stretch):
             if part in self._special:

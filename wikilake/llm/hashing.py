@@ -1,11 +1,8 @@
-"""64-bit hashes of words and of runs of words, the same on every machine."""
+"""Arithmetic on arrays of 64-bit hashes, the same on every machine."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
 # The increment and the two multipliers of the SplitMix64 generator.
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -19,10 +16,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """One hash for every run of ``width`` consecutive word hashes."""
     count = max(len(words) - width + 1, 0)

@@ -18,8 +18,9 @@ from itertools import accumulate, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikilake.llm.batches import WordCache, map_texts, per_worker, text_of
+from wikilake.llm.batches import map_texts, per_worker, text_of
 from wikilake.llm.license_texts import standard_texts
+from wikilake.llm.words import WordCache, Words
 from wikilake.session import collect_small, local_frame, materialize
 
 # Spellings that mean the same in a licence, each with the one that stands for it.
@@ -63,7 +64,8 @@ _COPYRIGHT_LINE = re.compile(
     r"[^\w©]*?(?:copyright\W{0,3}(?:\(c\)|©|\d{4}|[\[<{]y)|\(c\) *\d{4}|©)", re.IGNORECASE
 )
 _RESERVATION = re.compile(r"all\s+rights\s+reserved", re.IGNORECASE)
-_LIST_MARKER = re.compile(r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]", re.IGNORECASE)
+# A number or letter that opens an item, perhaps behind a comment sign.
+_LIST_MARKER = re.compile(r"\W*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?!\S)", re.IGNORECASE)
 
 _OPENING_BYTES = 12
 _SPAN = "STRUCT<digest: BINARY, first_line: INT, last_line: INT>"
@@ -126,22 +128,22 @@ def _digest(form: bytes) -> bytes:
 
 
 def _canonical_word(word: str) -> bytes:
-    tokens = _TOKEN.findall(unicodedata.normalize("NFKC", word).casefold())
+    folded = unicodedata.normalize("NFKC", word).casefold().rstrip(".,")
+    if folded.isalpha():
+        return _EQUIVALENT_WORDS.get(folded, folded).encode()
+    tokens = _TOKEN.findall(folded)
     spelled = (_EQUIVALENT_WORDS.get(token, token).removesuffix(".0") for token in tokens)
     return "".join(spelled).encode()
 
 
-def _without_markers(lines: Iterable[str]) -> Iterator[list[str]]:
-    """The words of each line. A list marker opens a sentence, unlike the "2." of a wrapped one."""
+def _without_markers(lines: Iterable[str]) -> Iterator[bytes]:
+    """A list marker opens a sentence, unlike the "2." with which a wrapped one may end."""
     in_sentence = False
-    for words in map(str.split, lines):
-        if not in_sentence:
-            # A comment sign can stand before the marker.
-            at = int(len(words) > 1 and not _TOKEN.search(words[0]))
-            if words and _LIST_MARKER.fullmatch(words[at]):
-                del words[at]
-        in_sentence = bool(words) and words[-1][-1].isalnum() and words[-1] not in ("and", "or")
-        yield words
+    for line in map(str.rstrip, lines):
+        if not in_sentence and (marker := _LIST_MARKER.match(line)):
+            line = line[marker.end() :]
+        in_sentence = line[-1:].isalnum() and not line.endswith((" and", " or"))
+        yield line.encode()
 
 
 class _Scanner:
@@ -150,7 +152,7 @@ class _Scanner:
         for opening, size in shapes:
             self._sizes[opening].append(size)
         self._opening_lengths = {len(opening) for opening in self._sizes}
-        self._words = WordCache(lambda words: map(_canonical_word, words))
+        self._words = WordCache(lambda words: map(_canonical_word, map(bytes.decode, words)))
 
     def canonical_lines(self, texts: list[str]) -> Iterator[tuple[list[bytes], dict[int, str]]]:
         """For each text, the canonical form of every line, and its copyright lines by number."""
@@ -162,7 +164,7 @@ class _Scanner:
         for lines, numbers in zip(split, notices):
             for number in numbers:
                 lines[number - 1] = ""
-        words = [line for lines in split for line in _without_markers(lines)]
+        words = Words([line for lines in split for line in _without_markers(lines)])
         forms = iter(self._words.join(words))
         return zip((list(islice(forms, len(lines))) for lines in split), notices)
 

@@ -28,8 +28,9 @@ from xxhash import xxh3_128_digest
 
 from wikilake.llm import setsketch
 from wikilake.llm.batches import map_texts, named, utf8_of
-from wikilake.llm.hashing import run_hashes, tally, word_hashes
+from wikilake.llm.hashing import run_hashes, tally
 from wikilake.llm.layout import in_tiles
+from wikilake.llm.words import Words
 from wikilake.operators.components import linked_components
 from wikilake.operators.keyed import attach, broadcast_if_few, bulky
 from wikilake.session import materialize
@@ -60,9 +61,14 @@ class LinkRule:
     def band_width(self) -> int:
         return setsketch.band_width(self.threshold, self.miss_chance)
 
-    def hashed_shingles(self, text: bytes) -> np.ndarray:
-        words = word_hashes(text.lower().split())
-        return tally(run_hashes(words, min(self.shingle_words, len(words) or 1)))[0]
+    def hashed_shingles(self, texts: list[bytes]) -> list[np.ndarray]:
+        """For each text, the distinct hashes of its shingles."""
+        words = Words([text.lower() for text in texts])
+        runs = (
+            run_hashes(hashes, min(self.shingle_words, len(hashes) or 1))
+            for hashes in words.by_text(words.hashes)
+        )
+        return [tally(hashes)[0] for hashes in runs]
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
@@ -114,8 +120,9 @@ def sketch_documents(docs: DataFrame, rule: LinkRule) -> DataFrame:
     """Each ``doc_id`` with the size, a ``digest`` and the ``registers`` of its set of shingles."""
 
     def describe(texts: list[bytes]) -> list[list]:
-        sets = [rule.hashed_shingles(text) for text in texts]
-        parts = [np.array_split(each, len(each) // _SHINGLES_PER_SKETCH + 1) for each in sets]
+        sets = rule.hashed_shingles(texts)
+        size = _SHINGLES_PER_SKETCH
+        parts = [[each[at : at + size] for at in range(0, len(each) + 1, size)] for each in sets]
         sketched = iter(setsketch.sketch([part for each in parts for part in each]))
         registers = [reduce(setsketch.merge, (next(sketched) for _ in each)) for each in parts]
         return [
@@ -219,7 +226,7 @@ def _within_reach(members: DataFrame, texts: DataFrame, rule: LinkRule) -> DataF
     sets = map_texts(
         owners,
         ["text"],
-        lambda texts: [[rule.hashed_shingles(text).view(np.int64) for text in texts]],
+        lambda texts: [[hashes.view(np.int64) for hashes in rule.hashed_shingles(texts)]],
         "shingles ARRAY<BIGINT>",
         keep=["doc_id", "class"],
     )
@@ -266,7 +273,7 @@ def _spanning_links(tile: pa.Table, rule: LinkRule) -> pa.Table:
     is_high = tile["is_high"].to_numpy()
     registers, width = setsketch.from_bytes(tile["registers"].to_pylist()), rule.band_width()
     bands = registers[:, : setsketch.REGISTERS // width * width].reshape(len(ids), -1, width)
-    sets = [rule.hashed_shingles(text) for text in texts]
+    sets = rule.hashed_shingles(texts)
     edges = np.cumsum([0, *map(len, sets)])
     shingles = np.unique(np.concatenate(sets), return_inverse=True)[1]
 

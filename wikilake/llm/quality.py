@@ -9,21 +9,21 @@ and below a minimum length a histogram is not judged.
 
 from __future__ import annotations
 
-import string
 import unicodedata
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from operator import itemgetter
+from itertools import compress, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikilake.llm.batches import map_texts, named, per_worker, slices, utf8_of
-from wikilake.llm.hashing import run_hashes, word_hashes
+from wikilake.llm.hashing import STEP, run_hashes, tally
+from wikilake.llm.words import Words, plain_words
 from wikilake.schemas import arrow_schema
 from wikilake.session import collect_small, materialize
 
@@ -34,7 +34,8 @@ _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 3
 
 _SHARE_STEPS = 1000
-_COUNTED_WORDS = 500_000
+# A task adds up its counts whenever this many rows of them have gathered.
+_HELD_COUNTS = 300_000
 _COUNTS = "lang STRING, word STRING, class INT, share INT, count BIGINT"
 _VERDICT = """
     n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,
@@ -53,9 +54,9 @@ class QualityRules:
     # Fewer characters or words than these make no histogram.
     min_histogram_chars: int = 200
     min_histogram_words: int = 25
-    # A reference has this many common words: the most frequent ones among the short words.
+    # A reference has this many common words: the most frequent ones of at most so many bytes.
     common_words: int = 16
-    common_word_chars: int = 5
+    common_word_bytes: int = 6
     # A language needs this many documents that pass the base rules to have a reference.
     min_reference_docs: int = 10
 
@@ -129,7 +130,7 @@ def judge_quality(
     plain = {lang: vars(reference) for lang, reference in references.items()}
     judge = per_worker(docs.sparkSession, partial(_Judge, rules), plain)
     inputs = [utf8_of("text"), _language(docs)]
-    return map_texts(docs, inputs, lambda *rows: zip(*map(judge(), *rows)), _VERDICT, keep)
+    return map_texts(docs, inputs, lambda *columns: judge()(*columns), _VERDICT, keep)
 
 
 def drop_low_quality(
@@ -142,40 +143,42 @@ def drop_low_quality(
     return judged.where("kept").select("text", "others.*").select(*map(named, docs.columns))
 
 
-def jensen_shannon(first: np.ndarray, second: np.ndarray) -> float:
-    """The Jensen-Shannon distance of two distributions, from 0 for equal to 1 for disjoint ones."""
-    both = np.array([first, second])
-    used = both > 0
-    ratios = both[used] / np.broadcast_to(both.mean(axis=0), both.shape)[used]
-    return float(np.sqrt(np.clip(both[used] @ np.log2(ratios) / 2, 0, 1)))
+def jensen_shannon(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The distance of distributions along the last axis, from 0 if equal to 1 if disjoint."""
+    both = np.array(np.broadcast_arrays(first, second), float)
+    ratios = np.divide(both, both.mean(axis=0), out=np.ones_like(both), where=both > 0)
+    return np.sqrt(np.clip((both * np.log2(ratios)).sum(axis=-1).mean(axis=0), 0, 1))
 
 
 def _language(docs: DataFrame) -> Column:
     return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
 
 
-def _shares(counts: Sequence[float]) -> np.ndarray:
+def _shares(counts: Sequence) -> np.ndarray:
     counts = np.asarray(counts, float)
-    return counts / (counts.sum() or 1)
+    return counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    windows = run_hashes(word_hashes(words), _REPEAT_WINDOW)
-    ordered = np.sort(windows)
-    repeats = ordered[1:][ordered[1:] == ordered[:-1]]
-    if not len(repeats):
-        return 0
-    is_repeat = repeats.take(np.searchsorted(repeats, windows), mode="clip") == windows
-    return int(np.count_nonzero(np.convolve(is_repeat, np.ones(_REPEAT_WINDOW, bool))))
+def _repeated_words(words: Words) -> np.ndarray:
+    """For each text, the number of its words that lie in a window which it has twice."""
+    windows = run_hashes(words.hashes, _REPEAT_WINDOW)
+    owners = words.owners[: len(windows)]
+    inside = np.flatnonzero(owners == words.owners[_REPEAT_WINDOW - 1 :])
+    keys = (windows + owners.astype(np.uint64) * STEP)[inside]
+    distinct, counts = tally(keys)
+    firsts = inside[pd.Series(keys).isin(distinct[counts > 1]).to_numpy()]
+    is_covered = np.zeros(len(words.owners), bool)
+    is_covered[firsts[:, None] + np.arange(_REPEAT_WINDOW)] = True
+    return words.sums(is_covered)
 
 
-def _fails_base(rules: QualityRules, n_words: int, n_repeated: int) -> bool:
-    return n_words < rules.min_words or 100 * n_repeated > rules.max_repeat_percent * n_words
+def _fails_base(rules: QualityRules, n_words: np.ndarray, n_repeated: np.ndarray) -> np.ndarray:
+    return (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_percent * n_words)
 
 
-def _plain_words(text: str) -> list[bytes]:
-    """The words in lower case and without ASCII punctuation."""
-    return text.lower().encode().translate(None, string.punctuation.encode()).split()
+def _repeated_lines(text: bytes) -> int:
+    lines = [line for line in text.split(b"\n") if line and not line.isspace()]
+    return len(lines) - len(set(lines))
 
 
 class _Characters:
@@ -186,14 +189,16 @@ class _Characters:
     def __init__(self) -> None:
         self._classes = np.full(0x110000, self._UNKNOWN, np.uint8)
 
-    def histogram(self, text: str) -> np.ndarray:
-        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        counts = np.bincount(self._classes.take(points), minlength=self._UNKNOWN)
-        if len(counts) == self._UNKNOWN:
-            return counts
-        for character in set(text):
-            self._classes[ord(character)] = CHARACTER_CLASSES.index(self._class_of(character))
-        return self.histogram(text)
+    def histograms(self, texts: Sequence[str]) -> np.ndarray:
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+        classes = self._classes.take(points)
+        if len(unknown := np.unique(points[classes == self._UNKNOWN])):
+            names = (self._class_of(chr(point)) for point in unknown)
+            self._classes[unknown] = list(map(CHARACTER_CLASSES.index, names))
+            classes = self._classes.take(points)
+        spans = list(pairwise(np.cumsum([0, *map(len, texts)]).tolist()))
+        marks = (classes == number for number in range(self._UNKNOWN))
+        return np.array([[np.count_nonzero(mark[a:b]) for a, b in spans] for mark in marks]).T
 
     @staticmethod
     def _class_of(character: str) -> str:
@@ -212,31 +217,44 @@ def _count_slices(
     rules: QualityRules, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per language: how often each short word occurs, and each rounded share of each class."""
-    characters, words, shares = _Characters(), defaultdict(Counter), Counter()
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        rows = [(lang, None, *place, count) for (lang, *place), count in shares.items()]
-        for lang, counts in words.items():
-            rows.append((lang, "", None, None, counts.total()))
-            spelled = ((word.decode(), count) for word, count in counts.items())
-            short = (entry for entry in spelled if len(entry[0]) <= rules.common_word_chars)
-            rows.extend((lang, word, None, None, count) for word, count in short)
-        words.clear()
-        shares.clear()
-        if rows:
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+    characters, held = _Characters(), []
+
+    def added_up() -> list[pa.RecordBatch]:
+        counts = pa.concat_tables([schema.empty_table(), *held], promote_options="permissive")
+        sums = counts.group_by(schema.names[:-1], use_threads=False).aggregate([("count", "sum")])
+        return sums.rename_columns(schema.names).cast(schema).to_batches()
 
     for batch in slices(batches, "text"):
-        for content, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-            split = content.split()
-            if not _fails_base(rules, len(split), _repeated_words(split)):
-                text = content.decode()
-                words[lang].update(_plain_words(text))
-                rounded = np.rint(_SHARE_STEPS * _shares(characters.histogram(text))).astype(int)
-                shares.update((lang, *place) for place in enumerate(rounded.tolist()))
-        if len(shares) + sum(map(len, words.values())) > _COUNTED_WORDS:
-            yield from flush()
-    yield from flush()
+        contents = batch["text"].to_pylist()
+        words = Words(contents)
+        passes = ~_fails_base(rules, np.diff(words.bounds), _repeated_words(words))
+        if texts := [content.decode() for content in compress(contents, passes)]:
+            langs = batch["lang"].filter(passes)
+            held += _word_counts(plain_words(texts), langs, rules.common_word_bytes)
+            shares = np.rint(_SHARE_STEPS * _shares(characters.histograms(texts))).astype(int)
+            rows, classes = np.indices(shares.shape).reshape(2, -1)
+            found = {"lang": langs.take(rows), "class": classes, "share": shares.reshape(-1)}
+            held.append(pa.table(found | {"count": np.ones_like(rows)}))
+        if sum(map(len, held)) > _HELD_COUNTS:
+            yield from added_up()
+            held.clear()
+    yield from added_up()
+
+
+def _word_counts(words: Words, langs: pa.Array, max_bytes: int) -> list[pa.Table]:
+    """The uses of each short word by language, and as those of '' the number of all words."""
+    short = np.flatnonzero(words.lengths <= max_bytes)
+    lang_numbers = langs.dictionary_encode().indices.to_numpy().astype(np.uint64)
+    numbers, distinct = pd.factorize(words.hashes[short] + lang_numbers[words.owners[short]] * STEP)
+    places = np.empty(len(distinct), int)
+    places[numbers] = short
+    uses = {
+        "lang": langs.take(words.owners[places]),
+        "word": pa.array(words.spelled(places), pa.string()),
+        "count": np.bincount(numbers),
+    }
+    totals = {"lang": langs, "word": pa.repeat("", len(langs)), "count": np.diff(words.bounds)}
+    return [pa.table(uses), pa.table(totals)]
 
 
 class _Judge:
@@ -246,42 +264,54 @@ class _Judge:
     def __init__(self, rules: QualityRules, references: Mapping[str, dict]):
         self._rules, self._characters = rules, _Characters()
         self._references = {lang: Reference(**references[lang]) for lang in sorted(references)}
-
-    def __call__(self, content: bytes, lang: str | None) -> tuple:
-        rules, text, words = self._rules, content.decode(), content.split()
-        lines = [line for line in content.split(b"\n") if line and not line.isspace()]
-        n_repeated = _repeated_words(words)
-        counts = (
-            len(words),
-            len(text) - (len(content) - sum(map(len, words))),
-            len(content) - len(content.translate(None, _SYMBOLS.encode())),
-            len(lines) - len(set(lines)),
+        listed = Words([" ".join(it.words).encode() for it in self._references.values()])
+        numbers, hashes = pd.factorize(listed.hashes)
+        self._common_words, self._columns = pd.Index(hashes), listed.by_text(numbers + 1)
+
+    def __call__(self, contents: list[bytes], langs: list[str | None]) -> list:
+        words, texts = Words(contents), [content.decode() for content in contents]
+        n_words, n_repeated = np.diff(words.bounds), _repeated_words(words)
+        base_failed = _fails_base(self._rules, n_words, n_repeated)
+        excess, *distances = self._divergence(texts, np.array(langs, object))
+        return [
+            n_words,
+            words.sums(words.lengths) - [len(a) - len(b) for a, b in zip(contents, texts)],
+            [len(content) - len(content.translate(None, _SYMBOLS.encode())) for content in contents],
+            list(map(_repeated_lines, contents)),
             n_repeated,
-        )
-        base_failed = _fails_base(rules, len(words), n_repeated)
-
-        chars, plain = self._characters.histogram(text), Counter(_plain_words(text))
-        compare, own = partial(self._compare, chars, plain), self._references.get(lang)
-        if not own or (found := compare(own))[0] > 1:
-            compared = map(compare, self._references.values())
-            found = min(compared, key=itemgetter(0), default=(0, None, None))
-        excess, *distances = found
-        return *counts, base_failed, bool(excess <= 1) and not base_failed, *distances
-
-    def _compare(self, chars: np.ndarray, words: Counter, reference: Reference) -> tuple:
-        """The greater ratio of a distance to its limit, and the two distances."""
-        rules = self._rules
-        common = [words.get(word.encode(), 0) for word in reference.words]
-        uses = np.array([*common, words.total() - sum(common)])
-        excess, distances = 0.0, []
-        for counts, expected, least, limit in (
-            (chars, reference.char_shares, rules.min_histogram_chars, rules.max_char_distance),
-            (uses, reference.word_shares, rules.min_histogram_words, rules.max_word_distance),
-        ):
-            size, distance = int(counts.sum()), None
-            if size >= max(least, 1):
-                distance = jensen_shannon(counts / size, expected)
-                widened = (limit**2 + self._CHANCE * (len(counts) - 1) / size) ** 0.5
-                excess = max(excess, distance / widened)
-            distances.append(distance)
-        return excess, *distances
+            base_failed,
+            (excess <= 1) & ~base_failed,
+            *map(np.ma.masked_invalid, distances),
+        ]
+
+    def _divergence(self, texts: list[str], langs: np.ndarray) -> np.ndarray:
+        """Three rows: the greater ratio of a distance to its limit, and the two distances."""
+        rules, chars, words = self._rules, self._characters.histograms(texts), plain_words(texts)
+        width = len(self._common_words) + 1
+        cells = words.owners * width + self._common_words.get_indexer(words.hashes) + 1
+        uses = np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
+
+        chosen = np.full((3, len(texts)), [[0], [np.nan], [np.nan]])
+        chosen_rank = np.full(len(texts), np.inf)
+        for (lang, reference), columns in zip(self._references.items(), self._columns):
+            rest = uses.sum(axis=1) - uses[:, columns].sum(axis=1)
+            counts = np.column_stack([uses[:, columns], rest])
+            by_chars, char_excess = self._compare(
+                chars, reference.char_shares, rules.min_histogram_chars, rules.max_char_distance
+            )
+            by_words, word_excess = self._compare(
+                counts, reference.word_shares, rules.min_histogram_words, rules.max_word_distance
+            )
+            excess = np.maximum(char_excess, word_excess)
+            rank = np.where((langs == lang) & (excess <= 1), -1, excess)
+            chosen = np.where(rank < chosen_rank, [excess, by_chars, by_words], chosen)
+            chosen_rank = np.minimum(rank, chosen_rank)
+        return chosen
+
+    def _compare(self, counts: np.ndarray, expected: tuple, least: int, limit: float) -> tuple:
+        """Each histogram's distance, and its ratio to the limit; NaN and 0 if it is too small."""
+        sizes = counts.sum(axis=1)
+        distances = jensen_shannon(_shares(counts), np.array(expected))
+        distances[sizes < max(least, 1)] = np.nan
+        widened = np.sqrt(limit**2 + self._CHANCE * (len(expected) - 1) / np.maximum(sizes, 1))
+        return distances, np.nan_to_num(distances / widened)

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.llm.batches import map_texts, named, text_of
-from wikilake.llm.hashing import mix, run_hashes, tally, word_hashes
+from wikilake.llm.hashing import mix, run_hashes, tally
 from wikilake.llm.layout import in_tiles
+from wikilake.llm.words import Words
 from wikilake.operators.keyed import attach, broadcast_if_few
 from wikilake.session import materialize
 
@@ -27,9 +28,9 @@ BITS = 64
 
 # A term's length rides in the low bits of its hash, and counts up to this many bytes.
 _LONGEST_TERM = np.uint64(31)
-_TERMS_PER_VOTE = 2**14
-# Weights are rounded to whole numbers, whose sums do not depend on the order of adding.
+# Weights are whole numbers, and so few at a time add up exactly even in single precision.
 _WEIGHT_SCALE = 16
+_TERMS_PER_VOTE = 1024
 _LEADING_BLOCKS = 3
 _FINGERPRINTS_PER_BLOCK = 512
 
@@ -44,7 +45,12 @@ def fingerprint(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame
     """
 
     def fingerprints(texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(b"".join(map(_vote, texts)), "<i8")]
+        words = Words([text.lower().encode() for text in texts])
+        singles = _terms(words.hashes, words.lengths)
+        pairs = _terms(run_hashes(words.hashes, 2), words.lengths[:-1] + words.lengths[1:])
+        spans = pairwise(words.bounds.tolist())
+        terms = (np.concatenate([singles[a:b], pairs[a : max(a, b - 1)]]) for a, b in spans)
+        return [np.frombuffer(b"".join(map(_vote, terms)), "<i8")]
 
     return map_texts(docs, [text_of("text")], fingerprints, "fingerprint BIGINT", keep)
 
@@ -94,18 +100,19 @@ def with_neighbour_counts(rows: DataFrame, radius: int = 3) -> DataFrame:
     return attach(wrapped, counts, ["fingerprint"]).select("row.*", "n_near")
 
 
-def _vote(text: str) -> bytes:
-    words = text.lower().encode().split()
-    hashes, lengths = word_hashes(words), np.fromiter(map(len, words), np.uint64, len(words))
-    hashes = np.concatenate([hashes, run_hashes(hashes, 2)])
-    lengths = np.minimum(np.concatenate([lengths, lengths[:-1] + lengths[1:]]), _LONGEST_TERM)
-    terms, counts = tally(hashes & ~_LONGEST_TERM | lengths)
+def _terms(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return hashes & ~_LONGEST_TERM | np.minimum(lengths.astype(np.uint64), _LONGEST_TERM)
+
+
+def _vote(occurrences: np.ndarray) -> bytes:
+    terms, counts = tally(occurrences)
     weights = np.rint(_WEIGHT_SCALE * (1 + np.log(counts))) * (terms & _LONGEST_TERM)
     ballots = mix(terms).astype("<u8", copy=False).view(np.uint8).reshape(-1, BITS // 8)
     in_favour = np.zeros(BITS)
     for start in range(0, len(terms), _TERMS_PER_VOTE):
         part = slice(start, start + _TERMS_PER_VOTE)
-        in_favour += np.einsum("t,tb->b", weights[part], np.unpackbits(ballots[part], axis=1))
+        bits = np.unpackbits(ballots[part].reshape(-1)).reshape(-1, BITS)
+        in_favour += weights[part].astype(np.float32) @ bits.astype(np.float32)
     return np.packbits(in_favour > weights.sum() - in_favour).tobytes()
 
 

@@ -13,11 +13,9 @@ the score are calibrated on documents that the dictionaries in use have not seen
 
 from __future__ import annotations
 
-import string
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,12 +23,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikilake.llm.batches import WordCache, map_texts, named, per_worker, text_of
-from wikilake.llm.hashing import mix, run_hashes, tally
+from wikilake.llm.batches import map_texts, named, per_worker, text_of
+from wikilake.llm.hashing import run_hashes, tally
+from wikilake.llm.words import WordCache, Words, plain_words
 from wikilake.operators.keyed import stack
 from wikilake.session import materialize
 
-_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _STEM_CHARS = 5
 _PASSAGE_WORDS = 300
 
@@ -61,7 +59,7 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 8000, max_bytes: int = 2**26
+    docs: DataFrame, labels: DataFrame, max_docs: int = 8000, max_bytes: int = 2**25
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents to whose ``doc_id`` ``labels`` give ``toxic`` 0 or 1.
 
@@ -99,7 +97,7 @@ def score_toxicity(
     threshold, weights = model.threshold, np.array(model.weights)
 
     def score(texts: list[str]) -> list:
-        savings = meter().savings([_words(text) for text in texts])
+        savings = meter().savings(plain_words(texts))
         chances = _logistic((_features(savings, threshold) * weights).sum(axis=1))
         return [
             chances * [len(each) > 0 for each in savings],
@@ -124,10 +122,6 @@ def _within_budget(sample: DataFrame, max_bytes: int) -> DataFrame:
     return sample if fitting == len(sizes) else sample.where(F.col("draw") < sizes[fitting][0])
 
 
-def _words(text: str) -> list[bytes]:
-    return text.lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
-
-
 def _stem(word: bytes) -> bytes:
     """The first letters of a word, marked as such; a word of fewer is its own stem."""
     letters = word.decode()
@@ -146,11 +140,11 @@ class _Meter:
         self._stems = WordCache(self._measure)
         self._words = WordCache(self._measure_words)
 
-    def savings(self, texts: Sequence[Sequence[bytes]]) -> list[np.ndarray]:
-        return [np.frombuffer(saved, np.uint8) for saved in self._words.join(texts)]
+    def savings(self, words: Words) -> list[np.ndarray]:
+        return [np.frombuffer(saved, np.uint8) for saved in self._words.join(words)]
 
     def _measure_words(self, words: list[bytes]) -> Iterable[bytes]:
-        return map(max, self._measure(words), self._stems.join([[_stem(word)] for word in words]))
+        return map(max, self._measure(words), self._stems.join(Words(list(map(_stem, words)))))
 
     def _measure(self, windows: list[bytes]) -> Iterator[bytes]:
         for window in windows:
@@ -190,15 +184,17 @@ class _Examples:
     """The training documents, with their words and windows as numbers."""
 
     def __init__(self, texts: Sequence[str], labels: Sequence[int]):
-        numbers: dict[bytes, int] = defaultdict(count().__next__)
+        words = plain_words(texts)
+        numbers, hashes = pd.factorize(words.hashes)
+        places = np.empty(len(hashes), int)
+        places[numbers] = np.arange(len(numbers))
         distinct: dict[tuple, np.ndarray] = {}
-        for text, label in zip(texts, labels):
-            if words := _words(text):
-                numbered = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
+        for text, label in zip(words.by_text(numbers.astype(np.int32)), labels):
+            if len(text):
                 # Near copies mostly agree in their two lowest shingles.
-                shingles = run_hashes(mix(numbered.astype(np.uint64)), min(5, len(words)))
-                distinct.setdefault((label, *tally(shingles)[0][:2]), numbered)
-        self.words, self.texts = list(numbers), list(distinct.values())
+                shingles, _ = tally(run_hashes(hashes[text], min(5, len(text))))
+                distinct.setdefault((label, *shingles[:2]), text)
+        self.words, self.texts = words.spelled(places), list(distinct.values())
         self.toxic = np.array([key[0] for key in distinct], bool)
         both = np.array([*self.words, *map(_stem, self.words)], object)
         codes, self._windows = pd.factorize(both)
@@ -266,7 +262,8 @@ def _fit(texts: Sequence[str], labels: Sequence[int], stands_for: np.ndarray) ->
         needed, _ = tally(np.concatenate([examples.texts[row] for row in rows]))
         saved = np.zeros(len(examples.words), np.uint8)
         meter = _Meter(*examples.dictionaries(folds != fold))
-        (saved[needed],) = meter.savings([[examples.words[number] for number in needed]])
+        spelled = b" ".join(examples.words[number] for number in needed)
+        (saved[needed],) = meter.savings(Words([spelled]))
         for row in rows:
             savings[row] = saved[examples.texts[row]]
 
