@@ -1,4 +1,4 @@
-"""Markup, template calls, expansion, link rank and search, against brute force and by hand."""
+"""Markup, template calls, link rank and search, against brute force and by hand."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import frame, page, rows
-from wikilake.content.expansion import expand_templates
 from wikilake.content.graph import page_rank
 from wikilake.content.parameters import call_parameters, split_calls
 from wikilake.content.search import SearchIndex
@@ -85,50 +84,6 @@ def test_parameters_come_from_the_closed_calls_of_current_articles(spark):
     ]
 
 
-TEMPLATES = {
-    "Template:Greet": "Hello {{{1|world}}}{{{mark|}}}<noinclude> (documentation)</noinclude>",
-    "Template:Outer": "<{{greet|{{{who}}}|mark=!}}>",
-    "Template:Alias": "#REDIRECT [[Template:Greet]]",
-    "Template:Only": "no <onlyinclude>yes</onlyinclude> no",
-    "Template:Loop": "again {{Loop}}",
-    "Template:Pick": "{{Colour {{{1}}}}}",
-    "Template:Colour red": "#f00",
-    "Template:Size": "{{#switch: {{{1}}} | s | xs = small | #default = other}}",
-}
-EXPANSIONS = {
-    "no calls": "no calls",
-    "{{Greet}}, {{greet|[[A|b]]}}": "Hello world, Hello [[A|b]]",
-    "{{Outer| who = {{Only}} }}": "<Hello yes!>",
-    "{{Outer}}": "<Hello {{{who}}}!>",
-    "{{Alias|you}}": "Hello you",
-    "{{Pick|red}}": "#f00",
-    "{{Size|s}} {{Size|l}}": "small other",
-    "{{#if: | a | b}}{{#ifeq: x | x | c | d}}{{!}}": "bc|",
-    "{{Loop}}": "again {{Loop}}",
-    "{{Absent|x}}": "[[Template:Absent]]",
-    "{{#invoke:Module|main}} {{unclosed": "{{#invoke:Module|main}} {{unclosed",
-}
-
-
-def test_templates_expand_as_on_the_wiki(spark):
-    style = page(99, "Style", "{{Greet}}", content_model="css")
-    expanded = expand_templates(wiki(spark, TEMPLATES | {text: text for text in EXPANSIONS}, style))
-    found = {row.title: row for row in expanded.collect()}
-    assert {text: found[text].text for text in EXPANSIONS} == EXPANSIONS
-    assert found["Style"].text == "{{Greet}}"
-    assert found["{{Absent|x}}"].missing_templates == ["Template:Absent"]
-    assert (found["{{Loop}}"].expanded_calls, found["{{Loop}}"].skipped_calls) == (1, 1)
-    assert expanded.count() == len(TEMPLATES) + len(EXPANSIONS) + 1
-
-
-def test_templates_that_multiply_without_end_are_left_as_calls(spark):
-    texts = {f"Template:L{level}": f"{{{{L{level + 1}}}}}" * 9 for level in range(20)}
-    texts |= {"Template:L20": "ha", "A": "{{L0}} the end"}
-    found = expand_templates(wiki(spark, texts), max_included=10_000).where("title = 'A'").first()
-    assert found.text.startswith("haha") and found.text.endswith("{{L1}} the end")
-    assert found.skipped_calls > 0
-
-
 def test_link_rank_equals_plain_power_iteration(spark):
     dice, count = Random(1), 40
     links = {node: dice.choices(range(count + 5), k=dice.randrange(5)) for node in range(count)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikilake.content import expansion, graph, hierarchies, links, parameters
+from wikilake.content import graph, hierarchies, links, parameters
 from wikilake.content.search import SearchIndex
 from wikilake.session import new_folder, write_table
 from wikilake.sources.tables import Tables
@@ -97,15 +97,6 @@ def template_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return parameters.call_parameters(Tables(spark, data_dir)["archive_pages"])
 
 
-def template_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived page with its templates expanded.
-
-    The texts can then be read without the wiki. Each row counts the calls that had to stay as
-    written and names the missing templates.
-    """
-    return expansion.expand_templates(Tables(spark, data_dir)["archive_pages"])
-
-
 def archive_search(
     spark: SparkSession, data_dir: str, query: str = "river tower winter"
 ) -> DataFrame:
