@@ -8,8 +8,10 @@ it with ``numpy.frombuffer(ids, "<u4")``.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterable, Sequence
-from itertools import batched, pairwise
+from itertools import batched, chain, compress, pairwise
+from operator import not_
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wikilake.llm.batches import WordCache, map_texts, per_worker, utf8_of
+from wikilake.llm.batches import map_texts, per_worker, utf8_of
+from wikilake.llm.words import WordCache, Words, between_spaces
 
 ID_TYPE = np.dtype("<u4")
 
@@ -49,7 +52,6 @@ _WORDWISE_SETTINGS = {
         ],
     },
 }
-_CLOSING_MARKS = b".,:;!?)\"#$%&*"
 _WORDS_PER_CALL = 256
 
 
@@ -101,10 +103,10 @@ def _build_encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    added = [token["content"] for token in settings["added_tokens"]]
+    added = settings["added_tokens"]
     if (
         all(settings[name] == value for name, value in _WORDWISE_SETTINGS.items())
-        and all(token == f"<|{token[2:-2]}|>" and token[2:-2].isalpha() for token in added)
+        and all(re.fullmatch(r"<\|[a-z]+\|>", token["content"]) for token in added)
         and (word_end := settings["model"].get("end_of_word_suffix"))
     ):
         return _WordwiseEncoder(tokenizer, word_end).encode
@@ -112,7 +114,7 @@ def _build_encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
 
 
 class _WordwiseEncoder:
-    """Asks the library only about words that are new, for tokenizers in which words are independent.
+    """Asks the library only about new words, for tokenizers in which words are independent.
 
     The ids equal those of the whole text, at about a tenth of the cost.
     """
@@ -125,24 +127,15 @@ class _WordwiseEncoder:
         self._words = WordCache(self._encode_words)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        return self._words.join([text.split() for text in texts])
+        return self._words.join(Words(list(map(_lower_early, texts)), _apart_from_stops))
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Words of letters are encoded in bulk; those in capitals or with marks share their ids."""
-        plain, variants, others = [], {}, []
-        for word in words:
-            stem = word.rstrip(_CLOSING_MARKS).lower()
-            if not stem.decode().isalpha():
-                others.append(word)
-            elif stem == word:
-                plain.append(word)
-            else:
-                variants[word] = (stem, word[len(stem) :])
-        ids = dict(zip(variants, self._words.join(list(variants.values()), make_room=False)))
-        ids.update(zip(others, _encode_each(self._tokenizer, others)))
-        for group in batched(plain, _WORDS_PER_CALL):
-            ids.update(zip(group, self._encode_together(group)))
-        return [ids[word] for word in words]
+        """Words of letters go to the library in bulk, since their ids show where each one ends."""
+        are_plain = list(map(str.isalpha, map(bytes.decode, words)))
+        groups = batched(compress(words, are_plain), _WORDS_PER_CALL)
+        plain = chain.from_iterable(map(self._encode_together, groups))
+        others = iter(_encode_each(self._tokenizer, compress(words, map(not_, are_plain))))
+        return [next(plain if is_plain else others) for is_plain in are_plain]
 
     def _encode_together(self, words: Sequence[bytes]) -> list[bytes]:
         (packed,) = _encode_each(self._tokenizer, [b" ".join(words)])
@@ -151,3 +144,18 @@ class _WordwiseEncoder:
         if len(ends) != len(words):
             return _encode_each(self._tokenizer, words)
         return split_packed(ids, ends)
+
+
+def _lower_early(text: bytes) -> bytes:
+    """Lower A-Z ahead of the tokenizer, unless a combining accent or a special token may mind."""
+    may_mind = b"\xcc" in text or b"\xcd" in text or b"<" in text and b"<|" in text
+    return text if may_mind else text.lower()
+
+
+def _apart_from_stops(content: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words, with a comma or full stop after a last letter a-z as a word of its own."""
+    starts, ends = between_spaces(content, origins)
+    last, before = content[ends - 1], content[ends - 2]
+    is_cut = ((last == ord(",")) | (last == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
+    cut = np.flatnonzero(is_cut)
+    return np.insert(starts, cut + 1, ends[cut] - 1), np.insert(ends, cut, ends[cut] - 1)
