@@ -16,6 +16,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from statistics import median_low
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -43,6 +45,7 @@ _ORDINARY_WINDOWS = 15_000
 _FOLDS = 4
 # The candidate thresholds: the percentage of a window's bytes that the toxic dictionary saves.
 _THRESHOLDS = range(20, 85, 5)
+_LOSS_MARGIN = 2.0
 # A telling window is in mostly toxic documents, and chance explains that with odds below e^-6.
 _LEAST_TOXIC_SHARE = 0.6
 _LEAST_EVIDENCE = 6.0
@@ -165,13 +168,14 @@ def _cost_with(dictionary: bytes) -> Callable[[bytes], int]:
 
 
 def _features(savings: Sequence[np.ndarray], threshold: int) -> np.ndarray:
-    """For each text: a constant, the hits in its densest passage, and their share of its words."""
+    """For each text: a constant, the hits in its densest passage, and its hits per passage."""
     features = np.zeros((len(savings), 3))
     features[:, 0] = 1
     for row, saved in zip(features, savings):
         if len(hits := np.flatnonzero(saved >= threshold)):
             densest = (np.searchsorted(hits, hits + _PASSAGE_WORDS) - np.arange(len(hits))).max()
-            per_passage = _PASSAGE_WORDS * len(hits) / len(saved)
+            # A lone hit means less in a longer text, but a cluster does not.
+            per_passage = max(_PASSAGE_WORDS * len(hits) / len(saved), densest - 1)
             row[1:] = densest / (densest + 1), per_passage / (per_passage + 1)
     return features
 
@@ -180,6 +184,13 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
+class _Uses(NamedTuple):
+    """The windows of a document, weighted by the logarithm of how often it has them."""
+
+    windows: np.ndarray
+    weights: np.ndarray
+
+
 class _Examples:
     """The training documents, with their words and windows as numbers."""
 
@@ -199,18 +210,21 @@ class _Examples:
         both = np.array([*self.words, *map(_stem, self.words)], object)
         codes, self._windows = pd.factorize(both)
         stems = codes[len(self.words) :].astype(np.int32)
-        self._sets = [tally(np.concatenate([text, stems[text]]))[0] for text in self.texts]
+        self._uses = []
+        for text in self.texts:
+            windows, counts = tally(np.concatenate([text, stems[text][stems[text] != text]]))
+            self._uses.append(_Uses(windows, 1 + np.log(counts, dtype=np.float32)))
 
     def dictionaries(self, used: np.ndarray) -> tuple[bytes, bytes]:
         """The toxic and the ordinary dictionary, trained on the documents that ``used`` marks."""
         toxic, ordinary = (
-            [self._sets[row] for row in np.flatnonzero(used & (self.toxic == label))]
+            [self._uses[row] for row in np.flatnonzero(used & (self.toxic == label))]
             for label in (True, False)
         )
-        in_toxic, in_ordinary = (
-            np.bincount(np.concatenate([np.zeros(0, int), *sets]), minlength=len(self._windows))
-            for sets in (toxic, ordinary)
-        )
+        in_toxic, in_ordinary = np.zeros((2, len(self._windows)))
+        for totals, documents in ((in_toxic, toxic), (in_ordinary, ordinary)):
+            for windows, weights in documents:
+                totals[windows] += weights
         base_rate = (len(toxic) + 1) / (len(toxic) + len(ordinary) + 2)
         telling = _telling_windows(toxic, in_toxic, in_ordinary, base_rate)
         in_ordinary[telling] = 0
@@ -223,9 +237,9 @@ class _Examples:
 
 
 def _telling_windows(
-    toxic: Sequence[np.ndarray], in_toxic: np.ndarray, in_ordinary: np.ndarray, base_rate: float
+    toxic: Sequence[_Uses], in_toxic: np.ndarray, in_ordinary: np.ndarray, base_rate: float
 ) -> np.ndarray:
-    """The windows that account for the toxic documents, each given as its set of windows.
+    """The windows that account for the toxic documents.
 
     Among very many windows, some are in toxic documents only by chance. But better candidates
     explain those documents too. So each document shares one credit among its candidates, by their
@@ -235,11 +249,15 @@ def _telling_windows(
     evidence = in_toxic * np.log(share / base_rate)
     evidence += in_ordinary * np.log((1 - share) / (1 - base_rate))
     evidence[(share < max(_LEAST_TOXIC_SHARE, base_rate)) | (evidence < _LEAST_EVIDENCE)] = 0
-    credits = np.zeros(len(evidence))
-    for windows in toxic:
+    credits, n_docs = np.zeros((2, len(evidence)))
+    for windows, _ in toxic:
         claims = evidence[windows] ** 2
         credits[windows] += claims / (claims.sum() or 1)
-    return np.flatnonzero((credits >= 1) | (evidence > np.log1p(len(evidence)) + _LEAST_EVIDENCE))
+        n_docs[windows] += 1
+    # Repeats within one document are no independent evidence.
+    independent = evidence * n_docs / np.maximum(in_toxic, 1)
+    is_certain = independent > np.log1p(len(evidence)) + _LEAST_EVIDENCE
+    return np.flatnonzero(is_certain | (credits >= 1) & (n_docs > 1))
 
 
 def _train_dictionary(windows: Sequence[bytes]) -> bytes:
@@ -269,7 +287,9 @@ def _fit(texts: Sequence[str], labels: Sequence[int], stands_for: np.ndarray) ->
 
     counts = (stands_for / stands_for.min())[toxic.astype(int)]
     fits = {t: _regress(_features(savings, t), toxic, counts) for t in _THRESHOLDS}
-    threshold = min(fits, key=lambda candidate: fits[candidate][0])
+    # Few examples fit many thresholds about equally well, and the middle one is the safest.
+    least_loss = min(loss for loss, _ in fits.values())
+    threshold = median_low(t for t, (loss, _) in fits.items() if loss <= least_loss + _LOSS_MARGIN)
     dictionaries = examples.dictionaries(np.ones(len(toxic), bool))
     return ToxicityModel(*dictionaries, threshold, tuple(fits[threshold][1].tolist()))
 
