@@ -21,12 +21,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikilake.llm.batches import map_texts, named, per_worker, text_of
-from wikilake.llm.hashing import run_hashes, tally
+from wikilake.llm.batches import map_texts, named, per_worker, slices, text_of
+from wikilake.llm.hashing import mix, run_hashes, tally
 from wikilake.llm.words import WordCache, Words, plain_words
 from wikilake.operators.keyed import stack
 from wikilake.session import materialize
@@ -42,6 +43,9 @@ _DICTIONARY_BYTES = 2**18
 _SEGMENT_BYTES = 2**12
 _ORDINARY_WINDOWS = 15_000
 
+_MODEL = """
+    toxic_dictionary BINARY, ordinary_dictionary BINARY, threshold BIGINT, weights ARRAY<DOUBLE>
+"""
 _FOLDS = 4
 # The candidate thresholds: the percentage of a window's bytes that the toxic dictionary saves.
 _THRESHOLDS = range(20, 85, 5)
@@ -64,7 +68,7 @@ class ToxicityModel:
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_docs: int = 8000, max_bytes: int = 2**25
 ) -> ToxicityModel:
-    """Learn from the ``text`` of the documents to whose ``doc_id`` ``labels`` give ``toxic`` 0 or 1.
+    """Learn from each ``text`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     The fit uses a random sample of at most ``max_docs`` documents and ``max_bytes`` of text, of
     which up to a quarter of the documents are toxic. Other labels and texts without words are
@@ -82,9 +86,15 @@ def train_toxicity(
     )
     texts = docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = materialize(texts.groupBy("draw", "toxic").agg(F.max("text").alias("text")))
-    sample = _within_budget(sample, max_bytes).toArrow().sort_by("draw")
     stands_for = [max(totals.get(label, 0) / max(quotas[label], 1), 1) for label in (0, 1)]
-    return _fit(sample["text"].to_pylist(), sample["toxic"].to_pylist(), np.array(stands_for))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _fit(_Examples(slices(batches, "text")), np.array(stands_for))
+        yield pa.RecordBatch.from_pylist([vars(model)])
+
+    in_one_task = _within_budget(sample, max_bytes).coalesce(1).sortWithinPartitions("draw")
+    *dictionaries, threshold, weights = in_one_task.mapInArrow(fit, _MODEL).collect()[0]
+    return ToxicityModel(*map(bytes, dictionaries), threshold, tuple(weights))
 
 
 def score_toxicity(
@@ -194,18 +204,17 @@ class _Uses(NamedTuple):
 class _Examples:
     """The training documents, with their words and windows as numbers."""
 
-    def __init__(self, texts: Sequence[str], labels: Sequence[int]):
-        words = plain_words(texts)
-        numbers, hashes = pd.factorize(words.hashes)
-        places = np.empty(len(hashes), int)
-        places[numbers] = np.arange(len(numbers))
-        distinct: dict[tuple, np.ndarray] = {}
-        for text, label in zip(words.by_text(numbers.astype(np.int32)), labels):
-            if len(text):
-                # Near copies mostly agree in their two lowest shingles.
-                shingles, _ = tally(run_hashes(hashes[text], min(5, len(text))))
-                distinct.setdefault((label, *shingles[:2]), text)
-        self.words, self.texts = words.spelled(places), list(distinct.values())
+    def __init__(self, batches: Iterable[pa.RecordBatch]):
+        self.words: list[bytes] = []
+        numbers, distinct = WordCache(self._number), {}
+        for batch in batches:
+            texts = numbers.join(plain_words(batch["text"].to_pylist()))
+            for packed, label in zip(texts, batch["toxic"].to_pylist()):
+                if len(text := np.frombuffer(packed, "<i4")):
+                    # Near copies mostly agree in their two lowest shingles.
+                    shingles, _ = tally(run_hashes(mix(text.astype(np.uint64)), min(5, len(text))))
+                    distinct.setdefault((label, *shingles[:2]), text)
+        self.texts = list(distinct.values())
         self.toxic = np.array([key[0] for key in distinct], bool)
         both = np.array([*self.words, *map(_stem, self.words)], object)
         codes, self._windows = pd.factorize(both)
@@ -215,6 +224,11 @@ class _Examples:
             windows, counts = tally(np.concatenate([text, stems[text][stems[text] != text]]))
             self._uses.append(_Uses(windows, 1 + np.log(counts, dtype=np.float32)))
 
+    def _number(self, words: list[bytes]) -> Iterator[bytes]:
+        for word in words:
+            yield len(self.words).to_bytes(4, "little")
+            self.words.append(word)
+
     def dictionaries(self, used: np.ndarray) -> tuple[bytes, bytes]:
         """The toxic and the ordinary dictionary, trained on the documents that ``used`` marks."""
         toxic, ordinary = (
@@ -270,8 +284,7 @@ def _train_dictionary(windows: Sequence[bytes]) -> bytes:
     return trained.as_bytes()
 
 
-def _fit(texts: Sequence[str], labels: Sequence[int], stands_for: np.ndarray) -> ToxicityModel:
-    examples = _Examples(texts, labels)
+def _fit(examples: _Examples, stands_for: np.ndarray) -> ToxicityModel:
     toxic = examples.toxic
     folds = np.argsort(np.argsort(toxic, kind="stable")) % _FOLDS
     savings = [np.zeros(0, np.uint8)] * len(toxic)
