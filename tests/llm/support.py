@@ -26,7 +26,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "One  TWO\tthree\n\nfour",
-    "naïve É ß İ ǅ ﬁ é \N{COMBINING ACUTE ACCENT}x 𠮟 😀 \x00 \x1c\x85\xa0 \N{IDEOGRAPHIC SPACE} ΟΔΟΣ. 日本語",
+    "naïve É ß İ ǅ ﬁ J\N{COMBINING CARON} \N{COMBINING ACUTE ACCENT}x 𠮟 😀 \x00 \x1c\x85\xa0 "
+    "\N{IDEOGRAPHIC SPACE} ΟΔΟΣ. 日本語",
     "it's we'll 'd 1234 3.14 a--b (c)!!  <|endoftext|>  <|ENDOFTEXT|>x<|startoftext|>",
     "x" * 70_000,
 ]

@@ -37,7 +37,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         {"type": "text", "text": "😀 <image>?"},
         {"type": "audio", "uri": "purr.wav", "seconds": 1.5},
     ]
-    answer = [{"text": "See"}, {"type": "document", "uri": "cats.pdf", "pages": 2}, {"text": "p. 1"}]
+    answer = [{"text": "See"}, {"type": "document", "uri": "cats.pdf", "pages": 2}]
+    answer.append({"text": "p. 1"})
     turns = [
         {"conv_id": 1, "turn": 1, "role": "assistant", "parts": answer},
         {"conv_id": 1, "turn": 0, "role": "user", "parts": asked},
@@ -59,7 +60,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 
 def test_null_unknown_and_senseless_parts_have_defaults(spark):
     parts = [None, {"type": "image", "width": -4}, {"type": "audio", "seconds": float("nan")}]
-    turns = [{"turn": 0, "parts": [*parts, {"type": "video"}]}, {"turn": 1}, {"turn": 2, "parts": []}]
+    parts.append({"type": "video"})
+    turns = [{"turn": 0, "parts": parts}, {"turn": 1}, {"turn": 2, "parts": []}]
     (row,) = chat.format_conversations(local_frame(spark, turns, TYPED_TURNS)).collect()
     assert row.text.startswith("<turn><body>\n<image>\n<audio>\n<document></turn>\n")
     assert ([it.n_tokens for it in row.attachments], row.n_turns) == ([1, 25, 256], 3)

@@ -56,8 +56,11 @@ def test_broken_utf8_is_mended_before_python_sees_it(spark):
     assert rows(seen) == [("a\N{REPLACEMENT CHARACTER}b",)]
 
 
+PIECES = st.sampled_from([b"a", b"\0", b" ", b"\n", b"\x0e", b"b" * 7])
+
+
 @settings(max_examples=200, derandomize=True, database=None, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([b"a", b"\0", b" ", b"\n", b"\x0e", b"b" * 7])).map(b"".join)))
+@given(st.lists(st.lists(PIECES).map(b"".join)))
 def test_words_are_those_of_split_and_only_equal_ones_hash_alike(texts):
     found = words.Words(texts)
     spelled = [found.spelled(numbers) for numbers in found.by_text(np.arange(len(found.starts)))]

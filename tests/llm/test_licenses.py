@@ -37,7 +37,7 @@ CASES = {
     ),
     "wrapped version": ("Licensed under the GPL version\n2.", "GPL-2.0", ["GPL-2.0"]),
     "denied": ("This is not released under the MIT License.", None, []),
-    "reserved": ("© 2020 Ann Other. All rights reserved.", None, ["LicenseRef-All-Rights-Reserved"]),
+    "reserved": ("© 2020 A. Other. All rights reserved.", None, ["LicenseRef-All-Rights-Reserved"]),
 }
 
 

@@ -35,7 +35,7 @@ TEMPLATES = {
         <div class="h">We use cookies.</div></div>""",
     "table": """<table><tr><td>Home<td>About us<tr><td>{noise}<td><h2>{title}</h2>{body}
         <tr><td>All rights reserved</table>""",
-    "flat": "<p>Welcome to our site</p><p>Home | About</p><p>{title}</p>{body}<p>We use cookies.</p>",
+    "flat": "<p>Welcome to our site</p><p>Home | About</p><p>{title}</p>{body}<p>We use cookies.",
 }
 
 
@@ -112,7 +112,8 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
     table = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i, own in enumerate(ours):
         for j, other in enumerate(theirs):
-            table[i + 1][j + 1] = max(table[i][j] + (own == other), table[i][j + 1], table[i + 1][j])
+            skipping = max(table[i][j + 1], table[i + 1][j])
+            table[i + 1][j + 1] = max(table[i][j] + (own == other), skipping)
     positions, rest = common_subsequence(ours, theirs), iter(theirs)
     assert positions == sorted(set(positions)) and len(positions) == table[-1][-1]
     assert all(ours[position] in rest for position in positions)

@@ -46,7 +46,8 @@ def test_counts_on_odd_texts_and_at_the_limits(spark, references):
     docs = documents(spark, [*texts, texts[-1] + " a"])
     judged = judge_quality(docs, references)
     assert_counts_match_sql(judged, docs)
-    assert [row[1] for row in rows(judged, "doc_id", "base_failed")][-4:] == [True, False, False, True]
+    failed = [row[1] for row in rows(judged, "doc_id", "base_failed")]
+    assert failed[-4:] == [True, False, False, True]
 
 
 def test_junk_that_passes_the_base_rules_diverges_and_prose_does_not(spark, references):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import shutil
 from itertools import accumulate
-from pathlib import Path
 from random import Random
 
 import pytest
@@ -34,7 +33,8 @@ def library_ids(name, texts):
 @pytest.fixture(scope="module")
 def texts(sample_docs):
     dice = Random(1)
-    pieces = [*"aaeSÉßİ日1٣.,!'<| \n\t\xa0\x1c\N{COMBINING ACUTE ACCENT}", "  ", "the", "'ll", "<|endoftext|>", "😀"]
+    pieces = [*"aaeSÉßİ日1٣.,!'<| \n\t\xa0\x1c\N{COMBINING ACUTE ACCENT}😀"]
+    pieces += ["  ", "the", "'ll", "<|endoftext|>"]
     points = [point for point in range(0, 0x33000, 7) if not 0xD800 <= point < 0xE000]
     return [
         *ODD_TEXTS,
@@ -95,19 +95,21 @@ def test_odd_and_repeated_rows_are_stored_in_order(spark, tokenizer, tmp_path):
     files = TokenFiles(spark, str(tmp_path / "my tokens")).write(docs, tokenizer, end_id=70_000)
     expected = [[*ids, 70_000] for ids in library_ids(WORD_TOKENIZER, [r["text"] for r in content])]
     starts = accumulate(map(len, expected), initial=0)
-    found = [(start, id_, unpack(ids)) for start, id_, ids in rows(files.read(), "start", "doc_id", "ids")]
+    read = rows(files.read(), "start", "doc_id", "ids")
+    found = [(start, doc_id, unpack(ids)) for start, doc_id, ids in read]
     assert found == list(zip(starts, (row["doc_id"] for row in content), expected))
 
 
 def test_one_document_is_read_without_the_others(spark, stored, sample_docs):
     files, wanted = TokenFiles(spark, str(stored)), F.col("doc_id").isin(3, 5, 777)
-    expected = library_ids(WORD_TOKENIZER, dict(rows(sample_docs.where(wanted), "doc_id", "text")).values())
+    texts = [text for _, text in rows(sample_docs.where(wanted), "doc_id", "text")]
+    expected = library_ids(WORD_TOKENIZER, texts)
     assert [unpack(ids)[:-1] for _, _, ids in rows(files.read(wanted))] == expected
     places = rows(files.index(), "file", "offset", "doc_id")
     assert [doc_id for _, _, doc_id in places] == list(range(sample_docs.count()))
 
 
-def test_the_dictionary_makes_short_documents_smaller(spark, stored, tokenizer, sample_docs, tmp_path):
+def test_the_dictionary_shrinks_short_documents(spark, stored, tokenizer, sample_docs, tmp_path):
     def short_bytes(files):
         return files.index().where("n_tokens < 300").agg(F.sum("size")).first()[0]
 
@@ -118,7 +120,7 @@ def test_the_dictionary_makes_short_documents_smaller(spark, stored, tokenizer,
 def test_a_foreign_dictionary_a_damaged_frame_and_a_used_folder_are_errors(
     spark, stored, tokenizer, tmp_path
 ):
-    folder = Path(shutil.copytree(stored, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc")))
+    folder = shutil.copytree(stored, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc"))
     files = TokenFiles(spark, str(folder))
     with pytest.raises(FileExistsError):
         files.write(documents(spark, ["a"]), tokenizer)

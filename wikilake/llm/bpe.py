@@ -126,7 +126,7 @@ class _Encoder:
         self._special = {name: np.array(id_, ID_TYPE).tobytes() for name, id_ in special.items()}
         longest_first = map(re.escape, sorted(special, key=len, reverse=True))
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        # Regex engines disagree on the letters of recent Unicode versions, so this is the library's.
+        # Regex engines disagree on the letters of recent Unicode, so this one is the library's.
         self._splitter = Split(Regex(_WORD_PATTERN), "isolated")
         self._opens_word = np.ones(256, bool)
         self._opens_word[[*_SPACE_STARTS, *(name.encode()[0] for name in special)]] = False

@@ -199,7 +199,7 @@ def _render(turns: DataFrame, visitor: PartVisitor, trained_role: str) -> DataFr
     starts = F.aggregate(
         "parts",
         F.array(F.length("head").cast("long")),
-        lambda found, part: F.array_append(found, F.element_at(found, -1) + F.length(part.text) + 1),
+        lambda at, part: F.array_append(at, F.element_at(at, -1) + F.length(part.text) + 1),
     )
     located = visited.withColumn("starts", once(starts)).withColumn(
         "parts", F.transform("parts", lambda part, at: part.withField("start", F.get("starts", at)))

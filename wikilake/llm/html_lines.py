@@ -82,7 +82,8 @@ class Page:
 def parse_page(html: str) -> Page:
     """Read any text as HTML. References are decoded, and white space in a line is one space."""
     reader = _Reader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")))
+    html = html.removeprefix("\N{BYTE ORDER MARK}")
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     return reader.page
 

@@ -169,7 +169,7 @@ class _Scanner:
         return zip((list(islice(forms, len(lines))) for lines in split), notices)
 
     def scan(self, texts: list[str]) -> Iterator[tuple[bytes, list[tuple]]]:
-        """For each text, its digest and those of its runs of lines with a known opening and size."""
+        """Each text's digest, and those of its runs of lines with a known opening and size."""
         for lines, notices in self.canonical_lines(texts):
             form = b"".join(lines)
             filled = [number for number, line in enumerate(lines, 1) if line]

@@ -51,7 +51,7 @@ class _Visit(NamedTuple):
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and the article's ``text``, one block to a line, from each row's ``html``.
+    """``page_id``, ``url`` and the article's ``text``, a block to a line, from each row's ``html``.
 
     ``neighbour_id`` is the page that it was differenced with, and ``n_shared_lines`` the length of
     their alignment. That page is the one before or after it on its host whose path starts most

@@ -245,7 +245,8 @@ def _links_in_tiles(members: DataFrame, details: DataFrame, rule: LinkRule) -> D
     edges = attach(members, firsts, ["bucket"]).select(F.col("doc_id").alias("source"), "target")
     families = linked_components(edges.distinct()).toDF("doc_id", "family")
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-    docs = materialize(members.select("doc_id", "class", weight).distinct().join(families, "doc_id"))
+    docs = members.select("doc_id", "class", weight).distinct()
+    docs = materialize(docs.join(families, "doc_id"))
 
     # The blocks of a family's heaviest class need not meet each other, and are numbered last.
     classes = docs.groupBy("family", "class").agg(F.sum("weight").alias("weight"))

@@ -26,7 +26,7 @@ from wikilake.session import collect_small, local_frame, materialize
 
 
 class Run(NamedTuple):
-    """Consecutive pieces of one length that go, ``per_sequence`` each, into consecutive sequences."""
+    """Consecutive pieces of one length that go, ``per_sequence`` each, to consecutive sequences."""
 
     length: int
     first_rank: int
@@ -57,7 +57,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
     is an error. Its other columns stay, unless they bear one of the two new names. Pieces of equal
-    length are placed in an order that depends only on their ids, and repeated rows each get a place.
+    length are placed in an order that depends only on their ids. Repeated rows each get a place.
     """
     spark = pieces.sparkSession
     own = [named(name) for name in pieces.drop("sequence_id", "offset").columns]

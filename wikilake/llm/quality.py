@@ -276,7 +276,7 @@ class _Judge:
         return [
             n_words,
             words.sums(words.lengths) - [len(a) - len(b) for a, b in zip(contents, texts)],
-            [len(content) - len(content.translate(None, _SYMBOLS.encode())) for content in contents],
+            [len(text) - len(text.translate(None, _SYMBOLS.encode())) for text in contents],
             list(map(_repeated_lines, contents)),
             n_repeated,
             base_failed,

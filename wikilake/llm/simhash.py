@@ -130,7 +130,7 @@ def _leading_bits(value: Column, blocks: Sequence[tuple[int, int]]) -> Column:
 
 
 def _partners(copies: DataFrame, radius: int) -> DataFrame:
-    """Lists of near ``partners``, in which each partner of a ``fingerprint`` occurs exactly once."""
+    """Lists of near ``partners``, in which each partner of a ``fingerprint`` occurs once."""
     if not 0 <= radius <= BITS - _LEADING_BLOCKS:
         raise ValueError(f"the radius must lie between 0 and {BITS - _LEADING_BLOCKS}")
     n_blocks = radius + _LEADING_BLOCKS

@@ -1,6 +1,6 @@
 """Token ids on disk, compressed document by document with one shared zstandard dictionary.
 
-A short document alone hardly compresses, and a long compressed stream must be unpacked to reach one.
+A short document alone hardly compresses, and one in a long compressed stream is slow to reach.
 With a dictionary trained on id arrays, every document is a small frame that one read fetches::
 
     dictionary.zstd   the dictionary
@@ -108,7 +108,7 @@ class TokenFiles:
         return located.drop("shard_start", "start_in_shard")
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """``doc_id``, ``start`` and packed ``ids`` of the documents whose index rows pass ``where``.
+        """``doc_id``, ``start`` and packed ``ids`` of the documents whose index row fits ``where``.
 
         Only their frames are read. A damaged frame or a foreign dictionary fails the job.
         """

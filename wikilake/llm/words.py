@@ -39,7 +39,8 @@ class Words:
     def __init__(self, texts: Sequence[bytes], locate: Callable | None = None):
         self.content = b" ".join([b"", *texts, b" " * _KEY_BYTES])
         origins = np.cumsum([1, *(len(text) + 1 for text in texts)])
-        self.starts, self.ends = (locate or between_spaces)(np.frombuffer(self.content, "u1"), origins)
+        content = np.frombuffer(self.content, np.uint8)
+        self.starts, self.ends = (locate or between_spaces)(content, origins)
         self.bounds = np.searchsorted(self.starts, origins)
 
     @cached_property
@@ -119,7 +120,8 @@ class WordCache:
 
     def _clear(self) -> None:
         # Entry 0 stays unused, and marks a free slot.
-        self._slots, self._values, self._size = np.zeros(2 * _CACHED_WORDS, np.int32), bytearray(), 1
+        self._slots, self._size = np.zeros(2 * _CACHED_WORDS, np.int32), 1
+        self._values = bytearray()
 
     def _entries(self, words: Words, part: slice) -> np.ndarray:
         """The entry of each word of ``part``, made if need be."""
