@@ -29,7 +29,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic documents. The model learns from the corpus's labelled ones, kept so far or not."""
+    """Drop toxic documents. The model learns from the labelled ones, kept so far or not."""
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     model = train_toxicity(read_table(spark, sf_dir, "documents"), labels)
     return drop_toxic(spread(docs), model)
