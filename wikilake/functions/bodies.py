@@ -29,6 +29,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_unreadable",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    # By default the parser takes long texts and deep nesting for faults.
+    **dict.fromkeys(("maxStringLen", "maxNestingDepth", "maxNumLen"), str(2**31 - 1)),
 }
 
 
