@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 BROADCAST_KEYS_SETTING = "spark.wikilake.broadcastKeys"
 DEFAULT_BROADCAST_KEYS = 1_000_000
 
+_STRETCHES = 16
+
 
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
@@ -76,3 +78,22 @@ def span_of(rows: DataFrame, *columns: str) -> Column:
     for name, (low, high) in zip(columns, bounds):
         within &= F.col(name).between(F.lit(low), F.lit(high))
     return within
+
+
+def near_keys_of(rows: DataFrame, column: str) -> Column:
+    """A filter for a few stretches of a whole-number ``column`` that hold its values in ``rows``.
+
+    On a table that is sorted by that column, it skips the files between the stretches.
+    """
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.shiftright(F.col(column), ((high - low) // _STRETCHES).bit_length())
+    ends = rows.groupBy(stretch).agg(F.min(column), F.max(column)).collect()
+    return F.expr(" OR ".join(f"{column} BETWEEN {first}L AND {last}L" for _, first, last in ends))
+
+
+def content_checksum(rows: DataFrame) -> tuple:
+    """Equal for tables that hold the same rows in any order. It takes one pass and moves no row."""
+    hashed = F.xxhash64(*(part for name in rows.columns for part in (name, F.isnull(name))))
+    return tuple(rows.agg(F.count("*"), F.sum(hashed.cast("decimal(20)"))).first())

@@ -15,6 +15,7 @@ class Files:
         self._jvm = spark._jvm
         self._folder = folder.rstrip("/")
         self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_own = False
 
     def _path(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
@@ -60,11 +61,22 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def make_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def discard(self) -> None:
+        """Remove the folder, which :meth:`make_new` must have created through this very object."""
+        if not self._is_own:
+            raise PermissionError(f"{self.uri()} was not created here")
+        self._system.delete(self._path(""), True)
+
+    def make_new(self) -> None:
+        """Create the folder, which must not exist."""
         if self.exists():
             raise FileExistsError(self.uri())
         self._system.mkdirs(self._path(""))
+        self._is_own = True
+
+    def make_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        self.make_new()
         self._system.deleteOnExit(self._path(""))
 
 
