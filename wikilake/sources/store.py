@@ -114,24 +114,26 @@ class Transaction(Version):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key, and return them as read back."""
         columns = table.columns
-        segment = self._write(table.base, rows.select(*columns), table.partition_by)
+        segment = self._write(table, table.base, rows.select(*columns))
         listed = self.segments.setdefault(table.base, [])
         listed.append(segment)
         if len(listed) > MAX_APPENDED_SEGMENTS:
             listed.sort(key=lambda name: self._store.files.size(f"{table.base}/{name}"))
             half = len(listed) // 2
             smaller = self._scan(table.base, table.ddl, listed[:half]).select(*columns)
-            listed[:half] = [self._write(table.base, smaller, table.partition_by)]
+            listed[:half] = [self._write(table, table.base, smaller)]
         return self._scan(table.base, table.ddl, [segment]).select(*columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, in its declared layout."""
-        rows = rows.select(*table.columns)
-        if table.sort_by:
-            rows = rows.repartitionByRange(*table.sort_by).sortWithinPartitions(*table.sort_by)
-        self.segments[table.base] = [self._write(table.base, rows, table.partition_by)]
+        """Make ``rows`` the whole table."""
+        self.segments[table.base] = [self._write(table, table.base, rows.select(*table.columns))]
         self.segments[table.changes] = []
 
+    def rebase_with(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
+        """Upsert a large share of a table by writing it anew. ``keys`` are those of ``rows``."""
+        untouched = self.read(table).join(keys, list(table.key), "left_anti")
+        self.replace(table, untouched.unionByName(rows.select(*table.columns)))
+
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert or overwrite rows by key, and return them as read back.
 
@@ -140,12 +142,12 @@ class Transaction(Version):
         """
         columns = table.columns
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-        segment = self._write(table.changes, rows.select(*columns, deleted.alias("deleted")))
+        segment = self._write(table, table.changes, rows.select(*columns, deleted.alias("deleted")))
         waiting = self.segments.setdefault(table.changes, [])
         waiting.append(segment)
         if len(waiting) > MAX_CHANGE_SEGMENTS and not self.rebase_if_due(table):
             merged = self._not_overwritten(table, self._changes(table, waiting)).drop("segment")
-            self.segments[table.changes] = [self._write(table.changes, merged)]
+            self.segments[table.changes] = [self._write(table, table.changes, merged)]
         return self._scan(table.changes, table.ddl, [segment]).select(*columns)
 
     def rebase_if_due(self, table: Table) -> bool:
@@ -160,10 +162,16 @@ class Transaction(Version):
         files = self._store.files
         return sum(files.size(f"{folder}/{name}") for name in self.segments.get(folder, []))
 
-    def _write(self, folder: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+    def _write(self, table: Table, folder: str, rows: DataFrame) -> str:
+        """Write a segment in the table's layout, so that a lookup skips files in every segment."""
+        if table.sort_by:
+            rows = rows.repartitionByRange(*table.sort_by).sortWithinPartitions(*table.sort_by)
+        elif table.partition_by:
+            # A task then writes to few folders, and a large folder is still shared by many tasks.
+            rows = rows.hint("rebalance", *table.partition_by)
         # Names sort in write order, and the random part keeps clear of what a failed attempt left.
         segment = f"segment={self.number + 1:010d}-{next(self._writes):06d}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("compression", "zstd").partitionBy(*partition_by)
+        writer = rows.write.option("compression", "zstd").partitionBy(*table.partition_by)
         writer.parquet(f"{self._store.root}/{folder}/{segment}")
         return segment
 
