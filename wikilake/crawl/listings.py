@@ -2,7 +2,7 @@
 
 A *listing* is one pass over a namespace, named by ``(run_id, ns_ord)``. It arrives in *batches*,
 each with some *entries* and a cursor to the next batch. Order is kept in columns throughout, and
-all sequential rules work on batches, so entries are never sorted.
+all sequential rules work on the batches' keys and counts, so entries never pass through a window.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wikilake.crawl.runs import DEFAULT_LIMIT
 from wikilake.functions.bodies import LISTING_SHAPE, api_code, is_malformed, parse_body
 from wikilake.functions.columns import look_up, once
-from wikilake.operators.keyed import latest
+from wikilake.operators.keyed import bulky, latest
 from wikilake.operators.ordered import position, running_sum, scan
 from wikilake.session import collect_small, materialize
 
@@ -105,11 +105,12 @@ def cut_off(responses: DataFrame) -> DataFrame:
 
     Paging stops after the first batch that is bad, has no cursor or fills the limit; ``ending``
     says which, and is null on the batches before. The first batch is always read. ``kept`` counts
-    the batch's entries within the limit; a limit of 0 or less keeps the first batch whole.
+    the batch's entries within the limit; a limit of 0 or less keeps the first batch whole. The
+    entries themselves are left to :func:`with_entries`.
     """
     limit, count, before = F.col("page_limit"), F.col("entry_count"), F.col("entries_before")
     batches = scan(
-        decode_batches(responses),
+        decode_batches(responses).drop("entries"),
         LISTING,
         ["batch_no"],
         cuts_from=responses,
@@ -127,6 +128,14 @@ def cut_off(responses: DataFrame) -> DataFrame:
     )
 
 
+def with_entries(batches: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give the batches that have ``kept`` any entries their ``entries``, each batch in any task."""
+    bodies = responses.select(*BATCH, "body").dropDuplicates(BATCH)
+    entries = parse_body(F.col("body"), LISTING_SHAPE)["query"]["allpages"]
+    wanted = batches.where("kept > 0").join(bulky(bodies), BATCH)
+    return wanted.withColumn("entries", once(entries)).drop("body")
+
+
 def validate_listings(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """For every listing, configured or not: where paging stopped, why, and what it yields."""
     limited = responses.join(runs.select("run_id", "page_limit"), "run_id", "left")
@@ -155,7 +164,8 @@ def usable_batches(responses: DataFrame, runs: DataFrame) -> tuple[DataFrame, di
     A run fails when it reads a bad batch. That listing is left out whole, with all its later ones.
     """
     facts = [*BATCH, "namespace", "cause"]
-    read = materialize(cut_off(configured(responses, runs)).select(*facts, "kept", "entries"))
+    responses = configured(responses, runs)
+    read = materialize(cut_off(responses).select(*facts, "kept"))
     bad = latest(read.where("cause IS NOT NULL").select(*facts), ["run_id"], [-F.col("ns_ord")])
     first_bad = collect_small(bad, "failed runs")
     failed_at = look_up("run_id", {batch.run_id: batch.ns_ord for batch in first_bad}, "BIGINT")
@@ -163,7 +173,8 @@ def usable_batches(responses: DataFrame, runs: DataFrame) -> tuple[DataFrame, di
         batch.run_id: f"batch {batch.batch_no} of namespace {batch.namespace}: {batch.cause}"
         for batch in first_bad
     }
-    return read.where(failed_at.isNull() | (F.col("ns_ord") < failed_at)), failures
+    usable = read.where(failed_at.isNull() | (F.col("ns_ord") < failed_at))
+    return materialize(with_entries(usable, responses)), failures
 
 
 def kept_entries(batches: DataFrame) -> DataFrame:
@@ -174,7 +185,8 @@ def kept_entries(batches: DataFrame) -> DataFrame:
 def numbered_entries(batches: DataFrame) -> DataFrame:
     """The kept entries with ``seq``, their number within the run in listing order, from 1."""
     offset = running_sum(F.col("kept"), inclusive=False)
-    placed = scan(batches, ["run_id"], ["ns_ord", "batch_no"], offset=offset)
+    offsets = scan(batches.select(*BATCH, "kept"), ["run_id"], BATCH[1:], offset=offset)
+    placed = bulky(batches).join(offsets.drop("kept"), BATCH)
     return kept_entries(placed).withColumn("seq", F.col("offset") + F.col("pos") + 1)
 
 

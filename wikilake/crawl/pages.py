@@ -9,8 +9,9 @@ from wikilake.crawl.listings import ENTRY
 from wikilake.functions import bodies
 from wikilake.functions.columns import once
 from wikilake.functions.times import stamp
-from wikilake.operators.keyed import attach, bulky, latest
+from wikilake.operators.keyed import attach, broadcast_if_few, bulky, latest
 from wikilake.schemas import ARCHIVE_COLUMNS
+from wikilake.session import materialize
 
 REQUEST = ["run_id", "title"]
 OUTCOMES = ("ok", "transport", "decode", "no_revision")
@@ -86,18 +87,28 @@ def final_outcomes(responses: DataFrame) -> DataFrame:
     return final_responses(outcomes)
 
 
-def fetched_pages(entries: DataFrame, responses: DataFrame) -> DataFrame:
-    """The outcome and ``page`` of each final response that ``entries`` asked for.
+def wanted_responses(entries: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ``response_id`` of each final response that ``entries`` asked for. No body is read.
 
     ``listed`` counts the entries that did. The ``place`` and ``namespace`` are those of the last
-    of them, whose write would overwrite the others'. No other response is decoded.
+    of them, whose write would overwrite the others'.
     """
     asked = entries.select(*ENTRY, "namespace", "title")
     requests = latest(asked, REQUEST, ENTRY, listed=F.count("*"))
-    answers = responses.select(*REQUEST, "response_id", "status", "body", "error", "fetched_at")
-    answered = requests.join(bulky(final_responses(answers)), REQUEST)
+    finals = responses.groupBy(*REQUEST).agg(F.max("response_id").alias("response_id"))
     place = F.struct(*ENTRY).alias("place")
-    return decode_pages(answered).select(*_verdict(), "listed", place, "namespace", "page")
+    return requests.join(finals, REQUEST).select("response_id", "listed", place, "namespace")
+
+
+def fetched_pages(entries: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each of the :func:`wanted_responses` with its outcome and ``page``, as often as it is stored.
+
+    No other body is decoded, and none is moved unless very many are wanted.
+    """
+    wanted = broadcast_if_few(materialize(wanted_responses(entries, responses)))
+    answers = responses.select(*REQUEST, "response_id", "status", "body", "error", "fetched_at")
+    decoded = decode_pages(bulky(answers).join(wanted, "response_id"))
+    return decoded.select(*_verdict(), "listed", "place", "namespace", "page")
 
 
 def filed_page() -> list[str]:

@@ -79,7 +79,8 @@ def listing_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def namespace_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of each configured listing that fall within its run's page limit."""
-    read = listings.cut_off(_configured_responses(Tables(spark, data_dir)))
+    responses = _configured_responses(Tables(spark, data_dir))
+    read = listings.with_entries(listings.cut_off(responses), responses)
     return listings.kept_entries(read).select(*ENTRY, "namespace", "listed_page_id", "title")
 
 

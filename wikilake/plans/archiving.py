@@ -1,6 +1,6 @@
 """The main job: apply landed crawls to the archive, account for them, and publish on request.
 
-The listings and the answers of all pending runs are decoded in one pass, each body at most once.
+The listings and the answers of all pending runs are decoded together, and only those in use.
 The ledger and every commit are then worked out from the decoded columns that they need.
 """
 
@@ -21,7 +21,7 @@ from wikilake.plans.publishing import promise_publication, publish_promised
 from wikilake.session import collect_small, concurrently, local_frame, materialize
 from wikilake.sources.archive import PAGES, PROVENANCE, Archive
 from wikilake.sources.releases import Releases
-from wikilake.sources.store import Table
+from wikilake.sources.store import REBASE_SHARE, Table
 
 log = logging.getLogger(__name__)
 
@@ -137,7 +137,7 @@ def _account(
     turns = writers.select(F.posexplode(F.sort_array("runs")).alias("turn", "run"))
     counted = [
         crawl.batches.selectExpr("run_id", "kept AS entries"),
-        usable.selectExpr("run_id", "listed AS accepted"),
+        usable.selectExpr("run_id", "response_id", "listed AS accepted").distinct(),
         turns.selectExpr("run.run_id", "int(turn = 0) AS inserted", "int(turn > 0) AS updated"),
     ]
     names = ("entries", "accepted", "inserted", "updated")
@@ -165,6 +165,10 @@ def _account(
     return reports
 
 
+def _written_ids(fetched: DataFrame) -> DataFrame:
+    return fetched.where(pages.is_ok()).select("page.page_id").distinct()
+
+
 def _last_writes(fetched: DataFrame) -> DataFrame:
     """The archive row that each page is left with: its last write in listing order.
 
@@ -186,7 +190,11 @@ def _commit(
     fetched = of_runs(crawl.fetched, run_ids)
 
     def write_pages() -> None:
-        if any(report.inserted or report.updated for report in reports):
+        written = sum(report.inserted + report.updated for report in reports)
+        if rebase and written > REBASE_SHARE * reports[-1].archive_rows:
+            commit.rebase_with(PAGES, _last_writes(fetched), _written_ids(fetched))
+            return
+        if written:
             commit.upsert(PAGES, _last_writes(fetched))
         if rebase:
             commit.rebase_if_due(PAGES)
@@ -194,7 +202,7 @@ def _commit(
     def write_rejects() -> None:
         if any(report.rejected for report in reports):
             entries = listings.kept_entries(of_runs(crawl.batches, run_ids))
-            paired = pages.pair_entries(entries, fetched.drop("namespace"))
+            paired = pages.pair_entries(entries, fetched.drop("namespace", "page").distinct())
             commit.append(REJECTS, pages.rejected_entries(paired))
 
     def write_ledger() -> None:
