@@ -61,9 +61,12 @@ def publish_promised(archive: Archive, releases: Releases) -> str | None:
     if not promise:
         return None
     published = releases.asset(promise["tag"], promise["asset"]).version()
-    if published.notes.get("run_id") == promise["run_id"]:
-        return PUBLISHED
-    return publish_archive(archive, releases, **promise)
+    is_done = published.notes.get("run_id") == promise["run_id"]
+    outcome = PUBLISHED if is_done else publish_archive(archive, releases, **promise)
+    # Left standing, the promise would later overwrite a correction of the release.
+    with archive.transaction() as commit:
+        promise_publication(commit, None)
+    return outcome
 
 
 def adopt_snapshots(
