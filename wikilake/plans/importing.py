@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from wikilake.operators.keyed import latest
 from wikilake.schemas import TABLES
-from wikilake.session import concurrently, materialize, materialize_measured
+from wikilake.session import collect_small, concurrently, materialize, materialize_measured
 from wikilake.sources.archive import Archive
 from wikilake.sources.files import Files
+from wikilake.sources.releases import SqliteReleases
 from wikilake.sources.sqlite_reader import list_files, read_databases
 from wikilake.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
 IMPORTED_PAGES = Table("snapshot_pages", TABLES["snapshot_pages"], partition_by=("snapshot_id",))
-IMPORT_LOG = Table("import_log", "file STRING, snapshot_id BIGINT, pages BIGINT, problem STRING")
+IMPORT_LOG = Table(
+    "import_log", "file STRING, snapshot_id BIGINT, pages BIGINT, problem STRING, path STRING"
+)
+_PAGE = ["snapshot_id", "page_id"]
 
-# Finds the snapshot id in a file's path below the imported folder, as in "snapshot-104/a.zip".
+# Finds the snapshot id in a file's path, as in "snapshot-104/a.zip". The last match counts.
 SNAPSHOT_IN_PATH = r"snapshot(?:_id)?[-_=](-?\d+)"
 
 
@@ -40,18 +44,22 @@ def import_releases(
     """Import the files below ``folder`` that ``store`` lacks; return a log row for each one tried.
 
     A file is imported whole or not at all. One that is unreadable is logged with its ``problem``
-    and tried again next time. ``read_options`` go to :func:`read_databases`.
+    and tried again next time. A page is stored once per snapshot, under however many paths it
+    comes. In a folder of :class:`SqliteReleases`, only the files of complete releases count.
+    ``read_options`` go to :func:`read_databases`.
     """
     name = F.substr("path", F.lit(len(Files(store.spark, folder).uri()) + 2))
-    snapshot_id = F.regexp_extract(name, snapshot_pattern, 1).try_cast("long")
+    mentions = F.regexp_extract_all("path", F.lit(snapshot_pattern), 1)
+    snapshot_id = F.try_element_at(mentions, F.lit(-1)).try_cast("long")
+    published = SqliteReleases(store.spark, folder)
+    paths = published.paths() if published.names() else list_files(store.spark, folder)
 
     def named(paths: DataFrame) -> DataFrame:
         return paths.withColumns({"file": name, "snapshot_id": snapshot_id})
 
     with store.transaction() as commit:
         imported = commit.read(IMPORT_LOG).where(F.col("problem").isNull())
-        listed = named(list_files(store.spark, folder))
-        files = materialize(listed.join(imported, "file", "left_anti"))
+        files = materialize(named(paths).join(imported, "path", "left_anti"))
         rows, counted = materialize_measured(
             read_databases(files.dropna(), **read_options), unreadable=F.count("problem")
         )
@@ -65,11 +73,15 @@ def import_releases(
         is_sound = F.col("problem").isNull()
         # The limit drops nothing. It tells the planner how few of these rows there are.
         unreadable = rows.where(~is_sound).select("path").limit(counted["unreadable"])
-        whole = rows.join(unreadable, "path", "left_anti")
+        whole = named(rows.join(unreadable, "path", "left_anti"))
+        loaded = collect_small(files.select("snapshot_id").dropna().distinct(), "snapshots")
+        is_loaded = F.col("snapshot_id").isin([row.snapshot_id for row in loaded])
+        stored = commit.read(IMPORTED_PAGES).where(is_loaded)
+        new = latest(whole, _PAGE, ["retrieved_at", "path"]).join(stored, _PAGE, "left_anti")
         pages = F.zeroifnull(F.when(is_sound, F.col("pages")))
         _, report = concurrently(
             store.spark,
-            lambda: commit.append(IMPORTED_PAGES, named(whole)),
+            lambda: commit.append(IMPORTED_PAGES, new),
             lambda: commit.append(IMPORT_LOG, outcomes.withColumn("pages", pages)),
         )
     if counted["unreadable"]:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import time
+from collections import defaultdict
 from datetime import UTC, date, datetime
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikilake.operators.keyed import stack
-from wikilake.schemas import ARCHIVE
-from wikilake.session import empty_frame
+from wikilake.operators.keyed import content_checksum, stack
+from wikilake.schemas import ARCHIVE, ARCHIVE_COLUMNS, TABLES
+from wikilake.session import concurrently, empty_frame, local_frame
 from wikilake.sources.files import Files
-from wikilake.sources.store import Store, Table
+from wikilake.sources.sqlite_reader import read_shards, shard_paths
+from wikilake.sources.sqlite_writer import DEFAULT_SHARD_BYTES, export_shards
+from wikilake.sources.store import Store, Table, Transaction, Version
 
 # Default names: the tag is a UTC date, and the asset is named after the tag.
 TAG_FORMAT = "%Y.%m.%d"
@@ -20,6 +25,10 @@ ASSET_FORMAT = "archive-{tag}.zip"
 
 SNAPSHOT = Table("pages", ARCHIVE)
 
+# The note that names the folder of an asset's zip files; null for an asset in Parquet.
+_ZIPS = "zips"
+_IDS = ("run_id", "snapshot_id")
+
 
 class AssetExists(FileExistsError):
     """The tag already has an asset of this name, and it may not be overwritten."""
@@ -37,9 +46,11 @@ class Releases:
     """A folder ``tag=<tag>/asset=<asset>`` for each snapshot.
 
     Every asset commits by itself, so publishing or replacing one never touches another, and an
-    asset is visible only once it is complete.
+    asset is visible only once it is complete. This class publishes Parquet, and reads any asset.
     """
 
+    _COLUMNS = ("tag", "asset", "run_id", *ARCHIVE_COLUMNS)
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
@@ -59,8 +70,13 @@ class Releases:
         with self.asset(tag, asset).transaction() as commit:
             if commit.number and not overwrite:
                 raise AssetExists(f"release {tag} already has the asset {asset}")
-            commit.replace(SNAPSHOT, pages)
-            commit.notes["run_id"] = run_id
+            # A snapshot's id is the microsecond of its publication.
+            commit.notes.update({"run_id": run_id, "snapshot_id": time.time_ns() // 1000})
+            self._write(pages, commit, self.asset(tag, asset).root)
+
+    def _write(self, pages: DataFrame, commit: Transaction, folder: str) -> None:
+        commit.replace(SNAPSHOT, pages)
+        commit.notes[_ZIPS] = None
 
     def names(self) -> list[tuple[str, str]]:
         """The tag and asset of every complete snapshot."""
@@ -68,23 +84,95 @@ class Releases:
         found = (
             (unquote(tag.removeprefix("tag=")), unquote(asset.removeprefix("asset=")))
             for tag in files.names()
+            if tag.startswith("tag=")
             for asset in files.names(tag)
         )
         return [name for name in found if self.asset(*name).exists()]
 
     def read(self, tag: str, asset: str) -> DataFrame:
         """One snapshot's pages, after the columns ``tag``, ``asset`` and ``run_id``."""
+        return self._read(tag, asset).select(*self._COLUMNS)
+
+    def read_all(self) -> DataFrame:
+        """All snapshots as one table. A filter on tag or asset skips the others' files."""
+        return self._read_all().select(*self._COLUMNS)
+
+    def snapshot_pages(self) -> DataFrame:
+        """All snapshots in the shape of the table ``snapshot_pages``."""
+        return self._read_all().select("snapshot_id", *ARCHIVE_COLUMNS)
+
+    def release_assets(self) -> DataFrame:
+        """Their names, in the shape of the table ``release_assets``."""
+        listed = (
+            self._version(tag, asset).notes | {"tag": tag, "asset": asset}
+            for tag, asset in self.names()
+        )
+        assets = local_frame(self.spark, listed, TABLES["release_assets"])
+        return assets.withColumn("published_at", F.timestamp_micros("snapshot_id"))
+
+    def _version(self, tag: str, asset: str) -> Version:
         version = self.asset(tag, asset).version()
         if not version.number:
             raise FileNotFoundError(f"release {tag} has no asset {asset}")
-        run_id = F.lit(version.notes["run_id"]).cast("long").alias("run_id")
-        names = F.lit(tag).alias("tag"), F.lit(asset).alias("asset")
-        return version.read(SNAPSHOT).select(*names, run_id, "*")
+        return version
 
-    def read_all(self) -> DataFrame:
-        """All snapshots as one table. A filter on tag or asset skips the others' files."""
-        none = empty_frame(self.spark, f"tag STRING, asset STRING, run_id BIGINT, {ARCHIVE}")
-        return stack([none, *(self.read(*name) for name in self.names())])
+    def _zip_folder(self, tag: str, asset: str) -> str | None:
+        name = self._version(tag, asset).notes.get(_ZIPS)
+        return name and f"{self.asset(tag, asset).root}/{name}"
+
+    def _read(self, tag: str, asset: str) -> DataFrame:
+        version, zips = self._version(tag, asset), self._zip_folder(tag, asset)
+        pages = read_shards(self.spark, zips) if zips else version.read(SNAPSHOT)
+        ids = {name: F.lit(version.notes.get(name)).cast("long") for name in _IDS}
+        file = F.col("shard") if zips else F.lit(None).cast("string")
+        return pages.withColumns({"tag": F.lit(tag), "asset": F.lit(asset), "file": file, **ids})
+
+    def _read_all(self) -> DataFrame:
+        ddl = f"tag STRING, asset STRING, run_id BIGINT, snapshot_id BIGINT, file STRING, {ARCHIVE}"
+        return stack([empty_frame(self.spark, ddl), *(self._read(*name) for name in self.names())])
+
+
+class SqliteReleases(Releases):
+    """Publishes each asset as zip files that hold one SQLite database each, split by page id.
+
+    The files are read back and compared with the pages before the asset becomes visible. Rows that
+    are read have the name of their zip as ``file``. The files of a replaced release are removed if
+    this object wrote them; those of earlier runs are no longer listed, and left to their owner.
+    """
+
+    _COLUMNS = ("tag", "asset", "run_id", "file", *ARCHIVE_COLUMNS)
+
+    def __init__(self, spark: SparkSession, root: str, shard_bytes: int = DEFAULT_SHARD_BYTES):
+        super().__init__(spark, root)
+        self._shard_bytes = shard_bytes
+        self._written: dict[str, list[Files]] = defaultdict(list)
+
+    def publish(self, pages: DataFrame, tag: str, asset: str, *options, **named_options) -> None:
+        super().publish(pages, tag, asset, *options, **named_options)
+        written = self._written[self.asset(tag, asset).root]
+        while len(written) > 1:
+            written.pop(0).discard()
+
+    def paths(self) -> DataFrame:
+        """The ``path`` of every zip file of a complete release."""
+        folders = filter(None, (self._zip_folder(*name) for name in self.names()))
+        listed = (shard_paths(self.spark, folder) for folder in folders)
+        return stack([empty_frame(self.spark, "path STRING"), *listed])
+
+    def _write(self, pages: DataFrame, commit: Transaction, folder: str) -> None:
+        commit.notes[_ZIPS] = f"snapshot-{commit.notes['snapshot_id']}"
+        target = f"{folder}/{commit.notes[_ZIPS]}"
+        files = Files(self.spark, target)
+        files.make_new()
+        self._written[folder].append(files)
+        export_shards(pages, target, self._shard_bytes, zipped=True)
+        both = pages, read_shards(self.spark, target)
+        checks = (partial(content_checksum, rows.select(*ARCHIVE_COLUMNS)) for rows in both)
+        if len(set(concurrently(self.spark, *checks))) > 1:
+            raise OSError(f"the files in {target} differ from the pages that they were made from")
+
+
+FORMATS = {"parquet": Releases, "sqlite": SqliteReleases}
 
 
 def _escape(name: str) -> str:

@@ -1,7 +1,8 @@
 """Pages out of SQLite files, plain or zipped, read by many tasks at once.
 
 A small database is read by one task in memory. A large one is unpacked once to a shared mount,
-where many tasks then read a range of its page ids each.
+where many tasks then read a range of its page ids each. SQLite cannot open files in object stores
+or HDFS, so without a mount every database is read in memory, as far as SQLite allows that.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ DEFAULT_PART_BYTES = 512 * 2**20
 _PART = "unpacked STRING, first_page_id BIGINT, last_page_id BIGINT"
 _ALL_IDS = (-(2**63), 2**63 - 1)
 _ROWS_PER_FETCH = 512
-# Faults of a file's content. Those of the storage are left to fail the task, which is retried.
+# SQLite's largest allocation, and the files that it keeps beside a database that is in use.
+_MAX_IMAGE_BYTES = 2**31 - 2**10
+_LOG_SUFFIX, _LOG_INDEX_SUFFIX = "-wal", "-shm"
+# Faults of a file's content. Those of the storage or the setup are an OSError, and fail the task.
 _UNREADABLE = (
     sqlite3.Error,
     zipfile.BadZipFile,
@@ -46,16 +50,21 @@ _UNREADABLE = (
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every visible file at any depth below ``folder``."""
+    """The ``path`` of every visible file at any depth below ``folder``, but for SQLite's logs."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return found.select("path")
+    is_log = F.right("path", F.lit(len(_LOG_SUFFIX))).isin(_LOG_SUFFIX, _LOG_INDEX_SUFFIX)
+    return found.select("path").where(~is_log)
+
+
+def shard_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every shard that an export's manifest lists."""
+    manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/{MANIFEST_FOLDER}")
+    return manifest.select(F.concat(F.lit(f"{Files(spark, folder).uri()}/"), "shard").alias("path"))
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The pages of an export, each with its ``shard``. A damaged shard is an error."""
-    manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/{MANIFEST_FOLDER}")
-    path = F.concat(F.lit(f"{Files(spark, folder).uri()}/"), "shard")
-    rows = read_databases(manifest.select(path.alias("path")), strict=True)
+    rows = read_databases(shard_paths(spark, folder), strict=True)
     return rows.select(F.substring_index("path", "/", -1).alias("shard"), *ARCHIVE_COLUMNS)
 
 
@@ -70,7 +79,8 @@ def read_databases(
 
     Unless ``strict``, a file that cannot be read to its end gives a row with its ``problem``, and
     the caller should discard its other rows. A database of more than ``part_bytes`` is unpacked
-    below ``unpack_folder``, by default the shared folder, until the application ends.
+    below ``unpack_folder``, by default the shared folder, until the application ends. A database
+    with rows in its write-ahead log counts as unreadable, since it would be read without them.
     """
     spark = files.sparkSession
     scratch = Files(spark, f"{unpack_folder or shared_folder(spark)}/unpacked-{uuid.uuid4().hex}")
@@ -109,12 +119,17 @@ def _parts(
     file: dict, password: str | None, part_bytes: int, scratch: str
 ) -> Iterator[list[tuple]]:
     """Where to read each part of a database, and its range of page ids."""
+    system, path = locate_in_task(file["path"])
+    if system.get_file_info(path + _LOG_SUFFIX).size:
+        raise ValueError(f"{path} has a write-ahead log; run PRAGMA wal_checkpoint(TRUNCATE) on it")
     with _open_content(file["path"], password) as (content, size):
-        if size <= part_bytes:
+        is_mounted = scratch.startswith("file:")
+        if size <= _MAX_IMAGE_BYTES and (size <= part_bytes or not is_mounted):
             yield [(None, *_ALL_IDS)]
             return
-        if not scratch.startswith("file:"):
-            raise ValueError(f"a database of {size} bytes needs a mounted folder to be unpacked in")
+        if not is_mounted:
+            raise OSError(f"{path} has {size} bytes and needs a mounted folder to be unpacked in")
+        _require_shared(scratch.removeprefix("file:"))
         unpacked = f"{scratch.removeprefix('file:')}/{uuid.uuid5(uuid.NAMESPACE_URL, file['path'])}"
         draft = Path(f"{unpacked}.{uuid.uuid4().hex}")
         with draft.open("wb") as copy:
@@ -156,7 +171,13 @@ def _open_content(uri: str, password: str | None) -> Iterator[tuple[BinaryIO, in
             yield content, members[0].file_size
 
 
+def _require_shared(path: str) -> None:
+    if not Path(path).exists():
+        raise OSError(f"{path} is not on this executor; unpack in a folder that all of them mount")
+
+
 def _open_unpacked(path: str) -> sqlite3.Connection:
+    _require_shared(path)
     return _checked(sqlite3.connect(f"{Path(path).as_uri()}?immutable=1", uri=True))
 
 
