@@ -6,14 +6,27 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, batch, frame, page, page_body, response, rows, run_sql
+from tests.support import (
+    assert_same_rows,
+    batch,
+    frame,
+    page,
+    page_body,
+    response,
+    rows,
+    run_sql,
+    sha1,
+    write_file,
+)
+from wikilake.crawl.pages import decode_pages
 from wikilake.crawl.runs import CrawlRun, load_runs
 from wikilake.plans.archiving import LEDGER, REJECTS, archive_first_run, archive_runs
-from wikilake.sources.archive import Archive
+from wikilake.sources.archive import PAGES, Archive
 from wikilake.sources.files import Files
 from wikilake.sources.releases import Releases
 from wikilake.sources.tables import Tables
 from wikilake.specs import sql_spec
+from wikilake.streaming.responses import ArchiveRefresh
 
 BEFORE = [page(1, "Older", "newest text", rev_id=9), page(2, "Blank", "kept?"), page(3, "Reborn")]
 RUNS = [CrawlRun(1, [0, 4]), CrawlRun(2, [0, 4, 10]), CrawlRun(3), CrawlRun(4, page_limit=2)]
@@ -174,6 +187,37 @@ def test_a_publication_that_a_stop_prevented_is_made_up_for_first(spark, tmp_pat
     assert rows(releases.read_all().groupBy("tag", "run_id").count()) == [("first", 1, 6)]
 
 
+def test_a_corrected_release_survives_the_next_start(spark, tmp_path):
+    archive, releases = new_archive(spark, tmp_path), Releases(spark, tmp_path / "releases")
+    runs = [CrawlRun(1, publish=True, release_tag="v1", release_asset="wiki", overwrite=True)]
+    apply(archive, runs, releases=releases)
+    releases.publish(frame(spark, "archive_pages", [page(1, "Corrected")]), "v1", "wiki", True)
+    apply(archive, runs, releases=releases)
+    assert rows(releases.read_all(), "title") == [("Corrected",)]
+
+
+def test_a_run_that_rewrites_much_of_the_archive_writes_its_pages_once(archived):
+    assert archived.files.names(PAGES.changes) == []
+
+
+def test_very_long_and_very_deep_bodies_reach_the_archive(spark, tmp_path):
+    texts = {1: "x" * 21_000_000, 2: "deep"}
+    unknown = '{"unknown":' + "[" * 1200 + "9" * 2000 + "]" * 1200 + ","
+    bodies = [page_body(1, "A", texts[1]), unknown + page_body(2, "B", texts[2])[1:]]
+    answers = [response(number, title, bodies[number]) for number, title in enumerate("AB")]
+    write_file(tmp_path / "page_responses/0.parquet", "page_responses", answers)
+    responses = spark.read.parquet(str(tmp_path / "page_responses"))
+    listings = frame(spark, "listing_responses", [batch(0, "AB")])
+    assert rows(decode_pages(responses, with_text=False), "outcome") == [("ok",)] * 2
+
+    by_batch, by_stream = Archive(spark, tmp_path / "batch"), Archive(spark, tmp_path / "stream")
+    archive_first_run(by_batch, listings, responses)
+    ArchiveRefresh(by_stream, lambda: listings).start(str(tmp_path)).awaitTermination()
+    for archive in (by_batch, by_stream):
+        stored = rows(archive.pages().selectExpr("page_id", "sha1(text)"))
+        assert stored == [(page_id, sha1(text)) for page_id, text in texts.items()]
+
+
 def test_by_default_the_first_hundred_articles_of_the_first_run_are_archived(spark, tmp_path):
     titles = [f"Page {number}" for number in range(120)]
     batches = [batch(0, titles), batch(0, titles[::-1], ns_ord=1, namespace=4)]

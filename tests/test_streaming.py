@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import at, batch, edit, frame, page, page_body, response, rows, write_file
+from wikilake.operators.keyed import near_keys_of
 from wikilake.sources.archive import Archive
 from wikilake.sources.files import Files
 from wikilake.sources.store import Store
@@ -81,12 +83,49 @@ def test_a_crawl_that_arrives_late_does_not_overwrite_a_newer_one(spark, tmp_pat
         response(5, "C", page_body(3, "C")),
     ]
     for increment in (newer, older, older):
-        refreshed = deliver(ArchiveRefresh(archive, listings), increment)
+        refreshed = deliver(ArchiveRefresh(archive, lambda: listings), increment)
     assert rows(refreshed, "page_id", "text") == [(1, "run 2"), (2, "run 1"), (9, "untouched")]
-    set_aside = archive.read(ArchiveRefresh.SET_ASIDE)
+    set_aside = ArchiveRefresh(archive, lambda: listings).set_aside()
     assert rows(set_aside, "response_id", "reason") == [(4, "decode"), (5, "not_listed")]
 
 
+def test_a_crawl_that_is_listed_after_the_start_reaches_the_archive(spark, tmp_path, deliver):
+    listed = [batch(0, "A")]
+    archive = Archive(spark, tmp_path / "archive")
+    job = ArchiveRefresh(archive, lambda: frame(spark, "listing_responses", listed))
+    early = [response(1, "A", BODY), response(2, "B", page_body(2, "B"), run_id=2)]
+    assert rows(deliver(job, early * 2), "title") == [("A",)]
+
+    listed.append(batch(0, "C", run_id=3))
+    later = [response(3, "C", page_body(3, "C"), run_id=3)]
+    assert rows(deliver(job, later), "title") == [("A",), ("C",)]
+
+    listed.append(batch(0, "B", run_id=2))
+    assert rows(deliver(job), "title") == [("A",), ("B",), ("C",)]
+    assert rows(job.set_aside()) == []
+
+
+def test_a_backlog_is_worked_off_in_bounded_increments(store, tmp_path):
+    feed = tmp_path / "landing/page_revisions"
+    for number in range(3):
+        write_file(feed / f"{number}.parquet", "page_revisions", [edit(number)])
+    job = EditBursts(store)
+    job.start(str(feed.parent), max_bytes=1).awaitTermination()
+    assert (rows(job.result(), "edits"), store.version().number) == ([(3,)], 3)
+
+
+def test_the_state_of_a_few_pages_lies_in_a_small_share_of_the_files(spark, tmp_path, deliver):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    job = EditBursts(Store(session, tmp_path / "store"))
+    state = deliver(job, [edit(number, number) for number in range(4000)])
+    touched = frame(session, "page_revisions", [edit(1, 7), edit(2, 3990)])
+    assert rows(state.where(near_keys_of(touched, "page_id")), "page_id") == [(7,), (3990,)]
+    files = (pq.read_metadata(name.removeprefix("file://")) for name in state.inputFiles())
+    ranges = [file.row_group(0).column(0).statistics for file in files]
+    assert len(ranges) == 8 and sum(ids.min <= 7 or ids.max >= 3990 for ids in ranges) == 2
+
+
 def test_a_listing_waits_for_its_gaps_to_fill(store, deliver):
     def progress(*batches):
         return rows(deliver(ListingProgress(store), batches).drop("run_id", "ns_ord"))

@@ -1,4 +1,7 @@
-"""Jobs on the stream of edits, which tell the crawler what to fetch and when."""
+"""Jobs on the stream of edits, which tell the crawler what to fetch and when.
+
+Their state is sorted by page, and an increment reads only the files near the pages that it touches.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikilake.functions.times import floor_time, micros_between
-from wikilake.operators.keyed import attach, span_of, stack
+from wikilake.operators.keyed import attach, near_keys_of, span_of, stack
 from wikilake.session import concurrently
 from wikilake.sources.store import Store, Table, Transaction
 from wikilake.streaming.job import StreamingJob, append_unseen
@@ -14,6 +17,7 @@ from wikilake.streaming.job import StreamingJob, append_unseen
 # A page has gone quiet once more than this time passes without an edit.
 QUIET_SECONDS = 30 * 60
 
+_PAGE = ("page_id",)
 _EDIT = "rev_id BIGINT, page_id BIGINT, rev_time TIMESTAMP"
 
 
@@ -27,6 +31,7 @@ class EditBursts(StreamingJob):
         """page_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, edits BIGINT,
         last_rev_id BIGINT""",
         key=("page_id", "started_at"),
+        sort_by=("page_id", "ended_at"),
     )
 
     def prepare(self, feed: str, rows: DataFrame) -> DataFrame:
@@ -34,7 +39,12 @@ class EditBursts(StreamingJob):
 
     def apply(self, commit: Transaction, edits: DataFrame) -> None:
         new = append_unseen(commit, self.EDITS, edits, ["rev_id"], span_of(edits, "rev_id"))
-        commit.upsert(self.BURSTS, burst_changes(commit.read(self.BURSTS), new))
+        earliest = new.agg(F.min(F.unix_micros("rev_time"))).first()[0]
+        if earliest is not None:
+            reach = F.timestamp_micros(F.lit(earliest - QUIET_SECONDS * 10**6))
+            is_touched = near_keys_of(new, "page_id") & (F.col("ended_at") >= reach)
+            stored = commit.read(self.BURSTS).where(is_touched)
+            commit.upsert(self.BURSTS, burst_changes(stored, new))
 
     def result(self) -> DataFrame:
         return self.store.read(self.BURSTS)
@@ -83,13 +93,13 @@ class RecrawlQueue(StreamingJob):
     """The pages that have edits beyond the highest revision fetched so far."""
 
     feeds = ("page_revisions", "page_records")
-    HELD = Table("held", "page_id BIGINT, held_rev_id BIGINT", key=("page_id",))
-    PENDING = Table("pending", _EDIT, key=("rev_id",))
+    HELD = Table("held", "page_id BIGINT, held_rev_id BIGINT", key=_PAGE, sort_by=_PAGE)
+    PENDING = Table("pending", _EDIT, key=(*_PAGE, "rev_id"), sort_by=(*_PAGE, "rev_id"))
     QUEUE = Table(
         "queue",
         """page_id BIGINT, held_rev_id BIGINT, wanted_rev_id BIGINT, pending BIGINT,
         waiting_since TIMESTAMP""",
-        key=("page_id",),
+        key=_PAGE,
     )
 
     def __init__(self, store: Store, archived_pages: DataFrame):
@@ -105,15 +115,16 @@ class RecrawlQueue(StreamingJob):
 
     def apply(self, commit: Transaction, edits: DataFrame, records: DataFrame) -> None:
         activity = stack([records, edits.select("page_id")])
+        is_touched = near_keys_of(activity, "page_id")
         held = (
             activity.groupBy("page_id")
             .agg(F.max("fetched").alias("fetched"))
-            .join(commit.read(self.HELD), "page_id", "left")
+            .join(commit.read(self.HELD).where(is_touched), "page_id", "left")
             .withColumn("held_rev_id", F.greatest("held_rev_id", "fetched"))
         )
         touched = commit.upsert(self.HELD, held)
 
-        stored = commit.read(self.PENDING).withColumn("was_stored", F.lit(True))
+        stored = commit.read(self.PENDING).where(is_touched).withColumn("was_stored", F.lit(True))
         known = (
             attach(stack([stored, edits]), touched, ["page_id"], "inner")
             .groupBy(*self.PENDING.columns, "held_rev_id")

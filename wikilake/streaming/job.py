@@ -20,6 +20,9 @@ from wikilake.operators.keyed import stack
 from wikilake.schemas import TABLES
 from wikilake.sources.store import Store, Table, Transaction
 
+# The most file bytes of a feed in one increment. A backlog is worked off in several.
+INCREMENT_BYTES = 2**30
+
 
 class StreamingJob(ABC):
     """Folds the files that land for its ``feeds`` into the tables of a store."""
@@ -42,18 +45,23 @@ class StreamingJob(ABC):
         """The job's table as of the last committed increment."""
 
     def start(
-        self, landing: str, interval: str | None = None, max_files: int | None = None
+        self,
+        landing: str,
+        interval: str | None = None,
+        max_files: int | None = None,
+        max_bytes: int = INCREMENT_BYTES,
     ) -> StreamingQuery:
         """Read the files in ``<landing>/<feed>`` that no earlier start has finished.
 
         The query ends once it has caught up, or with an ``interval`` such as "1 minute" keeps
-        looking for more. ``max_files`` bounds the size of an increment.
+        looking for more. An increment has at most ``max_files`` files, or else ``max_bytes``.
         """
+        bound = {"maxBytesPerTrigger": max_bytes}
+        if max_files:
+            bound = {"maxFilesPerTrigger": max_files}
         streams = []
         for feed in self.feeds:
-            reader = self.store.spark.readStream.schema(TABLES[feed])
-            if max_files:
-                reader = reader.option("maxFilesPerTrigger", max_files)
+            reader = self.store.spark.readStream.schema(TABLES[feed]).options(**bound)
             # Files are told apart by name alone, so one with an old modification time still counts.
             rows = reader.option("maxFileAge", "36500d").parquet(f"{landing}/{feed}")
             streams.append(self.prepare(feed, rows).select(F.struct("*").alias(feed)))

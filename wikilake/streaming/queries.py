@@ -29,7 +29,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     archive = Archive(spark, new_folder(spark, "archive")).create(tables["archive_pages"])
-    return _backfilled(ArchiveRefresh(archive, tables["listing_responses"]), data_dir)
+    return _backfilled(ArchiveRefresh(archive, lambda: tables["listing_responses"]), data_dir)
 
 
 def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:

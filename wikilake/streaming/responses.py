@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wikilake.crawl.listings import ENTRY, listed_titles
 from wikilake.crawl.pages import OUTCOMES, REQUEST, decode_pages, filed_page, is_ok
+from wikilake.crawl.runs import of_runs
 from wikilake.functions.columns import byte_length
 from wikilake.functions.times import floor_time, micros_between, utc_date
-from wikilake.operators.keyed import attach, latest, span_of
-from wikilake.schemas import TABLES
-from wikilake.session import concurrently, materialize
+from wikilake.operators.keyed import attach, latest, span_of, stack
+from wikilake.schemas import ARCHIVE, TABLES
+from wikilake.session import collect_small, concurrently, empty_frame, materialize
 from wikilake.sources.archive import PAGES, PROVENANCE, Archive
 from wikilake.sources.store import Table, Transaction
 from wikilake.streaming.job import StreamingJob, append_unseen
@@ -21,6 +25,7 @@ WINDOW_SECONDS = 600
 # A window raises an alert if more than one request in this many fails.
 ALERT_ONE_IN = 5
 
+_BATCH_COUNTS = "listed_batches"
 _RESPONSE = ["run_id", "response_id"]
 _COUNTERS = ("requests", *OUTCOMES, "body_bytes")
 
@@ -89,42 +94,84 @@ class FetchHealth(StreamingJob):
 
 
 class ArchiveRefresh(StreamingJob):
-    """Keeps an archive current from the responses to the titles in ``listing_responses``.
+    """Keeps an archive current from the responses to listed titles.
 
     Each page remembers the run and response that wrote it, and only a later one replaces it. So
     crawls may arrive in any order, and an increment that comes again changes nothing.
+
+    ``read_listings`` gives the listing responses as they are now, and is asked for each increment.
+    A page whose title is not listed waits, and is tried again once its run has more batches.
     """
 
     feeds = ("page_responses",)
     SET_ASIDE = Table("set_aside", "response_id BIGINT, run_id BIGINT, title STRING, reason STRING")
+    UNLISTED = Table(
+        "unlisted",
+        f"response_id BIGINT, run_id BIGINT, title STRING, page STRUCT<{ARCHIVE}>",
+        key=("response_id",),
+    )
 
-    def __init__(self, archive: Archive, listing_responses: DataFrame):
+    def __init__(self, archive: Archive, read_listings: Callable[[], DataFrame]):
         super().__init__(archive.create())
         self.archive = archive
-        entries = listed_titles(listing_responses).select(*ENTRY, "title", "namespace")
-        self._listed = materialize(latest(entries, REQUEST, ENTRY).select(*REQUEST, "namespace"))
+        self._read_listings = read_listings
+
+    def start(self, *arguments, **options) -> StreamingQuery:
+        """Also catch up with listings that have landed since, even if no response has."""
+        if self.archive.version().has(self.UNLISTED):
+            nothing = empty_frame(self.store.spark, f"{self.UNLISTED.ddl}, outcome STRING")
+            with self.archive.transaction() as commit:
+                self.apply(commit, nothing)
+        return super().start(*arguments, **options)
 
     def prepare(self, feed: str, rows: DataFrame) -> DataFrame:
         return decode_pages(rows).select("response_id", *REQUEST, "outcome", "page")
 
     def apply(self, commit: Transaction, responses: DataFrame) -> None:
-        first_run, last_run = responses.agg(F.min("run_id"), F.max("run_id")).first()
-        runs = F.col("run_id").between(first_run, last_run)
-        reason = F.when(~is_ok(), F.col("outcome")).when(F.col("namespace").isNull(), "not_listed")
-        placed = attach(responses, self._listed.where(runs), REQUEST).withColumn("reason", reason)
-        unusable = placed.where("reason IS NOT NULL").select(*self.SET_ASIDE.columns)
-
-        writes = placed.where("reason IS NULL").select(*filed_page(), *PROVENANCE)
+        listings = self._read_listings()
+        grown, found = concurrently(
+            self.store.spark,
+            lambda: _runs_listed_further(commit, listings),
+            lambda: collect_small(responses.select("run_id").distinct(), "runs"),
+        )
+        run_ids = sorted({*grown, *(row.run_id for row in found)})
+        if not run_ids:
+            return
+        entries = listed_titles(of_runs(listings, run_ids)).select(*ENTRY, "title", "namespace")
+        listed = materialize(latest(entries, REQUEST, ENTRY).select(*REQUEST, "namespace"))
+        waiting = of_runs(commit.read(self.UNLISTED), grown).withColumn("waited", F.lit(True))
+        placed = attach(stack([responses.where(is_ok()), waiting]), listed, REQUEST)
+        is_listed = F.col("namespace").isNotNull()
+        unlisted = placed.where(~is_listed | F.col("waited")).withColumn("deleted", is_listed)
+        unusable = responses.where(~is_ok()).withColumnRenamed("outcome", "reason").drop("page")
+
+        writes = placed.where(is_listed).select(*filed_page(), *PROVENANCE)
         newest = latest(writes, ["page_id"], PROVENANCE)
         # Only what these or later runs wrote can stand in the way, so older files are skipped.
-        rivals = commit.read(PAGES).where(F.col("run_id") >= first_run)
+        rivals = commit.read(PAGES).where(F.col("run_id") >= run_ids[0])
         held = rivals.select("page_id", F.struct(*PROVENANCE).alias("held"))
         is_later = F.col("held").isNull() | (F.struct(*PROVENANCE) > F.col("held"))
+        in_runs = F.col("run_id").isin(run_ids)
         concurrently(
             self.store.spark,
             lambda: commit.upsert(PAGES, newest.join(held, "page_id", "left").where(is_later)),
-            lambda: append_unseen(commit, self.SET_ASIDE, unusable, ["response_id"], runs),
+            lambda: commit.upsert(self.UNLISTED, unlisted.dropDuplicates(["response_id"])),
+            lambda: append_unseen(commit, self.SET_ASIDE, unusable, ["response_id"], in_runs),
         )
 
     def result(self) -> DataFrame:
         return self.archive.pages()
+
+    def set_aside(self) -> DataFrame:
+        """The responses that have written nothing so far, each with the ``reason``."""
+        version = self.archive.version()
+        unlisted = version.read(self.UNLISTED).withColumn("reason", F.lit("not_listed"))
+        return version.read(self.SET_ASIDE).unionByName(unlisted.drop("page"))
+
+
+def _runs_listed_further(commit: Transaction, listings: DataFrame) -> list[int]:
+    """The runs whose number of batches is not the one last noted, which is brought up to date."""
+    counted = collect_small(listings.groupBy("run_id").count(), "runs")
+    before = commit.notes.get(_BATCH_COUNTS, {})
+    commit.notes[_BATCH_COUNTS] = {str(run_id): count for run_id, count in counted}
+    return [run_id for run_id, count in counted if before.get(str(run_id)) != count]
