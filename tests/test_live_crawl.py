@@ -20,10 +20,12 @@ from wikilake.crawl import fetching
 from wikilake.crawl.listings import listed_titles
 from wikilake.crawl.runs import UNLIMITED, CrawlRun, runs_frame
 from wikilake.plans.crawling import crawl_and_archive
+from wikilake.plans.importing import IMPORTED_PAGES
 from wikilake.sources.archive import Archive
 from wikilake.sources.http import Answer, HttpClient
 from wikilake.sources.releases import Releases
 from wikilake.sources.store import Store
+from wikilake.sources.tables import Tables
 from wikilake.sources.wiki import LiveWiki
 
 API = "https://wiki.example/api.php"
@@ -182,6 +184,33 @@ def test_the_crawl_command_archives_and_publishes_run_after_run(
     assert Releases(spark, tmp_path / "releases").names() == [("v1", "archive-v1.zip")]
 
 
+def test_a_crawl_can_be_queried_and_its_release_imported(spark, tmp_path, wiki, monkeypatch):
+    send, linking = wiki.send, {page_url("E"): Answer(200, page_body(4, "E", "[[F]] [[Gone]]"))}
+
+    def with_a_link(url, user_agent):
+        return linking.get(url) or send(url, user_agent)
+
+    def query(name, *columns):
+        assert cli.main(["query", name, str(root), "--output", str(tmp_path / name)]) == 0
+        return rows(spark.read.parquet(str(tmp_path / name)), *columns)
+
+    root = tmp_path / "wiki"
+    monkeypatch.setattr(cli, "HttpClient", lambda pause: with_a_link)
+    settings = dict(API_URL=API, OUTPUT_PATH=root, RELEASE_UPLOAD=1, RELEASE_FORMAT="sqlite")
+    for name, value in settings.items():
+        monkeypatch.setitem(os.environ, f"WIKILAKE_{name}", str(value))
+
+    assert cli.main(["crawl"]) == cli.SUCCESS
+    assert query("page_links", "target", "target_page_id") == [("F", 5), ("Gone", None)]
+    assert query("error_quarantine", "title") == [("Down",), ("Gone",)]
+    assert query("listing_validate", "ending", "entries") == [("complete", 6)]
+    assert query("snapshot_page_history", "page_id") == [(0,), (1,), (4,), (5,)]
+    assert cli.main(["import-releases", str(root / "releases"), str(tmp_path / "copy")]) == 0
+    imported = Store(spark, tmp_path / "copy").read(IMPORTED_PAGES)
+    assert rows(imported.drop("snapshot_id")) == rows(Tables(spark, root)["archive_pages"])
+    assert imported.join(Tables(spark, root)["release_assets"], "snapshot_id").count() == 4
+
+
 def exchange(replies, user_agent=None, **options):
     """The answer that a client makes of ``replies``, the requests it sent, and its waits."""
     replies, sent, waits = iter(replies), [], []

@@ -25,12 +25,13 @@ from wikilake.session import build_session
 from wikilake.settings import load_settings
 from wikilake.sources.archive import PAGES, Archive
 from wikilake.sources.http import HttpClient
-from wikilake.sources.releases import Releases
+from wikilake.sources.releases import FORMATS
 from wikilake.sources.sqlite_writer import DEFAULT_SHARD_BYTES, export_shards
 from wikilake.sources.store import Store
-from wikilake.sources.tables import Tables
+from wikilake.sources.tables import ARCHIVE_FOLDER, LANDING_FOLDER, RELEASES_FOLDER, Tables
 from wikilake.sources.wiki import LiveWiki
 from wikilake.streaming.edits import EditBursts, RecrawlQueue
+from wikilake.streaming.job import INCREMENT_BYTES
 from wikilake.streaming.listings import ListingFetchJoin, ListingProgress
 from wikilake.streaming.responses import ArchiveRefresh, FetchHealth, ResponseLanding
 
@@ -65,10 +66,11 @@ def _crawl(spark: SparkSession, options: Namespace) -> int:
     """Crawl the wiki once, or finish an interrupted crawl; archive it, and publish if asked."""
     settings = load_settings(options.config)
     root = settings.output_path
-    archive = Archive(spark, f"{root}/archive")
+    archive = Archive(spark, f"{root}/{ARCHIVE_FOLDER}")
     run = settings.run(next_run_id(archive), datetime.now(UTC).date())
     wiki = LiveWiki(HttpClient(pause=settings.pause), settings.max_in_flight)
-    landing, releases = Store(spark, f"{root}/landing"), Releases(spark, f"{root}/releases")
+    landing = Store(spark, f"{root}/{LANDING_FOLDER}")
+    releases = FORMATS[settings.release_format](spark, f"{root}/{RELEASES_FOLDER}")
     ranges = settings.titles_per_listing
     return _report(crawl_and_archive(wiki, [run], landing, archive, releases, ranges))
 
@@ -77,7 +79,7 @@ def _apply(spark: SparkSession, options: Namespace) -> int:
     """Archive the crawls that are landed in a folder of tables and not yet applied."""
     tables, archive = Tables(spark, options.tables), Archive(spark, options.archive)
     landed = tables["listing_responses"], tables["page_responses"]
-    releases = Releases(spark, options.releases) if options.releases else None
+    releases = FORMATS[options.format](spark, options.releases) if options.releases else None
     runs = load_runs(tables["crawl_runs"])
     return _report(archive_runs(archive, runs, *landed, releases, commit_each_run=True))
 
@@ -99,15 +101,16 @@ def _stream(spark: SparkSession, options: Namespace) -> int:
     elif options.job == "recrawl-queue":
         job = RecrawlQueue(store, Tables(spark, options.tables)["archive_pages"])
     else:
-        listings = Tables(spark, options.tables)["listing_responses"]
-        job = ArchiveRefresh(Archive(spark, options.store), listings)
-    job.start(options.landing, options.interval).awaitTermination()
+        tables = Tables(spark, options.tables)
+        job = ArchiveRefresh(Archive(spark, options.store), lambda: tables["listing_responses"])
+    job.start(options.landing, options.interval, max_bytes=options.max_bytes).awaitTermination()
     return SUCCESS
 
 
 def _publish(spark: SparkSession, options: Namespace) -> int:
     """Publish an archive as it stands."""
-    archive, releases = Archive(spark, options.archive), Releases(spark, options.releases)
+    archive = Archive(spark, options.archive)
+    releases = FORMATS[options.format](spark, options.releases)
     outcome = publish_archive(archive, releases, options.tag, options.asset, options.overwrite)
     return INCOMPLETE if outcome == REFUSED else SUCCESS
 
@@ -148,7 +151,7 @@ def _read_options(options: Namespace) -> dict[str, str | None]:
 
 
 def _query(spark: SparkSession, options: Namespace) -> int:
-    """Run a ready-made query on a folder of input tables."""
+    """Run a ready-made query on a folder of input tables, or on what a crawl has stored."""
     result = options.query(spark, options.tables)
     if options.output:
         result.write.parquet(options.output)
@@ -179,11 +182,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("store")
     stream.add_argument("--tables", help="the tables that the last two jobs start from")
     stream.add_argument("--interval", help="such as '1 minute'; by default stop when caught up")
+    stream.add_argument("--max-bytes", type=int, default=INCREMENT_BYTES, help="per increment")
 
     publish = add("publish", _publish, "archive", "releases")
     publish.add_argument("--tag", help="by default today's UTC date")
     publish.add_argument("--asset", help="by default named after the tag")
     publish.add_argument("--overwrite", action="store_true")
+    for publisher in (apply, publish):
+        publisher.add_argument("--format", choices=FORMATS, default="parquet", help="of releases")
 
     add("compact", _compact, "archive")
 
@@ -202,6 +208,6 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(function)
         query = names.add_parser(name, help=about.splitlines()[0], description=about)
         query.set_defaults(query=function)
-        query.add_argument("tables", help="the folder of the input tables")
+        query.add_argument("tables", help="the folder of the input tables, or of a crawl")
         query.add_argument("--output", help="write Parquet to this new folder, not to the screen")
     return parser

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikilake.functions.columns import nonempty
 from wikilake.functions.times import utc_date
+from wikilake.schemas import TABLES
 from wikilake.session import collect_small, local_frame
 
 # Without settings, a crawl archives the first 100 pages of the article namespace.
@@ -68,6 +69,20 @@ def load_runs(crawl_runs: DataFrame) -> list[CrawlRun]:
     return sorted(runs, key=lambda run: run.run_id)
 
 
+def settings_table(spark: SparkSession, runs: Iterable[CrawlRun]) -> DataFrame:
+    """The rows of a settings table from which :func:`load_runs` gives these runs back."""
+    rows = (
+        asdict(run)
+        | {
+            "started_at": datetime.combine(run.started_on or datetime.now(UTC), time(), UTC),
+            "release_upload": "true" if run.publish else None,
+            "release_overwrite": "true" if run.overwrite else None,
+        }
+        for run in runs
+    )
+    return local_frame(spark, rows, TABLES["crawl_runs"])
+
+
 def runs_frame(spark: SparkSession, runs: Iterable[CrawlRun]) -> DataFrame:
     """The crawl settings of ``runs`` as a table whose exact size the planner knows."""
     return local_frame(spark, map(asdict, runs), _CRAWL_SETTINGS)

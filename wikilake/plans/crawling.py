@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 
 from wikilake.crawl import fetching, listings
-from wikilake.crawl.runs import CrawlRun, runs_frame
+from wikilake.crawl.runs import CrawlRun, runs_frame, settings_table
 from wikilake.plans.archiving import LEDGER, RunReport, archive_runs
+from wikilake.schemas import TABLES
 from wikilake.sources.archive import Archive
 from wikilake.sources.releases import Releases
-from wikilake.sources.store import Store
+from wikilake.sources.store import Store, Table
 from wikilake.sources.wiki import Wiki
 
+LANDED_RUNS = Table("crawl_runs", TABLES["crawl_runs"])
+
 
 def crawl_and_archive(
     wiki: Wiki,
@@ -28,6 +31,9 @@ def crawl_and_archive(
     With ``titles_per_listing``, the namespaces of an unlimited run are listed in ranges of about
     that size, going by the titles in the archive.
     """
+    with landing.transaction() as commit:
+        new = settings_table(archive.spark, runs)
+        commit.append(LANDED_RUNS, new.join(commit.read(LANDED_RUNS), "run_id", "left_anti"))
     settings = runs_frame(archive.spark, runs)
     wanted = fetching.listing_requests(settings)
     if titles_per_listing:

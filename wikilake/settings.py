@@ -10,6 +10,7 @@ from pathlib import Path
 from typing import Any
 
 from wikilake.crawl.runs import DEFAULT_LIMIT, DEFAULT_NAMESPACES, UNLIMITED, CrawlRun
+from wikilake.sources.releases import FORMATS
 
 ENVIRONMENT_PREFIX = "WIKILAKE_"
 
@@ -30,6 +31,7 @@ class Settings:
     release_tag: str | None = None
     release_asset: str | None = None
     release_overwrite: bool = False
+    release_format: str = "parquet"
 
     def run(self, run_id: int, today: date) -> CrawlRun:
         return CrawlRun(
@@ -87,6 +89,12 @@ def _switch(value: str | bool) -> bool:
     return str(value).lower() not in ("false", "no", "off")
 
 
+def _release_format(value: str) -> str:
+    if value not in FORMATS:
+        raise ValueError(value)
+    return value
+
+
 _CONVERSIONS = {
     "namespaces": _namespaces,
     "limit": _limit,
@@ -95,4 +103,5 @@ _CONVERSIONS = {
     "titles_per_listing": int,
     "release_upload": _switch,
     "release_overwrite": _switch,
+    "release_format": _release_format,
 }

@@ -1,25 +1,51 @@
-"""The input tables of one wiki, each a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables of one wiki: Parquet named ``<table>.parquet``, or what a crawl has stored."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wikilake.schemas import TABLES
+from wikilake.sources.archive import Archive
 from wikilake.sources.files import Files
+from wikilake.sources.releases import Releases
+from wikilake.sources.store import Store, Table
+
+# The stores that a crawl keeps below its folder.
+LANDING_FOLDER, ARCHIVE_FOLDER, RELEASES_FOLDER = "landing", "archive", "releases"
 
 # Below this size, one task parses a table sooner than a shuffle could hand it to others.
 _WORTH_SPREADING_BYTES = 2 * 2**20
 
 
 class Tables:
-    """``Tables(spark, folder)["archive_pages"]`` reads that table with its declared schema."""
+    """``Tables(spark, folder)["archive_pages"]`` reads that table with its declared schema.
+
+    In a crawl's folder, the tables are its archive, its landed answers and settings, and its
+    releases, as of their newest commits. A table that a crawl does not make is empty there, unless
+    a Parquet file or folder of that name lies beside the stores.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = str(folder).rstrip("/")
+        self._files = Files(spark, self._folder)
+        self._landing = Store(spark, f"{self._folder}/{LANDING_FOLDER}")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
+        ddl = TABLES[name]
+        if self._is_plain(name):
+            return self.spark.read.schema(ddl).parquet(f"{self._folder}/{name}.parquet")
+        if name == "archive_pages":
+            return Archive(self.spark, f"{self._folder}/{ARCHIVE_FOLDER}").pages()
+        releases = Releases(self.spark, f"{self._folder}/{RELEASES_FOLDER}")
+        if name == "snapshot_pages":
+            return releases.snapshot_pages()
+        if name == "release_assets":
+            return releases.release_assets()
+        return self._landing.read(Table(name, ddl))
+
+    def _is_plain(self, name: str) -> bool:
+        return self._files.exists(f"{name}.parquet") or not self._landing.exists()
 
     def for_parsing(self, name: str) -> DataFrame:
         """The table, dealt out anew if its files would leave most cores idle.
@@ -28,7 +54,8 @@ class Tables:
         large enough to fill the cluster is never shuffled here.
         """
         rows = self[name]
-        if 2 * rows.rdd.getNumPartitions() >= self.spark.sparkContext.defaultParallelism:
+        cores = self.spark.sparkContext.defaultParallelism
+        if not self._is_plain(name) or 2 * rows.rdd.getNumPartitions() >= cores:
             return rows
-        size = Files(self.spark, self._folder).size(f"{name}.parquet")
+        size = self._files.size(f"{name}.parquet")
         return rows.hint("rebalance") if size >= _WORTH_SPREADING_BYTES else rows
