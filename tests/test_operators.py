@@ -13,7 +13,7 @@ from tests.support import rows
 from wikilake.operators.chains import chain_ends, walk
 from wikilake.operators.chunks import map_chunks
 from wikilake.operators.components import connected_components
-from wikilake.operators.hierarchy import ancestors, totals_below
+from wikilake.operators.hierarchy import Hierarchy
 from wikilake.operators.keyed import attach, latest
 from wikilake.operators.ordered import (
     SLICE_ROWS_SETTING,
@@ -160,25 +160,33 @@ def test_components_of_a_path_a_hub_and_scattered_edges(session):
     assert rows(found) == expected
 
 
-@pytest.mark.parametrize("shape", ["deep", "tangled"])
-def test_ancestors_and_totals_equal_a_breadth_first_search(spark, shape):
+@pytest.mark.parametrize("shape", ["deep", "tangled", "rings"])
+def test_depths_and_totals_equal_a_breadth_first_search(spark, shape):
     dice = Random(5)
-    if shape == "deep":
-        parents = {node: [node + 1] for node in range(70)} | {70: [70, 60]}
-    else:
-        parents = {node: dice.choices(range(150), k=2) for node in range(150)}
+    parents = {
+        "deep": {node: [node + 1] for node in range(70)} | {70: [70, 60]},
+        "tangled": {node: dice.choices(range(150), k=1 + node % 2) for node in range(150)},
+        "rings": {node: [node // 10 * 10 + (node + 1) % 10] for node in range(70)} | {5: [6, 67]},
+    }[shape]
     edges = [(node, parent) for node in parents for parent in parents[node]]
     above = {node: distances_from(node, parents) for node in parents}
 
-    paths = ancestors(table(spark, "node INT, parent INT", edges))
-    assert rows(paths) == sorted(
-        (node, other, steps) for node in above for other, steps in above[node].items() if steps
-    )
+    tree = Hierarchy(table(spark, "node INT, parent INT", edges), root=parents[64][0])
+    depths = ((node, above[node].get(parents[64][0])) for node in above)
+    assert rows(tree.depths()) == [(node, depth) for node, depth in depths if depth is not None]
 
     members = [dice.choices(range(70), k=dice.randrange(4)) for _ in range(100)]
-    direct = Counter(node for nodes in members for node in set(nodes))
     total = Counter(node for nodes in members for node in set().union(*map(above.get, nodes)))
     weighted = table(spark, "nodes ARRAY<INT>, pages INT", [(nodes, 1) for nodes in members])
-    assert rows(totals_below(weighted, paths, "pages")) == [
-        (node, direct[node], total[node]) for node in sorted(total)
-    ]
+    assert rows(tree.totals(weighted, "pages")) == [(node, total[node]) for node in parents]
+
+
+def test_a_long_chain_and_a_long_cycle_are_exact_without_their_pairs(spark):
+    size = 50_000
+    parent = f"CASE id WHEN {size - 1} THEN NULL WHEN {2 * size - 1} THEN {size} ELSE id + 1 END"
+    edges = spark.range(2 * size).selectExpr("id AS node", f"{parent} AS parent")
+    tree = Hierarchy(edges, root=size - 1)
+    members = tree.nodes().selectExpr("array(node) AS nodes", "1 AS pages")
+    assert tree.stored_pairs() == 1
+    assert rows(tree.totals(members, "pages")) == [(n, min(n + 1, size)) for n in range(2 * size)]
+    assert rows(tree.depths()) == [(node, size - 1 - node) for node in range(size)]

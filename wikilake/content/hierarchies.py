@@ -14,7 +14,8 @@ from wikilake.functions.wikitext import (
     category_targets,
     template_targets,
 )
-from wikilake.operators.hierarchy import ancestors, totals_below
+from wikilake.operators.hierarchy import Hierarchy
+from wikilake.operators.keyed import stack
 from wikilake.session import materialize
 
 ROOT_CATEGORY = "Category:Contents"
@@ -22,58 +23,56 @@ ROOT_CATEGORY = "Category:Contents"
 
 def _memberships(
     pages: DataFrame, targets: Callable[[Column], Column], prefix: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The current pages with the ``nodes`` they name, the nodes' own pages, and their edges."""
+) -> tuple[DataFrame, DataFrame]:
+    """The current pages with the ``nodes`` they name, and the edges of all nodes."""
     current = current_pages(pages, nodes=lambda text: F.array_distinct(targets(text)))
     weights = F.lit(1).alias("pages"), F.col("is_article").cast("int").alias("articles")
     members = materialize(current.select("page_id", "title", "nodes", *weights))
-    own_pages = members.where(F.col("title").startswith(prefix)).withColumnRenamed("title", "node")
-    return members, own_pages, own_pages.select("node", F.explode("nodes").alias("parent"))
+    own_pages = members.where(F.col("title").startswith(prefix))
+    edges = own_pages.select(F.col("title").alias("node"), F.explode_outer("nodes").alias("parent"))
+    return members, stack([edges, members.select(F.explode("nodes").alias("node"))])
 
 
 def category_totals(pages: DataFrame, root: str = ROOT_CATEGORY) -> DataFrame:
     """Each category's articles, direct and at any depth, its subcategories and its depth."""
-    members, own_pages, edges = _memberships(pages, category_targets, CATEGORY_PREFIX)
-    paths = ancestors(edges)
-    below = paths.groupBy(F.col("ancestor").alias("node")).agg(F.count("*").alias("subcategories"))
-    to_root = paths.where(F.col("ancestor") == root).select("node", "distance")
-    counts = ("direct_articles", "total_articles", "subcategories")
+    members, edges = _memberships(pages, category_targets, CATEGORY_PREFIX)
+    tree, articles = Hierarchy(edges, root), members.where("articles > 0")
+    direct = articles.select(F.explode("nodes").alias("node")).groupBy("node").count()
+    # Every category counts as a member of itself, and is taken off its own total below.
+    categories = tree.nodes().select(F.array("node").alias("nodes"), F.lit(1).alias("categories"))
     return (
-        totals_below(members, paths, "articles")
-        .join(own_pages.select("node"), "node", "full")
-        .join(below, "node", "left")
-        .join(to_root, "node", "left")
+        tree.totals(stack([articles, categories]), "articles", "categories")
+        .join(direct, "node", "left")
+        .join(tree.depths(), "node", "left")
         .select(
             F.col("node").alias("category"),
-            *(F.zeroifnull(name).alias(name) for name in counts),
-            F.when(F.col("node") == root, 0).otherwise(F.col("distance")).alias("depth"),
+            F.zeroifnull("count").alias("direct_articles"),
+            F.col("articles").alias("total_articles"),
+            (F.col("categories") - 1).alias("subcategories"),
+            "depth",
         )
     )
 
 
 def template_dependants(pages: DataFrame) -> DataFrame:
     """How many other pages call each template, and how many depend on it at any depth."""
-    members, own_pages, edges = _memberships(pages, template_targets, TEMPLATE_PREFIX)
-    paths = ancestors(edges)
-    # A template in a cycle is among its own dependants, and has to be taken out again.
-    leads_back = paths.toDF("parent", "node", "distance")
-    calls_itself = F.col("node") == F.col("parent")
-    cycles = (
-        edges.join(leads_back, ["node", "parent"], "left")
-        .where(calls_itself | F.col("distance").isNotNull())
-        .groupBy("node")
-        .agg(F.count_if(calls_itself).alias("own_call"), F.lit(1).alias("in_cycle"))
-    )
-    own_article = F.zeroifnull(F.col("in_cycle") * F.col("articles"))
+    members, edges = _memberships(pages, template_targets, TEMPLATE_PREFIX)
+    calls = members.select("title", F.explode("nodes").alias("node"))
+    direct = calls.groupBy("node").agg(F.count_if(F.expr("title != node")).alias("direct_pages"))
+    # A template in a cycle is among its own dependants. So all are put there, and taken off again.
+    is_template = F.col("title").startswith(TEMPLATE_PREFIX)
+    nodes = F.when(is_template, F.array_append("nodes", F.col("title"))).otherwise(F.col("nodes"))
+    own_pages = members.where(is_template).select("title", "page_id", "pages", "articles")
     return (
-        totals_below(members, paths, "pages", "articles")
-        .join(own_pages, "node", "left")
-        .join(cycles, "node", "left")
+        Hierarchy(edges)
+        .totals(members.withColumn("nodes", nodes), "pages", "articles")
+        .join(direct, "node")
+        .join(own_pages.toDF("node", "template_page_id", "own_page", "own_article"), "node", "left")
         .select(
             F.col("node").alias("template"),
-            F.col("page_id").alias("template_page_id"),
-            (F.col("direct_pages") - F.zeroifnull("own_call")).alias("direct_pages"),
-            (F.col("total_pages") - F.zeroifnull("in_cycle")).alias("total_pages"),
-            (F.col("total_articles") - own_article).alias("total_articles"),
+            "template_page_id",
+            "direct_pages",
+            (F.col("pages") - F.zeroifnull("own_page")).alias("total_pages"),
+            (F.col("articles") - F.zeroifnull("own_article")).alias("total_articles"),
         )
     )

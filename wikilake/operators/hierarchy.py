@@ -1,4 +1,10 @@
-"""Reachability in hierarchies that have cycles and several parents: categories and templates."""
+"""Reachability in hierarchies that have cycles and several parents: categories and templates.
+
+A node with a single parent continues the *chain* of that parent, unless a sibling does. Whatever
+enters a chain lies under all of its nodes from there to the top. So reachability is stored only
+between chains, and totals along a chain are running sums. A path or a cycle of any length is one
+chain.
+"""
 
 from __future__ import annotations
 
@@ -6,61 +12,132 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.functions.columns import digest
-from wikilake.operators.keyed import attach
-from wikilake.session import materialize_measured
+from wikilake.operators.chains import chain_ends
+from wikilake.operators.components import linked_components
+from wikilake.operators.keyed import attach, stack
+from wikilake.operators.ordered import running_sum, scan
+from wikilake.session import materialize
 
 _NARROW_PATHS_PER_EDGE = 8
 
 
-def ancestors(edges: DataFrame) -> DataFrame:
-    """Every ``ancestor`` of each ``node``, other than itself, with the shortest ``distance``.
+class Hierarchy:
+    """A hierarchy given as ``edges`` from a ``node`` to its ``parent``, which may be null.
 
-    ``edges`` has ``node`` and ``parent``. Each pass extends only the longest paths found so far.
-    While those are few, all known paths are appended to them, so a deep and narrow hierarchy takes
-    log2 of its depth in passes. Where it fans out, they grow by single edges, which keeps a pass
-    from finding the same ancestors many times over.
+    Every node must occur in one of the two columns. ``root`` is the node that depths refer to.
     """
-    paths = edges.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
-    covered, edge_count = 1, None
-    while True:
-        shortest = (
-            paths.where(F.col("node") != F.col("ancestor"))
-            .groupBy("node", "ancestor")
-            .agg(F.min("distance").alias("distance"))
+
+    def __init__(self, edges: DataFrame, root: object = None):
+        self._root = root
+        self._places, exits = _chains(materialize(edges.select("node", "parent").distinct()), root)
+        self._reach = _close(exits)
+
+    def nodes(self) -> DataFrame:
+        return self._places.select("node")
+
+    def stored_pairs(self) -> int:
+        """The number of rows that it takes to know what lies above what."""
+        return self._reach.count()
+
+    def depths(self) -> DataFrame:
+        """For each ``node`` that lies under the root, or is it, the fewest steps as ``depth``."""
+        top = self._places.where(F.col("node") == self._root).select("chain", "steps")
+        below = self._reach.join(top.select(F.col("chain").alias("above")), "above")
+        ways = below.select("chain", "distance").union(top)
+        shortest = ways.groupBy("chain").agg(F.min("distance").alias("distance"))
+        depth = (F.col("steps") + F.col("distance")).cast("int").alias("depth")
+        return attach(self._places, shortest, ["chain"], "inner").select("node", depth)
+
+    def totals(self, members: DataFrame, *weights: str) -> DataFrame:
+        """For every ``node``, add up the ``weights`` of the distinct members in and below it.
+
+        ``members`` has one row per member, with the array ``nodes`` that it belongs to directly.
+        Members of the same set of nodes are added up first and climb the hierarchy as one row, so
+        the million pages that only call the same template cost as much as one.
+        """
+        sums = [F.sum(weight).alias(weight) for weight in weights]
+        alike = members.groupBy(F.sort_array(F.array_distinct("nodes")).alias("nodes")).agg(*sums)
+        cohort = digest(F.to_json("nodes")).alias("cohort")
+        memberships = alike.select("*", cohort).withColumn("node", F.explode("nodes")).drop("nodes")
+        direct = attach(memberships, self._places, ["node"], "inner")
+        entries = self._reach.groupBy("chain", "above").agg(F.max("entry").alias("entry"))
+        above = attach(direct, entries, ["chain"], "inner")
+        entered = (
+            direct.select("cohort", *weights, "chain", "steps")
+            .union(above.select("cohort", *weights, "above", "entry"))
+            .groupBy("cohort", *weights, "chain")
+            .agg(F.max("steps").alias("steps"))
+            .groupBy("chain", "steps")
+            .agg(*sums)
         )
-        is_longest = F.col("distance") == covered
-        paths, state = materialize_measured(shortest, longest=F.count_if(is_longest))
-        if not state["longest"]:
-            return paths
-        edge_count = edge_count or state["longest"]
-        stride = covered if state["longest"] <= _NARROW_PATHS_PER_EDGE * edge_count else 1
-        onward = paths.where(F.col("distance") <= stride).toDF("ancestor", "beyond", "extra")
-        longer = attach(paths.where(is_longest), onward, ["ancestor"], "inner")
-        paths = paths.union(longer.select("node", "beyond", F.col("extra") + covered))
-        covered += stride
-
-
-def totals_below(members: DataFrame, paths: DataFrame, *weights: str) -> DataFrame:
-    """Add up the ``weights`` of the distinct members in and below each ``node``.
-
-    ``members`` has one row per member, with the array ``nodes`` that it belongs to directly, and
-    ``paths`` comes from :func:`ancestors`. Each weight gives ``direct_<weight>`` and
-    ``total_<weight>``. Members of the same set of nodes are added up first and climb the hierarchy
-    as one row, so the million pages that only call the same template cost as much as one.
-    """
-    alike = members.groupBy(F.sort_array(F.array_distinct("nodes")).alias("nodes")).agg(
-        *(F.sum(weight).alias(weight) for weight in weights)
-    )
-    cohorts = alike.withColumn("cohort", digest(F.to_json("nodes")))
-    direct = cohorts.select("cohort", *weights, F.explode("nodes").alias("node"))
-    above = attach(direct, paths, ["node"], "inner").select("cohort", *weights, "ancestor")
-    reached = (
-        direct.withColumn("is_direct", F.lit(True))
-        .union(above.withColumn("is_direct", F.lit(False)))
-        .groupBy("cohort", *weights, "node")
-        .agg(F.max("is_direct").cast("long").alias("is_direct"))
+        places = self._places.withColumn("height", -F.col("steps"))
+        upwards = {weight: running_sum(F.col(weight)) for weight in weights}
+        along = places.join(entered, ["chain", "steps"], "left")
+        summed = scan(along, ["chain"], ["height"], cuts_from=places, **upwards)
+        return summed.select("node", *weights)
+
+
+def _chains(edges: DataFrame, root: object) -> tuple[DataFrame, DataFrame]:
+    """Each node's numbered ``chain`` and ``steps`` from its top, and the edges between chains."""
+    parented = edges.where("parent IS NOT NULL AND parent != node")
+    parents = parented.select(F.col("parent").alias("node"), F.lit(True).alias("has_children"))
+    nodes = stack([edges.select("node"), parented, parents]).groupBy("node").agg(
+        F.when(F.count("parent") == 1, F.max("parent")).alias("successor"),
+        F.max("has_children").alias("has_children"),
     )
-    return reached.groupBy("node").agg(
-        *(F.sum(F.col("is_direct") * F.col(name)).alias(f"direct_{name}") for name in weights),
-        *(F.sum(name).alias(f"total_{name}") for name in weights),
+    # Of several children, one that has children itself continues the chain.
+    links = (
+        nodes.where(F.col("successor").isNotNull() & ~F.col("node").eqNullSafe(root))
+        .groupBy("successor")
+        .agg(F.max_by("node", F.struct("has_children", "node")).alias("node"))
     )
+    numbered = nodes.select("node").join(links, "node", "left")
+    numbered = materialize(numbered.withColumn("label", F.monotonically_increasing_id()))
+    places = materialize(chain_ends(numbered))
+    if not (looping := places.where("steps IS NULL").select("node")).isEmpty():
+        opened = chain_ends(_cut_cycles(numbered.join(looping, "node")))
+        places = materialize(places.where("steps IS NOT NULL").union(opened))
+    places = places.toDF("node", "chain", "steps")
+
+    tops = parented.join(places.where("steps = 0"), "node")
+    exits = attach(tops, places.toDF("parent", "above", "entry"), ["parent"], "inner")
+    return places, exits.select("chain", "above", "entry", (F.col("entry") + 1).alias("distance"))
+
+
+def _cut_cycles(cycles: DataFrame) -> DataFrame:
+    """Take the successor from the node with the lowest label in each cycle."""
+    following = cycles.select(F.col("node").alias("successor"), F.col("label").alias("target"))
+    edges = cycles.join(following, "successor").withColumnRenamed("label", "source")
+    lowest = linked_components(edges).toDF("label", "lowest")
+    successor = F.when(F.col("label") != F.col("lowest"), F.col("successor"))
+    return cycles.join(lowest, "label").withColumn("successor", successor)
+
+
+def _close(exits: DataFrame) -> DataFrame:
+    """Ways from a ``chain``'s top into one ``above``: the ``entry``, and the top's ``distance``.
+
+    Among them are the deepest entry and the shortest distance. Each pass extends only the ways that
+    the last one found or improved, and writes only its own. While they are few, all known ways are
+    appended to them, so a deep hierarchy takes log2 of its depth in passes. Where it fans out, they
+    grow by single edges, which keeps a pass from finding the same chains many times over.
+    """
+
+    def best(ways: DataFrame) -> DataFrame:
+        extremes = F.max("entry").alias("entry"), F.min("distance").alias("distance")
+        return ways.groupBy("chain", "above").agg(*extremes)
+
+    found = [materialize(best(exits))]
+    n_edges = n_new = found[0].count()
+    while n_new:
+        known = stack(found)
+        onward = known if n_new <= _NARROW_PATHS_PER_EDGE * n_edges else found[0]
+        onward = onward.toDF("above", "beyond", "entry", "extra")
+        longer = attach(found[-1].drop("entry"), onward, ["above"], "inner").selectExpr(
+            "chain", "beyond AS above", "entry", "distance + extra AS distance"
+        )
+        before = best(known).toDF("chain", "above", "old_entry", "old_distance")
+        compared = best(longer).join(before, ["chain", "above"], "left")
+        better = compared.where("old_entry IS NULL OR entry > old_entry OR distance < old_distance")
+        found.append(materialize(better.select(*known.columns)))
+        n_new = found[-1].count()
+    return stack(found)
