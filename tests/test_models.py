@@ -125,3 +125,12 @@ def test_a_wiki_with_hardly_any_wording_still_gets_a_topic_for_each_article(spar
     found = rows(topics.find_topics(frame(spark, "archive_pages", pages)))
     assert [row[0] for row in found] == list(range(len(pages)))
     assert all(0 <= topic < 8 and top_words is not None for _, topic, top_words in found)
+
+
+@pytest.mark.parametrize("dimensions", [16, 2**16])
+def test_a_few_articles_are_clustered_and_no_word_is_left_out(spark, dimensions):
+    texts = ["river water boat", "river water boat", "tower stone", "tower stone"]
+    pages = frame(spark, "archive_pages", (page(n, str(n), text) for n, text in enumerate(texts)))
+    found = rows(topics.find_topics(pages, dimensions=dimensions))
+    first, second, third, fourth = (topic for _, topic, _ in found)
+    assert first == second != third == fourth

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikilake.content.current import articles
 from wikilake.functions.wikitext import without_category_tags, words
+from wikilake.operators.keyed import attach
 from wikilake.session import materialize, materialize_measured
 
 # A word is telling if at least this many articles hold it, and at most this share of them.
@@ -17,16 +18,16 @@ _MAX_SHARE = 0.3
 
 
 def find_topics(
-    pages: DataFrame, topics: int = 8, top_words: int = 10, vocabulary: int = 2**16
+    pages: DataFrame, topics: int = 8, top_words: int = 10, dimensions: int = 2**16
 ) -> DataFrame:
     """Each article's ``topic``, from 0, and the ``top_words`` that set that topic apart.
 
     Category tags are left out of the texts. An article without any telling word goes to topic 0.
-    The model has ``topics`` times ``vocabulary`` numbers, whatever the size of the wiki.
+    All telling words are hashed into ``dimensions``, so the model does not grow with the wiki.
     """
     texts = articles(pages, words=lambda text: F.array_distinct(words(without_category_tags(text))))
     texts, counted = materialize_measured(texts.drop("title"), articles=F.count("*"))
-    assigned = materialize(_cluster(texts, counted["articles"], topics, vocabulary))
+    assigned = materialize(_cluster(texts, counted["articles"], topics, dimensions))
     descriptions = _describe(assigned, counted["articles"], top_words)
     # There is one description per topic.
     described = assigned.join(F.broadcast(descriptions), "topic", "left")
@@ -34,27 +35,23 @@ def find_topics(
     return described.select("page_id", "topic", description.alias("top_words"))
 
 
-def _cluster(texts: DataFrame, count: int, topics: int, vocabulary: int) -> DataFrame:
-    unsorted = texts.withColumn("topic", F.lit(0))
-    if _MAX_SHARE * count < _MIN_ARTICLES:
-        return unsorted
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        minDF=_MIN_ARTICLES,
-        maxDF=_MAX_SHARE * count,
-        vocabSize=vocabulary,
-    ).fit(texts)
-    if not vectorizer.vocabulary:
-        return unsorted
-    counts = vectorizer.transform(texts)
-    is_telling = F.size(F.unwrap_udt("counts")["values"]) > 0
-    vectors = IDF(inputCol="counts", outputCol="features").fit(counts).transform(counts)
-    vectors = materialize(vectors.select(*texts.columns, "features", is_telling.alias("telling")))
-    telling = vectors.where("telling")
-    model = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", seed=1).fit(telling)
-    silent = vectors.where(~F.col("telling")).select(*texts.columns, F.lit(0))
-    return model.transform(telling).select(*unsorted.columns).union(silent)
+def _cluster(texts: DataFrame, count: int, topics: int, dimensions: int) -> DataFrame:
+    uses = texts.select("page_id", F.explode("words").alias("word"))
+    most = max(_MAX_SHARE * count, _MIN_ARTICLES)
+    telling = uses.groupBy("word").count().where(F.col("count").between(_MIN_ARTICLES, most))
+    told = attach(uses, telling, ["word"], "left_semi").groupBy("page_id")
+    hasher = HashingTF(inputCol="words", outputCol="counts", numFeatures=dimensions)
+    counts = hasher.transform(told.agg(F.collect_list("word").alias("words"))).drop("words")
+    counts = materialize(counts.sortWithinPartitions("page_id"))
+    if counts.isEmpty():
+        return texts.withColumn("topic", F.lit(0))
+    # One empty text more keeps the weight of every dimension above 0.
+    blank = hasher.transform(counts.limit(1).select(F.array().cast("array<string>").alias("words")))
+    weights = IDF(inputCol="counts", outputCol="features")
+    vectors = weights.fit(counts.select("counts").union(blank.select("counts"))).transform(counts)
+    model = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", seed=1).fit(vectors)
+    assigned = model.transform(vectors).select("page_id", "topic")
+    return texts.join(assigned, "page_id", "left").fillna({"topic": 0})
 
 
 def _describe(assigned: DataFrame, count: int, top_words: int) -> DataFrame:
