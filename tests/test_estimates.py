@@ -8,7 +8,6 @@ from datetime import timedelta
 from random import Random
 
 from tests.support import edit, frame, rows
-from wikilake.operators.chunks import CHUNK_ROWS_SETTING
 from wikilake.revisions.estimates import changed_pages, daily_sketches, hot_pages
 from wikilake.session import write_table
 from wikilake.snapshots.estimates import QUANTILES, content_sketches, overlaps, size_quantiles
@@ -33,20 +32,12 @@ def test_changed_pages_of_any_span_come_from_the_stored_days(spark, tmp_path):
             assert abs(estimate - exact) <= 0.05 * exact
 
 
-def test_hot_pages_stay_within_the_error_of_their_counters(spark):
-    session = spark.newSession()
-    session.conf.set(CHUNK_ROWS_SETTING, "2000")
-    dice, count, counters = Random(2), 20_000, 200
-    edits = [edit(number, int(5000 ** dice.random())) for number in range(count)]
-    exact = Counter(row["page_id"] for row in edits)
-
-    revisions = frame(session, "page_revisions", edits + [edits[0]] * 5000)
-    found = dict(rows(hot_pages(revisions, top=20, counters=counters)))
-    error = count / counters
-    assert len(found) == 20
-    assert all(0 <= exact[page_id] - estimate <= error for page_id, estimate in found.items())
-    left_out = max(exact[page_id] for page_id in exact.keys() - found.keys())
-    assert left_out <= min(map(exact.get, found)) + error
+def test_hot_pages_are_counted_exactly(spark):
+    dice = Random(2)
+    edits = [edit(number, int(5000 ** dice.random())) for number in range(20_000)]
+    exact = Counter(sorted(row["page_id"] for row in edits))
+    revisions = frame(spark, "page_revisions", edits + [edits[0]] * 5000)
+    assert rows(hot_pages(revisions, top=20)) == sorted(exact.most_common(20))
 
 
 def test_size_quantiles_are_sizes_of_about_the_right_rank(spark):

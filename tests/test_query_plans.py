@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support import plan
 from wikilake.catalog import all_queries
+from wikilake.crawl.listings import listed_entries, numbered_entries
+from wikilake.crawl.pages import fetched_pages, wanted_responses
 from wikilake.operators.keyed import attach
+from wikilake.session import materialize
 from wikilake.sources.archive import PAGES, Archive
 from wikilake.sources.tables import Tables
 
@@ -77,6 +80,50 @@ def test_a_lookup_is_pushed_down_to_waiting_upserts_too(spark, folder, tmp_path)
     text_scans = re.findall(r"(.*)\nReadSchema.*\btext:", plan(archive.lookup(0, "Main Page")))
     base, older, newest = text_scans
     assert all("EqualTo(title,Main Page)" in filters for filters in (base, older, newest))
+    steps = plan(archive.lookup(0, "Main Page"))
+    assert len(re.findall(r"PartitionFilters: .*namespace#\d+ = 0", steps)) == 3
+
+
+def inputs_of(steps, operator):
+    """The columns that enter every node of a formatted plan whose name ends in ``operator``."""
+    found = re.findall(rf"\) \w*{operator}\b.*\nInput (.*)", steps)
+    assert found, f"the plan has no {operator}"
+    return " ".join(found)
+
+
+@pytest.mark.parametrize("name", ["namespace_limit", "listing_union", "listing_worklist"])
+def test_entries_pass_through_no_window(spark, folder, name):
+    windowed = inputs_of(plan(QUERIES[name](spark, folder)), "Window")
+    assert not re.search(r"\b(entries|body)#", windowed)
+
+
+def test_the_entries_of_one_huge_listing_are_numbered_in_several_tasks(spark):
+    entry = "named_struct('pageid', id * 500 + n, 'ns', 0, 'title', string(id * 500 + n))"
+    batches = spark.range(4000).selectExpr(
+        *("1L AS run_id", "0L AS ns_ord", "id AS batch_no", "500L AS kept"),
+        f"transform(sequence(1, 500), n -> {entry}) AS entries",
+    )
+    tasks = numbered_entries(batches).groupBy(F.spark_partition_id())
+    in_place = [count for _, count in tasks.agg(F.expr("count_if(title = string(seq))")).collect()]
+    assert sum(in_place) == 2_000_000 and max(in_place) < 1_500_000
+
+
+def test_final_responses_are_picked_without_their_bodies(spark, folder):
+    tables = Tables(spark, folder)
+    entries = materialize(listed_entries(tables["listing_responses"]))
+    assert "body" not in plan(wanted_responses(entries, tables["page_responses"]))
+    steps = plan(fetched_pages(entries, tables["page_responses"]), "simple")
+    assert not re.search(r"Aggregate|Sort|- Exchange", steps)
+
+
+def test_python_sees_only_what_it_needs(spark, folder):
+    def steps(name):
+        return plan(QUERIES[name](spark, folder))
+
+    assert not re.search("Python|Arrow", steps("approx_hot_pages"))
+    assert "body#" not in inputs_of(steps("response_schema_drift"), "EvalPython")
+    for name in ("snapshot_line_diff", "template_parameters"):
+        assert not re.search("Window|Aggregate|BatchEvalPython", steps(name))
 
 
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):

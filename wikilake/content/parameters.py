@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.content.current import articles
 from wikilake.functions.wikitext import CALL, TEMPLATE_PREFIX, template_title
+from wikilake.operators.keyed import broadcast_if_few
+from wikilake.session import materialize
 
 _MARK = re.compile(r"\{\{|\[\[|\}\}|\]\]|[|=]")
 _OPENERS = ("{{", "[[")
@@ -17,14 +20,18 @@ _CALLS = "ARRAY<STRUCT<name: STRING, names: ARRAY<STRING>, `values`: ARRAY<STRIN
 
 
 def call_parameters(pages: DataFrame) -> DataFrame:
-    """One row per parameter of each closed call in an article. Unclosed calls keep their number."""
+    """One row per parameter of each closed call in an article. Unclosed calls keep their number.
+
+    The articles are picked without their texts, which are then parsed where they lie.
+    """
     # Matching brackets to any depth is beyond a regular expression, so this step is in Python.
-    split = F.udf(split_calls, _CALLS, useArrow=True)
+    split = F.arrow_udf(_split_each, _CALLS)
+    article_ids = broadcast_if_few(materialize(articles(pages).select("page_id")))
     titled = F.transform("calls", lambda call: call.withField("name", template_title(call["name"])))
     named = F.filter(titled, lambda call: call["name"] != TEMPLATE_PREFIX)
     return (
-        articles(pages, text=lambda text: F.when(text.contains("{{"), text))
-        .where(F.col("text").isNotNull())
+        pages.where((F.col("namespace") == 0) & F.col("text").contains("{{"))
+        .join(article_ids, "page_id", "left_semi")
         .select("page_id", split("text").alias("calls"))
         .select("page_id", F.posexplode(named).alias("call_index", "call"))
         .select("*", F.posexplode(F.arrays_zip("call.names", "call.values")).alias("index", "pair"))
@@ -39,6 +46,12 @@ def call_parameters(pages: DataFrame) -> DataFrame:
     )
 
 
+def _split_each(texts: pa.Array) -> pa.Array:
+    strings = pa.list_(pa.string())
+    call = pa.struct({"name": pa.string(), "names": strings, "values": strings})
+    return pa.array(map(split_calls, texts.to_pylist()), pa.list_(call))
+
+
 def split_calls(text: str) -> list[tuple[str, list[str | None], list[str]]]:
     """Each call in a text, nested ones too: its raw name, its parameters' names and values."""
     marks = list(_MARK.finditer(text))

@@ -3,40 +3,50 @@
 from __future__ import annotations
 
 import json
+import re
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikilake.crawl.pages import decode_pages
+from wikilake.functions.columns import once
 
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_KEY = rf'"{_CHARACTERS}"\s*+:'
+# Keeps keys and the quotes of strings, and drops what is in strings, numbers and white space.
+_CONTENT = rf'({_KEY})|("){_CHARACTERS}(")|[-\d][-+.\deE]*+|\s++'
+_SKELETON_TOKEN = re.compile(rf'({_KEY})|""|[][{{}}]')
+# A value's type by its first character. Of a number nothing is left.
 _JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
 }
 
 
 def field_census(responses: DataFrame) -> DataFrame:
     """Count the well-formed responses of each run that have a key path with a given JSON type.
 
-    Each body is reduced to its *outline*, the set of its paths and types. Most bodies share a few
-    outlines, so these are counted first and only then taken apart.
+    Each body is reduced to its *skeleton*: its keys and brackets without any values. Most bodies
+    share a few skeletons, so these are counted first and only the distinct ones are taken apart.
     """
-    outline = F.udf(_outline, "string", useArrow=True)
-    outlines = (
+    outline = F.arrow_udf(_outlines, "array<string>")
+    skeletons = (
         decode_pages(responses, with_text=False)
         .where(F.col("outcome").isin("ok", "no_revision"))
-        .select("run_id", "response_id", outline("body").alias("outline"))
+        .withColumn("skeleton", once(F.regexp_replace("body", _CONTENT, "$1$2$3")))
+        .select("run_id", "response_id", _without_page_id(F.col("skeleton")).alias("skeleton"))
         .distinct()
-        .groupBy("run_id", "outline")
+        .groupBy("run_id", "skeleton")
         .count()
     )
     parts = F.split("field", ":", 2)
     fields = (
-        outlines.withColumn("field", F.explode(F.from_json("outline", "ARRAY<STRING>")))
+        skeletons.withColumn("field", F.explode(outline("skeleton")))
         .groupBy("run_id", parts[1].alias("path"), parts[0].alias("json_type"))
         .agg(F.sum("count").alias("responses"))
     )
@@ -44,18 +54,32 @@ def field_census(responses: DataFrame) -> DataFrame:
     return fields.withColumn("first_run_id", first_run)
 
 
-def _outline(body: str) -> str:
-    document, _ = json.JSONDecoder(parse_int=float).raw_decode(body.lstrip())
-    # The keys of this one object are page ids, not field names.
-    pages = ((document or {}).get("query") or {}).get("pages")
-    fields, pending = set(), [("", document)]
-    for prefix, value in pending:
-        if isinstance(value, list):
-            pending += [(prefix, element) for element in value]
-        elif isinstance(value, dict):
-            for key, member in value.items():
-                path, kind = prefix + ("<id>" if value is pages else key), _JSON_TYPES[type(member)]
-                fields.add(f"{kind}:{path}")
-                if kind in ("object", "array"):
-                    pending.append((f"{path}.", member))
-    return json.dumps(sorted(fields))
+def _without_page_id(skeleton: Column) -> Column:
+    """Blank the key of the first page, which would make every skeleton unique."""
+    # Up to the key "query", only whole objects and lists without further brackets may be passed.
+    flat = rf'(?:"{_CHARACTERS}"|[^"\[\]{{}}])'
+    head = rf'\A(\{{(?:(?!"query":){flat}|[\[{{]{flat}*+[\]}}])*+"query":\{{'
+    normalized = rf'(?:"normalized":\[(?:\{{{flat}*+\}},?)*+\],)?'
+    return F.regexp_replace(skeleton, rf'{head}{normalized}"pages":\{{")-?\d++', "$1")
+
+
+def _outlines(skeletons: pa.Array) -> pa.Array:
+    return pa.array(map(_outline, skeletons.to_pylist()), pa.list_(pa.string()))
+
+
+def _outline(skeleton: str) -> list[str]:
+    """Every ``type:path`` in the object with which a skeleton starts."""
+    fields, enclosing, path = set(), [], ()
+    for token in _SKELETON_TOKEN.finditer(skeleton if skeleton.startswith("{") else ""):
+        if token[1]:
+            # The keys of this one object are page ids, not field names.
+            is_id = enclosing[-1] == ("query", "pages")
+            path = (*enclosing[-1], "<id>" if is_id else json.loads(token[1][:-1]))
+            fields.add(f"{_JSON_TYPES.get(skeleton[token.end()], 'number')}:{'.'.join(path)}")
+        elif token[0] in "[{":
+            enclosing.append(path)
+        elif token[0] in "]}":
+            path = enclosing.pop()
+            if not enclosing:
+                break
+    return sorted(fields)

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.functions.times import utc_date
-from wikilake.operators.chunks import map_chunks
 
 
 def daily_sketches(revisions: DataFrame, log_size: int = 14) -> DataFrame:
@@ -36,23 +33,8 @@ def changed_pages(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> Dat
     )
 
 
-def hot_pages(revisions: DataFrame, top: int = 100, counters: int = 10_000) -> DataFrame:
-    """The ``top`` most edited pages, each undercounted by at most 1/``counters`` of all edits.
-
-    Every chunk of the feed reports only its ``counters`` busiest pages. A page that it leaves out
-    has less than 1/``counters`` of that chunk's edits, and these errors add up to the bound.
-    """
-
-    def summarize(chunk: pa.Table) -> pa.Table:
-        page_ids, edits = np.unique(chunk["page_id"].to_numpy(), return_counts=True)
-        busiest = np.argsort(-edits, kind="stable")[: max(counters, top)]
-        return pa.table({"page_id": page_ids[busiest], "edits": edits[busiest]})
-
-    edited = revisions.select("rev_id", "page_id").distinct().select("page_id")
-    return (
-        map_chunks(edited, summarize, "page_id BIGINT, edits BIGINT")
-        .groupBy("page_id")
-        .agg(F.sum("edits").alias("edits"))
-        .orderBy(F.desc("edits"), "page_id")
-        .limit(top)
-    )
+def hot_pages(revisions: DataFrame, top: int = 100) -> DataFrame:
+    """The ``top`` most edited pages. Counts merge in every task, so exact ones cost little."""
+    edits = revisions.select("rev_id", "page_id").distinct()
+    counted = edits.groupBy("page_id").agg(F.count("*").alias("edits"))
+    return counted.orderBy(F.desc("edits"), "page_id").limit(top)

@@ -82,7 +82,7 @@ def approx_changed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most edited pages, from a small summary.
+    """The hundred most edited pages.
 
     They are the candidates for more frequent crawling.
     """

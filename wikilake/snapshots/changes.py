@@ -9,12 +9,14 @@ from __future__ import annotations
 from collections import defaultdict
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wikilake.functions.columns import byte_length, digest
+from wikilake.operators.keyed import broadcast_if_few, bulky
 from wikilake.schemas import ARCHIVE_COLUMNS
-from wikilake.session import collect_small, local_frame
+from wikilake.session import collect_small, local_frame, materialize
 
 _COMPARED = [name for name in ARCHIVE_COLUMNS if name not in ("page_id", "retrieved_at")]
 
@@ -94,17 +96,29 @@ def page_versions(snapshot_pages: DataFrame) -> DataFrame:
 
 
 def line_differences(snapshot_pages: DataFrame) -> DataFrame:
-    """For each rewritten page, the lines kept, added and removed by a shortest line diff."""
+    """For each rewritten page, the lines kept, added and removed by a shortest line diff.
+
+    The rewritten pages are found by digest, and only their texts are moved.
+    """
     old, new = F.col("old"), F.col("text")
 
     def lines(text: Column) -> Column:
         return F.when(text == "", 0).otherwise(F.regexp_count(text, F.lit("\n")) + 1)
 
-    kept = F.udf(common_lines, "long", useArrow=True)
-    return (
+    rewrites = materialize(
         _in_series(snapshot_pages)
-        .withColumn("old", _in_predecessor("text"))
-        .where(old != new)
+        .withColumn("digest", digest("text"))
+        .withColumn("old_digest", _in_predecessor("digest"))
+        .where("digest != old_digest")
+        .select("page_id", "previous_id", "snapshot_id")
+    )
+    wanted, key = broadcast_if_few(rewrites), ["page_id", "snapshot_id"]
+    texts = bulky(snapshot_pages.select(*key, "text"))
+    olds = texts.toDF("page_id", "previous_id", "old").join(wanted, ["page_id", "previous_id"])
+    kept = F.arrow_udf(_common_lines_of_each, "long")
+    return (
+        bulky(texts.join(wanted, key, "left_semi"))
+        .join(olds, key)
         .withColumn("lines_kept", kept(old, new))
         .select(
             "snapshot_id",
@@ -116,6 +130,10 @@ def line_differences(snapshot_pages: DataFrame) -> DataFrame:
     )
 
 
+def _common_lines_of_each(old: pa.Array, new: pa.Array) -> pa.Array:
+    return pa.array(map(common_lines, old.to_pylist(), new.to_pylist()), pa.int64())
+
+
 def common_lines(old_text: str, new_text: str, width: int = 2**14) -> int:
     """The length of a longest common subsequence of two texts' lines.
 
