@@ -10,7 +10,7 @@ from wikilake.schemas import TABLES
 from wikilake.session import concurrently
 
 
-def test_every_query_returns_no_rows(spark, tmp_path):
+def test_every_query_returns_no_rows_but_for_the_grand_total(spark, tmp_path):
     for table in TABLES:
         write_file(tmp_path / f"{table}.parquet", table, [])
 
@@ -19,4 +19,5 @@ def test_every_query_returns_no_rows(spark, tmp_path):
 
     queries = all_queries()
     results = concurrently(spark, *(partial(result, *named) for named in queries.items()))
-    assert dict(results) == {name: [] for name in queries}
+    nothing_at_all = [("all", None, None, None, 0, 0, 0, 0, None, None)]
+    assert dict(results) == {name: [] for name in queries} | {"namespace_summary": nothing_at_all}

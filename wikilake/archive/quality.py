@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikilake.functions.columns import byte_length, look_up, nonempty
+from wikilake.functions.columns import byte_length, look_up, nonempty, total
 from wikilake.functions.times import is_stamp
 from wikilake.functions.wikitext import redirect_target, wikitext
 from wikilake.operators.keyed import attach, stack
 from wikilake.session import collect_small, materialize
 
 
-def _is_verified() -> Column:
+def is_verified() -> Column:
+    """Whether a row's text has the hash that the row claims. Never null."""
     return F.lower("rev_sha1").eqNullSafe(F.sha1("text"))
 
 
@@ -25,7 +26,7 @@ def audit(pages: DataFrame, namespaces: DataFrame) -> DataFrame:
     has_hash = nonempty("rev_sha1").isNotNull()
     checks = {
         "no_metadata": (F.coalesce("rev_id", F.lit(0)) == 0) | ~has_hash,
-        "sha1": has_hash & ~_is_verified(),
+        "sha1": has_hash & ~is_verified(),
         "size": F.col("rev_size") != byte_length("text"),
         "bad_stamp": ~is_stamp(retrieved) | ((revised != "") & ~is_stamp(revised)),
         "future_revision": (revised > retrieved) & is_stamp(revised) & is_stamp(retrieved),
@@ -47,7 +48,7 @@ def text_repairs(pages: DataFrame, *copies: DataFrame) -> DataFrame:
 
     The page's own revision is best, then the newest other one.
     """
-    is_damaged = ~_is_verified() & ((F.col("text") == "") | nonempty("rev_sha1").isNotNull())
+    is_damaged = ~is_verified() & ((F.col("text") == "") | nonempty("rev_sha1").isNotNull())
     damaged = materialize(
         pages.where(is_damaged).select("page_id", F.col("rev_id").alias("archived_rev_id"))
     )
@@ -64,7 +65,7 @@ def text_repairs(pages: DataFrame, *copies: DataFrame) -> DataFrame:
     donors = (
         attach(candidates, damaged, ["page_id"], "inner")
         .groupBy("page_id")
-        .agg(F.min(F.when(_is_verified(), preference)).alias("donor"))
+        .agg(F.min(F.when(is_verified(), preference)).alias("donor"))
     )
     donor = F.col("donor")
     repair = F.when(donor.isNull(), "none").when(donor.is_other, "other_revision")
@@ -92,13 +93,16 @@ def summary(pages: DataFrame, namespaces: DataFrame) -> DataFrame:
         F.min("retrieved_at").alias("oldest_retrieved_at"),
     )
     counts = ("pages", "redirects", "empty_pages", "text_bytes")
+    # A rollup of no rows has no total, so a group without pages is added, and dropped again below.
+    groups = stack([groups, pages.sparkSession.range(1).select(F.col("id").alias("pages"))])
     level = F.when(F.grouping("namespace") == 1, "all").when(F.grouping_id() == 1, "namespace")
     levels = groups.rollup("namespace", "content_model").agg(
         level.otherwise("model").alias("level"),
-        *(F.sum(name).alias(name) for name in counts),
+        *(total(name).alias(name) for name in counts),
         F.max("largest_bytes").alias("largest_bytes"),
         F.min("oldest_retrieved_at").alias("oldest_retrieved_at"),
     )
+    levels = levels.where("pages > 0 OR level = 'all'")
     labels = ("level", "namespace", "content_model", "prefix")
     named = levels.join(namespaces, "namespace", "left")
     return named.select(*labels, *counts, "largest_bytes", "oldest_retrieved_at")
