@@ -11,15 +11,18 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import PythonException
 
-from tests.support import frame, page, rows
+from tests.support import assert_same_rows, frame, page, rows, run_sql
 from wikilake.plans.importing import IMPORTED_PAGES, import_archive, import_releases
-from wikilake.plans.queries import sqlite_shard_export
+from wikilake.plans.queries import sqlite_release_publish, sqlite_shard_export
 from wikilake.schemas import ARCHIVE_COLUMNS
+from wikilake.sources import sqlite_reader
 from wikilake.sources.archive import Archive
+from wikilake.sources.releases import SqliteReleases
 from wikilake.sources.sqlite_reader import list_files, read_databases, read_shards
 from wikilake.sources.sqlite_writer import TABLE_DDL, export_shards
 from wikilake.sources.store import Store
 from wikilake.sources.tables import Tables
+from wikilake.specs import sql_spec
 
 ODD_PAGES = [
     page(-5, "007", "nul \0 and \r\n and 𠮟", rev_id=None, rev_sha1=None, content_model=None),
@@ -162,3 +165,53 @@ def test_a_working_database_becomes_an_archive(spark, tmp_path):
     archive = Archive(spark, tmp_path / "archive")
     import_archive(archive, str(write_database(tmp_path / "wiki.db", ODD_PAGES)))
     assert rows(archive.pages()) == as_rows(ODD_PAGES)
+
+
+def test_the_same_release_under_another_path_adds_nothing(spark, tmp_path):
+    store, database = Store(spark, tmp_path / "store"), write_database(tmp_path / "a.db", ODD_PAGES)
+    for name in ("2024/snapshot-1/a.zip", "2024/snapshot-1/again.zip", "copy/snapshot-1/a.zip"):
+        write_zip(tmp_path / "releases" / name, database)
+    for folder in ("releases/2024", "releases"):
+        import_releases(store, str(tmp_path / folder))
+        assert rows(store.read(IMPORTED_PAGES)) == [(1, *row) for row in as_rows(ODD_PAGES)]
+
+
+def test_without_a_mount_a_large_database_is_read_whole_or_fails_the_job(
+    spark, tmp_path, monkeypatch
+):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./work", tmp_path.as_uri())
+    files = list_files(spark, str(write_database(tmp_path / "wiki.db", ODD_PAGES)))
+    options = {"part_bytes": 20_000, "unpack_folder": "viewfs://far/work"}
+    assert rows(read_databases(files, **options), *ARCHIVE_COLUMNS) == as_rows(ODD_PAGES)
+    monkeypatch.setattr(sqlite_reader, "_MAX_IMAGE_BYTES", 30_000)
+    with pytest.raises(PythonException, match="needs a mounted folder"):
+        read_databases(files, **options).collect()
+
+
+def test_a_database_with_rows_in_its_log_is_refused_until_they_are_checkpointed(spark, tmp_path):
+    archive, path = Archive(spark, tmp_path / "archive"), tmp_path / "live/wiki.db"
+    with closing(sqlite3.connect(write_database(path, [page(1, "A")]))) as crawler:
+        crawler.execute("UPDATE pages SET title = 'B'")
+        crawler.commit()
+        with pytest.raises(PythonException, match="has a write-ahead log"):
+            import_archive(archive, str(path))
+        crawler.execute("PRAGMA wal_checkpoint(TRUNCATE)")
+        import_archive(archive, str(path.parent))
+    assert rows(archive.pages(), "title") == [("B",)]
+
+
+def test_a_replaced_release_leaves_no_row_or_file_and_spares_the_others(spark, tmp_path):
+    releases = SqliteReleases(spark, tmp_path, shard_bytes=100)
+    for asset in ("a b.zip", "other.zip"):
+        releases.publish(frame(spark, "archive_pages", ODD_PAGES), "2024.10", asset)
+    releases.publish(frame(spark, "archive_pages", [page(7, "New")]), "2024.10", "a b.zip", True)
+    assert rows(releases.read("2024.10", "other.zip"), *ARCHIVE_COLUMNS) == as_rows(ODD_PAGES)
+    assert rows(releases.read("2024.10", "a b.zip"), "title") == [("New",)]
+    on_disk = sorted((path.name,) for path in tmp_path.rglob("*.db.zip"))
+    assert on_disk == rows(releases.read_all(), "file")
+
+
+def test_the_sample_crawls_publish_the_same_rows_for_sqlite_readers(spark, data_root):
+    published = sqlite_release_publish(spark, str(data_root / "sf0.001")).drop("file")
+    expected = run_sql(data_root / "sf0.001", sql_spec("archive_and_publish"))
+    assert_same_rows(published.toArrow(), expected)

@@ -7,9 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikilake.archive import identity, lookups, merging, quality
+from wikilake.archive import identity, lookups, merging, purging, quality
 from wikilake.session import new_folder, write_table
 from wikilake.sources.archive import Archive
+from wikilake.sources.store import Store
 from wikilake.sources.tables import Tables
 
 RECOVERY_POINT = datetime(2024, 6, 1, tzinfo=UTC)
@@ -157,3 +158,13 @@ def page_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.page_families(
         tables["snapshot_pages"], tables["archive_pages"], tables["page_records"]
     )
+
+
+def hidden_revision_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the archive, snapshots and records without the texts that the wiki has hidden.
+
+    The copies are safe to publish again. The result is the log of purged rows, without their texts.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, new_folder(spark, "purged"))
+    sources = {name: tables[name] for name in purging.SOURCE_IDS}
+    return purging.purge_hidden(store, sources, tables["page_revisions"])

@@ -42,6 +42,26 @@ def link_table(pages: DataFrame) -> DataFrame:
     return resolved.select("page_id", "kind", "target", "occurrences", "target_page_id")
 
 
+def link_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The references that two link tables do not share, or that lead elsewhere in the second."""
+    key = ["page_id", "kind", "target"]
+    old, new = (
+        links.select(*key, F.struct("target_page_id").alias(side))
+        for links, side in ((before, "old"), (after, "new"))
+    )
+    old_id, new_id = F.col("old.target_page_id"), F.col("new.target_page_id")
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(old_id.isNull(), "mended")
+        .when(new_id.isNull(), "broken")
+        .otherwise("retargeted")
+    )
+    ids = old_id.alias("old_target_page_id"), new_id.alias("new_target_page_id")
+    differing = old.join(new, key, "full").where("NOT old <=> new")
+    return differing.select(*key, change.alias("change"), *ids)
+
+
 def missing_targets(pages: DataFrame, listing_responses: DataFrame) -> DataFrame:
     """Titles that are referred to but not archived, with the last run that saw them listed."""
     wanted = (

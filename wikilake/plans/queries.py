@@ -4,15 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wikilake.content.links import link_changes, link_table
 from wikilake.crawl.runs import load_runs
 from wikilake.plans.archiving import archive_first_run, archive_runs
+from wikilake.plans.dumping import export_history
 from wikilake.plans.publishing import adopt_snapshots, publish_archive
-from wikilake.session import new_folder
+from wikilake.session import new_folder, write_table
 from wikilake.sources.archive import Archive
-from wikilake.sources.releases import Releases
+from wikilake.sources.releases import Releases, SqliteReleases
 from wikilake.sources.sqlite_reader import read_shards
 from wikilake.sources.sqlite_writer import export_shards
 from wikilake.sources.tables import Tables
+from wikilake.sources.xml_dumps import read_dumps
+
+
+def _apply_crawls(tables: Tables, releases: Releases | None = None) -> Archive:
+    archive = Archive(tables.spark, new_folder(tables.spark, "archive"))
+    landed = tables["listing_responses"], tables["page_responses"]
+    runs = load_runs(tables["crawl_runs"])
+    archive_runs(archive.create(tables["archive_pages"]), runs, *landed, releases)
+    return archive
 
 
 def archive_default_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +45,7 @@ def archive_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
     that fails keeps its earlier listings and does not hold up later runs. Rejected entries and a
     ledger row per run are stored beside the pages.
     """
-    tables = Tables(spark, data_dir)
-    archive = Archive(spark, new_folder(spark, "archive")).create(tables["archive_pages"])
-    runs = load_runs(tables["crawl_runs"])
-    archive_runs(archive, runs, tables["listing_responses"], tables["page_responses"])
-    return archive.pages()
+    return _apply_crawls(Tables(spark, data_dir)).pages()
 
 
 def archive_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +54,34 @@ def archive_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one row per tag, asset and page, as of the run that published it. A failed run
     publishes nothing, and an existing asset stays unless the run may overwrite it.
     """
-    tables = Tables(spark, data_dir)
-    archive = Archive(spark, new_folder(spark, "archive")).create(tables["archive_pages"])
     releases = Releases(spark, new_folder(spark, "releases"))
-    runs = load_runs(tables["crawl_runs"])
-    archive_runs(archive, runs, tables["listing_responses"], tables["page_responses"], releases)
+    _apply_crawls(Tables(spark, data_dir), releases)
+    return releases.read_all()
+
+
+def sqlite_release_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all crawls, publish zipped SQLite releases, and return what their files hold.
+
+    This is the release for readers without Spark. There is one row per tag, asset and page, and
+    ``file`` names the zip that it was read from.
+    """
+    releases = SqliteReleases(spark, new_folder(spark, "releases"))
+    _apply_crawls(Tables(spark, data_dir), releases)
     return releases.read_all()
 
 
+def crawl_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all crawls, and write which links, category tags and template calls that changes.
+
+    A reference is 'added', 'removed', 'mended', 'broken' or 'retargeted'. The last three also
+    happen to pages that no crawl touched, when their targets appear or move.
+    """
+    tables = Tables(spark, data_dir)
+    after = write_table(link_table(_apply_crawls(tables).pages()), new_folder(spark, "links"))
+    changes = link_changes(link_table(tables.for_parsing("archive_pages")), after)
+    return write_table(changes, new_folder(spark, "link-changes"))
+
+
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish under the first crawl's date, then in vain under the newest release's name.
 
@@ -93,3 +120,14 @@ def sqlite_shard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "sqlite")
     export_shards(Tables(spark, data_dir)["archive_pages"], folder)
     return read_shards(spark, folder)
+
+
+def history_dump_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every verified revision as XML history dumps, and return the rows read back from them.
+
+    The archive overwrites its history, but its snapshots and waiting records keep much of it.
+    """
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "dumps")
+    names = ("archive_pages", "snapshot_pages", "page_records", "wiki_namespaces")
+    export_history(*(tables[name] for name in names), folder)
+    return read_dumps(spark, folder)
