@@ -33,6 +33,14 @@ TEMPLATES = {
         <div class="d"><h1>{title}</h1>{body}<div class="e">Tell a friend</div></div>
         <div class="f"><div class="g"><p>{long_noise}</p></div></div>
         <div class="h">We use cookies.</div></div>""",
+    "boxes in the article": """<title>{title} | Site</title><h1>Site</h1><div class="a">
+        <div class="t"><h2>{title}</h2></div><div class="b">{noise}</div>{body}
+        <p><span class="ad">{noise}</span></p><div class="c"><h3>What readers say</h3>
+        <div class="d"><p>{noise}</p></div><div class="d"><p>{long_noise}</p></div></div></div>""",
+    "head apart": """<div class="a"><div class="entry-header"><h1>{title}</h1></div>
+        <div class="b">{body}</div></div><div class="c">{noise}</div>""",
+    "outweighed": """<div class="a"><h1>{title}</h1>{body}</div>
+        <div class="b">""" + "<p>{long_noise}" * 8,
     "table": """<table><tr><td>Home<td>About us<tr><td>{noise}<td><h2>{title}</h2>{body}
         <tr><td>All rights reserved</table>""",
     "flat": "<p>Welcome to our site</p><p>Home | About</p><p>{title}</p>{body}<p>We use cookies.",

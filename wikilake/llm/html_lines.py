@@ -33,14 +33,16 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"tr", "td", "th"},
 }
-# Words in a class, id or role with which sites name their furniture.
-_FURNITURE_NAMES = frozenset(
-    """ad ads adv advert adverts advertisement advertising alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus foot
-    footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply search share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+# Words in a class, id or role with which sites name their adverts and their other furniture.
+_ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsored".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
+    """alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies dialog disqus foot footer gdpr header masthead menu menubar modal nav
+    navbar navigation newsletter notice pager pagination popup promo related replies reply search
+    share sharing sidebar signup social sponsor subscribe toolbar topbar widget""".split()
 )
+# Names that have such a word but say what an element has, or that it is the article's own header.
+_INNOCENT_NAME = re.compile(r"\b(?:has|with|no|tag|category)-\S+|(?:article|entry|post)[-_]+header")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGITS = re.compile(r"\d+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -88,6 +90,11 @@ def parse_page(html: str) -> Page:
     return reader.page
 
 
+def _has_name(names: str, wanted: frozenset[str]) -> bool:
+    words = _NAME_WORD.findall(_INNOCENT_NAME.sub("", names)) if names else ()
+    return not wanted.isdisjoint(map(str.lower, words))
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -109,7 +116,9 @@ class _Reader(HTMLParser):
             self._open_block(tag, given, hidden)
         elif tag in ("br", "hr"):
             self._end_line()
-        elif tag in _SILENT or hidden and tag not in _VOID:
+        elif tag in _VOID:
+            return
+        elif tag in _SILENT or hidden or _has_name(given.get("class", ""), _ADVERT_NAMES):
             self._silent_tag, self._silent_depth = tag, 1
         elif tag == "a":
             self._in_link = "href" in given
@@ -160,10 +169,9 @@ class _Reader(HTMLParser):
             style = f"{tag} {_DIGITS.sub('', classes)}"
             # The id of a heading is mostly made from its words.
             names = f"{classes} {role} {'' if tag in HEADINGS else given.get('id', '')}"
-            words = map(str.lower, _NAME_WORD.findall(names))
             block.has_class = bool(classes)
             block.is_main |= role in ("main", "article") or given.get("itemprop") == "articleBody"
-            block.is_furniture |= hidden or not _FURNITURE_NAMES.isdisjoint(words)
+            block.is_furniture |= hidden or _has_name(names, _FURNITURE_NAMES)
         block.path = xxh3_64_intdigest(style.encode(), blocks[parent].path)
         self._open.append(len(blocks))
         self._open_tags[tag] += 1

@@ -12,7 +12,8 @@ goes, and a shared line stays if it is set as running text of the article.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, chain, groupby, pairwise
+from functools import partial
+from itertools import chain, groupby, pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -22,21 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from wikilake.llm.article import Article, outside_furniture
 from wikilake.llm.batches import slices, text_of
-from wikilake.llm.html_lines import PROSE, Block, Page, parse_page
+from wikilake.llm.html_lines import Page, parse_page
 from wikilake.llm.layout import AFTER, BEFORE, WITHIN, in_ranges
+from wikilake.schemas import arrow_schema
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _RESULT = "page_id BIGINT, url STRING, text STRING, neighbour_id BIGINT, n_shared_lines BIGINT"
-_RESULT_SCHEMA = pa.schema(
-    {
-        "page_id": pa.int64(),
-        "url": pa.string(),
-        "text": pa.string(),
-        "neighbour_id": pa.int64(),
-        "n_shared_lines": pa.int64(),
-    }
-)
 _BATCH_CHARS = 2**20
 _BATCH_ROWS = 1000
 
@@ -71,7 +65,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
     order = ["host", "path", "page_id"]
     ranges = in_ranges(located, order, borrow=(BEFORE, AFTER)).repartition("range")
-    return ranges.sortWithinPartitions("range", "side", *order).mapInArrow(_extract, _RESULT)
+    extract = partial(_extract, arrow_schema(_RESULT))
+    return ranges.sortWithinPartitions("range", "side", *order).mapInArrow(extract, _RESULT)
 
 
 def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
@@ -103,7 +98,7 @@ def _prefix_lengths(ours: Sequence[int], theirs: Sequence[int]) -> np.ndarray:
     return lengths
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extract(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in slices(batches, "html"))
     results, size = [], 0
     for _, members in groupby(rows, lambda row: row["range"]):
@@ -111,26 +106,33 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (before, visit), (_, after) in pairwise(pairwise(visits)):
             if visit.row["side"] != WITHIN:
                 continue
-            neighbour_id, shared = _difference(visit, [before, after])
-            text = "\n".join(_article(visit.page, visit.content, shared))
-            found = {"text": text, "neighbour_id": neighbour_id, "n_shared_lines": len(shared)}
-            results.append(visit.row | found)
-            size += len(text)
+            results.append(visit.row | _difference(visit, [before, after]))
+            size += len(results[-1]["text"])
             if size >= _BATCH_CHARS or len(results) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(results, _RESULT_SCHEMA)
+                yield pa.RecordBatch.from_pylist(results, schema)
                 results, size = [], 0
-    yield pa.RecordBatch.from_pylist(results, _RESULT_SCHEMA)
+    yield pa.RecordBatch.from_pylist(results, schema)
 
 
 def _visit(row: dict) -> _Visit:
     page = parse_page(row.pop("html"))
     paths = (page.blocks[line.block].path for line in page.lines)
     keys = [xxh3_64_intdigest(line.text.encode(), path) for line, path in zip(page.lines, paths)]
-    return _Visit(row, page, keys, _outside_furniture(page))
+    return _Visit(row, page, keys, outside_furniture(page))
+
+
+def _difference(visit: _Visit, adjacent: list[_Visit | None]) -> dict:
+    other, shared = _align(visit, adjacent)
+    slots = {block.path for block in other.page.blocks} if other else set()
+    return {
+        "text": "\n".join(Article(visit.page, visit.content, shared, slots).lines()),
+        "neighbour_id": other and other.row["page_id"],
+        "n_shared_lines": len(shared),
+    }
 
 
-def _difference(visit: _Visit, adjacent: list[_Visit | None]) -> tuple[int | None, set[int]]:
-    """The id of the nearest page that is no copy, and the numbers of the lines shared with it."""
+def _align(visit: _Visit, adjacent: list[_Visit | None]) -> tuple[_Visit | None, set[int]]:
+    """The nearest page that is no copy, and the numbers of the lines shared with it."""
     host, path, page = visit.row["host"], visit.row["path"], visit.page
     others = [other for other in adjacent if other and host and other.row["host"] == host]
     others.sort(key=lambda other: -len(commonprefix([path, other.row["path"]])))
@@ -140,7 +142,7 @@ def _difference(visit: _Visit, adjacent: list[_Visit | None]) -> tuple[int | Non
         shared = common_subsequence(visit.keys, other.keys)
         common = sum(sizes[number] for number in shared)
         if common < size and (2 * common < size or _headline(page) != _headline(other.page)):
-            return other.row["page_id"], set(shared)
+            return other, set(shared)
     return None, set()
 
 
@@ -148,95 +150,3 @@ def _headline(page: Page) -> object:
     """What a page is called. One without a main heading is called like no other page."""
     headings = [line.text for line in page.lines if page.blocks[line.block].tag == "h1"]
     return (page.title, headings) if page.title and headings else object()
-
-
-class _Weights:
-    """The characters of chosen lines in any block. Lines that are only links weigh nothing."""
-
-    def __init__(self, page: Page, chosen: Sequence[bool]):
-        counted = (use and not line.is_link for line, use in zip(page.lines, chosen))
-        sizes = (len(line.text) * counts for line, counts in zip(page.lines, counted))
-        self._sums = [0, *accumulate(sizes)]
-        self.total = self._sums[-1]
-
-    def __call__(self, block: Block) -> int:
-        return self._sums[block.end] - self._sums[block.first]
-
-
-def _article(page: Page, content: Sequence[bool], shared: set[int]) -> list[str]:
-    blocks, lines = page.blocks, page.lines
-    own = [is_content and number not in shared for number, is_content in enumerate(content)]
-    index = _container(page, own)
-    container = blocks[index]
-    inside = [number for number in range(container.first, container.end) if content[number]]
-    written = [number for number in inside if own[number] and not lines[number].is_link]
-    own_paths = {blocks[lines[number].block].path for number in written}
-    is_set_apart = container.is_main or container.end - container.first < len(lines)
-
-    is_plain = [number == index for number in range(len(blocks))]
-    for number, block in enumerate(blocks[index + 1 :], index + 1):
-        is_prose = block.tag in PROSE and not block.has_class
-        is_plain[number] = is_prose and is_plain[block.parent] or block.tag == "h1"
-
-    def stays(number: int) -> bool:
-        line = lines[number]
-        if own[number] and not line.is_link:
-            return True
-        is_running_text = is_plain[line.block] or blocks[line.block].path in own_paths
-        is_enclosed = bool(written) and written[0] < number < written[-1]
-        return is_running_text and (is_set_apart or is_enclosed)
-
-    return [lines[number].text for number in inside if stays(number)]
-
-
-def _outside_furniture(page: Page) -> list[bool]:
-    """For each line, whether it lies in nothing that the markup calls furniture."""
-    blocks, lines = page.blocks, page.lines
-    weight = _Weights(page, [True] * len(lines))
-    leads = [block.tag in ("main", "h1") for block in blocks]
-    for number in reversed(range(len(blocks))):
-        leads[blocks[number].parent] |= leads[number]
-
-    dropped, in_main = [False] * len(blocks), [False] * len(blocks)
-    for number, block in enumerate(blocks):
-        # A form around the whole page, or a layout "with-sidebar", is no furniture itself.
-        wraps_page = block.tag == "body" or (
-            leads[number] and block.tag != "header" and 2 * weight(block) > weight.total
-        )
-        # Nor is the headline in an article's own header.
-        is_headline = block.tag == "h1" and in_main[block.parent]
-        is_furniture = dropped[block.parent] or block.is_furniture and not wraps_page
-        dropped[number] = is_furniture and not is_headline
-        in_main[number] = in_main[block.parent] or block.is_main and not dropped[number]
-    return [not dropped[line.block] for line in lines]
-
-
-def _container(page: Page, own: Sequence[bool]) -> int:
-    """The number of the block that holds the article, judged by the page's ``own`` lines."""
-    blocks, lines = page.blocks, page.lines
-    weight = _Weights(page, own)
-    headlines = [
-        number
-        for number, line in enumerate(lines)
-        if own[number] and blocks[line.block].tag == "h1" and not line.is_link
-    ]
-
-    def is_titled(block: Block) -> bool:
-        return bool(headlines) and block.first <= headlines[0] < block.end
-
-    def holds_article(block: Block) -> bool:
-        share = weight(block) / (weight.total or 1)
-        if is_titled(block):
-            return block.end - block.first > 1 and (block.is_main or share >= 1 / 3)
-        if block.is_main:
-            return share >= 1 / 2
-        return not headlines and share >= 4 / 5
-
-    wrappers = [
-        number
-        for number, block in enumerate(blocks)
-        if (block.tag not in PROSE or block.tag == "td") and holds_article(block)
-    ]
-    marked = [number for number in wrappers if blocks[number].is_main]
-    titled = [number for number in marked if is_titled(blocks[number])]
-    return (titled or marked or wrappers or [0])[-1]
