@@ -118,7 +118,9 @@ class TokenFiles:
             raise ValueError(f"the dictionary in {self._folder} is not the one in its manifest")
         entries = self.index() if where is None else self.index().where(where)
         read = partial(_read_shards, f"{self._folder}/shards", dictionary, manifest["id_type"])
-        ordered = entries.repartition("shard").sortWithinPartitions("shard", "offset")
+        # Index rows are far smaller than what they stand for, so Spark must not merge their tasks.
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = entries.repartition(tasks, "shard").sortWithinPartitions("shard", "offset")
         return ordered.mapInArrow(read, _DOCUMENTS)
 
 
