@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wikilake.functions.columns import once
+from wikilake.session import materialize
 
 # The session setting for the average number of rows in a slice, and its default.
 SLICE_ROWS_SETTING = "spark.wikilake.sliceRows"
@@ -138,14 +139,17 @@ def _in_slices(
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     points = sampled.select(*keys, *order).sample(fraction=1 / slice_rows, seed=0)
     points = points.withColumns(place).select(*place)
-    drawn = points.orderBy(F.xxhash64(*place)).limit(_MAX_CUTS).toArrow()
-    most = max(Counter(drawn["_group"].to_pylist()).values(), default=0)
-    if most < _CUTS_OF_A_LARGE_GROUP:
-        return None
-
+    drawn = points.orderBy(F.xxhash64(*place)).limit(_MAX_CUTS).persist()
+    try:
+        if _most_of_a_group(drawn) < _CUTS_OF_A_LARGE_GROUP:
+            return None
+        stored = materialize(drawn)
+    finally:
+        drawn.unpersist()
+
+    most = _most_of_a_group(stored)
     cuts = (
-        rows.sparkSession.createDataFrame(drawn, points.schema)
-        .groupBy("_group")
+        stored.groupBy("_group")
         .agg(F.sort_array(F.collect_list("_point")).alias("_cuts"), F.lit(0).alias("_slice"))
         .where(F.size("_cuts") >= _CUTS_OF_A_LARGE_GROUP)
     )
@@ -155,3 +159,7 @@ def _in_slices(
         passed = f"get(_cuts, _slice + {stride - 1}) <= _point"
         rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {stride}, 0)"))
     return rows.withColumn("_slice", once(F.col("_slice"))).drop("_group", "_cuts")
+
+
+def _most_of_a_group(cuts: DataFrame) -> int:
+    return max(Counter(cuts.select("_group").collect()).values(), default=0)
