@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_sql, documents, prose
 from tests.support import assert_same_rows, rows
-from wikilake.llm.quality import drop_low_quality, jensen_shannon, judge_quality, learn_references
+from wikilake.llm.quality import assess_quality, drop_low_quality, jensen_shannon, learn_references
 from wikilake.llm.queries import document_quality
 from wikilake.llm.tables import read_table
 
@@ -28,9 +28,9 @@ def references(spark):
     return learn_references(documents(spark, SOUND + JUNK * 4))
 
 
-def assert_counts_match_sql(judged, docs):
+def assert_counts_match_sql(assessed, docs):
     expected = by_sql("quality_counts", documents=docs)
-    assert_same_rows(judged.select(expected.column_names).toArrow(), expected)
+    assert_same_rows(assessed.select(expected.column_names).toArrow(), expected)
 
 
 def test_the_distance_runs_from_equal_to_disjoint():
@@ -44,15 +44,15 @@ def test_counts_on_odd_texts_and_at_the_limits(spark, references):
     texts = [*ODD_TEXTS, "a a a", "a a a a", "x\n\nx\n \n \nx \nx\r\n#*$%&|<>@", prose(1, 60_000)]
     texts += [" ".join(words) for words in (distinct[1:], distinct, distinct + ["a"] * 50)]
     docs = documents(spark, [*texts, texts[-1] + " a"])
-    judged = judge_quality(docs, references)
-    assert_counts_match_sql(judged, docs)
-    failed = [row[1] for row in rows(judged, "doc_id", "base_failed")]
+    assessed = assess_quality(docs, references)
+    assert_counts_match_sql(assessed, docs)
+    failed = [row[1] for row in rows(assessed, "doc_id", "base_failed")]
     assert failed[-4:] == [True, False, False, True]
 
 
 def test_junk_that_passes_the_base_rules_diverges_and_prose_does_not(spark, references):
-    judged = judge_quality(documents(spark, SOUND + JUNK), references)
-    assert rows(judged, "doc_id", "base_failed", "kept") == [
+    assessed = assess_quality(documents(spark, SOUND + JUNK), references)
+    assert rows(assessed, "doc_id", "base_failed", "kept") == [
         (number, False, number < len(SOUND)) for number in range(len(SOUND + JUNK))
     ]
 
@@ -65,16 +65,16 @@ def test_junk_in_the_corpus_does_not_shift_the_reference(spark, references):
 
 @pytest.mark.parametrize("lang", [None, "xx"])
 def test_an_unknown_language_takes_the_nearest_reference(spark, references, lang):
-    judged = judge_quality(documents(spark, [SOUND[9], JUNK[0]], lang), references)
-    assert rows(judged, "doc_id", "kept") == [(0, True), (1, False)]
+    assessed = assess_quality(documents(spark, [SOUND[9], JUNK[0]], lang), references)
+    assert rows(assessed, "doc_id", "kept") == [(0, True), (1, False)]
 
 
 def test_short_texts_and_rare_languages_are_not_judged_by_divergence(spark, references):
-    short = judge_quality(documents(spark, ["TOO SHORT"]), references)
+    short = assess_quality(documents(spark, ["TOO SHORT"]), references)
     assert rows(short, "char_distance", "word_distance") == [(None, None)]
     few = documents(spark, JUNK)
     assert learn_references(few) == {}
-    assert set(rows(judge_quality(few, {}), "kept", "char_distance")) == {(True, None)}
+    assert set(rows(assess_quality(few, {}), "kept", "char_distance")) == {(True, None)}
 
 
 def test_dropping_keeps_all_columns_and_repeated_rows(spark, references):
@@ -85,8 +85,8 @@ def test_dropping_keeps_all_columns_and_repeated_rows(spark, references):
 
 
 def test_the_sample_matches_sql_and_its_labels(spark, sample, sample_docs):
-    judged = document_quality(spark, sample)
-    assert_counts_match_sql(judged, sample_docs)
-    labelled = judged.where("NOT base_failed").join(read_table(spark, sample, "labels"), "doc_id")
+    assessed = document_quality(spark, sample)
+    assert_counts_match_sql(assessed, sample_docs)
+    labelled = assessed.where("NOT base_failed").join(read_table(spark, sample, "labels"), "doc_id")
     kept_share = dict(rows(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept_share[0] < 0.1 and kept_share[1] > 0.99

@@ -108,8 +108,8 @@ def near_duplicate_classes(docs: DataFrame, rule: LinkRule = LinkRule()) -> Data
 def drop_near_duplicates(docs: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
     """One row of ``docs``, with all its columns, for each class. Rows with a null id all stay."""
     rows = near_duplicate_classes(docs, rule).where("doc_id IS NOT NULL")
-    verdicts = rows.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    affected = materialize(verdicts.where("NOT kept OR rows > 1"))
+    outcomes = rows.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = materialize(outcomes.where("NOT kept OR rows > 1"))
     kept = docs.join(broadcast_if_few(affected.select("doc_id")), "doc_id", "left_anti")
     if not (repeated := affected.where("kept").select("doc_id")).isEmpty():
         kept = kept.unionByName(_among(docs, repeated).dropDuplicates(["doc_id"]))

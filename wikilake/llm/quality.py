@@ -4,7 +4,7 @@ A document has two histograms: its characters by class, and its words over the c
 language plus one bin for all others. Each is compared with the language's reference by
 Jensen-Shannon distance. Shouting and symbol noise stand out in the first, and keyword lists in the
 second. A short text differs from any reference by chance, so the limits widen as it gets shorter,
-and below a minimum length a histogram is not judged.
+and below a minimum length a histogram is not assessed.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ _SHARE_STEPS = 1000
 # A task adds up its counts whenever this many rows of them have gathered.
 _HELD_COUNTS = 300_000
 _COUNTS = "lang STRING, word STRING, class INT, share INT, count BIGINT"
-_VERDICT = """
+_MEASURES = """
     n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,
     base_failed BOOLEAN, kept BOOLEAN, char_distance DOUBLE, word_distance DOUBLE
 """
@@ -110,7 +110,7 @@ def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> d
     return references
 
 
-def judge_quality(
+def assess_quality(
     docs: DataFrame,
     references: Mapping[str, Reference],
     rules: QualityRules = QualityRules(),
@@ -128,19 +128,19 @@ def judge_quality(
     for it or there is no reference at all. A distance at its limit passes. Repeated rows stay.
     """
     plain = {lang: vars(reference) for lang, reference in references.items()}
-    judge = per_worker(docs.sparkSession, partial(_Judge, rules), plain)
+    assessor = per_worker(docs.sparkSession, partial(_Assessor, rules), plain)
     inputs = [utf8_of("text"), _language(docs)]
-    return map_texts(docs, inputs, lambda *columns: judge()(*columns), _VERDICT, keep)
+    return map_texts(docs, inputs, lambda *columns: assessor()(*columns), _MEASURES, keep)
 
 
 def drop_low_quality(
     docs: DataFrame, references: Mapping[str, Reference], rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`judge_quality` keeps."""
+    """The rows of ``docs``, with all their columns, that :func:`assess_quality` keeps."""
     others = F.struct(*map(named, docs.drop("text").columns)).alias("others")
     wrapped = docs.select("text", _language(docs).alias("lang"), others)
-    judged = judge_quality(wrapped, references, rules, keep=["text", "others"])
-    return judged.where("kept").select("text", "others.*").select(*map(named, docs.columns))
+    assessed = assess_quality(wrapped, references, rules, keep=["text", "others"])
+    return assessed.where("kept").select("text", "others.*").select(*map(named, docs.columns))
 
 
 def jensen_shannon(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -257,7 +257,7 @@ def _word_counts(words: Words, langs: pa.Array, max_bytes: int) -> list[pa.Table
     return [pa.table(uses), pa.table(totals)]
 
 
-class _Judge:
+class _Assessor:
     # By chance, n draws from k bins diverge by about (k - 1) / (8 n ln 2) bits. Allow twice that.
     _CHANCE = 2 / (8 * np.log(2))
 

@@ -10,7 +10,7 @@ from wikilake.llm.licenses import scan_licenses, standard_licenses
 from wikilake.llm.main_text import extract_main_text
 from wikilake.llm.near_duplicates import LinkRule, near_duplicate_classes
 from wikilake.llm.packing import cut_into_pieces, pack
-from wikilake.llm.quality import judge_quality, learn_references
+from wikilake.llm.quality import assess_quality, learn_references
 from wikilake.llm.tables import read_table, spread, tokenizer_file
 from wikilake.llm.token_files import TokenFiles
 from wikilake.llm.tokenizing import TextTokenizer, token_count
@@ -61,7 +61,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, against references learnt from the corpus itself."""
     docs = _documents(spark, folder)
-    return judge_quality(docs, learn_references(docs))
+    return assess_quality(docs, learn_references(docs))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
