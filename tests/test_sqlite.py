@@ -206,8 +206,8 @@ def test_a_replaced_release_leaves_no_row_or_file_and_spares_the_others(spark, t
         releases.publish(frame(spark, "archive_pages", ODD_PAGES), "2024.10", asset)
     releases.publish(frame(spark, "archive_pages", [page(7, "New")]), "2024.10", "a b.zip", True)
     assert rows(releases.read("2024.10", "other.zip"), *ARCHIVE_COLUMNS) == as_rows(ODD_PAGES)
-    assert rows(releases.read("2024.10", "a b.zip"), "title") == [("New",)]
-    on_disk = sorted((path.name,) for path in tmp_path.rglob("*.db.zip"))
+    assert rows(releases.read("2024.10", "a b.zip"), "file", "title") == [("a%20b.zip", "New")]
+    on_disk = sorted((path.name,) for path in tmp_path.rglob("snapshot-*/*.zip"))
     assert on_disk == rows(releases.read_all(), "file")
 
 

@@ -72,9 +72,9 @@ class Releases:
                 raise AssetExists(f"release {tag} already has the asset {asset}")
             # A snapshot's id is the microsecond of its publication.
             commit.notes.update({"run_id": run_id, "snapshot_id": time.time_ns() // 1000})
-            self._write(pages, commit, self.asset(tag, asset).root)
+            self._write(pages, commit, tag, asset)
 
-    def _write(self, pages: DataFrame, commit: Transaction, folder: str) -> None:
+    def _write(self, pages: DataFrame, commit: Transaction, tag: str, asset: str) -> None:
         commit.replace(SNAPSHOT, pages)
         commit.notes[_ZIPS] = None
 
@@ -133,7 +133,7 @@ class Releases:
 
 
 class SqliteReleases(Releases):
-    """Publishes each asset as zip files that hold one SQLite database each, split by page id.
+    """Publishes each asset as a zipped SQLite database of its name, or as several split by id.
 
     The files are read back and compared with the pages before the asset becomes visible. Rows that
     are read have the name of their zip as ``file``. The files of a replaced release are removed if
@@ -159,13 +159,14 @@ class SqliteReleases(Releases):
         listed = (shard_paths(self.spark, folder) for folder in folders)
         return stack([empty_frame(self.spark, "path STRING"), *listed])
 
-    def _write(self, pages: DataFrame, commit: Transaction, folder: str) -> None:
+    def _write(self, pages: DataFrame, commit: Transaction, tag: str, asset: str) -> None:
+        folder = self.asset(tag, asset).root
         commit.notes[_ZIPS] = f"snapshot-{commit.notes['snapshot_id']}"
         target = f"{folder}/{commit.notes[_ZIPS]}"
         files = Files(self.spark, target)
         files.make_new()
         self._written[folder].append(files)
-        export_shards(pages, target, self._shard_bytes, zipped=True)
+        export_shards(pages, target, self._shard_bytes, zipped=True, sole_name=_escape(asset))
         both = pages, read_shards(self.spark, target)
         checks = (partial(content_checksum, rows.select(*ARCHIVE_COLUMNS)) for rows in both)
         if len(set(concurrently(self.spark, *checks))) > 1:

@@ -47,22 +47,27 @@ _ROW_OVERHEAD_BYTES = 160
 
 
 def export_shards(
-    pages: DataFrame, folder: str, shard_bytes: int = DEFAULT_SHARD_BYTES, zipped: bool = False
+    pages: DataFrame,
+    folder: str,
+    shard_bytes: int = DEFAULT_SHARD_BYTES,
+    zipped: bool = False,
+    sole_name: str | None = None,
 ) -> DataFrame:
     """Write ``pages`` to a new folder as files of about ``shard_bytes``, and return the manifest.
 
     The files hold disjoint ranges of page ids. Each appears under its name only when complete, and
     the name follows from its range, so a retried task writes the very same files again. The
-    manifest is committed last.
+    manifest is committed last. A file that holds all pages is called ``sole_name``, if given.
     """
     files = Files(pages.sparkSession, folder)
     if files.names():
         raise FileExistsError(f"{folder} is not empty")
     target, manifest_schema = files.uri(), arrow_schema(MANIFEST)
+    names_by_size = {pages.count(): sole_name} if sole_name else {}
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(_with_shard_number(batches, shard_bytes), lambda pair: pair[0]):
-            entry = _write_shard((row for _, row in rows), target, zipped)
+            entry = _write_shard((row for _, row in rows), target, zipped, names_by_size)
             yield pa.RecordBatch.from_pylist([entry], manifest_schema)
 
     weight = F.octet_length("text") + 2 * F.octet_length("title") + _ROW_OVERHEAD_BYTES
@@ -82,7 +87,9 @@ def _with_shard_number(
             filled += weight
 
 
-def _write_shard(rows: Iterable[tuple], folder: str, zipped: bool) -> dict:
+def _write_shard(
+    rows: Iterable[tuple], folder: str, zipped: bool, names_by_size: dict[int, str]
+) -> dict:
     with closing(sqlite3.connect(":memory:")) as database:
         database.execute(TABLE_DDL)
         slots = ", ".join("?" for _ in ARCHIVE_COLUMNS)
@@ -99,6 +106,7 @@ def _write_shard(rows: Iterable[tuple], folder: str, zipped: bool) -> dict:
         with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as bundle:
             bundle.writestr(name, content)
         name, content = f"{name}.zip", buffer.getvalue()
+    name = names_by_size.get(pages, name)
 
     system, path = locate_in_task(folder)
     system.create_dir(path)
