@@ -10,7 +10,7 @@ from wikilake.crawl.listings import BATCH, ENTRY, LISTING
 from wikilake.crawl.recorded import RecordedWiki
 from wikilake.crawl.runs import load_runs, runs_frame
 from wikilake.functions.times import stamp
-from wikilake.session import new_folder, write_table
+from wikilake.session import materialize, new_folder, write_table
 from wikilake.sources.store import Store
 from wikilake.sources.tables import Tables
 
@@ -87,7 +87,8 @@ def namespace_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's batches and listings joined into one numbered sequence, repeats included."""
     batches = listings.decode_batches(Tables(spark, data_dir)["listing_responses"])
-    entries = listings.numbered_entries(batches.withColumn("kept", F.col("entry_count")))
+    batches = batches.select(*BATCH, "namespace", F.col("entry_count").alias("kept"), "entries")
+    entries = listings.numbered_entries(materialize(batches))
     return entries.select("run_id", "seq", "ns_ord", "namespace", "listed_page_id", "title")
 
 
