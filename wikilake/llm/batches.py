@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 # A slice ends at the first text that takes it past this size, so memory follows the longest text.
 _SLICE_BYTES = 2**19
 _BYTES_PER_ROW = 256
+# Spark keeps several copies of a batch outside its heap, and by default lets one grow to 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
 
 def text_of(column: Column | str) -> Column:
@@ -34,6 +36,14 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with texts. It sets a small batch size if the session has none."""
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about half a megabyte of ``column``. No value is cut."""
     for batch in batches:
@@ -70,7 +80,7 @@ def map_texts(
             columns = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
             yield pa.record_batch([*batch.columns[: len(keep)], *columns], names=schema.names)
 
-    return source.mapInArrow(run, schema).toDF(*keep, *added.names)
+    return map_batches(source, run, schema).toDF(*keep, *added.names)
 
 
 def per_worker(spark: SparkSession, build: Callable, *arguments: object) -> Callable[[], Any]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wikilake.llm.article import Article, outside_furniture
-from wikilake.llm.batches import slices, text_of
+from wikilake.llm.batches import map_batches, slices, text_of
 from wikilake.llm.html_lines import Page, parse_page
 from wikilake.llm.layout import AFTER, BEFORE, WITHIN, in_ranges
 from wikilake.schemas import arrow_schema
@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     order = ["host", "path", "page_id"]
     ranges = in_ranges(located, order, borrow=(BEFORE, AFTER)).repartition("range")
     extract = partial(_extract, arrow_schema(_RESULT))
-    return ranges.sortWithinPartitions("range", "side", *order).mapInArrow(extract, _RESULT)
+    return map_batches(ranges.sortWithinPartitions("range", "side", *order), extract, _RESULT)
 
 
 def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:

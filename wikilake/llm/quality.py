@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wikilake.llm.batches import map_texts, named, per_worker, slices, utf8_of
+from wikilake.llm.batches import map_batches, map_texts, named, per_worker, slices, utf8_of
 from wikilake.llm.hashing import STEP, run_hashes, tally
 from wikilake.llm.words import Words, plain_words
 from wikilake.schemas import arrow_schema
@@ -77,7 +77,7 @@ def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> d
     """
     counted = docs.select(utf8_of("text").alias("text"), _language(docs).alias("lang"))
     count = partial(_count_slices, rules, arrow_schema(_COUNTS))
-    counts = counted.where("lang IS NOT NULL").mapInArrow(count, _COUNTS)
+    counts = map_batches(counted.where("lang IS NOT NULL"), count, _COUNTS)
     counts = materialize(
         counts.groupBy("lang", "word", "class", "share").agg(F.sum("count").alias("count"))
     )
