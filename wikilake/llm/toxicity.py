@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
-from statistics import median_low
+from statistics import median
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilake.llm.batches import map_texts, named, per_worker, slices, text_of
-from wikilake.llm.hashing import mix, run_hashes, tally
+from wikilake.llm.hashing import run_hashes, tally
 from wikilake.llm.words import WordCache, Words, plain_words
 from wikilake.operators.keyed import stack
 from wikilake.session import materialize
@@ -46,6 +46,8 @@ _ORDINARY_WINDOWS = 15_000
 _MODEL = """
     toxic_dictionary BINARY, ordinary_dictionary BINARY, threshold BIGINT, weights ARRAY<DOUBLE>
 """
+# A document is a near copy, and no new example, if half of this many of its shingles are known.
+_COPY_PROBES = 24
 _FOLDS = 4
 # The candidate thresholds: the percentage of a window's bytes that the toxic dictionary saves.
 _THRESHOLDS = range(20, 85, 5)
@@ -206,16 +208,19 @@ class _Examples:
 
     def __init__(self, batches: Iterable[pa.RecordBatch]):
         self.words: list[bytes] = []
-        numbers, distinct = WordCache(self._number), {}
+        self.texts, labels = [], []
+        numbers, seen = WordCache(self._number), (set(), set())
         for batch in batches:
-            texts = numbers.join(plain_words(batch["text"].to_pylist()))
-            for packed, label in zip(texts, batch["toxic"].to_pylist()):
-                if len(text := np.frombuffer(packed, "<i4")):
-                    # Near copies mostly agree in their two lowest shingles.
-                    shingles, _ = tally(run_hashes(mix(text.astype(np.uint64)), min(5, len(text))))
-                    distinct.setdefault((label, *shingles[:2]), text)
-        self.texts = list(distinct.values())
-        self.toxic = np.array([key[0] for key in distinct], bool)
+            words = plain_words(batch["text"].to_pylist())
+            rows = zip(numbers.join(words), words.by_text(words.hashes), batch["toxic"].to_pylist())
+            for packed, hashes, label in rows:
+                shingles, _ = tally(run_hashes(hashes, min(5, len(hashes) or 1)))
+                probes = set(shingles[:_COPY_PROBES].tolist())
+                if 2 * len(probes & seen[label]) < len(probes):
+                    self.texts.append(np.frombuffer(packed, "<i4"))
+                    labels.append(label)
+                seen[label].update(probes)
+        self.toxic = np.array(labels, bool)
         both = np.array([*self.words, *map(_stem, self.words)], object)
         codes, self._windows = pd.factorize(both)
         stems = codes[len(self.words) :].astype(np.int32)
@@ -247,7 +252,10 @@ class _Examples:
         ordinary_dictionary = _train_dictionary(self._windows[common])
         if not len(telling):
             return ordinary_dictionary, ordinary_dictionary
-        return _train_dictionary(self._windows[telling]), ordinary_dictionary
+        trained = _train_dictionary(self._windows[telling])
+        # The trainer picks segments of the samples, and can cut a window at their ends.
+        cut = (it for it in map(_framed, self._windows[telling]) if it not in trained)
+        return trained + b"".join(cut) + _framed(b""), ordinary_dictionary
 
 
 def _telling_windows(
@@ -300,9 +308,10 @@ def _fit(examples: _Examples, stands_for: np.ndarray) -> ToxicityModel:
 
     counts = (stands_for / stands_for.min())[toxic.astype(int)]
     fits = {t: _regress(_features(savings, t), toxic, counts) for t in _THRESHOLDS}
-    # Few examples fit many thresholds about equally well, and the middle one is the safest.
+    # Often many thresholds fit about equally well, and then the most moderate one is the safest.
     least_loss = min(loss for loss, _ in fits.values())
-    threshold = median_low(t for t, (loss, _) in fits.items() if loss <= least_loss + _LOSS_MARGIN)
+    fitting = (t for t, (loss, _) in fits.items() if loss <= least_loss + _LOSS_MARGIN)
+    threshold = min(fitting, key=lambda candidate: abs(candidate - median(_THRESHOLDS)))
     dictionaries = examples.dictionaries(np.ones(len(toxic), bool))
     return ToxicityModel(*dictionaries, threshold, tuple(fits[threshold][1].tolist()))
 
