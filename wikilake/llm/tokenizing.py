@@ -8,6 +8,7 @@ it with ``numpy.frombuffer(ids, "<u4")``.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterable, Sequence
 from itertools import batched, chain, compress, pairwise
@@ -100,6 +101,8 @@ def _encode_each(tokenizer: Tokenizer, texts: Iterable[bytes]) -> list[bytes]:
 
 
 def _build_encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
