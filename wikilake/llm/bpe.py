@@ -52,7 +52,8 @@ class ByteBpe:
         """The columns ``keep`` and the packed ``ids`` of each row's whole ``text``.
 
         A special token that is written out in the text gets its id; none is added. A null or empty
-        text has no ids, and repeated rows stay.
+        text has no ids. Repeated rows stay, a kept column ``ids`` is replaced, and an empty table
+        gives no rows.
         """
         encoder = self._encoder
         return map_texts(
@@ -62,7 +63,8 @@ class ByteBpe:
     def decode(self, rows: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The columns ``keep`` and the ``text`` of each row's packed ``ids``, special tokens too.
 
-        Null is empty, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+        Null is empty, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD. A kept
+        column ``text`` is replaced.
         """
         tokens = self._tokens
         ids = F.coalesce("ids", F.lit(b""))

@@ -103,7 +103,8 @@ def format_conversations(
 
     Null roles, texts and lists of parts are empty, a null turn comes first, and the rows with a
     null id are one conversation. Rows of one turn number all stay, repeated ones too, ordered by
-    role and then by the SHA-256 of their content.
+    role and then by the SHA-256 of their content. No text is cut, however long. Further columns
+    are ignored, and an empty table gives no rows.
     """
     rendered = _render(turns, visitor, trained_role)
     before = running_sum(F.length("text"), inclusive=False)

@@ -89,8 +89,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     The result has the hex ``canonical_sha256`` of the whole text, the ``whole_text_license`` that
     it equals or null, the sorted ``licenses`` found anywhere in it, and their ``matches``: the
     first and last line of each, from 1. A text known under several names matches them all, and
-    the least is its ``whole_text_license``. A null or empty text matches nothing. Repeated rows
-    give one row.
+    the least is its ``whole_text_license``. Texts of any length are read whole, and a null or empty
+    one matches nothing. Repeated rows give one row, and an empty table none. A null id is an id
+    like any other, and further columns are ignored.
     """
     spark = docs.sparkSession
     catalog = materialize(_describe(known).where("size > 0 AND license IS NOT NULL").distinct())

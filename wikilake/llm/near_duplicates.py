@@ -89,7 +89,9 @@ def near_duplicate_classes(docs: DataFrame, rule: LinkRule = LinkRule()) -> Data
 
     A class holds all documents that links connect. Its lowest id names it and is the one kept. A
     null text, or one without words, has no shingles and is a class by itself. Repeated rows each
-    get the same answer; a row with a null id takes no part and gets nulls.
+    get the same answer; a row with a null id takes no part and has no class. Texts of any length
+    count whole, and a pair exactly at the threshold is linked. Further columns are ignored, and an
+    empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), utf8_of("text").alias("text"))
     sketches = materialize(sketch_documents(docs, rule))

@@ -57,7 +57,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
     is an error. Its other columns stay, unless they bear one of the two new names. Pieces of equal
-    length are placed in an order that depends only on their ids. Repeated rows each get a place.
+    length are placed in an order that depends only on their ids. Repeated rows each get a place,
+    as does a null id, and an empty table gives no rows.
     """
     spark = pieces.sparkSession
     own = [named(name) for name in pieces.drop("sequence_id", "offset").columns]

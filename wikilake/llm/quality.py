@@ -126,6 +126,7 @@ def assess_quality(
     A document whose ``lang`` is absent, null, without a reference or does not fit it is compared
     with the nearest reference. A distance is null, and rejects nothing, if the text is too short
     for it or there is no reference at all. A distance at its limit passes. Repeated rows stay.
+    A measure replaces a kept column of its name, and an empty table gives no rows.
     """
     plain = {lang: vars(reference) for lang, reference in references.items()}
     assessor = per_worker(docs.sparkSession, partial(_Assessor, rules), plain)

@@ -41,7 +41,8 @@ def fingerprint(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame
     The terms are the lower-case words and the pairs of adjacent ones. A term's weight grows with
     the logarithm of its count, and with its length, because frequent words are short. So a
     fingerprint depends on nothing but its text. A null text, or one without words, has 0, as has
-    a bit whose votes are tied. Repeated rows stay.
+    a bit whose votes are tied. Repeated rows stay, a kept column ``fingerprint`` is replaced, and
+    an empty table gives no rows.
     """
 
     def fingerprints(texts: list[str]) -> list[np.ndarray]:

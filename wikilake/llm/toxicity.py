@@ -105,7 +105,8 @@ def score_toxicity(
     """The columns ``keep``, ``score`` and ``n_hits`` for each row's whole ``text``.
 
     The score is the estimated chance that the text is toxic, and depends on nothing else. It is 0
-    for a null text and for one without words. Repeated rows stay.
+    for a null text and for one without words. Repeated rows stay. A result replaces a kept column
+    of its name, and an empty table gives no rows.
     """
     dictionaries = model.toxic_dictionary, model.ordinary_dictionary
     meter = per_worker(docs.sparkSession, _Meter, *dictionaries)
