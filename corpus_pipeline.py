@@ -4,6 +4,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. Its result is written to the shared folder, so a lost executor repeats no earlier stage.
+
+Every stage reads texts of any length whole, and gives no rows for an empty table. The first three
+return rows unchanged, with all their columns under whatever names; the last ignores further ones.
 """
 
 from __future__ import annotations
@@ -23,25 +26,37 @@ from wikilake.session import build_session, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or unlike their language."""
+    """Drop documents that are short, repetitive or unlike their language.
+
+    Null and empty texts go. A null language counts as the nearest one, and repeated rows stay.
+    """
     docs = spread(docs)
     return drop_low_quality(docs, learn_references(docs))
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic documents. The model learns from the labelled ones, kept so far or not."""
+    """Drop toxic documents. The model learns from the labelled ones, kept so far or not.
+
+    Null and empty texts and repeated rows stay. A score of exactly one half is toxic.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     model = train_toxicity(read_table(spark, sf_dir, "documents"), labels)
     return drop_toxic(spread(docs), model)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of the documents that are linked by sharing 80% of their shingles."""
+    """Keep the lowest id of the documents that are linked by sharing 80% of their shingles.
+
+    Null and empty texts are linked with nothing and stay. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(spread(docs), LinkRule(threshold=0.8, shingle_words=5))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's token ids, in pieces, each with its sequence and its offset there."""
+    """Every document's token ids, in pieces, each with its sequence and its offset there.
+
+    A null or empty text is just the end id. Repeated rows are each packed.
+    """
     encoded = TextTokenizer(spark, tokenizer_file(WORD_TOKENIZER)).encode(spread(docs), end_id=0)
     return pack(cut_into_pieces(encoded, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
