@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents
 from tests.support import rows
 from wikilake.llm import batches, words
-from wikilake.llm.layout import AFTER, BEFORE, WITHIN, in_ranges, in_tiles
+from wikilake.llm.layout import AFTER, BEFORE, WITHIN, Ranges, in_tiles
 
 
 def test_ranges_split_a_hot_key_and_overlap_by_one_row_all_round(spark):
     table = spark.range(900).selectExpr("if(id < 800, 'hot', string(id)) AS key", "id")
-    ranged = in_ranges(table, ["key", "id"], borrow=(BEFORE, AFTER))
+    ranged = Ranges(table, ["key", "id"], size=15).numbered(borrow=(BEFORE, AFTER))
     order = Window.partitionBy("range").orderBy("side", "key", "id")
     around = {"before": F.lag("id").over(order), "after": F.lead("id").over(order)}
     found = ranged.withColumns(around).where(F.col("side") == WITHIN)
     assert rows(found, "id", "before", "after") == [
         (id_, (id_ - 1) % 900, (id_ + 1) % 900) for id_ in range(900)
     ]
-    assert max(Counter(rows(found, "range")).values()) < 100
+    assert max(Counter(rows(found, "range")).values()) < 20
 
 
 def test_every_two_blocks_meet_in_exactly_one_tile(spark):

@@ -12,48 +12,58 @@ BEFORE, WITHIN, AFTER = -1, 0, 1
 
 # The ends of the ranges go to every task, so their number is bounded; beyond it ranges grow.
 _MAX_RANGES = 2**18
-# Ranges are hashed to partitions, and several per partition even out the load.
-_RANGES_PER_PARTITION = 4
+# Ranges are hashed to tasks, and several per task even out the load.
+_RANGES_PER_TASK = 4
 
 
-def in_ranges(rows: DataFrame, order: Sequence[str], borrow: Sequence[int] = ()) -> DataFrame:
-    """Add ``range``, the number of the stretch of ascending ``order`` that a row lies in.
+class Ranges:
+    """Stretches of ``rows`` in ascending ``order``, of at most about ``size`` rows each.
 
-    Unlike a range shuffle, this reads only the order columns to find the stretches, and it can
-    make them overlap: with ``borrow``, each also gets a copy of the row ``BEFORE`` or ``AFTER`` it,
-    where the last row comes before the first. ``side`` tells such copies from the rows ``WITHIN``.
+    Unlike a range shuffle, this reads only the order columns to find the stretches, their number
+    follows the data, and they can overlap.
     """
-    spark = rows.sparkSession
-    points = rows.select(F.struct(*order).alias("point"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(_RANGES_PER_PARTITION * partitions, isqrt(points.count()) + 1, _MAX_RANGES)
-    ends = (
-        points.repartitionByRange(wanted, "point")
-        .groupBy(F.spark_partition_id().alias("range"))
-        .agg(F.min("point").alias("first"), F.max("point").alias("last"))
-        .drop("range")
-    )
-    drawn = ends.toArrow()
-    bounds = spark.createDataFrame(drawn, ends.schema).agg(
-        F.sort_array(F.collect_list(F.struct("first", "last")))
-    )
-    placed = rows.withColumns(
-        {"_bounds": bounds.scalar(), "_point": F.struct(*order), "_range": F.lit(0)}
-    )
-    # A binary search for the number of ranges that end before the row, unrolled to be compiled.
-    for stride in (2**power for power in reversed(range(drawn.num_rows.bit_length()))):
-        passed = f"get(_bounds, _range + {stride - 1}).last < _point"
-        placed = placed.withColumn("_range", F.expr(f"_range + if({passed}, {stride}, 0)"))
-
-    def place(side: int) -> Column:
-        number = F.pmod(F.col("_range") - side, F.lit(max(drawn.num_rows, 1)))
-        entry = F.struct(number.alias("range"), F.lit(side).alias("side"))
-        end = F.get("_bounds", F.col("_range"))["last" if side == BEFORE else "first"]
-        return entry if side == WITHIN else F.when(end == F.col("_point"), entry)
-
-    places = F.explode(F.array(*map(place, (WITHIN, *borrow)))).alias("_place")
-    dealt = placed.select(*rows.columns, places).where("_place IS NOT NULL")
-    return dealt.select(*rows.columns, "_place.*")
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], size: int):
+        spark, self._rows, self._point = rows.sparkSession, rows, F.struct(*order)
+        points = rows.select(self._point.alias("point"))
+        n_rows, partitions = points.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+        to_fill_cluster = min(_RANGES_PER_TASK * partitions, isqrt(n_rows) + 1)
+        wanted = min(max(to_fill_cluster, n_rows // size), _MAX_RANGES)
+        ends = (
+            points.repartitionByRange(wanted, "point")
+            .groupBy(F.spark_partition_id().alias("range"))
+            .agg(F.min("point").alias("first"), F.max("point").alias("last"))
+            .drop("range")
+        )
+        drawn = ends.toArrow()
+        self._count, self._ends = drawn.num_rows, spark.createDataFrame(drawn, ends.schema)
+
+    def numbered(self, borrow: Sequence[int] = ()) -> DataFrame:
+        """The rows with the number of their ``range``.
+
+        With ``borrow``, each range also gets a copy of the row ``BEFORE`` or ``AFTER`` it, where
+        the last row comes before the first. ``side`` tells such copies from the rows ``WITHIN``.
+        """
+        bounds = self._ends.agg(F.sort_array(F.collect_list(F.struct("first", "last")))).scalar()
+        placed = self._rows.withColumns(dict(_bounds=bounds, _point=self._point, _range=F.lit(0)))
+        # A binary search for the number of ranges that end before the row, unrolled to be compiled.
+        for stride in (2**power for power in reversed(range(self._count.bit_length()))):
+            passed = f"get(_bounds, _range + {stride - 1}).last < _point"
+            placed = placed.withColumn("_range", F.expr(f"_range + if({passed}, {stride}, 0)"))
+
+        def place(side: int) -> Column:
+            number = F.pmod(F.col("_range") - side, F.lit(max(self._count, 1)))
+            entry = F.struct(number.alias("range"), F.lit(side).alias("side"))
+            end = F.get("_bounds", F.col("_range"))["last" if side == BEFORE else "first"]
+            return entry if side == WITHIN else F.when(end == F.col("_point"), entry)
+
+        places = F.explode(F.array(*map(place, (WITHIN, *borrow)))).alias("_place")
+        dealt = placed.select(*self._rows.columns, places).where("_place IS NOT NULL")
+        return dealt.select(*self._rows.columns, "_place.*")
+
+    def gather(self, numbered: DataFrame) -> DataFrame:
+        """Bring the rows of each ``range`` together, a few ranges to a task."""
+        return numbered.repartition(self._count // _RANGES_PER_TASK + 1, "range")
 
 
 def in_tiles(rows: DataFrame, block: Column, partner_blocks: Column) -> DataFrame:

@@ -26,11 +26,12 @@ from xxhash import xxh3_64_intdigest
 from wikilake.llm.article import Article, outside_furniture
 from wikilake.llm.batches import map_batches, slices, text_of
 from wikilake.llm.html_lines import Page, parse_page
-from wikilake.llm.layout import AFTER, BEFORE, WITHIN, in_ranges
+from wikilake.llm.layout import AFTER, BEFORE, WITHIN, Ranges
 from wikilake.schemas import arrow_schema
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _RESULT = "page_id BIGINT, url STRING, text STRING, neighbour_id BIGINT, n_shared_lines BIGINT"
+_PAGES_PER_RANGE = 500
 _BATCH_CHARS = 2**20
 _BATCH_ROWS = 1000
 
@@ -64,9 +65,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         text_of("html").alias("html"),
     )
     order = ["host", "path", "page_id"]
-    ranges = in_ranges(located, order, borrow=(BEFORE, AFTER)).repartition("range")
+    ranges = Ranges(located, order, _PAGES_PER_RANGE)
+    gathered = ranges.gather(ranges.numbered(borrow=(BEFORE, AFTER)))
     extract = partial(_extract, arrow_schema(_RESULT))
-    return map_batches(ranges.sortWithinPartitions("range", "side", *order), extract, _RESULT)
+    return map_batches(gathered.sortWithinPartitions("range", "side", *order), extract, _RESULT)
 
 
 def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:

@@ -27,8 +27,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wikilake.llm.batches import map_texts, utf8_of
-from wikilake.llm.layout import in_ranges
+from wikilake.llm.batches import map_batches, map_texts, utf8_of
+from wikilake.llm.layout import Ranges
 from wikilake.llm.tokenizing import ID_TYPE, TextTokenizer
 from wikilake.session import write_table
 from wikilake.sources.files import Files, locate_in_task
@@ -47,6 +47,7 @@ _TRAINING = {"k": 256, "d": 6, "level": _LEVEL}
 # A dictionary matters for the start of a frame, so that is what it is trained on.
 _IDS_PER_SAMPLE = 4096
 _IDS_PER_BATCH = 2**19
+_SHARDS_PER_TASK = 4
 
 
 class TokenFiles:
@@ -64,6 +65,7 @@ class TokenFiles:
         end_id: int | None = None,
         sample_docs: int = 1000,
         dictionary_bytes: int = 2**17,
+        docs_per_shard: int = 50_000,
     ) -> TokenFiles:
         """Store the ids of every ``text``, followed by ``end_id``, in ascending ``doc_id`` order.
 
@@ -78,17 +80,18 @@ class TokenFiles:
         digest = hashlib.sha256(dictionary)
         self._files.create("dictionary.zstd", dictionary)
 
-        encode = tokenizer.encoder(end_id)
+        encode, shards = tokenizer.encoder(end_id), Ranges(docs, ["doc_id"], docs_per_shard)
         frames = map_texts(
-            in_ranges(docs, ["doc_id"]).withColumnRenamed("range", "shard"),
+            shards.numbered(),
             [utf8_of("text")],
             lambda texts: _compress(encode(texts), id_type, dictionary),
             "frame BINARY, n_tokens BIGINT",
-            keep=["doc_id", "shard"],
+            keep=["doc_id", "range"],
         )
-        ordered = frames.repartition("shard").sortWithinPartitions("shard", "doc_id", "frame")
+        gathered = shards.gather(frames).withColumnRenamed("range", "shard")
+        ordered = gathered.sortWithinPartitions("shard", "doc_id", "frame")
         write = partial(_write_shards, f"{self._folder}/shards", _SIGNATURE + digest.digest())
-        index = write_table(ordered.mapInArrow(write, _INDEX), f"{self._folder}/index")
+        index = write_table(map_batches(ordered, write, _INDEX), f"{self._folder}/index")
 
         # There is one row per shard, and the number of shards is bounded.
         earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -102,9 +105,8 @@ class TokenFiles:
     def index(self) -> DataFrame:
         """Where each document lies, and its ``start``: the number of ids before it in all files."""
         index = self._spark.read.schema(_INDEX).parquet(f"{self._folder}/index")
-        starts = self._spark.read.schema(_STARTS).parquet(f"{self._folder}/starts")
         start = F.col("shard_start") + F.col("start_in_shard")
-        located = index.join(F.broadcast(starts), "shard").withColumn("start", start)
+        located = index.join(F.broadcast(self._starts()), "shard").withColumn("start", start)
         return located.drop("shard_start", "start_in_shard")
 
     def read(self, where: Column | None = None) -> DataFrame:
@@ -118,11 +120,14 @@ class TokenFiles:
             raise ValueError(f"the dictionary in {self._folder} is not the one in its manifest")
         entries = self.index() if where is None else self.index().where(where)
         read = partial(_read_shards, f"{self._folder}/shards", dictionary, manifest["id_type"])
-        # Index rows are far smaller than what they stand for, so Spark must not merge their tasks.
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        # Index rows are far smaller than what they stand for, so the tasks are counted by hand.
+        tasks = self._starts().count() // _SHARDS_PER_TASK + 1
         ordered = entries.repartition(tasks, "shard").sortWithinPartitions("shard", "offset")
         return ordered.mapInArrow(read, _DOCUMENTS)
 
+    def _starts(self) -> DataFrame:
+        return self._spark.read.schema(_STARTS).parquet(f"{self._folder}/starts")
+
 
 def _draw(docs: DataFrame, wanted: int) -> DataFrame:
     return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(docs.count() // wanted + 1)) == 0)
