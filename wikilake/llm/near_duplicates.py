@@ -21,6 +21,7 @@ from fractions import Fraction
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from wikilake.session import materialize
 # A block of a tile holds about this many shingles, with each document counting for some at least.
 _BLOCK_SHINGLES = 200_000
 _LEAST_WEIGHT = 400
+_COLUMNS_PER_PRODUCT = 4096
 # Longer texts are sketched in parts, which are then merged.
 _SHINGLES_PER_SKETCH = 2**18
 
@@ -153,13 +155,14 @@ def _classes(docs: DataFrame, sketches: DataFrame, rule: LinkRule) -> DataFrame:
     links = materialize(_confirmed(_plausible(pairs, sketches, rule), texts, rule))
     classes = materialize(linked_components(links).toDF("doc_id", "class"))
 
-    sized = followers.select("bucket", "doc_id").join(sketches.drop("registers"), "doc_id")
+    sizes = sketches.drop("registers")
+    sized = followers.select("bucket", "doc_id").join(sizes, "doc_id")
     unsettled = materialize(_in_mixed_buckets(_with_class(sized, classes)))
     if not unsettled.isEmpty():
         unsettled = materialize(_in_mixed_buckets(_within_reach(unsettled, texts, rule)))
     if unsettled.isEmpty():
         return classes
-    further = _links_in_tiles(unsettled, bulky(texts).join(sketches, "doc_id"), rule)
+    further = _links_in_tiles(unsettled, bulky(texts).join(sizes, "doc_id"), rule)
     return linked_components(further.union(classes)).toDF("doc_id", "class")
 
 
@@ -273,26 +276,34 @@ def _spanning_links(tile: pa.Table, rule: LinkRule) -> pa.Table:
     """Links between a tile's two blocks, one for every two classes that it joins."""
     texts, ids = tile["text"].to_pylist(), tile["doc_id"].to_numpy()
     sizes, classes = tile["n_shingles"].to_numpy(), tile["class"].to_numpy().copy()
-    is_high = tile["is_high"].to_numpy()
-    registers, width = setsketch.from_bytes(tile["registers"].to_pylist()), rule.band_width()
-    bands = registers[:, : setsketch.REGISTERS // width * width].reshape(len(ids), -1, width)
-    sets = rule.hashed_shingles(texts)
-    edges = np.cumsum([0, *map(len, sets)])
-    shingles = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    low, high = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_low", "is_high"))
+    common = _common_shingles(rule.hashed_shingles(texts), low, high)
+    is_alike = rule.holds(common, sizes[low, None], sizes[high])
 
     links = []
-    for row in np.flatnonzero(tile["is_low"].to_numpy()):
-        rest = np.flatnonzero(is_high & (classes != classes[row]))
-        rest = rest[(bands[rest] == bands[row]).all(axis=2).any(axis=1)]
-        estimate = setsketch.JointEstimate(registers[row], registers[rest], sizes[row], sizes[rest])
-        rest = rest[estimate.may_reach(rule.threshold, rule.miss_chance)]
-        if not len(rest):
-            continue
-        is_ours = np.zeros(len(shingles), bool)
-        is_ours[shingles[edges[row] : edges[row + 1]]] = True
-        common = np.add.reduceat(is_ours[shingles], edges[:-1], dtype=np.int64)
-        for other in rest[rule.holds(common[rest], sizes[row], sizes[rest])]:
+    for row, partners in zip(low, is_alike):
+        for other in high[partners & (classes[high] != classes[row])]:
             if classes[other] != classes[row] and rule.confirms(texts[row], texts[other]):
                 classes[classes == classes[other]] = classes[row]
                 links.append((ids[row], ids[other]))
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["source", "target"])
+
+
+def _common_shingles(sets: list[np.ndarray], low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How many hashes each of the ``low`` sets shares with each of the ``high`` ones.
+
+    The members of a family are too alike for their sketches to tell, so this counts exactly: by a
+    product of matrices with a column for every shingle that occurs more than once.
+    """
+    owners = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
+    shingles, _ = pd.factorize(np.concatenate(sets))
+    is_shared = np.bincount(shingles) > 1
+    used = is_shared[shingles]
+    owners, columns = owners[used], (np.cumsum(is_shared) - 1)[shingles[used]]
+    common, n_columns = np.zeros((len(low), len(high)), np.int64), is_shared.sum()
+    for first in range(0, n_columns, _COLUMNS_PER_PRODUCT):
+        holds = np.zeros((len(sets), min(_COLUMNS_PER_PRODUCT, n_columns - first)), np.float32)
+        here = (first <= columns) & (columns < first + _COLUMNS_PER_PRODUCT)
+        holds[owners[here], columns[here] - first] = 1
+        common += (holds[low] @ holds[high].T).astype(np.int64)
+    return common
