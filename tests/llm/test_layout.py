@@ -73,7 +73,12 @@ def test_a_cache_asks_once_until_it_is_full_and_always_answers_right(monkeypatch
     monkeypatch.setattr(words, "_CACHED_WORDS", 32)
     monkeypatch.setattr(words, "_WORDS_PER_LOOKUP", 8)
     asked = Counter()
-    cache = words.WordCache(lambda new: asked.update(new) or map(bytes.upper, new))
+
+    def translate(new):
+        asked.update(new)
+        return map(bytes.upper, new)
+
     texts = [b"", *(b"the w%d" % number for number in range(100))]
-    assert cache.join(words.Words(texts)) == [text.upper().replace(b" ", b"") for text in texts]
+    joined = words.WordCache().join(words.Words(texts), translate)
+    assert joined == [text.upper().replace(b" ", b"") for text in texts]
     assert asked[b"w7"] == 1 < asked[b"the"] < 10

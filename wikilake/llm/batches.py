@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
@@ -93,6 +94,8 @@ def per_worker(spark: SparkSession, build: Callable, *arguments: object) -> Call
     def model() -> Any:
         state = shipped.value
         if "model" not in state:
+            # A worker goes on to later stages, and seldom collects what the earlier ones left.
+            gc.collect()
             state["model"] = build(*state["arguments"])
         return state["model"]
 

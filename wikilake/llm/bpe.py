@@ -132,10 +132,10 @@ class _Encoder:
         self._splitter = Split(Regex(_WORD_PATTERN), "isolated")
         self._opens_word = np.ones(256, bool)
         self._opens_word[[*_SPACE_STARTS, *(name.encode()[0] for name in special)]] = False
-        self._stretches = WordCache(self._encode_stretches)
+        self._stretches = WordCache()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        return self._stretches.join(Words(texts, self._locate_stretches))
+        return self._stretches.join(Words(texts, self._locate_stretches), self._encode_stretches)
 
     def _locate_stretches(self, content: np.ndarray, origins: np.ndarray) -> tuple:
         """Cut before each space that surely starts a word. Such stretches encode independently."""

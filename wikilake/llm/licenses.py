@@ -137,6 +137,10 @@ def _canonical_word(word: str) -> bytes:
     return "".join(spelled).encode()
 
 
+def _canonical_words(words: list[bytes]) -> Iterator[bytes]:
+    return (_canonical_word(word.decode()) for word in words)
+
+
 def _without_markers(lines: Iterable[str]) -> Iterator[bytes]:
     """A list marker opens a sentence, unlike the "2." with which a wrapped one may end."""
     in_sentence = False
@@ -153,7 +157,7 @@ class _Scanner:
         for opening, size in shapes:
             self._sizes[opening].append(size)
         self._opening_lengths = {len(opening) for opening in self._sizes}
-        self._words = WordCache(lambda words: map(_canonical_word, map(bytes.decode, words)))
+        self._words = WordCache()
 
     def canonical_lines(self, texts: list[str]) -> Iterator[tuple[list[bytes], dict[int, str]]]:
         """For each text, the canonical form of every line, and its copyright lines by number."""
@@ -166,7 +170,7 @@ class _Scanner:
             for number in numbers:
                 lines[number - 1] = ""
         words = Words([line for lines in split for line in _without_markers(lines)])
-        forms = iter(self._words.join(words))
+        forms = iter(self._words.join(words, _canonical_words))
         return zip((list(islice(forms, len(lines))) for lines in split), notices)
 
     def scan(self, texts: list[str]) -> Iterator[tuple[bytes, list[tuple]]]:

@@ -127,10 +127,11 @@ class _WordwiseEncoder:
         vocabulary = tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[id_ for token, id_ in vocabulary.items() if token.endswith(word_end)]] = 1
-        self._words = WordCache(self._encode_words)
+        self._words = WordCache()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        return self._words.join(Words(list(map(_lower_early, texts)), _apart_from_stops))
+        words = Words(list(map(_lower_early, texts)), _apart_from_stops)
+        return self._words.join(words, self._encode_words)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """Words of letters go to the library in bulk, since their ids show where each one ends."""

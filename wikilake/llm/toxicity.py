@@ -153,14 +153,15 @@ class _Meter:
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         self._toxic, self._ordinary = _cost_with(toxic), _cost_with(ordinary)
-        self._stems = WordCache(self._measure)
-        self._words = WordCache(self._measure_words)
+        self._stems, self._words = WordCache(), WordCache()
 
     def savings(self, words: Words) -> list[np.ndarray]:
-        return [np.frombuffer(saved, np.uint8) for saved in self._words.join(words)]
+        texts = self._words.join(words, self._measure_words)
+        return [np.frombuffer(saved, np.uint8) for saved in texts]
 
     def _measure_words(self, words: list[bytes]) -> Iterable[bytes]:
-        return map(max, self._measure(words), self._stems.join(Words(list(map(_stem, words)))))
+        of_stems = self._stems.join(Words(list(map(_stem, words))), self._measure)
+        return map(max, self._measure(words), of_stems)
 
     def _measure(self, windows: list[bytes]) -> Iterator[bytes]:
         for window in windows:
@@ -210,10 +211,11 @@ class _Examples:
     def __init__(self, batches: Iterable[pa.RecordBatch]):
         self.words: list[bytes] = []
         self.texts, labels = [], []
-        numbers, seen = WordCache(self._number), (set(), set())
+        numbers, seen = WordCache(), (set(), set())
         for batch in batches:
             words = plain_words(batch["text"].to_pylist())
-            rows = zip(numbers.join(words), words.by_text(words.hashes), batch["toxic"].to_pylist())
+            numbered = numbers.join(words, self._number)
+            rows = zip(numbered, words.by_text(words.hashes), batch["toxic"].to_pylist())
             for packed, hashes, label in rows:
                 shingles, _ = tally(run_hashes(hashes, min(5, len(hashes) or 1)))
                 probes = set(shingles[:_COPY_PROBES].tolist())

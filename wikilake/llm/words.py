@@ -27,6 +27,8 @@ _CACHED_WORDS = 2**21
 _CACHED_BYTES = 2**26
 _WORDS_PER_LOOKUP = 2**17
 
+Translate = Callable[[list[bytes]], Iterable[bytes]]
+
 
 class Words:
     """Word ``i`` is ``content[starts[i]:ends[i]]``, and text ``t`` has those from ``bounds[t]`` on.
@@ -96,24 +98,26 @@ def plain_words(texts: Iterable[str]) -> Words:
 class WordCache:
     """Translates texts word by word, and works out each distinct word only once.
 
-    ``translate`` turns a list of new words into one byte string each. The cache is a hash table of
-    fixed size with linear probing, and starts afresh when it is full.
+    It is a hash table of fixed size with linear probing, and starts afresh when it is full.
     """
 
-    def __init__(self, translate: Callable[[list[bytes]], Iterable[bytes]]):
-        self._translate = translate
+    def __init__(self) -> None:
         self._low, self._high = np.empty((2, _CACHED_WORDS), np.uint64)
         self._offsets = np.zeros(_CACHED_WORDS + 1, np.int64)
         self._clear()
 
-    def join(self, words: Words) -> list[bytes]:
-        """For each text, the translations of its words one after another."""
+    def join(self, words: Words, translate: Translate) -> list[bytes]:
+        """For each text, the translations of its words one after another.
+
+        ``translate`` turns a list of new words into one byte string each, and is the same in every
+        call. Storing it would tie the cache and its owner into a cycle that outlives their stage.
+        """
         pieces, sizes = [], np.empty(len(words.starts), np.int64)
         for first in range(0, len(sizes), _WORDS_PER_LOOKUP):
             part = slice(first, first + _WORDS_PER_LOOKUP)
             if self._size + _WORDS_PER_LOOKUP > _CACHED_WORDS or len(self._values) > _CACHED_BYTES:
                 self._clear()
-            piece, sizes[part] = self._gather(self._entries(words, part))
+            piece, sizes[part] = self._gather(self._entries(words, part, translate))
             pieces.append(piece)
         joined, ends = b"".join(pieces), np.cumsum(words.sums(sizes)).tolist()
         return [joined[start:end] for start, end in pairwise([0, *ends])]
@@ -123,7 +127,7 @@ class WordCache:
         self._slots, self._size = np.zeros(2 * _CACHED_WORDS, np.int32), 1
         self._values = bytearray()
 
-    def _entries(self, words: Words, part: slice) -> np.ndarray:
+    def _entries(self, words: Words, part: slice, translate: Translate) -> np.ndarray:
         """The entry of each word of ``part``, made if need be."""
         low, high = (half[part] for half in words.keys)
         places = words.hashes[part].view(np.int64) & (len(self._slots) - 1)
@@ -143,7 +147,7 @@ class WordCache:
             seeking, low, high = seeking[others], low[others], high[others]
             places = (places[others] + 1) & (len(self._slots) - 1)
         if self._size > known:
-            values = list(self._translate(words.spelled(np.concatenate(new))))
+            values = list(translate(words.spelled(np.concatenate(new))))
             ends = len(self._values) + np.cumsum(np.fromiter(map(len, values), np.int64))
             self._offsets[known + 1 : self._size + 1] = ends
             self._values += b"".join(values)
