@@ -15,18 +15,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from statistics import median
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikilake.llm.batches import map_texts, named, per_worker, slices, text_of
+from wikilake.llm.batches import map_batches, map_texts, named, per_worker, slices, text_of
 from wikilake.llm.hashing import run_hashes, tally
 from wikilake.llm.words import WordCache, Words, plain_words
 from wikilake.operators.keyed import stack
@@ -95,7 +94,7 @@ def train_toxicity(
         yield pa.RecordBatch.from_pylist([vars(model)])
 
     in_one_task = _within_budget(sample, max_bytes).coalesce(1).sortWithinPartitions("draw")
-    *dictionaries, threshold, weights = in_one_task.mapInArrow(fit, _MODEL).collect()[0]
+    *dictionaries, threshold, weights = map_batches(in_one_task, fit, _MODEL).collect()[0]
     return ToxicityModel(*map(bytes, dictionaries), threshold, tuple(weights))
 
 
@@ -210,7 +209,16 @@ class _Examples:
 
     def __init__(self, batches: Iterable[pa.RecordBatch]):
         self.words: list[bytes] = []
-        self.texts, labels = [], []
+        examples = list(self._without_copies(batches))
+        self.texts = [text for text, _ in examples]
+        self.toxic = np.array([label for _, label in examples], bool)
+        stems = self._number_stems()
+        self._uses = []
+        for text in self.texts:
+            windows, counts = tally(np.concatenate([text, stems[text][stems[text] != text]]))
+            self._uses.append(_Uses(windows, 1 + np.log(counts, dtype=np.float32)))
+
+    def _without_copies(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         numbers, seen = WordCache(), (set(), set())
         for batch in batches:
             words = plain_words(batch["text"].to_pylist())
@@ -220,17 +228,16 @@ class _Examples:
                 shingles, _ = tally(run_hashes(hashes, min(5, len(hashes) or 1)))
                 probes = set(shingles[:_COPY_PROBES].tolist())
                 if 2 * len(probes & seen[label]) < len(probes):
-                    self.texts.append(np.frombuffer(packed, "<i4"))
-                    labels.append(label)
+                    yield np.frombuffer(packed, "<i4"), label
                 seen[label].update(probes)
-        self.toxic = np.array(labels, bool)
-        both = np.array([*self.words, *map(_stem, self.words)], object)
-        codes, self._windows = pd.factorize(both)
-        stems = codes[len(self.words) :].astype(np.int32)
-        self._uses = []
-        for text in self.texts:
-            windows, counts = tally(np.concatenate([text, stems[text][stems[text] != text]]))
-            self._uses.append(_Uses(windows, 1 + np.log(counts, dtype=np.float32)))
+
+    def _number_stems(self) -> np.ndarray:
+        """List the windows, words first, and return the number of each word's stem among them."""
+        words = pa.array(self.words, pa.binary())
+        stems = (pa.array(map(_stem, some), pa.binary()) for some in batched(self.words, 10_000))
+        both = pa.concat_arrays([words, *stems]).dictionary_encode()
+        self._windows = both.dictionary
+        return both.indices.to_numpy()[len(words) :]
 
     def _number(self, words: list[bytes]) -> Iterator[bytes]:
         for word in words:
@@ -252,12 +259,13 @@ class _Examples:
         in_ordinary[telling] = 0
         common = np.argsort(-in_ordinary, kind="stable")[:_ORDINARY_WINDOWS]
         common = common[in_ordinary[common] > 0]
-        ordinary_dictionary = _train_dictionary(self._windows[common])
+        ordinary_dictionary = _train_dictionary(self._windows.take(common).to_pylist())
         if not len(telling):
             return ordinary_dictionary, ordinary_dictionary
-        trained = _train_dictionary(self._windows[telling])
+        windows = self._windows.take(telling).to_pylist()
+        trained = _train_dictionary(windows)
         # The trainer picks segments of the samples, and can cut a window at their ends.
-        cut = (it for it in map(_framed, self._windows[telling]) if it not in trained)
+        cut = (it for it in map(_framed, windows) if it not in trained)
         return trained + b"".join(cut) + _framed(b""), ordinary_dictionary
 
 
@@ -303,9 +311,8 @@ def _fit(examples: _Examples, stands_for: np.ndarray) -> ToxicityModel:
         rows = np.flatnonzero(folds == fold)
         needed, _ = tally(np.concatenate([examples.texts[row] for row in rows]))
         saved = np.zeros(len(examples.words), np.uint8)
-        meter = _Meter(*examples.dictionaries(folds != fold))
-        spelled = b" ".join(examples.words[number] for number in needed)
-        (saved[needed],) = meter.savings(Words([spelled]))
+        spelled = Words([b" ".join(examples.words[number] for number in needed)])
+        (saved[needed],) = _Meter(*examples.dictionaries(folds != fold)).savings(spelled)
         for row in rows:
             savings[row] = saved[examples.texts[row]]
 
