@@ -119,6 +119,18 @@ def test_entries_keep_their_places_and_a_stored_copy_of_a_batch_counts_once(spar
     ]
 
 
+def test_a_key_of_any_length_is_skipped_but_still_has_to_be_well_formed(spark):
+    key, text = 'k"𠮟\\' * 30_000, '"' + "x" * 60_000 + '": \\'
+    answer = json.loads(page_body(1, "A", text))
+    keyed = {key: text, "more": {f"{key}!": [text, {"𠮟" * 60_000: 1}]}, **answer, "z" * 60_000: 0}
+    sound = [json.dumps(keyed), json.dumps(keyed, ensure_ascii=False, separators=(" , ", " : "))]
+    damaged = [sound[0].replace('z":', end) for end in ('\\x":', '\n":', ":")]
+    responses = [response(id_, "A", body) for id_, body in enumerate(sound + damaged)]
+    decoded = decode_pages(frame(spark, "page_responses", responses))
+    found = rows(decoded.select("response_id", "outcome", F.col("page.text") == text))
+    assert [row[1:] for row in found] == [("ok", True)] * 2 + [("decode", None)] * 3
+
+
 def test_titles_are_escaped_like_form_values(spark):
     titles = [*string.printable, "", "%7E", "a b+c", "é百科𠮟"]
     found = local_frame(spark, ({"title": title} for title in titles), "title STRING")

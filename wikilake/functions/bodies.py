@@ -33,12 +33,24 @@ _STRICT = {
     **dict.fromkeys(("maxStringLen", "maxNestingDepth", "maxNumLen"), str(2**31 - 1)),
 }
 
+# The parser also refuses keys of over 50,000 characters, and has no option for that. No such key
+# is in a shape, so its end is skipped. The pattern steps from string to string, and spares values.
+_KEY_CHARS = 20_000
+_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LONG_KEY = rf'(?="{_CHARACTER}{{{_KEY_CHARS}}}+){_STRING}\s*+:'
+_UP_TO_LONG_KEY = (
+    rf'\G((?:[^"]++|(?!{_LONG_KEY}){_STRING})*+"{_CHARACTER}{{{_KEY_CHARS}}}+){_CHARACTER}*+"'
+)
+
 
 def parse_body(body: Column, shape: str) -> Column:
     """The body as a struct of ``shape``. Trust it only where :func:`is_malformed` is false."""
     # A bare null is a valid, empty answer, which Spark alone would refuse.
     is_null = F.ltrim(body, F.lit(" \t\r\n")).startswith("null")
-    document = F.when(is_null, "{}").otherwise(body)
+    shortened = F.regexp_replace(body, _UP_TO_LONG_KEY, '$1"')
+    is_long = F.octet_length(body) > 2 * _KEY_CHARS
+    document = F.when(is_null, "{}").when(is_long, shortened).otherwise(body)
     return F.from_json(document, f"{shape}, error VARIANT, _unreadable STRING", _STRICT)
 
 
