@@ -52,6 +52,18 @@ def test_only_the_wording_decides(scanned, case):
     assert (scanned[case].whole_text_license, scanned[case].licenses) == CASES[case][1:]
 
 
+def test_lists_have_one_digest_in_any_case_and_at_any_width(spark):
+    terms = (
+        "You may: 1. copy it under (i) this name, or (ii) another; and 2. sell it, if a. you ask,"
+        " and (b) we agree, or 3) a year has passed. 4. This is version 2. It ends after 30 days."
+    )
+    wrapped = [textwrap.fill(terms, width) for width in range(9, 60)]
+    same = [terms, *wrapped, *(textwrap.indent(text.upper(), "// ") for text in wrapped)]
+    others = [terms.replace("version 2.", "version 3."), terms.replace("30", "60")]
+    found = scan_licenses(documents(spark, [*same, *others]), standard_licenses(spark))
+    assert rows(found.groupBy("canonical_sha256").count(), "count") == [(1,), (1,), (len(same),)]
+
+
 def test_matches_name_their_lines(scanned):
     assert scanned["two notices"].matches == [(2, 2, "CC-BY-NC-4.0"), (4, 4, "GPL-3.0")]
 

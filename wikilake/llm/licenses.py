@@ -56,16 +56,18 @@ _EQUIVALENT_WORDS = {
     "whilst": "while",
     "wilful": "willful",
     "&": "and",
-    "©": "c",
 }
-_TOKEN = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+|[&©]")
+_TOKEN = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+|&")
 # "Copyright" with a sign or a year, or a sign with a year; not a sentence that wraps at the word.
 _COPYRIGHT_LINE = re.compile(
     r"[^\w©]*?(?:copyright\W{0,3}(?:\(c\)|©|\d{4}|[\[<{]y)|\(c\) *\d{4}|©)", re.IGNORECASE
 )
 _RESERVATION = re.compile(r"all\s+rights\s+reserved", re.IGNORECASE)
-# A number or letter that opens an item, perhaps behind a comment sign.
-_LIST_MARKER = re.compile(r"\W*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?!\S)", re.IGNORECASE)
+# List markers are told by their form and not by their place in a line, which wrapping changes.
+_LIST_MARKER = re.compile(r"\W*(?:\d{1,2}\)|(?:[a-z]|[ivx]{2,4})[.)])")
+_NUMBER_WITH_STOP = re.compile(r"[0-9](?<!\S.)[0-9]?\.(?!\S)")
+_SPACE_AND_COMMENT_SIGNS = " \t\r\n\f*#/>"
+_LOOK_BACK = 200
 
 _OPENING_BYTES = 12
 _SPAN = "STRUCT<digest: BINARY, first_line: INT, last_line: INT>"
@@ -129,9 +131,11 @@ def _digest(form: bytes) -> bytes:
 
 
 def _canonical_word(word: str) -> bytes:
-    folded = unicodedata.normalize("NFKC", word).casefold().rstrip(".,")
-    if folded.isalpha():
-        return _EQUIVALENT_WORDS.get(folded, folded).encode()
+    folded = unicodedata.normalize("NFKC", word).casefold()
+    if _LIST_MARKER.fullmatch(folded):
+        return b""
+    if (bare := folded.rstrip(".,")).isalpha():
+        return _EQUIVALENT_WORDS.get(bare, bare).encode()
     tokens = _TOKEN.findall(folded)
     spelled = (_EQUIVALENT_WORDS.get(token, token).removesuffix(".0") for token in tokens)
     return "".join(spelled).encode()
@@ -141,14 +145,12 @@ def _canonical_words(words: list[bytes]) -> Iterator[bytes]:
     return (_canonical_word(word.decode()) for word in words)
 
 
-def _without_markers(lines: Iterable[str]) -> Iterator[bytes]:
-    """A list marker opens a sentence, unlike the "2." with which a wrapped one may end."""
-    in_sentence = False
-    for line in map(str.rstrip, lines):
-        if not in_sentence and (marker := _LIST_MARKER.match(line)):
-            line = line[marker.end() :]
-        in_sentence = line[-1:].isalnum() and not line.endswith((" and", " or"))
-        yield line.encode()
+def _unless_marker(number: re.Match) -> str:
+    """A "2." that opens a sentence is a list marker, unlike the one in "under version 2."."""
+    before = number.string[max(number.start() - _LOOK_BACK, 0) : number.start()]
+    said = before.rstrip(_SPACE_AND_COMMENT_SIGNS)
+    in_sentence = said[-1:].isalnum() and before.count("\n", len(said)) < 2
+    return number[0] if in_sentence and said.split()[-1].lower() not in ("and", "or") else ""
 
 
 class _Scanner:
@@ -161,7 +163,7 @@ class _Scanner:
 
     def canonical_lines(self, texts: list[str]) -> Iterator[tuple[list[bytes], dict[int, str]]]:
         """For each text, the canonical form of every line, and its copyright lines by number."""
-        split = [text.split("\n") for text in texts]
+        split = [_NUMBER_WITH_STOP.sub(_unless_marker, text).split("\n") for text in texts]
         notices = [
             {number: line for number, line in enumerate(lines, 1) if _COPYRIGHT_LINE.match(line)}
             for lines in split
@@ -169,7 +171,7 @@ class _Scanner:
         for lines, numbers in zip(split, notices):
             for number in numbers:
                 lines[number - 1] = ""
-        words = Words([line for lines in split for line in _without_markers(lines)])
+        words = Words([line.encode() for lines in split for line in lines])
         forms = iter(self._words.join(words, _canonical_words))
         return zip((list(islice(forms, len(lines))) for lines in split), notices)
 
