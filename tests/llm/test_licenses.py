@@ -1,9 +1,10 @@
-"""Licences are found by their whole canonical text. The holders and licences here are made up."""
+"""Licences are found by their whole canonical text. The holders and odd terms are made up."""
 
 from __future__ import annotations
 
 import hashlib
 import textwrap
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from wikilake.llm.license_texts import standard_texts
 from wikilake.llm.licenses import read_licenses, scan_licenses, standard_licenses
 from wikilake.llm.queries import document_licenses
 
+PUBLISHED = Path("/usr/share/common-licenses")
 BODIES = dict(reversed(list(standard_texts())))
 MIT, BSD = BODIES["MIT"], BODIES["BSD-3-Clause"]
 CASES = {
@@ -64,6 +66,26 @@ def test_lists_have_one_digest_in_any_case_and_at_any_width(spark):
     assert rows(found.groupBy("canonical_sha256").count(), "count") == [(1,), (1,), (len(same),)]
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system keeps no licence texts")
+def test_long_licences_are_found_whole_and_by_their_terms_but_not_once_changed(spark):
+    def rewrapped(text):
+        paragraphs = (" ".join(paragraph.split()) for paragraph in text.upper().split("\n\n"))
+        return "\n\n".join(textwrap.fill(paragraph, 60) for paragraph in paragraphs)
+
+    files = {name: name for name in ("Apache-2.0", "GFDL-1.3", "LGPL-2.1", "MPL-2.0", "CC0-1.0")}
+    files |= {"GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-3.0": "LGPL-3"}
+    cases = []
+    for name, file in files.items():
+        text = (PUBLISHED / file).read_text()
+        cases.append((text, name, [name]))
+        cases.append((f"{prose(1)}\n\n{rewrapped(text)}\n\n{prose(2)}", None, [name]))
+        cases.append((text.replace(" any ", " no ").replace(" ANY ", " NO "), None, []))
+    found = scan_licenses(documents(spark, (case[0] for case in cases)), standard_licenses(spark))
+    assert rows(found, "doc_id", "whole_text_license", "licenses") == [
+        (id_, *case[1:]) for id_, case in enumerate(cases)
+    ]
+
+
 def test_matches_name_their_lines(scanned):
     assert scanned["two notices"].matches == [(2, 2, "CC-BY-NC-4.0"), (4, 4, "GPL-3.0")]
 

@@ -70,6 +70,40 @@ implied. See the License for the specific language governing permissions and lim
 License.
 """
 
+# Long licences, each with the opening, the size and the SHA-256 of its canonical form, as
+# licenses.digest_licenses gives them. First the whole texts as they are published.
+_WHOLE_TEXTS = """
+Apache-2.0 apachelicens 8264 cb33de1474e4bfe387cf86a0e7a3b106163bdef13e2b087a69a486d9b7ac6127
+Artistic-1.0-Perl theartisticl 4832 e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c
+CC0-1.0 creativecomm 5568 354d4895b0a10fdcc674d16001a7072ecdbfbd4b88fcd1aeff4926754a787537
+GFDL-1.2 gnufreedocum 16242 3cbf7d6dc15acaf184657226345057aa644358965cc928751e33b40c7d522166
+GFDL-1.3 gnufreedocum 18253 76fc6bdebdbe6825d89c8893b209937f28afa703791dab27be373d7a77e7be7b
+GPL-1.0 gnugeneralpu 9676 e5467c18f4236efc61c6aeb5d99c53ace01972f9e7c663cb978e4aa625bfc4a4
+GPL-2.0 gnugeneralpu 14117 9f12e0f38845245b56f2ec31ed1dc68548e0b3476016ab44a44f3587790a81bb
+GPL-3.0 gnugeneralpu 27662 5fc6cbff800f1333801d3cba77c5de25fbb60dd698fd92b287f48fa454f0b287
+LGPL-2.0 gnulibraryge 19894 c2d15c69d8f257738d5a7813c5ad9fc9fd32789d84f4b9e516e607e2995fc5ba
+LGPL-2.1 gnulessergen 20780 6916e70679678a84a47f77fc6cd7b6b0122cd80e1d1ccf401c07f89a53d0d78a
+LGPL-3.0 gnulessergen 5852 3fd8c609ab9d50abd8cf8a51de58489cc08be69be96b0cae8e720ee4670ed12a
+MPL-1.1 mozillapubli 18681 f3e3d33b0215376ec7a1449dabd45dea157bd235c6287d25a6fcab0f2573d914
+MPL-2.0 mozillapubli 11927 1fa2789d2678410bc12de0a3ce894882d21a8ebc426e809b07a7ec23e0b55b85
+"""
+# Then their terms alone: without the title, address and appendix, in which copies often differ.
+_TERMS = """
+Apache-2.0 definitionsl 7291 0e7cfde5ecb7d08ed0404c0f4e6e4e9bcce0775e38ea834d59ff0e512edc628e
+Artistic-1.0-Perl preamblethei 4808 dcdf4ccc920a4aab3a876ffc619bfbf63e2c94b6c5bc488fe6fa5e7622cbf9c6
+CC0-1.0 statementofp 5139 6163825c2f6bd30831a71018c2c9f5c77e75fdd12b38a6110ed1fa2fc263f425
+GFDL-1.2 preamblethep 15059 f75840901ce820cf559171400fc72d32bd9125903b12f114be60ef28e690932f
+GFDL-1.3 preamblethep 17101 49602a7791d6909c10ec83a113c5b6843525559bc1dd1be15a04b4399c1e33dd
+GPL-1.0 preamblethel 7547 6ba9eced0b65aef81c814afb60b321d6f5d70440a8605b140d5ce5affb9a27be
+GPL-2.0 preamblethel 11749 fd6bc32612c6cc48df25c9b486327d70204864771967532ef6dc869d86171723
+GPL-3.0 preambletheg 25506 043aab42e3422c449cdbc055b7b017fcc218f7cfcf683b7ac7b96bc6f9cf8095
+LGPL-2.0 preamblethel 18065 13491bfed74caadbb8318de6abe88f187ffec8b77f8a4ca049c00af8f335cb13
+LGPL-2.1 preamblethel 18916 92e9c2a4b00cafed0acfd961764267a189b12846d52e48be0edd80dc864d7654
+LGPL-3.0 thisversiono 5707 25309f8683953c52b5f36844b635e4dd3b04356098bfb7b844433913c25bc1ab
+MPL-1.1 definitions1 17459 ff6853677ba914d14a1f85beee35bdcbd53e28259609225da5b51b033ca9b01b
+MPL-2.0 definitions1 11351 6cdfd1ea430844daf6d90ffce69261eae1ff482691d6a05d456ff34ee2cfd4cb
+"""
+
 # The parts of one-sentence notices, and the names that licences have in them.
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "Text is", "Content is")
 _VERBS = ("licensed under", "released under", "distributed under", "available under")
@@ -112,6 +146,13 @@ def standard_texts() -> Iterator[tuple[str, str]]:
             yield identifier, " ".join(filter(None, words)) + "."
 
 
+def standard_digests() -> Iterator[tuple[str, bytes, bytes, int]]:
+    """The identifier, digest, opening and size of the long licences, whose texts are not kept."""
+    for entry in filter(None, (_WHOLE_TEXTS + _TERMS).splitlines()):
+        identifier, opening, size, digest = entry.split()
+        yield identifier, bytes.fromhex(digest), opening.encode(), int(size)
+
+
 def _names() -> Iterator[tuple[str, list[str]]]:
     for identifier in _UNVERSIONED:
         yield identifier, [identifier, f"{identifier} License"]

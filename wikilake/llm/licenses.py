@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikilake.llm.batches import map_texts, per_worker, text_of
-from wikilake.llm.license_texts import standard_texts
+from wikilake.llm.license_texts import standard_digests, standard_texts
 from wikilake.llm.words import WordCache, Words
 from wikilake.session import collect_small, local_frame, materialize
 
@@ -70,23 +70,37 @@ _SPACE_AND_COMMENT_SIGNS = " \t\r\n\f*#/>"
 _LOOK_BACK = 200
 
 _OPENING_BYTES = 12
+_DESCRIPTION = "digest BINARY, opening BINARY, size BIGINT"
 _SPAN = "STRUCT<digest: BINARY, first_line: INT, last_line: INT>"
 
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text`` of the common short licences, headers and one-sentence notices."""
-    rows = ({"license": name, "text": text} for name, text in standard_texts())
-    return local_frame(spark, rows, "license STRING, text STRING")
+    """The digests of the common licences, their headers and their one-sentence notices."""
+    texts = ({"license": name, "text": text} for name, text in standard_texts())
+    short = digest_licenses(local_frame(spark, texts, "license STRING, text STRING"))
+    long = (dict(zip(short.columns, entry)) for entry in standard_digests())
+    return short.union(local_frame(spark, long, f"license STRING, {_DESCRIPTION}"))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """``license`` and ``text`` of the files in a folder, such as the SPDX list's ``<id>.txt``."""
+    """The digests of the files in a folder, such as the SPDX list's ``<id>.txt``."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license")
-    return spark.read.text(folder, wholetext=True).select(name, F.col("value").alias("text"))
+    files = spark.read.text(folder, wholetext=True)
+    return digest_licenses(files.select(name, F.col("value").alias("text")))
+
+
+def digest_licenses(licenses: DataFrame) -> DataFrame:
+    """Each ``license`` with the ``digest``, ``opening`` and ``size`` of its canonical ``text``."""
+
+    def describe(texts: list[str]) -> Iterable[tuple]:
+        forms = (b"".join(lines) for lines, _ in _Scanner(()).canonical_lines(texts))
+        return zip(*((_digest(form), form[:_OPENING_BYTES], len(form)) for form in forms))
+
+    return map_texts(licenses, [text_of("text")], describe, _DESCRIPTION, keep=["license"])
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Match the ``text`` of each ``doc_id`` against the ``known`` licences, of which there are few.
+    """Match the ``text`` of each ``doc_id`` against the ``known`` digests, of which there are few.
 
     The result has the hex ``canonical_sha256`` of the whole text, the ``whole_text_license`` that
     it equals or null, the sorted ``licenses`` found anywhere in it, and their ``matches``: the
@@ -96,7 +110,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     like any other, and further columns are ignored.
     """
     spark = docs.sparkSession
-    catalog = materialize(_describe(known).where("size > 0 AND license IS NOT NULL").distinct())
+    catalog = materialize(known.where("size > 0 AND license IS NOT NULL").distinct())
     # This fails for a catalog that is too large to be sent to every task.
     entries = collect_small(catalog.select("opening", "size"), "licence texts")
     scanner = per_worker(spark, _Scanner, {(bytes(opening), size) for opening, size in entries})
@@ -117,15 +131,6 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _describe(known: DataFrame) -> DataFrame:
-    def describe(texts: list[str]) -> Iterable[tuple]:
-        forms = (b"".join(lines) for lines, _ in _Scanner(()).canonical_lines(texts))
-        return zip(*((_digest(form), form[:_OPENING_BYTES], len(form)) for form in forms))
-
-    outputs = "digest BINARY, opening BINARY, size BIGINT"
-    return map_texts(known, [text_of("text")], describe, outputs, keep=["license"])
-
-
 def _digest(form: bytes) -> bytes:
     return hashlib.sha256(form).digest()
 
