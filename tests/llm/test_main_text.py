@@ -114,6 +114,18 @@ def test_odd_markup_repeated_rows_and_clashing_columns(spark):
     assert found == sorted([*enumerate(cases.values())] * 2)
 
 
+@pytest.mark.parametrize("left_open", ["<button>Menu", "<svg><path>", "<select><option>English"])
+def test_a_control_that_is_left_open_does_not_swallow_the_page(left_open):
+    page = parse_page(f"<div>{left_open}</div><p>The story</p>")
+    assert [line.text for line in page.lines] == ["The story"]
+
+
+def test_blocks_inside_an_advert_end_neither_it_nor_the_block_around_it():
+    page = parse_page('<div><p>One</p><a class="ad"><div>Buy</div> now</a><p>Two</p></div>')
+    assert [line.text for line in page.lines] == ["One", "Two"]
+    assert (page.blocks[1].first, page.blocks[1].end) == (0, 2)
+
+
 @settings(max_examples=500, derandomize=True, database=None, deadline=None)
 @given(*[st.lists(st.integers(0, 5), max_size=20)] * 2)
 def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):

@@ -19,10 +19,9 @@ _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
 _BLOCKS = PROSE | _FURNITURE | frozenset(
     "body main article div center address details summary fieldset".split()
 )
-_SILENT = frozenset(
-    """title script style noscript template iframe object svg canvas audio video button select
-    textarea datalist noframes""".split()
-)
+# Of those without text, the sealed ones end only at their own end tag.
+_SEALED = frozenset("title script style noscript template iframe object textarea noframes".split())
+_SILENT = _SEALED | frozenset("svg canvas audio video button select datalist".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag ends without an end tag, besides a paragraph.
 _ENDED_BY = {
@@ -102,11 +101,12 @@ class _Reader(HTMLParser):
         self._open, self._open_tags = [0], Counter()
         self._pieces: list[str] = []
         self._in_link = self._has_own_words = False
-        self._silent_tag, self._silent_depth = "", 0
+        # The element whose text is being skipped, if any, and the open tags from it inwards.
+        self._silent_tag, self._skipped_tags = "", Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._silent_depth:
-            self._silent_depth += tag == self._silent_tag
+        if self._silent_tag:
+            self._skipped_tags[tag] += 1
             return
         given = {name: value or "" for name, value in attrs}
         hidden = bool(given) and bool(
@@ -119,17 +119,21 @@ class _Reader(HTMLParser):
         elif tag in _VOID:
             return
         elif tag in _SILENT or hidden or _has_name(given.get("class", ""), _ADVERT_NAMES):
-            self._silent_tag, self._silent_depth = tag, 1
+            self._silent_tag, self._skipped_tags = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in given
 
     def handle_endtag(self, tag: str) -> None:
-        if self._silent_depth:
-            self._silent_depth -= tag == self._silent_tag
-            # An inline element that was left open ends with its block.
-            if self._silent_tag in _SILENT or not self._open_tags[tag]:
+        if self._silent_tag:
+            if self._skipped_tags[tag]:
+                self._skipped_tags[tag] -= 1
+                if not self._skipped_tags[self._silent_tag]:
+                    self._silent_tag = ""
+                return
+            # An element that was left open ends with the block around it.
+            if self._silent_tag in _SEALED or not self._open_tags[tag]:
                 return
-            self._silent_depth = 0
+            self._silent_tag = ""
         if tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:
@@ -139,7 +143,7 @@ class _Reader(HTMLParser):
                     pass
 
     def handle_data(self, data: str) -> None:
-        if not self._silent_depth:
+        if not self._silent_tag:
             self._pieces.append(data)
             if not self._in_link and not self._has_own_words:
                 self._has_own_words = any(map(str.isalnum, data))
