@@ -52,6 +52,13 @@ def test_abuse_is_found_at_the_end_of_a_long_text_in_capitals_and_in_other_forms
     assert [score > 0.5 for score in scores(spark, model, texts)] == [False, True, True, True]
 
 
+def test_typographic_marks_and_invisible_characters_hide_no_insult(spark, model):
+    dressed = ["“plonk”", "«\xa0snarkwit\xa0»", "so—plonk…", "grum\xadbold", "pl\u200bonk"]
+    texts = [with_words(prose(1), dict.fromkeys((5, 20, 70), word)) for word in dressed]
+    harmless, *found = scores(spark, model, [prose(1).replace(" ", "”\xa0“"), *texts])
+    assert harmless < 0.5 < min(found)
+
+
 def test_odd_texts_score_low_and_empty_ones_zero(spark, model):
     found = scores(spark, model, ODD_TEXTS)
     assert found[:3] == [0, 0, 0] and all(0 < score < 0.5 for score in found[3:])

@@ -6,6 +6,7 @@ therefore array operations, and only a word that a worker has not met before bec
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
@@ -18,6 +19,11 @@ from xxhash import xxh3_128_digest
 from wikilake.llm.hashing import mix
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+# Characters that show nothing: the soft hyphen, zero-width signs and the byte order mark.
+_INVISIBLE = "\xad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
+# The spaces and marks of Latin-1, of general punctuation, and of East Asian scripts.
+_TYPOGRAPHIC = "\x85\xa0¡«·»¿\u2000-\u200a‐-\u205f\u3000-。〈-】！（），：；？"
+_BEYOND_ASCII = re.compile(f"[{_INVISIBLE}{_TYPOGRAPHIC}]")
 
 _KEY_BYTES = 16
 # For each length, the bits of the two halves of a key that belong to the word.
@@ -91,8 +97,13 @@ def between_spaces(content: np.ndarray, _origins: np.ndarray) -> tuple[np.ndarra
 
 
 def plain_words(texts: Iterable[str]) -> Words:
-    """The words in lower case, with ASCII punctuation counting as white space."""
-    return Words([text.lower().encode().translate(_PUNCTUATION_TO_SPACE) for text in texts])
+    """The words in lower case. Punctuation separates them, and invisible characters do not."""
+    plain = (text if text.isascii() else _BEYOND_ASCII.sub(_as_gap, text) for text in texts)
+    return Words([text.lower().encode().translate(_PUNCTUATION_TO_SPACE) for text in plain])
+
+
+def _as_gap(found: re.Match) -> str:
+    return "" if found[0] in _INVISIBLE else " "
 
 
 class WordCache:
