@@ -7,12 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan
+from tests.support import plan, rows
 from wikilake.catalog import all_queries
 from wikilake.crawl.listings import listed_entries, numbered_entries
 from wikilake.crawl.pages import fetched_pages, wanted_responses
 from wikilake.operators.keyed import attach
-from wikilake.session import materialize
+from wikilake.session import materialize, materialize_bucketed
 from wikilake.sources.archive import PAGES, Archive
 from wikilake.sources.tables import Tables
 
@@ -126,6 +126,16 @@ def test_python_sees_only_what_it_needs(spark, folder):
         assert not re.search("Window|Aggregate|BatchEvalPython", steps(name))
 
 
+def test_a_bucketed_table_joins_without_a_shuffle_and_leaves_no_catalog_entry(strained):
+    tables = strained.catalog.listTables()
+    stored = materialize_bucketed(strained.range(100).selectExpr("id", "-id AS value"), "id")
+    joined = strained.range(200).groupBy((F.col("id") % 50).alias("id")).count().join(stored, "id")
+    steps = plan(joined)
+    assert "Bucketed: true" in steps and "value#" not in inputs_of(steps, "Exchange")
+    assert rows(joined) == [(id_, 4, -id_) for id_ in range(50)]
+    assert strained.catalog.listTables() == tables
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wikilake.content.links import linking_pages
 from wikilake.operators.components import connected_components
 from wikilake.operators.keyed import attach, stack
-from wikilake.session import collect_small, materialize
+from wikilake.session import collect_small, materialize, materialize_bucketed
 
 _STEPS_PER_WRITE = 5
 
@@ -42,15 +42,14 @@ def page_rank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     An iteration passes scores along the links and gives every page the same bonus. As this is
     linear, the final score is the sum of each iteration's bonus times the *flow* that a bonus of 1
     has become in the steps since. The flows do not depend on the bonuses, so they are computed
-    first, at one shuffle a step and with no stop for a global sum in between.
+    first, at one shuffle a step and with no stop for a global sum in between. The links are
+    stored in buckets once, and only the flows move.
     """
     nodes = materialize(_nodes(pages))
     # A page's list of targets is no longer than its own text.
-    outgoing = materialize(
-        _edges(nodes)
-        .groupBy(F.col("source").alias("page_id"))
-        .agg(F.collect_list("target").alias("targets"))
-    )
+    by_source = _edges(nodes).groupBy(F.col("source").alias("page_id"))
+    outgoing = by_source.agg(F.collect_list("target").alias("targets"))
+    outgoing = materialize_bucketed(outgoing, "page_id")
     flows = _flows(nodes, outgoing, iterations, damping)
     volumes = Counter(dict(collect_small(flows.groupBy("step").sum("flow"), "iterations")))
 

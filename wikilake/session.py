@@ -78,6 +78,22 @@ def materialize(rows: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     return write_table(rows, f"{folder}/rows", partition_by)
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`materialize`, in buckets by ``key``, so that no join on it shuffles the rows.
+
+    Spark keeps buckets only for tables in its catalog. The entry is needed just to open the table,
+    and dropping it leaves the files alone.
+    """
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=f"{temporary_folder(spark, 'bucketed')}/rows")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also evaluate the aggregates ``metrics`` on the result."""
     written = materialize(rows)
