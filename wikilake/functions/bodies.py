@@ -49,9 +49,15 @@ def parse_body(body: Column, shape: str) -> Column:
     # A bare null is a valid, empty answer, which Spark alone would refuse.
     is_null = F.ltrim(body, F.lit(" \t\r\n")).startswith("null")
     shortened = F.regexp_replace(body, _UP_TO_LONG_KEY, '$1"')
-    is_long = F.octet_length(body) > 2 * _KEY_CHARS
-    document = F.when(is_null, "{}").when(is_long, shortened).otherwise(body)
-    return F.from_json(document, f"{shape}, error VARIANT, _unreadable STRING", _STRICT)
+    schema = f"STRUCT<{shape}, error VARIANT, _unreadable STRING>"
+
+    def attempt(parsed: Column, is_retry: Column) -> Column:
+        """Only a long body that was refused is searched for long keys and read again."""
+        is_due = ~is_retry | is_malformed(parsed) & (F.octet_length(body) > _KEY_CHARS)
+        document = F.when(is_retry, shortened).when(is_null, "{}").otherwise(body)
+        return F.when(is_due, F.from_json(document, schema, _STRICT)).otherwise(parsed)
+
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast(schema), attempt)
 
 
 def is_malformed(parsed: Column) -> Column:
