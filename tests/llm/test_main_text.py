@@ -91,11 +91,44 @@ def test_a_page_is_paired_with_the_nearest_path_of_its_host_but_not_with_a_copy(
         (1, 0, "Text 1"),
         (2, 3, "Text 2"),
         (3, 2, "Text 3"),
-        (4, None, "Menu\nText 3"),
+        (4, 2, "Text 3"),
         *((number, None, f"Menu\nText {number}") for number in (5, 6, 7)),
     ]
 
 
+def test_every_copy_in_a_run_that_spans_ranges_gets_the_nearest_other_page(spark):
+    content = [
+        ("http://a.example/blog/1", "<p>Menu<p>Text 0"),
+        ("http://a.example/shop/4", "<p>Menu<p>Text 1"),
+        *((f"http://a.example/shop/3?utm={n}", "<p>Menu<p>Text 3") for n in range(1200)),
+        *((f"http://b.example/?utm={n}", "<p>Menu<p>Alone") for n in range(3)),
+    ]
+    assert rows(extract_main_text(pages(spark, content)), "page_id", "neighbour_id", "text") == [
+        (0, 2, "Text 0"),
+        (1, 1001, "Text 1"),
+        *((number, 1, "Text 3") for number in range(2, 1202)),
+        *((number, None, "Menu\nAlone") for number in range(1202, 1205)),
+    ]
+
+
+def test_recrawls_with_new_adverts_and_their_repeated_rows_lose_the_template(strained):
+    (other, other_article), ((url, page), article) = site("boxes in the article", 2)
+    recrawls = [(url, page.replace(prose(1001, 6), prose(3000 + n, 6))) for n in range(12)]
+    table = pages(strained, [other, *recrawls])
+    expected = [(0, 1, other_article), *((number, 0, article) for number in range(1, 13))]
+    found = extract_main_text(table.union(table).union(table))
+    assert rows(found, "page_id", "neighbour_id", "text") == sorted(expected * 3)
+
+
+def test_the_search_goes_past_blank_pages_and_all_that_contain_the_page(spark):
+    longer = [f"<p>Menu<p>Story<p>Remark {n}" for n in range(6)]
+    texts = [None, "<p>Menu<p>Story", "<div></div>", *longer, "<p>Menu<p>Other", "<p>Menu"]
+    content = [(f"http://a.example/{n:02d}", text) for n, text in enumerate(texts)]
+    found = rows(extract_main_text(pages(spark, content)), "page_id", "neighbour_id", "text")
+    assert found[:4] == [(0, None, ""), (1, 9, "Story"), (2, None, ""), (3, 4, "Remark 0")]
+    assert found[-2:] == [(9, 8, "Other"), (10, None, "Menu")]
+
+
 def test_odd_markup_repeated_rows_and_clashing_columns(spark):
     cases = {
         None: "",

@@ -11,50 +11,66 @@ goes, and a shared line stays if it is set as running text of the article.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from wikilake.llm.article import Article, outside_furniture
-from wikilake.llm.batches import map_batches, slices, text_of
+from wikilake.llm.batches import map_batches, map_texts, slices, text_of
 from wikilake.llm.html_lines import Page, parse_page
 from wikilake.llm.layout import AFTER, BEFORE, WITHIN, Ranges
+from wikilake.operators.keyed import attach, broadcast_if_few, bulky, latest, stack
 from wikilake.schemas import arrow_schema
+from wikilake.session import materialize
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
-_RESULT = "page_id BIGINT, url STRING, text STRING, neighbour_id BIGINT, n_shared_lines BIGINT"
+_OUTLINE = "lines BINARY, headline BINARY, slots BINARY"
+_IN_RUNS = f"""
+    digest BINARY, page_id BIGINT, host STRING, {_OUTLINE}, range INT, run BIGINT,
+    prefix_before INT, prefix_after INT, is_waiting BOOLEAN,
+    neighbour_id BIGINT, shared ARRAY<INT>, neighbour_slots BINARY
+"""
+_PAIR = ["digest", "neighbour_id", "shared", "neighbour_slots"]
+# A hash of a line's text and place in the markup, and its length if it lies outside of furniture.
+_LINE = np.dtype([("key", "<u8"), ("size", "<u4")])
+_SLOT = np.dtype("<u8")
 _PAGES_PER_RANGE = 500
-_BATCH_CHARS = 2**20
+_BATCH_BYTES = 2**20
 _BATCH_ROWS = 1000
+# Each pass of the search past copies reaches this many times as far as the one before.
+_WIDENING = 4
+
 
+class _Outline(NamedTuple):
+    """All that pairing needs of a page: its packed lines, its headline and its blocks' paths."""
 
-class _Visit(NamedTuple):
-    row: dict
-    page: Page
-    # A hash of each line's text and place in the markup.
-    keys: list[int]
-    # Whether each line lies outside of all furniture.
-    content: list[bool]
+    lines: bytes
+    headline: bytes | None
+    slots: bytes
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text``, a block to a line, from each row's ``html``.
 
     ``neighbour_id`` is the page that it was differenced with, and ``n_shared_lines`` the length of
-    their alignment. That page is the one before or after it on its host whose path starts most
-    like its own, in a tie the earlier, and no copy of it. Without such a page, as for a null or
-    relative URL, the markup alone decides. Null or empty HTML gives ''. Repeated rows stay.
+    their alignment. That page is the nearest in its host's URL order that is no copy of it, however
+    far away. A run of pages that are copies of each other counts as one page, for which its nearer
+    end stands. Of two pages equally near, it is the one whose path starts most like the next path
+    towards the page, in a tie the earlier. Blank pages show no template and are passed over.
+    Without such a page, as for a null or relative URL, the markup alone decides. Null or empty HTML
+    gives ''. Repeated rows stay.
 
-    The URL order is cut into overlapping ranges wherever they are full, so a host of any size
-    spreads over many tasks and the pairs do not depend on the cuts.
+    The URL order is cut into overlapping ranges wherever they are full, so a host or a run of any
+    size spreads over many tasks and the pairs do not depend on the cuts.
     """
     url = text_of("url")
     located = pages.select(
@@ -64,11 +80,23 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.regexp_extract(url, _URL, 2).alias("path"),
         text_of("html").alias("html"),
     )
-    order = ["host", "path", "page_id"]
-    ranges = Ranges(located, order, _PAGES_PER_RANGE)
-    gathered = ranges.gather(ranges.numbered(borrow=(BEFORE, AFTER)))
-    extract = partial(_extract, arrow_schema(_RESULT))
-    return map_batches(gathered.sortWithinPartitions("range", "side", *order), extract, _RESULT)
+    identity = F.concat_ws("#", text_of(F.col("page_id").cast("string")), "host", "path", "html")
+    located = located.withColumn("digest", F.unhex(F.md5(identity)))
+    in_runs = _find_runs(located.where("host != '' AND html != ''"))
+    pairs = stack(
+        found.where("shared IS NOT NULL").select(*_PAIR)
+        for found in (in_runs, *_search_past_copies(in_runs))
+    )
+    paired = attach(bulky(located.drop("host", "path")), pairs, ["digest"])
+    paired = paired.withColumn("n_shared_lines", F.zeroifnull(F.array_size("shared")).cast("long"))
+    articles = map_texts(
+        paired,
+        ["html", "shared", "neighbour_slots"],
+        lambda *columns: [list(map(_article, *columns))],
+        "text STRING",
+        keep=["page_id", "url", "neighbour_id", "n_shared_lines"],
+    )
+    return articles.select("page_id", "url", "text", "neighbour_id", "n_shared_lines")
 
 
 def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
@@ -100,55 +128,151 @@ def _prefix_lengths(ours: Sequence[int], theirs: Sequence[int]) -> np.ndarray:
     return lengths
 
 
-def _extract(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(batch.to_pylist() for batch in slices(batches, "html"))
+def _find_runs(located: DataFrame) -> DataFrame:
+    """The outline of each distinct page, and the number of its ``run`` of copies in URL order.
+
+    Where two runs of a host meet, ``prefix_before`` and ``prefix_after`` tell how far the paths
+    agree. A page that is a run by itself is paired at once if an adjacent page is no copy of it.
+    """
+    order = ["host", "path", "page_id"]
+    ranges = Ranges(located, order, _PAGES_PER_RANGE)
+    outlines = map_texts(
+        ranges.numbered(borrow=(BEFORE, AFTER)),
+        ["html"],
+        lambda texts: zip(*map(_outline, texts)),
+        _OUTLINE,
+        keep=["range", "side", *order, "digest"],
+    )
+    gathered = ranges.gather(outlines)
+    ordered = gathered.sortWithinPartitions("range", "side", *order, "digest")
+    walked = materialize(map_batches(ordered, partial(_walk, arrow_schema(_IN_RUNS)), _IN_RUNS))
+
+    # There is one row per range, and the number of ranges is bounded.
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = walked.groupBy("range").agg(F.max("run").alias("n_runs"))
+    starts = totals.select("range", F.zeroifnull(F.sum("n_runs").over(earlier)).alias("start"))
+    return walked.join(F.broadcast(starts), "range").withColumn("run", F.expr("start + run"))
+
+
+def _search_past_copies(in_runs: DataFrame) -> Iterator[DataFrame]:
+    """Align the waiting pages with ever farther runs, until each is paired or its host ends."""
+    ends = stack(
+        in_runs.where(F.col(prefix).isNotNull()).select(
+            "host",
+            F.col("run").alias("other_run"),
+            F.lit(side).alias("side"),
+            F.col(prefix).alias("prefix"),
+            F.col("page_id").alias("neighbour_id"),
+            *(F.col(name).alias(f"neighbour_{name}") for name in _Outline._fields),
+        )
+        for side, prefix in ((BEFORE, "prefix_after"), (AFTER, "prefix_before"))
+    )
+    waiting = in_runs.where("is_waiting").select("digest", "host", "run", "lines", "headline")
+    unpaired, searched, reach = waiting, 0, 1
+    while not unpaired.isEmpty():
+        distances = F.sequence(F.lit(searched + 1), F.lit(reach))
+        asked = (
+            unpaired.withColumn("distance", F.explode(distances))
+            .withColumn("side", F.explode(F.lit([BEFORE, AFTER])))
+            .withColumn("other_run", F.expr("run + side * distance"))
+        )
+        wanted = broadcast_if_few(materialize(asked.select("other_run").distinct()))
+        offered = ends.join(wanted, "other_run", "left_semi")
+        aligned = map_texts(
+            attach(bulky(asked), offered, ["host", "other_run", "side"], "inner"),
+            ["lines", "headline", "neighbour_lines", "neighbour_headline"],
+            lambda *columns: [list(map(_align, *columns))],
+            "shared ARRAY<INT>",
+            keep=["digest", "distance", "prefix", "side", "neighbour_id", "neighbour_slots"],
+        )
+        merit = [F.col("shared").isNotNull(), -F.col("distance"), "prefix", -F.col("side")]
+        best = materialize(latest(aligned, ["digest"], merit, farthest=F.max("distance")))
+        yield best
+        has_more = F.col("shared").isNull() & (F.col("farthest") == reach)
+        unpaired = waiting.join(best.where(has_more), "digest", "left_semi")
+        searched, reach = reach, reach * _WIDENING
+
+
+def _walk(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(batch.to_pylist() for batch in slices(batches, "lines"))
     results, size = [], 0
-    for _, members in groupby(rows, lambda row: row["range"]):
-        visits = chain([None], map(_visit, members), [None])
-        for (before, visit), (_, after) in pairwise(pairwise(visits)):
-            if visit.row["side"] != WITHIN:
-                continue
-            results.append(visit.row | _difference(visit, [before, after]))
-            size += len(results[-1]["text"])
-            if size >= _BATCH_CHARS or len(results) >= _BATCH_ROWS:
+    for _, members in groupby(rows, itemgetter("range")):
+        for result in _walk_range(members):
+            results.append(result)
+            size += len(result["lines"])
+            if size >= _BATCH_BYTES or len(results) >= _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(results, schema)
                 results, size = [], 0
     yield pa.RecordBatch.from_pylist(results, schema)
 
 
-def _visit(row: dict) -> _Visit:
-    page = parse_page(row.pop("html"))
-    paths = (page.blocks[line.block].path for line in page.lines)
-    keys = [xxh3_64_intdigest(line.text.encode(), path) for line, path in zip(page.lines, paths)]
-    return _Visit(row, page, keys, outside_furniture(page))
-
-
-def _difference(visit: _Visit, adjacent: list[_Visit | None]) -> dict:
-    other, shared = _align(visit, adjacent)
-    slots = {block.path for block in other.page.blocks} if other else set()
-    return {
-        "text": "\n".join(Article(visit.page, visit.content, shared, slots).lines()),
-        "neighbour_id": other and other.row["page_id"],
-        "n_shared_lines": len(shared),
-    }
-
-
-def _align(visit: _Visit, adjacent: list[_Visit | None]) -> tuple[_Visit | None, set[int]]:
-    """The nearest page that is no copy, and the numbers of the lines shared with it."""
-    host, path, page = visit.row["host"], visit.row["path"], visit.page
-    others = [other for other in adjacent if other and host and other.row["host"] == host]
-    others.sort(key=lambda other: -len(commonprefix([path, other.row["path"]])))
-    sizes = [len(line.text) * counts for line, counts in zip(page.lines, visit.content)]
-    size = sum(sizes)
-    for other in others:
-        shared = common_subsequence(visit.keys, other.keys)
-        common = sum(sizes[number] for number in shared)
-        if common < size and (2 * common < size or _headline(page) != _headline(other.page)):
-            return other, set(shared)
-    return None, set()
-
-
-def _headline(page: Page) -> object:
-    """What a page is called. One without a main heading is called like no other page."""
+def _walk_range(rows: Iterable[dict]) -> Iterator[dict]:
+    """Number the runs of a range. Run 0 is one that began in an earlier range."""
+    distinct = (next(repeats) for _, repeats in groupby(rows, itemgetter("side", "digest")))
+    compared, run = itemgetter("lines", "headline"), 0
+    for (before, row), (_, after) in pairwise(pairwise(chain([None], distinct, [None]))):
+        if row["side"] != WITHIN:
+            continue
+        adjacent = {"prefix_before": before} if _follows(row, before) else {}
+        adjacent |= {"prefix_after": after} if _follows(after, row) else {}
+        prefixes, pairs = {}, {}
+        for name, other in adjacent.items():
+            shared = _align(*compared(row), *compared(other))
+            if shared is not None:
+                pairs[name] = dict(
+                    neighbour_id=other["page_id"], shared=shared, neighbour_slots=other["slots"]
+                )
+            differs = shared is not None or bool(row["lines"]) != bool(other["lines"])
+            if differs or _align(*compared(other), *compared(row)) is not None:
+                prefixes[name] = len(commonprefix([row["path"], other["path"]]))
+        copies = adjacent.keys() - prefixes.keys()
+        run += "prefix_before" not in copies
+        pair = pairs[max(pairs, key=prefixes.get)] if pairs and not copies else {}
+        sizes = np.frombuffer(row["lines"], _LINE)["size"]
+        is_waiting = bool(adjacent and not pair and sizes.any())
+        yield row | prefixes | pair | {"run": run, "is_waiting": is_waiting}
+
+
+def _follows(row: dict | None, before: dict | None) -> bool:
+    """Whether two adjacent rows are of one host, and not merely the two ends of the whole order."""
+
+    def place(page: dict) -> tuple:
+        return page["path"], page["page_id"] is not None, page["page_id"], page["digest"]
+
+    return bool(row and before) and row["host"] == before["host"] and place(before) < place(row)
+
+
+def _outline(html: str) -> _Outline:
+    page = parse_page(html)
+    lines = [
+        (xxh3_64_intdigest(line.text.encode(), page.blocks[line.block].path), len(line.text) * own)
+        for line, own in zip(page.lines, outside_furniture(page))
+    ]
+    slots = np.array(sorted({block.path for block in page.blocks}), _SLOT)
+    return _Outline(np.array(lines, _LINE).tobytes(), _headline(page), slots.tobytes())
+
+
+def _align(
+    lines: bytes, headline: bytes | None, other_lines: bytes, other_headline: bytes | None
+) -> list[int] | None:
+    """The numbers of the lines shared with another page, or None if that is a copy or blank."""
+    if not other_lines:
+        return None
+    ours, theirs = np.frombuffer(lines, _LINE), np.frombuffer(other_lines, _LINE)
+    shared = common_subsequence(ours["key"].tolist(), theirs["key"].tolist())
+    sizes = ours["size"].tolist()
+    size, common = sum(sizes), sum(sizes[number] for number in shared)
+    is_called_alike = headline is not None and headline == other_headline
+    return shared if common < size and (2 * common < size or not is_called_alike) else None
+
+
+def _headline(page: Page) -> bytes | None:
+    """A hash of what a page is called. One without a main heading is called like no other page."""
     headings = [line.text for line in page.lines if page.blocks[line.block].tag == "h1"]
-    return (page.title, headings) if page.title and headings else object()
+    name = ascii((page.title, headings)).encode()
+    return xxh3_64_digest(name) if page.title and headings else None
+
+
+def _article(html: str, shared: list[int] | None, slots: bytes | None) -> str:
+    page, paths = parse_page(html), set(np.frombuffer(slots or b"", _SLOT).tolist())
+    return "\n".join(Article(page, outside_furniture(page), set(shared or ()), paths).lines())
