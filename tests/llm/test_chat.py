@@ -92,6 +92,19 @@ def test_a_huge_conversation_is_formatted_in_bounded_segments(strained):
     assert_reads_back(turns, segment_chars=400)
 
 
+def test_very_long_conversations_are_streamed_and_get_the_same_digests(spark):
+    lengths, roles = {1: 400, None: 300, 2: 3}, ("user", "assistant")
+    content = (
+        (conv_id, turn, roles[turn % 2], f"é😀 </turn> {conv_id} {turn}")
+        for conv_id, length in lengths.items()
+        for turn in range(length)
+    )
+    turns = plain_turns(spark, content)
+    audit = chat.audit_conversations(formatted(turns, segment_chars=100))
+    assert "MapInArrow" in plan(audit)
+    assert_same_rows(audit.toArrow(), by_sql("conversation_audit", conversations=turns))
+
+
 def test_the_sample_reads_back_after_one_shuffle_and_no_python(spark, sample):
     turns = read_table(spark, sample, "conversations")
     assert_reads_back(turns)

@@ -8,13 +8,23 @@ where it has some already. So no text can forge a turn, and :func:`unescape` res
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wikilake.functions.columns import once
+from wikilake.llm.batches import map_batches
+from wikilake.operators.keyed import broadcast_if_few
 from wikilake.operators.ordered import running_sum, scan
+from wikilake.session import materialize
 
 PART = """STRUCT<
     type: STRING, text: STRING, uri: STRING, width: INT, height: INT, seconds: DOUBLE, pages: INT
@@ -22,6 +32,7 @@ PART = """STRUCT<
 
 _OPEN, _BODY, _CLOSE = "<turn>", "<body>", "</turn>\n"
 _CONTROL_NAME = "(?:/?turn|body|image|audio|document)>"
+_DIGESTS = ("turns_sha256", "loss_sha256")
 
 
 def escape(text: Column) -> Column:
@@ -150,32 +161,67 @@ def trained_text(text: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(covered, unescape), "")
 
 
-def audit_conversations(formatted: DataFrame) -> DataFrame:
+def audit_conversations(formatted: DataFrame, gathered_segments: int = 32) -> DataFrame:
     """Read formatted conversations back, and sum each up for comparison with its source.
 
     ``turns_sha256`` covers the role and the text of every turn, each followed by a line feed, and
-    ``loss_sha256`` the text under the loss mask. Unlike formatting, a digest cannot be split: a
-    task holds one whole conversation at a time.
+    ``loss_sha256`` the text under the loss mask. Spark digests only whole strings, so it does that
+    for the conversations that end within ``gathered_segments``. A first pass looks for longer ones.
+    A digest cannot be split, so each of these streams through one Python task, segment by segment.
     """
     turns = parse_turns(F.col("text"))
     read = formatted.withColumns(
         {"turns": turns, "trained": trained_text(F.col("text"), F.col("loss_spans"))}
     )
     lines = F.transform("turns", lambda it: F.concat_ws("\n", it["role"], it["text"], F.lit("")))
+    # What each segment adds to a column of the result: a text to digest, or a number to sum.
+    shares = {
+        "n_turns": F.size("turns"),
+        "turns_sha256": F.array_join(lines, ""),
+        "loss_chars": F.length("trained"),
+        "loss_sha256": F.col("trained"),
+        "formatted_chars": F.length("text"),
+        "n_attachments": F.size("attachments"),
+        "attachment_tokens": F.col("attachment_tokens"),
+    }
 
     def digest(text: Column) -> Column:
         pieces = F.sort_array(F.collect_list(F.struct("segment", text.alias("text"))))
         return F.sha2(F.array_join(pieces["text"], ""), 256)
 
-    return read.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest(F.array_join(lines, "")).alias("turns_sha256"),
-        F.sum(F.length("trained")).alias("loss_chars"),
-        digest(F.col("trained")).alias("loss_sha256"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.sum(F.size("attachments")).alias("n_attachments"),
-        F.sum("attachment_tokens").alias("attachment_tokens"),
+    totals = [(digest if name in _DIGESTS else F.sum)(shares[name]).alias(name) for name in shares]
+    late = formatted.where(F.col("segment") >= gathered_segments)
+    long_ids = materialize(late.select(F.col("conv_id").alias("long_id")).distinct())
+    if not (n_long := long_ids.count()):
+        return read.groupBy("conv_id").agg(*totals)
+
+    long_ids, is_long = broadcast_if_few(long_ids, n_long), F.expr("conv_id <=> long_id")
+    gathered = read.join(long_ids, is_long, "left_anti").groupBy("conv_id").agg(*totals)
+    shares |= {name: shares[name].cast("binary") for name in _DIGESTS}
+    ordered = (
+        read.join(long_ids, is_long, "left_semi")
+        .select("conv_id", "segment", *(share.alias(name) for name, share in shares.items()))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "segment")
+        .drop("segment")
     )
+    stream = partial(_stream_totals, to_arrow_schema(gathered.schema))
+    return gathered.unionByName(map_batches(ordered, stream, gathered.schema))
+
+
+def _stream_totals(
+    schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Digest and sum the sorted segments of each conversation, holding one batch at a time."""
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for conv_id, segments in groupby(rows, lambda row: row.pop("conv_id")):
+        digests, sums = {name: hashlib.sha256() for name in _DIGESTS}, Counter()
+        for segment in segments:
+            for name, digest in digests.items():
+                digest.update(segment.pop(name))
+            sums.update({name: number for name, number in segment.items() if number is not None})
+        found = {name: digest.hexdigest() for name, digest in digests.items()}
+        yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **sums, **found}], schema)
 
 
 def _units(amount: Column, default: int = 1) -> Column:
