@@ -117,6 +117,15 @@ def test_the_dictionary_shrinks_short_documents(spark, stored, tokenizer, sample
     assert short_bytes(TokenFiles(spark, str(stored))) < 0.85 * short_bytes(without)
 
 
+def test_the_dictionary_learns_from_the_ends_of_long_documents(spark, tokenizer, tmp_path):
+    ending = prose(1, 200)
+    docs = documents(spark, [f"{number} " + "the " * 5000 + ending for number in range(40)])
+    files = TokenFiles(spark, str(tmp_path / "with")).write(docs, tokenizer)
+    without = TokenFiles(spark, str(tmp_path / "none")).write(docs, tokenizer, dictionary_bytes=0)
+    shrunk, plain = (it.index().agg(F.sum("size")).first()[0] for it in (files, without))
+    assert shrunk < 0.5 * plain
+
+
 def test_a_foreign_dictionary_a_damaged_frame_and_a_used_folder_are_errors(
     spark, stored, tokenizer, tmp_path
 ):

@@ -19,7 +19,7 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +44,8 @@ _DOCUMENTS = "doc_id BIGINT, start BIGINT, ids BINARY"
 _LEVEL = 3
 # The segment and match lengths for the trainer, which would otherwise try out many of them.
 _TRAINING = {"k": 256, "d": 6, "level": _LEVEL}
-# A dictionary matters for the start of a frame, so that is what it is trained on.
-_IDS_PER_SAMPLE = 4096
+# The trainer gets the sampled documents in chunks, so that any part of a long one can be drawn.
+_IDS_PER_CHUNK = 4096
 _IDS_PER_BATCH = 2**19
 _SHARDS_PER_TASK = 4
 
@@ -69,8 +69,10 @@ class TokenFiles:
     ) -> TokenFiles:
         """Store the ids of every ``text``, followed by ``end_id``, in ascending ``doc_id`` order.
 
-        The dictionary is trained on at most ``sample_docs`` documents, drawn from all of them. A
-        null text is empty and a null id comes first. Rows of one id are all stored, in the order
+        The dictionary is trained on about ``sample_docs`` whole documents, drawn from all of them.
+        If they exceed a budget of 4,096 * ``sample_docs`` ids, chunks from all over them fill it.
+
+        A null text is empty and a null id comes first. Rows of one id are all stored, in the order
         of their frames. Without documents the files are valid and empty. The folder must be unused.
         """
         docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -134,9 +136,16 @@ def _draw(docs: DataFrame, wanted: int) -> DataFrame:
 
 
 def _train(sample: DataFrame, limit: int, id_type: str, size: int) -> bytes:
-    openings = sample.select(F.substring("ids", 1, _IDS_PER_SAMPLE * ID_TYPE.itemsize).alias("ids"))
-    drawn = openings.orderBy(F.xxhash64("ids")).limit(limit).collect()
-    arrays = [np.frombuffer(row.ids, ID_TYPE).astype(id_type).tobytes() for row in drawn]
+    step = _IDS_PER_CHUNK * ID_TYPE.itemsize
+    starts = F.explode(F.sequence(F.lit(1), F.greatest(F.length("ids"), F.lit(1)), F.lit(step)))
+    chunks = sample.withColumn("start", starts).withColumn(
+        "ids", F.substring("ids", F.col("start"), step)
+    )
+    # The budget holds ``limit`` full chunks, and each document may end in a short one besides.
+    drawn = chunks.orderBy(F.xxhash64("doc_id", "start", "ids")).limit(2 * limit).collect()
+    totals = accumulate(len(row.ids) for row in drawn)
+    fitting = (row.ids for row, total in zip(drawn, totals) if total <= limit * step)
+    arrays = [np.frombuffer(ids, ID_TYPE).astype(id_type).tobytes() for ids in fitting]
     try:
         return zstandard.train_dictionary(size, arrays, **_TRAINING).as_bytes()
     except zstandard.ZstdError:
