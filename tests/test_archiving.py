@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from tests.support import (
     frame,
     page,
     page_body,
+    plan,
     response,
     rows,
     run_sql,
@@ -23,7 +25,7 @@ from wikilake.crawl.runs import CrawlRun, load_runs
 from wikilake.plans.archiving import LEDGER, REJECTS, archive_first_run, archive_runs
 from wikilake.sources.archive import PAGES, Archive
 from wikilake.sources.files import Files
-from wikilake.sources.releases import Releases
+from wikilake.sources.releases import Releases, SqliteReleases
 from wikilake.sources.tables import Tables
 from wikilake.specs import sql_spec
 from wikilake.streaming.responses import ArchiveRefresh
@@ -69,6 +71,20 @@ def contents(archive):
     return [rows(table) for table in (archive.pages(), archive.read(REJECTS), archive.read(LEDGER))]
 
 
+def shuffles_texts(result):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan(result))
+    # The last name is that of the whole row that max_by carries.
+    return bool(re.search(r"\b(text|body|page|valueWithExtremumOrdering)#", " ".join(shuffled)))
+
+
+@pytest.fixture(scope="module")
+def unaided(spark):
+    """A session whose planner finds no table small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="module")
 def archived(spark, tmp_path_factory):
     archive = new_archive(spark, tmp_path_factory.mktemp("archived"))
@@ -200,6 +216,30 @@ def test_a_run_that_rewrites_much_of_the_archive_writes_its_pages_once(archived)
     assert archived.files.names(PAGES.changes) == []
 
 
+def test_releases_after_large_runs_read_the_archive_without_a_shuffle(strained, tmp_path):
+    shuffled = []
+
+    class Watched(SqliteReleases):
+        def publish(self, pages, *names):
+            shuffled.append(shuffles_texts(pages))
+            super().publish(pages, *names)
+
+    runs = [CrawlRun(run_id, [0, 4], publish=True, release_tag=f"v{run_id}") for run_id in (1, 3)]
+    archive, releases = new_archive(strained, tmp_path), Watched(strained, tmp_path / "releases")
+    apply(archive, runs, releases=releases)
+    assert shuffled == [False, False]
+    first = releases.read("v1", "archive-v1.zip")
+    assert rows(first, *archive.pages().columns) == rows(archive.pages())
+
+
+def test_a_few_waiting_upserts_do_not_make_a_read_shuffle_the_texts(unaided, tmp_path):
+    archive = new_archive(unaided, tmp_path)
+    with archive.transaction() as commit:
+        commit.upsert(PAGES, commit.read(PAGES).where("page_id = 2").replace("kept?", "edited"))
+    assert not shuffles_texts(archive.pages())
+    assert rows(archive.pages(), "page_id", "text") == [(1, "newest text"), (2, "edited"), (3, "")]
+
+
 def test_very_long_and_very_deep_bodies_reach_the_archive(spark, tmp_path):
     texts = {1: "x" * 21_000_000, 2: "deep"}
     unknown = '{"unknown":' + "[" * 1200 + "9" * 2000 + "]" * 1200 + ","

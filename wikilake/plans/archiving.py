@@ -88,7 +88,9 @@ def archive_runs(
         is_last = run is pending[-1]
         publishes = releases is not None and run.publish and not report.failed
         if publishes or commit_each_run or is_last:
-            _commit(archive, uncommitted, crawl, run if publishes else None, rebase=is_last)
+            # A release reads every page, and would sift large waiting upserts anew on each pass.
+            rebase = publishes or is_last
+            _commit(archive, uncommitted, crawl, run if publishes else None, rebase)
             uncommitted = []
         if publishes:
             report = replace(report, publication=publish_promised(archive, releases))

@@ -19,6 +19,7 @@ PAGES = Table(
     key=("page_id",),
     partition_by=("namespace",),
     sort_by=("namespace", "title", "page_id"),
+    bulky=True,
 )
 
 

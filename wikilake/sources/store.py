@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wikilake.operators.keyed import broadcast_if_few
 from wikilake.session import empty_frame
 from wikilake.sources.files import Files
 
@@ -36,13 +37,17 @@ _COMMITS = "_commits"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema, the key that upserts go by, and the layout of its files."""
+    """A table's name and schema, the key that upserts go by, and the layout of its files.
+
+    A ``bulky`` table has long rows under fixed-width keys, so a read moves the keys if it can.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    bulky: bool = False
 
     @cached_property
     def columns(self) -> list[str]:
@@ -87,7 +92,8 @@ class Version:
 
     def _not_overwritten(self, table: Table, rows: DataFrame) -> DataFrame:
         """Leave out rows whose key comes again in a later upsert. Filters still reach the files."""
-        later = self._changes(table, self.segments[table.changes]).alias("later")
+        keys = self._changes(table, self.segments[table.changes]).select(*table.key, "segment")
+        later = (broadcast_if_few(keys) if table.bulky else keys).alias("later")
         same_key = " AND ".join(f"own.{name} = later.{name}" for name in table.key)
         overwrites = F.expr(f"{same_key} AND own.segment < later.segment")
         return rows.alias("own").join(later, overwrites, "left_anti")
