@@ -20,12 +20,15 @@ from tests.support import (
     sha1,
     write_file,
 )
-from wikilake.crawl.pages import decode_pages
+from wikilake.crawl.listings import listed_entries
+from wikilake.crawl.pages import decode_pages, fetched_pages
 from wikilake.crawl.runs import CrawlRun, load_runs
+from wikilake.operators.keyed import BROADCAST_KEYS_SETTING
 from wikilake.plans.archiving import LEDGER, REJECTS, archive_first_run, archive_runs
 from wikilake.sources.archive import PAGES, Archive
 from wikilake.sources.files import Files
 from wikilake.sources.releases import Releases, SqliteReleases
+from wikilake.sources.store import Transaction
 from wikilake.sources.tables import Tables
 from wikilake.specs import sql_spec
 from wikilake.streaming.responses import ArchiveRefresh
@@ -240,6 +243,46 @@ def test_a_few_waiting_upserts_do_not_make_a_read_shuffle_the_texts(unaided, tmp
     assert rows(archive.pages(), "page_id", "text") == [(1, "newest text"), (2, "edited"), (3, "")]
 
 
+def test_bodies_are_not_shuffled_even_if_too_many_are_wanted_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_KEYS_SETTING, "50")
+    answers = [response(number, f"P{number}", page_body(number, "P")) for number in range(1000)]
+    listings = frame(session, "listing_responses", [batch(0, [a["title"] for a in answers[::5]])])
+    fetched = fetched_pages(listed_entries(listings), frame(session, "page_responses", answers))
+    assert not shuffles_texts(fetched)
+    decoded = {page_id for (page_id,) in rows(fetched, "page.page_id")}
+    assert decoded >= set(range(0, 1000, 5)) and len(decoded) < 300
+
+
+def test_responses_that_are_decoded_in_vain_leave_no_trace(strained, tmp_path):
+    titles = [f"P{number}" for number in range(100)]
+    answers = [
+        response(first + number, prefix + title, page_body(first + number, title))
+        for first, prefix in ((0, ""), (100, ""), (200, "Unlisted "))
+        for number, title in enumerate(titles)
+    ]
+    archive = Archive(strained, tmp_path)
+    listings = frame(strained, "listing_responses", [batch(0, titles)])
+    archive_first_run(archive, listings, frame(strained, "page_responses", answers * 2))
+    assert rows(archive.pages(), "page_id") == [(page_id,) for page_id in range(100, 200)]
+    assert rows(archive.read(LEDGER)) == [(1, False, 100, 0, 100, 0, 100, None)]
+
+
+def test_last_writes_are_picked_and_merged_without_shuffling_texts(
+    unaided, tmp_path, archived, monkeypatch
+):
+    archive, replace, shuffled = new_archive(unaided, tmp_path), Transaction.replace, []
+
+    def watch(commit, table, pages):
+        shuffled.append(shuffles_texts(pages))
+        replace(commit, table, pages)
+
+    monkeypatch.setattr(Transaction, "replace", watch)
+    apply(archive)
+    assert shuffled == [False]
+    assert contents(archive) == contents(archived)
+
+
 def test_very_long_and_very_deep_bodies_reach_the_archive(spark, tmp_path):
     texts = {1: "x" * 21_000_000, 2: "deep"}
     unknown = '{"unknown":' + "[" * 1200 + "9" * 2000 + "]" * 1200 + ","

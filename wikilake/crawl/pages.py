@@ -9,7 +9,7 @@ from wikilake.crawl.listings import ENTRY
 from wikilake.functions import bodies
 from wikilake.functions.columns import once
 from wikilake.functions.times import stamp
-from wikilake.operators.keyed import attach, broadcast_if_few, bulky, latest
+from wikilake.operators.keyed import attach, latest, likely_among
 from wikilake.schemas import ARCHIVE_COLUMNS
 from wikilake.session import materialize
 
@@ -100,15 +100,27 @@ def wanted_responses(entries: DataFrame, responses: DataFrame) -> DataFrame:
     return requests.join(finals, REQUEST).select("response_id", "listed", place, "namespace")
 
 
-def fetched_pages(entries: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each of the :func:`wanted_responses` with its outcome and ``page``, as often as it is stored.
+def fetched_pages(
+    entries: DataFrame, responses: DataFrame, wanted: DataFrame | None = None
+) -> DataFrame:
+    """The outcome and ``page`` of each of the :func:`wanted_responses`, as often as it is stored.
 
-    No other body is decoded, and none is moved unless very many are wanted.
+    Bodies are decoded where they lie and never shuffled. If very many are wanted, some others are
+    decoded too, which :func:`wanted_outcomes` leaves out. A caller that has stored the ``wanted``
+    responses passes them along. Once the result is stored, ``row_id`` names each of its rows.
     """
-    wanted = broadcast_if_few(materialize(wanted_responses(entries, responses)))
+    if wanted is None:
+        wanted = materialize(wanted_responses(entries, responses))
     answers = responses.select(*REQUEST, "response_id", "status", "body", "error", "fetched_at")
-    decoded = decode_pages(bulky(answers).join(wanted, "response_id"))
-    return decoded.select(*_verdict(), "listed", "place", "namespace", "page")
+    decoded = decode_pages(likely_among(answers, wanted, "response_id"))
+    return decoded.select(*_verdict(), "page", F.monotonically_increasing_id().alias("row_id"))
+
+
+def wanted_outcomes(wanted: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Each wanted response once, with its outcome, ``page_id`` and ``row_id`` in ``fetched``."""
+    outcomes = fetched.withColumn("page_id", F.col("page.page_id")).drop("page")
+    copies = outcomes.join(wanted, "response_id")
+    return copies.groupBy(*copies.drop("row_id").columns).agg(F.min("row_id").alias("row_id"))
 
 
 def filed_page() -> list[str]:

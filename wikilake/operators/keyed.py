@@ -59,10 +59,32 @@ def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
     The other side of the join, which holds the texts, then stays where it is. Adaptive execution
     would find that out only after shuffling it.
     """
-    limit = int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+    limit = _broadcast_limit(keys)
     return F.broadcast(keys) if (keys.count() if count is None else count) <= limit else keys
 
 
+def likely_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose whole-number ``column`` is in the stored table ``keys``. None is moved.
+
+    Keys that are too many to broadcast are sent as one bit each, at the place of their hash. Some
+    other rows then pass as well, so an exact join on the narrow columns must follow.
+    """
+    limit = _broadcast_limit(keys)
+    if keys.count() <= limit:
+        return rows.join(F.broadcast(keys.select(column)), column, "left_semi")
+    hashed = F.xxhash64(F.col(column).cast("long"))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(max(limit, 1)))
+    place = hashed.bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", place) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def _broadcast_limit(keys: DataFrame) -> int:
+    return int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

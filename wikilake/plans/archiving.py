@@ -1,7 +1,7 @@
 """The main job: apply landed crawls to the archive, account for them, and publish on request.
 
 The listings and the answers of all pending runs are decoded together, and only those in use.
-The ledger and every commit are then worked out from the decoded columns that they need.
+The ledger and every commit are then worked out from ids and outcomes, without the texts.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wikilake.crawl import listings, pages
 from wikilake.crawl.runs import DEFAULT_LIMIT, DEFAULT_NAMESPACES, CrawlRun, of_runs, runs_frame
 from wikilake.functions.columns import total
-from wikilake.operators.keyed import latest, stack
+from wikilake.operators.keyed import broadcast_if_few, bulky, latest, stack
 from wikilake.plans.publishing import promise_publication, publish_promised
 from wikilake.session import collect_small, concurrently, local_frame, materialize
 from wikilake.sources.archive import PAGES, PROVENANCE, Archive
@@ -115,6 +115,7 @@ def archive_first_run(
 class _DecodedCrawl:
     batches: DataFrame
     fetched: DataFrame
+    outcomes: DataFrame
     failures: dict[int, str]
 
 
@@ -124,22 +125,25 @@ def _decode(
     run_ids = [run.run_id for run in runs]
     settings = runs_frame(listing_responses.sparkSession, runs)
     batches, failures = listings.usable_batches(of_runs(listing_responses, run_ids), settings)
-    fetched = pages.fetched_pages(listings.kept_entries(batches), of_runs(page_responses, run_ids))
-    return _DecodedCrawl(batches, materialize(fetched), failures)
+    entries, responses = listings.kept_entries(batches), of_runs(page_responses, run_ids)
+    wanted = materialize(pages.wanted_responses(entries, responses))
+    fetched = materialize(pages.fetched_pages(entries, responses, wanted))
+    outcomes = materialize(pages.wanted_outcomes(wanted, fetched))
+    return _DecodedCrawl(batches, fetched, outcomes, failures)
 
 
 def _account(
     runs: Sequence[CrawlRun], crawl: _DecodedCrawl, archived: DataFrame
 ) -> list[RunReport]:
     """Every run's ledger row, worked out before any of the runs is written."""
-    usable = crawl.fetched.where(pages.is_ok())
+    usable = crawl.outcomes.where(pages.is_ok())
     # The archived pages count as written by a run without an id, which comes before all others.
-    writes = stack([usable.select("page.page_id", "run_id"), archived.select("page_id")])
+    writes = stack([usable.select("page_id", "run_id"), archived.select("page_id")])
     writers = writes.groupBy("page_id").agg(F.collect_set(F.struct("run_id")).alias("runs"))
     turns = writers.select(F.posexplode(F.sort_array("runs")).alias("turn", "run"))
     counted = [
         crawl.batches.selectExpr("run_id", "kept AS entries"),
-        usable.selectExpr("run_id", "response_id", "listed AS accepted").distinct(),
+        usable.selectExpr("run_id", "listed AS accepted"),
         turns.selectExpr("run.run_id", "int(turn = 0) AS inserted", "int(turn > 0) AS updated"),
     ]
     names = ("entries", "accepted", "inserted", "updated")
@@ -167,18 +171,19 @@ def _account(
     return reports
 
 
-def _written_ids(fetched: DataFrame) -> DataFrame:
-    return fetched.where(pages.is_ok()).select("page.page_id").distinct()
-
-
-def _last_writes(fetched: DataFrame) -> DataFrame:
-    """The archive row that each page is left with: its last write in listing order.
+def _last_writes(outcomes: DataFrame, fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The archive row that each page is left with, its last write in listing order, and their ids.
 
     Id and title come from the response, the namespace from the listing. Arrival decides, so an
     older revision or an empty text that is fetched later wins.
     """
-    writes = fetched.where(pages.is_ok()).select(*pages.filed_page(), *PROVENANCE, "place")
-    return latest(writes, ["page_id"], ["place"])
+    writes = outcomes.where(pages.is_ok()).select("page_id", "row_id", "namespace", "place")
+    last = materialize(latest(writes, ["page_id"], ["place"]).drop("place"))
+    count = last.count()
+    chosen = broadcast_if_few(last.select("row_id", "namespace"), count)
+    rows = bulky(fetched.where(pages.is_ok())).join(chosen, "row_id")
+    ids = broadcast_if_few(last.select("page_id"), count)
+    return rows.select(*pages.filed_page(), *PROVENANCE), ids
 
 
 def _commit(
@@ -189,22 +194,23 @@ def _commit(
     rebase: bool,
 ) -> None:
     run_ids = [report.run_id for report in reports]
-    fetched = of_runs(crawl.fetched, run_ids)
+    outcomes, fetched = of_runs(crawl.outcomes, run_ids), of_runs(crawl.fetched, run_ids)
 
     def write_pages() -> None:
         written = sum(report.inserted + report.updated for report in reports)
         if rebase and written > REBASE_SHARE * reports[-1].archive_rows:
-            commit.rebase_with(PAGES, _last_writes(fetched), _written_ids(fetched))
+            commit.rebase_with(PAGES, *_last_writes(outcomes, fetched))
             return
         if written:
-            commit.upsert(PAGES, _last_writes(fetched))
+            rows, _ = _last_writes(outcomes, fetched)
+            commit.upsert(PAGES, rows)
         if rebase:
             commit.rebase_if_due(PAGES)
 
     def write_rejects() -> None:
         if any(report.rejected for report in reports):
             entries = listings.kept_entries(of_runs(crawl.batches, run_ids))
-            paired = pages.pair_entries(entries, fetched.drop("namespace", "page").distinct())
+            paired = pages.pair_entries(entries, outcomes.drop("namespace"))
             commit.append(REJECTS, pages.rejected_entries(paired))
 
     def write_ledger() -> None:
